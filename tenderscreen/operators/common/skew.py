@@ -100,6 +100,10 @@ class HotGroups:
         """The rows of all other groups."""
         return lookup(df, self.sizes, self.keys, "left_anti", match_nulls=True) if self else df
 
+    def together(self, df: DataFrame) -> DataFrame:
+        """If no group is hot, shuffle once by the keys, which spares every later step its own."""
+        return df if self else df.repartition(*self.keys)
+
     def attach(self, df: DataFrame, dimension: DataFrame, how: str = "left") -> DataFrame:
         """A :func:`lookup` on the keys, or a plain join that reuses a shuffle if none is hot."""
         if self:

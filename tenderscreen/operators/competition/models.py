@@ -34,50 +34,53 @@ def outcome_model(
 
     The inputs are start price, product, region, number of bidders and publication time. Only the
     procurements before ``test_from`` are fitted, so the later ones show whether the model holds.
-    Categories are hashed, so unseen and missing ones need no care. All bidders of a procurement
-    share their inputs, which lets the fit run on two weighted rows per procurement.
     """
     day = utc_date("published_at")
-    known = procurements.filter(F.isnotnull("published_at") & (F.col("nmck") > 0))
     numbers = {
         "log_nmck": F.log("nmck"),
         "log_bidders": F.log("bidders"),
         "even_chance": 1 / F.col("bidders"),
         "years": F.datediff(day, F.lit(test_from)) / DAYS_PER_YEAR,
     }
-    in_training = F.col("split") == "train"
-    cases, train = materialize_measured(
+    cases = materialize(
         outcomes.groupBy(*PROCUREMENT)
         .agg(F.count("*").alias("bidders"), F.count_if(label).alias("positives"))
-        .join(known, PROCUREMENT)
+        .join(procurements.filter(day.isNotNull() & (F.col("nmck") > 0)), PROCUREMENT)
         .withColumns({"split": F.when(day < test_from, "train").otherwise("test"), **numbers})
-        .select(*PROCUREMENT, "split", "bidders", "positives", *CATEGORIES, *numbers),
-        rows=or_zero(F.sum(F.when(in_training, F.col("bidders")))),
-        positives=or_zero(F.sum(F.when(in_training, F.col("positives")))),
+        .select(*PROCUREMENT, "split", "bidders", "positives", *CATEGORIES, *numbers)
     )
-    if 0 < train["positives"] < train["rows"]:
-        hasher = FeatureHasher(
-            numFeatures=HASHED_FEATURES, inputCols=[*CATEGORIES, *numbers], outputCol="features"
-        )
-        cases = hasher.transform(cases)
-        weights = F.array(F.col("bidders") - F.col("positives"), "positives")
-        examples = cases.filter(in_training).select(
-            "features", F.posexplode(weights).alias("label", "weight")
-        )
-        regression = LogisticRegression(
-            weightCol="weight", probabilityCol="chances", regParam=PENALTY, tol=1e-4
-        )
-        model = regression.fit(examples.filter(F.col("weight") > 0))
-        scored = model.transform(cases).withColumn("probability", vector_to_array("chances")[1])
-    else:
-        # With one outcome or none to learn from, Laplace's rule of succession is all there is.
-        scored = cases.withColumn("probability", F.lit((train["positives"] + 1) / (train["rows"] + 2)))
-    chances = scored.select(*PROCUREMENT, "split", "bidders", "probability")
+    chances = _with_probability(cases, list(numbers))
     return lookup(outcomes, chances, PROCUREMENT, "inner").select(
         *PROCUREMENT, "participant_inn", "split", "bidders", label, "probability"
     )
 
 
+def _with_probability(cases: DataFrame, numbers: list[str]) -> DataFrame:
+    """Fit on the training procurements and score all.
+
+    The bidders of a procurement share their inputs, so it is fitted as two weighted rows.
+    Categories are hashed, which leaves unseen and missing ones without effect.
+    """
+    training = cases.filter(F.col("split") == "train")
+    seen = training.agg(
+        *[or_zero(F.sum(name)).alias(name) for name in ("bidders", "positives")],
+        *[(F.min(name) < F.max(name)).alias(name) for name in numbers],
+    ).first()
+    if not 0 < seen["positives"] < seen["bidders"]:
+        # With one outcome or none to learn from, Laplace's rule of succession is all there is.
+        return cases.withColumn("probability", F.lit((seen["positives"] + 1) / (seen["bidders"] + 2)))
+
+    # Standardising a constant input would blow its rounding noise up into a signal.
+    inputs = [*CATEGORIES, *(name for name in numbers if seen[name])]
+    hasher = FeatureHasher(numFeatures=HASHED_FEATURES, inputCols=inputs, outputCol="features")
+    weights = F.posexplode(F.array(F.col("bidders") - F.col("positives"), "positives"))
+    examples = hasher.transform(training).select("features", weights.alias("label", "weight"))
+    regression = LogisticRegression(weightCol="weight", regParam=PENALTY, tol=1e-5)
+    model = regression.fit(examples.filter(F.col("weight") > 0))
+    scored = model.transform(hasher.transform(cases))
+    return scored.withColumn("probability", vector_to_array("probability")[1])
+
+
 def win_outcomes(participations: DataFrame) -> DataFrame:
     """Whether each entry ``won``."""
     won = holds(F.col("rank") == 1).alias("won")

@@ -17,6 +17,7 @@ from tenderscreen.functions.cleaning import (
     to_text,
 )
 from tenderscreen.functions.text import squeeze
+from tenderscreen.schemas import STAGED_FIELDS
 from tenderscreen.sources.flat_files import require_columns
 
 Reader = Callable[[str], Column]
@@ -34,9 +35,19 @@ FIELD_READERS: dict[str, Reader] = {
 }
 
 
-def cleaned(field: str) -> Column:
+def with_typed_values(staged: DataFrame, fields: Iterable[str] = STAGED_FIELDS) -> DataFrame:
+    """Read the fields once, into the columns that :func:`typed` refers to. The raw text stays."""
+    return staged.withColumns({f"typed_{f}": FIELD_READERS.get(f, to_text)(f) for f in fields})
+
+
+def typed(field: str) -> Column:
     """The typed value of a staged field."""
-    return FIELD_READERS.get(field, to_text)(field)
+    return F.col(f"typed_{field}")
+
+
+def as_staged(rows: DataFrame) -> DataFrame:
+    """Rows as they arrived, without what reading and checking them has added."""
+    return rows.select("row_id", "batch_id", "entity", "source_query", *STAGED_FIELDS, "raw_payload")
 
 
 def clean_fields(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tenderscreen.functions.cleaning import is_blank
 from tenderscreen.functions.columns import mapped
-from tenderscreen.operators.loading.cleaning import AMOUNT_FIELDS, DATE_FIELDS, cleaned
+from tenderscreen.operators.loading.cleaning import AMOUNT_FIELDS, DATE_FIELDS, typed
 from tenderscreen.operators.loading.merge import TARGETS, has_valid_key
 from tenderscreen.schemas import EXPORT_KEYS
 
@@ -35,7 +35,7 @@ def _rules() -> Iterator[tuple[str, str, Column]]:
         for field in target.fields:
             if field in AMOUNT_FIELDS or field in DATE_FIELDS:
                 code = "BAD_AMOUNT" if field in AMOUNT_FIELDS else "BAD_DATE"
-                yield field, code, target.is_fed() & ~is_blank(field) & cleaned(field).isNull()
+                yield field, code, target.is_fed() & ~is_blank(field) & typed(field).isNull()
 
 
 def quarantine(checked: DataFrame, now: datetime) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -11,7 +12,8 @@ from pyspark.sql import functions as F
 from tenderscreen import __version__
 from tenderscreen.operators.common.skew import lookup
 from tenderscreen.operators.loading import errors, ledger, merge, metrics
-from tenderscreen.schemas import MONEY
+from tenderscreen.operators.loading.cleaning import as_staged, with_typed_values
+from tenderscreen.schemas import MONEY, STAGED_FIELDS
 from tenderscreen.session import concurrently, materialize, materialize_measured, run_all
 from tenderscreen.sources.exports import parse_exports, stage_records, with_checksum
 from tenderscreen.sources.warehouse import Append, Change, Upsert, Warehouse, empty_table
@@ -35,9 +37,7 @@ class Load:
         """Resolve the parents, then work out the changes of all five tables side by side."""
         now = now or datetime.now(UTC)
         stored = stored_tables(warehouse)
-        checked = materialize(
-            merge.check_references(staged, stored["procurements"], stored["participants"])
-        )
+        checked = materialize(check_rows(staged, warehouse))
 
         def work_out(target: merge.Target | None) -> DataFrame:
             if target is None:
@@ -60,11 +60,24 @@ class Load:
         return self.before.publish(upserts | logs | also)
 
 
+def check_rows(
+    staged: DataFrame, warehouse: Warehouse, fields: Iterable[str] = STAGED_FIELDS
+) -> DataFrame:
+    """Read the fields of the staged rows and look their parents up in the warehouse."""
+    rows = with_typed_values(staged, dict.fromkeys([*fields, *merge.RESOLVES]))
+    return merge.check_references(rows, warehouse.get("procurements"), warehouse.get("participants"))
+
+
 def stored_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
     """The five tables that loads fill; they are empty in a new warehouse."""
     return {target.name: warehouse.get(target.name) for target in merge.TARGETS}
 
 
+def provenance(warehouse: Warehouse) -> DataFrame:
+    """Every row of the five tables with the batch and document that it came from."""
+    return metrics.all_rows(stored_tables(warehouse), "source_batch_id", "source_document_id")
+
+
 def error_log_entries(warehouse: Warehouse, checked: DataFrame, now: datetime) -> Append:
     """The errors in the checked rows that the warehouse has not logged yet."""
     return Append(errors.unlogged(errors.quarantine(checked, now), warehouse.get("load_errors")))
@@ -96,9 +109,10 @@ def load_files(warehouse: Warehouse, files: DataFrame) -> tuple[Warehouse, DataF
         return warehouse, empty_table(warehouse.spark, TRACE_SCHEMA)
     numbers = batches.select("file_id", F.col("source_file").alias("path"), "batch_id")
     numbered = lookup(parsed, numbers, ["file_id", "path"], "inner", match_nulls=True)
-    staged = stage_records(numbered, "batch_id").withColumnRenamed("row_no", "row_id")
+    staged = stage_records(numbered, "batch_id", "path")
+    staged = staged.withColumnsRenamed({"row_no": "row_id", "path": "source_query"})
     load = Load.prepare(warehouse, staged, now)
-    kept = Append(load.checked.select(*staged.columns))
+    kept = Append(as_staged(load.checked))
     published = load.publish(load_batches=Append(batches), staged_exports=kept)
     return published, trace_changes(load.changes, batches)
 

@@ -1,4 +1,7 @@
-"""Decide which staged rows are accepted, and what they change in the five stored tables."""
+"""Decide which staged rows are accepted, and what they change in the five stored tables.
+
+The staged rows come with their typed values, as added by ``with_typed_values``.
+"""
 
 from __future__ import annotations
 
@@ -10,12 +13,12 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenderscreen.functions.cleaning import is_inn, to_digits
+from tenderscreen.functions.cleaning import is_inn
 from tenderscreen.functions.columns import ID_SEPARATOR, holds
 from tenderscreen.functions.times import utc_text
 from tenderscreen.operators.common.dedup import dedup_latest
 from tenderscreen.operators.common.skew import lookup
-from tenderscreen.operators.loading.cleaning import clean_fields, cleaned
+from tenderscreen.operators.loading.cleaning import as_staged, typed
 from tenderscreen.schemas import EXPORT_FIELDS, EXPORT_KEYS
 
 # The column in which `check_references` says whether a referring field resolves.
@@ -28,7 +31,7 @@ RESOLVES = {
 
 def has_valid_key(entity: str) -> Column:
     """Whether a staged row of the entity can be identified."""
-    key = cleaned(EXPORT_KEYS[entity])
+    key = typed(EXPORT_KEYS[entity])
     return is_inn(key) if entity == "participants" else key.isNotNull()
 
 
@@ -44,6 +47,11 @@ class Target:
     references_optional: bool = False
     null_keeps_stored: bool = False
 
+    @property
+    def loaded_fields(self) -> list[str]:
+        """The staged fields that go into the table."""
+        return [*self.keys, *self.fields, "source_document_id"]
+
     def is_fed(self) -> Column:
         """Whether a staged row is meant for this table."""
         return F.col("entity") == self.entity
@@ -104,25 +112,23 @@ def _with_known(
     key, flag = parent.keys[0], RESOLVES[parent.keys[0]]
     wanted = staged.select(reference.alias("_parent")).distinct()
     kept = stored.select(F.col(key).alias("_parent")).join(wanted, "_parent", "left_semi")
-    arriving = staged.filter(parent.accepts()).select(cleaned(key).alias("_parent"))
+    arriving = staged.filter(parent.accepts()).select(typed(key).alias("_parent"))
     known = kept.unionByName(arriving).distinct().withColumn(flag, F.lit(True))
     found = lookup(rows.withColumn("_parent", reference), known, "_parent")
     return found.withColumn(flag, holds(flag)).drop("_parent")
 
 
 def check_references(
-    staged: DataFrame, procurements: DataFrame, participants: DataFrame | None = None
+    staged: DataFrame, procurements: DataFrame, participants: DataFrame
 ) -> DataFrame:
-    """Mark each staged row with ``procurement_known`` and, given participants, ``firm_known``.
+    """Mark each staged row with ``procurement_known`` and ``firm_known``.
 
     Parents go first: one is known if it is stored or accepted from these same rows. Only the
     parents referred to are looked up, so a small load does not shuffle the stored tables.
     """
-    checked = _with_known(staged, staged, cleaned("procurement_id"), PROCUREMENTS, procurements)
-    if participants is None:
-        return checked
-    firm = F.when(CONTRACTS.is_fed(), F.col("supplier_inn")).otherwise(F.col("participant_inn"))
-    return _with_known(staged, checked, to_digits(firm), PARTICIPANTS, participants)
+    checked = _with_known(staged, staged, typed("procurement_id"), PROCUREMENTS, procurements)
+    firm = F.when(CONTRACTS.is_fed(), typed("supplier_inn")).otherwise(typed("participant_inn"))
+    return _with_known(staged, checked, firm, PARTICIPANTS, participants)
 
 
 def waiting_for_parent(checked: DataFrame) -> DataFrame:
@@ -131,12 +137,12 @@ def waiting_for_parent(checked: DataFrame) -> DataFrame:
     for target in (target for target in TARGETS if target.references):
         may_resolve = [
             ~target.is_orphan(field)
-            | (cleaned(field).isNotNull() if field == "procurement_id" else is_inn(cleaned(field)))
+            | (typed(field).isNotNull() if field == "procurement_id" else is_inn(typed(field)))
             for field in target.references
         ]
         rejected = target.is_fed() & has_valid_key(target.entity) & ~target.accepts()
         waits |= reduce(and_, may_resolve, rejected)
-    return checked.filter(waits).drop(*RESOLVES.values())
+    return as_staged(checked.filter(waits))
 
 
 def changed_rows(target: Target, checked: DataFrame, stored: DataFrame, now: datetime) -> DataFrame:
@@ -145,12 +151,9 @@ def changed_rows(target: Target, checked: DataFrame, stored: DataFrame, now: dat
     Per key the accepted row with the highest batch, then row id, wins, unless the stored row came
     from a later one. Columns that exports do not carry keep their stored values.
     """
-    loaded = [*target.keys, *target.fields, "source_document_id"]
-    origin = ["source_batch_id", "source_row_id"]
-    accepted = clean_fields(checked.filter(target.accepts()), loaded).select(
-        *loaded, F.col("batch_id").alias(origin[0]), F.col("row_id").alias(origin[1])
-    )
-    newest = dedup_latest(accepted, target.keys, origin)
+    loaded, origin = target.loaded_fields, ["source_batch_id", "source_row_id"]
+    accepted = checked.filter(target.accepts()).select(*map(typed, loaded), "batch_id", "row_id")
+    newest = dedup_latest(accepted.toDF(*loaded, *origin), target.keys, origin)
     touched = stored.join(newest, target.keys, "left_semi")
     candidates = newest.join(
         touched.select(*target.keys, F.struct(*stored.columns).alias("replaced")),

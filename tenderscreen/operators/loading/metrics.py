@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tenderscreen.functions.columns import ID_SEPARATOR, holds, or_zero
 from tenderscreen.operators.common.skew import lookup, union_all, with_totals
-from tenderscreen.operators.loading.cleaning import AMOUNT_FIELDS, cleaned
+from tenderscreen.operators.loading.cleaning import AMOUNT_FIELDS, typed
 from tenderscreen.operators.loading.merge import TARGETS, Target
 from tenderscreen.schemas import MONEY
 
@@ -38,7 +38,7 @@ def key_outcomes(checked: DataFrame, stored: Mapping[str, DataFrame]) -> DataFra
     """
 
     def destination(target: Target) -> Column:
-        key = F.when(target.accepts(), F.concat_ws(ID_SEPARATOR, *map(cleaned, target.keys)))
+        key = F.when(target.accepts(), F.concat_ws(ID_SEPARATOR, *map(typed, target.keys)))
         row = F.struct(F.lit(target.name).alias("table_name"), key.alias("row_key"))
         return F.when(target.is_fed(), row)
 

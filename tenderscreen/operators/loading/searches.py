@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tenderscreen.functions.cleaning import to_text
 from tenderscreen.functions.columns import mapped
 from tenderscreen.functions.prices import reduction_pct
 from tenderscreen.operators.common.dedup import dedup_exact
 from tenderscreen.operators.common.skew import lookup, with_totals
-from tenderscreen.operators.loading.cleaning import clean_fields, cleaned
+from tenderscreen.operators.loading.cleaning import clean_fields
 from tenderscreen.operators.loading.quality import require_unique
 from tenderscreen.schemas import EXPORT_KEYS
 
@@ -24,7 +25,7 @@ def union_searches(staged: DataFrame) -> DataFrame:
     Names are never compared. All staged columns stay.
     """
     keys = ["entity", "registry_number"]
-    number = mapped("entity", {entity: cleaned(EXPORT_KEYS[entity]) for entity in NUMBERED_ENTITIES})
+    number = mapped("entity", {name: to_text(EXPORT_KEYS[name]) for name in NUMBERED_ENTITIES})
     found = staged.filter(F.col("entity").isin(*NUMBERED_ENTITIES))
     found = found.withColumn("registry_number", number)
     per_search = found.groupBy(*keys, "source_query").agg(

@@ -93,7 +93,7 @@ def case_sections(tables: Tables, resampling: Resampling = Resampling()) -> list
         Section(
             "controls",
             "same_subject",
-            lambda: controls.control_by_subject(procurements, entered),
+            lambda: controls.control_by_subject(entered, procurements),
             (),
             "controls >= 5 AND difference <= -10",
             "The product code may hide differences in scope, urgency or terms of payment.",

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderscreen.operators.loading import errors, ledger, load, merge, metrics, searches
+from tenderscreen.operators.loading.cleaning import with_typed_values
 from tenderscreen.schemas import STAGED_FIELDS
 from tenderscreen.session import fresh_folder, materialize, run_all
 from tenderscreen.sources import exports, folders
@@ -20,10 +21,6 @@ def _destination(spark: SparkSession, data_dir: str, out: str | None) -> Warehou
     return Warehouse.open(spark, out or fresh_folder(spark, "warehouse"), seed=data_dir)
 
 
-def _checked(staged: DataFrame, warehouse: Warehouse) -> DataFrame:
-    return merge.check_references(staged, warehouse.get("procurements"), warehouse.get("participants"))
-
-
 def _current_exports(spark: SparkSession, data_dir: str, input_dir: str | None) -> DataFrame:
     if input_dir is None:
         return exports.current_versions(exports.export_files(read_table(spark, data_dir, "raw_files")))
@@ -60,7 +57,10 @@ def export_folder_load(
 def _upsert(spark: SparkSession, data_dir: str, out: str | None, target: merge.Target) -> DataFrame:
     warehouse = _destination(spark, data_dir, out)
     staged = read_table(spark, data_dir, "staged_rows")
-    checked = _checked(staged, warehouse) if target.references else staged
+    if target.references:
+        checked = load.check_rows(staged, warehouse, target.loaded_fields)
+    else:
+        checked = with_typed_values(staged, target.loaded_fields)
     changes = merge.changed_rows(target, checked, warehouse.get(target.name), datetime.now(UTC))
     upsert = Upsert(materialize(changes.drop("replaced")), target.keys)
     return warehouse.publish({target.name: upsert})[target.name].drop("source_row_id", "updated_at")
@@ -94,7 +94,7 @@ def upsert_bids(spark: SparkSession, data_dir: str, out: str | None = None) -> D
 def load_errors(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Log the bad keys, unknown parents and unreadable values of the staged rows, newest first."""
     warehouse = _destination(spark, data_dir, out)
-    checked = _checked(read_table(spark, data_dir, "staged_rows"), warehouse)
+    checked = load.check_rows(read_table(spark, data_dir, "staged_rows"), warehouse)
     entries = load.error_log_entries(warehouse, checked, datetime.now(UTC))
     log = warehouse.publish({"load_errors": entries})["load_errors"]
     return errors.error_report(log).drop("raw_key", "raw_payload", "created_at")
@@ -103,7 +103,7 @@ def load_errors(spark: SparkSession, data_dir: str, out: str | None = None) -> D
 def load_metrics(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Count rows and new, updated and stale keys per batch and table, and add them to the run log."""
     warehouse = _destination(spark, data_dir, out)
-    checked = _checked(read_table(spark, data_dir, "staged_rows"), warehouse)
+    checked = load.check_rows(read_table(spark, data_dir, "staged_rows"), warehouse)
     outcomes = materialize(metrics.key_outcomes(checked, load.stored_tables(warehouse)))
     now = datetime.now(UTC)
     log = warehouse.publish({"load_metrics": load.run_log_entries(outcomes, now)})["load_metrics"]
@@ -113,7 +113,8 @@ def load_metrics(spark: SparkSession, data_dir: str, out: str | None = None) ->
 def overwrite_log(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Log every stored procurement value that a load would overwrite, with both its sources."""
     staged, stored = read_tables(spark, data_dir, "staged_rows", "procurements")
-    changes = merge.changed_rows(merge.PROCUREMENTS, staged, stored, datetime.now(UTC))
+    rows = with_typed_values(staged, merge.PROCUREMENTS.loaded_fields)
+    changes = merge.changed_rows(merge.PROCUREMENTS, rows, stored, datetime.now(UTC))
     conflicts = merge.overwritten_values(merge.PROCUREMENTS, changes)
     log = write_table(conflicts, f"{out or fresh_folder(spark, 'report')}/overwrite_log")
     return log.drop("old_document_id", "new_document_id")

@@ -9,7 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -42,8 +42,14 @@ def build_session(
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks a stage gets when its cost is not visible from the size of its input."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+    cores = spark.sparkContext.defaultParallelism
+    if _is_local(spark):
+        return cores
+    return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -55,7 +61,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not _is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tenderscreen-"))
     return context.getCheckpointDir()
@@ -78,11 +84,10 @@ def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def materialize_measured(df: DataFrame, **totals: Column) -> tuple[DataFrame, dict]:
-    """:func:`materialize` a DataFrame and take totals over its rows in the same pass."""
-    observation = Observation()
-    named = [total.alias(name) for name, total in totals.items()]
-    return materialize(df.observe(observation, *named)), observation.get
+def materialize_measured(df: DataFrame, **totals: Column) -> tuple[DataFrame, Row]:
+    """:func:`materialize` a DataFrame and take one row of totals, which decide the next step."""
+    stored = materialize(df)
+    return stored, stored.agg(*[total.alias(name) for name, total in totals.items()]).first()
 
 
 def concurrently(
