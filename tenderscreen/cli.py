@@ -77,11 +77,13 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one job. Bad input or a failed quality gate ends with a message and exit status 1."""
     arguments = vars(build_parser().parse_args(argv))
     job, path = jobs()[arguments.pop("job")], arguments.pop("save")
-    try:
-        result = job(build_session(), **arguments)
-    except (ValueError, FileNotFoundError) as error:
-        raise SystemExit(f"tenderscreen: {error}") from error
-    if path:
-        WRITERS.get(path.rsplit(".", 1)[-1].lower(), write_table)(result, path)
-    else:
-        result.show()
+    spark = build_session()
+    with temporary_steps(spark):
+        try:
+            result = job(spark, **arguments)
+        except (ValueError, FileNotFoundError) as error:
+            raise SystemExit(f"tenderscreen: {error}") from error
+        if path:
+            WRITERS.get(path.rsplit(".", 1)[-1].lower(), write_table)(result, path)
+        else:
+            result.show()

@@ -11,8 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tenderscreen.operators.common.skew import HotGroups, lookup, tiled_join
-from tenderscreen.session import materialize
+from tenderscreen.operators.common.skew import HotGroups, lookup, tiled_join, with_totals
+from tenderscreen.session import materialize, materialize_all
 
 PAIR = ["inn_a", "inn_b"]
 
@@ -85,20 +85,20 @@ def repeat_meetings(
     """Like :func:`pairs_within`, but pairs that met only once may be left out.
 
     A pair that appears at all appears with every one of its meetings. Two members of a crowded
-    group are paired only if they also share an ordinary group or a second crowded one.
+    group are paired only if they share an ordinary group, or if both are also in a larger crowd.
     """
     crowded = HotGroups.crowded(df, keys) if crowded is None else crowded
     ordinary = pairs_within(crowded.outside(df), keys, HotGroups(keys))
     if not crowded:
         return ordinary
 
-    ordinary = materialize(ordinary)
-    crowd = materialize(crowded.inside(df).drop("_rows"))
-    memberships = crowd.select("inn", F.struct(*keys).alias("crowd"))
-    in_two_crowds = pairs_within(memberships, ["inn"], HotGroups(["inn"]), member="crowd")
-    met_twice = pairs_within(in_two_crowds, ["crowd_a", "crowd_b"])
-    candidates = ordinary.select(*PAIR).unionByName(met_twice.select(*PAIR)).distinct()
-    return ordinary.unionByName(materialize(meetings_of(candidates, crowd, keys)))
+    ordinary, sized = materialize_all(ordinary, crowded.inside(df))
+    # Of two crowds that a pair shares, the smaller is the largest crowd of neither firm.
+    crowd = F.struct("_rows", *keys)
+    lesser = with_totals(sized, ["inn"], largest=F.max(crowd)).filter(crowd != F.col("largest"))
+    maybe_twice = pairs_within(lesser.select(*keys, "inn"), keys, crowded)
+    candidates = ordinary.select(*PAIR).unionByName(maybe_twice.select(*PAIR)).distinct()
+    return ordinary.unionByName(materialize(meetings_of(candidates, sized.drop("_rows"), keys)))
 
 
 def closest_partners(

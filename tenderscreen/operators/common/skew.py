@@ -8,13 +8,16 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tenderscreen.session import task_count
 
 HOT_ROWS_SETTING = "spark.tenderscreen.hotGroupRows"
 TILE_ROWS_SETTING = "spark.tenderscreen.tileRows"
+LISTED_GROUPS = 256
 
 
 def hot_group_rows(spark: SparkSession) -> int:
@@ -65,8 +68,9 @@ def with_totals(df: DataFrame, keys: Sequence[str], **totals: Column) -> DataFra
 class HotGroups:
     """The groups of a table that are too large for one task. False if there are none.
 
-    At most one group per task is listed, which bounds what is collected and broadcast. That
-    loses nothing: any other group is no larger than the share that each task gets anyway.
+    Only the largest are listed, a few hundred or one per task, which bounds what is collected and
+    broadcast. No row is left out by that: any other group takes the ordinary path, and is no
+    larger than the share of the rows that each task gets anyway.
     """
 
     keys: Sequence[str]
@@ -79,10 +83,11 @@ class HotGroups:
         spark = df.sparkSession
         counts = df.groupBy(*keys).agg(F.count("*").alias("_rows"))
         large = counts.filter(F.col("_rows") > (above or hot_group_rows(spark)))
-        top = large.orderBy(F.desc("_rows")).limit(task_count(spark)).collect()
+        top = large.orderBy(F.desc("_rows")).limit(max(LISTED_GROUPS, task_count(spark))).collect()
         if not top:
             return cls(keys)
-        return cls(keys, F.broadcast(spark.createDataFrame(top, counts.schema)), top[0]["_rows"])
+        sizes = pa.Table.from_pylist([row.asDict() for row in top], to_arrow_schema(counts.schema))
+        return cls(keys, F.broadcast(spark.createDataFrame(sizes)), top[0]["_rows"])
 
     @classmethod
     def crowded(cls, df: DataFrame, keys: Sequence[str]) -> HotGroups:

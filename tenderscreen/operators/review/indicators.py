@@ -13,10 +13,10 @@ from tenderscreen.functions.columns import or_zero, sorted_set
 from tenderscreen.functions.evidence import NEEDS_REVIEW, NOT_ASSESSED, OBSERVED, not_refuted
 from tenderscreen.functions.prices import ratio
 from tenderscreen.operators.affiliation.links import between_two_firms
-from tenderscreen.operators.affiliation.traces import MARKER, technical_markers
+from tenderscreen.operators.affiliation.traces import MARKER, shared_in_auction, technical_markers
 from tenderscreen.operators.bidding import timing
 from tenderscreen.operators.common.ordering import running, running_sum
-from tenderscreen.operators.common.pairing import PAIR, pairs_within, side
+from tenderscreen.operators.common.pairing import PAIR, side
 from tenderscreen.operators.common.significance import adjust_fdr
 from tenderscreen.operators.common.skew import lookup
 from tenderscreen.operators.competition.entries import PROCUREMENT
@@ -78,16 +78,21 @@ def _pair_measures(participations: DataFrame, bids: DataFrame, links: DataFrame)
     involved = meetings.select(*PROCUREMENT, F.explode(F.array(*PAIR)).alias("participant_inn"))
     their_bids = lookup(bids, involved.distinct(), involved.columns, "left_semi")
     ticks, markers = materialize_all(
-        timing.bid_ticks(their_bids, PROCUREMENT), technical_markers(their_bids, with_subnets=False)
+        timing.bid_ticks(their_bids, PROCUREMENT),
+        shared_in_auction(technical_markers(their_bids, with_subnets=False)),
+    )
+    meeting, marked = [*PROCUREMENT, *PAIR], [*PROCUREMENT, *MARKER]
+    traced = (
+        lookup(meetings, side(markers, marked, "a"), [*PROCUREMENT, "inn_a"], "inner")
+        .join(side(markers, marked, "b"), [*marked, "inn_b"], "left_semi")
+        .groupBy(*meeting)
+        .agg(F.count("*").alias("shared_markers"))
     )
-    meeting = [*PROCUREMENT, *PAIR]
     bid_counts = ticks.groupBy(*PROCUREMENT, "inn").agg(F.sum("bids").alias("bids"))
     for firm in "ab":
         counts = side(bid_counts, PROCUREMENT, firm)
-        meetings = meetings.join(counts, [*PROCUREMENT, f"inn_{firm}"], "left")
+        meetings = lookup(meetings, counts, [*PROCUREMENT, f"inn_{firm}"])
     near = timing.rival_near_pairs(ticks, PROCUREMENT, timing.DELTA_SECONDS)
-    traced = pairs_within(markers, [*PROCUREMENT, *MARKER]).groupBy(*meeting)
-    traced = traced.agg(F.count("*").alias("shared_markers"))
     wins = F.count_if("won_a"), F.count_if("won_b")
     cross_pairs = F.sum(F.col("bids_a") * F.col("bids_b"))
     ties = between_two_firms(links).groupBy(*PAIR).agg(F.count_distinct("link_id").alias("links"))

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 
+from tenderscreen.sources import storage
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -19,6 +22,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -29,6 +33,8 @@ RECOMMENDED_SETTINGS = {
 }
 CONCURRENT_JOBS = 8
 
+_STEPS_PROPERTY = "tenderscreen.steps"
+
 
 def build_session(
     master: str | None = None, settings: dict[str, str] | None = None
@@ -79,11 +85,28 @@ def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     columns they need and are planned from the real size of the data instead of an estimate.
     """
     spark = spark or df.sparkSession
-    path = fresh_folder(spark, "step")
+    scope = spark.sparkContext.getLocalProperty(_STEPS_PROPERTY)
+    path = f"{scope}/{uuid.uuid4().hex}" if scope else fresh_folder(spark, "step")
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[None]:
+    """Give the tables materialized in this block a new folder, and clear that folder at its end.
+
+    Whatever is still needed afterwards must have been written somewhere else by then.
+    """
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_STEPS_PROPERTY)
+    with storage.temporary_folder(spark, shared_folder(spark)) as folder:
+        context.setLocalProperty(_STEPS_PROPERTY, folder)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_STEPS_PROPERTY, outer)
+
+
 def materialize_measured(df: DataFrame, **totals: Column) -> tuple[DataFrame, Row]:
     """:func:`materialize` a DataFrame and take one row of totals, which decide the next step."""
     stored = materialize(df)

@@ -143,17 +143,24 @@ def parse_exports(files: DataFrame) -> DataFrame:
     )
 
 
-def _staged_columns(record: Column, column_map: Mapping[str, str]) -> list[Column]:
-    values = {field: record[column_map.get(field, field)] for field in STAGED_FIELDS}
-    fields = [F.nullif(value, F.lit("")).alias(field) for field, value in values.items()]
-    return [*fields, F.to_json(record).alias("raw_payload")]
+def _staged(records: DataFrame, column_map: Mapping[str, str]) -> DataFrame:
+    """Replace the map ``record`` by the staging fields and the whole record as JSON."""
+    # One loop over the fields: a lookup per field would generate a method too long to compile.
+    names = F.lit([column_map.get(field, field) for field in STAGED_FIELDS])
+    values = F.transform(names, lambda name: F.col("record")[name])
+    filled = F.transform(values, lambda value: F.when(value != "", value))
+    return records.withColumn("values", filled).select(
+        *records.drop("record").columns,
+        *[F.get("values", index).alias(field) for index, field in enumerate(STAGED_FIELDS)],
+        F.to_json("record").alias("raw_payload"),
+    )
 
 
 def stage_records(parsed: DataFrame, *kept: str) -> DataFrame:
     """One staging row per record of the parsed files, numbered by ``row_no`` in file order."""
     records = parsed.select(*kept, "entity", F.posexplode("records").alias("index", "record"))
     row_no = (F.col("index").cast("long") + 1).alias("row_no")
-    return records.select(*kept, row_no, "entity", *_staged_columns(F.col("record"), {}))
+    return _staged(records.select(*kept, row_no, "entity", "record"), {})
 
 
 def stage_export(
@@ -191,15 +198,10 @@ def stage_export(
     cells = F.array(*[F.col(f"`{name}`") for name in rows.columns])
     records = rows.select(
         F.monotonically_increasing_id().alias("row_id"),
+        F.lit(batch_id).cast("long").alias("batch_id"),
+        F.lit(entity).alias("entity"),
+        F.lit(path).alias("source_query"),
         F.map_from_arrays(F.lit(rows.columns), cells).alias("record"),
     )
     # Row ids depend on how the input was split, so they are fixed before anything relies on them.
-    return materialize(
-        records.select(
-            "row_id",
-            F.lit(batch_id).cast("long").alias("batch_id"),
-            F.lit(entity).alias("entity"),
-            F.lit(None).cast("string").alias("source_query"),
-            *_staged_columns(F.col("record"), column_map),
-        )
-    )
+    return materialize(_staged(records, column_map))

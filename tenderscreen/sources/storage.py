@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -45,6 +47,17 @@ def last_match(spark: SparkSession, pattern: str) -> str | None:
     return found[len(found) - 1].getPath().toString() if found else None
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a new, random name inside ``parent``, and remove only it afterwards."""
+    file_system, folder = _locate(spark, f"{parent}/steps-{uuid.uuid4().hex}")
+    file_system.mkdirs(folder)
+    try:
+        yield folder.toString()
+    finally:
+        file_system.delete(folder, True)
+
+
 def read_json(spark: SparkSession, path: str) -> dict:
     """Read a control file."""
     file_system, location = _locate(spark, path)

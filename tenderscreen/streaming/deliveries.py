@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tenderscreen.schemas import SCHEMAS
-from tenderscreen.session import materialize
+from tenderscreen.session import materialize, temporary_steps
 from tenderscreen.sources import storage
 from tenderscreen.sources.warehouse import Warehouse
 
@@ -40,12 +40,13 @@ def publish_stream(
     spark, checkpoint = warehouse.spark, f"{warehouse.root}/streams/{name}"
 
     def handle(batch: DataFrame, number: int) -> None:
-        # Computed exactly once, also when skipped, because that is what saves the stream's state.
-        delivery = materialize(batch, spark)
         stream = storage.read_json(spark, f"{checkpoint}/metadata")["id"]
         newest = Warehouse.open(spark, warehouse.root, warehouse.seed)
-        if newest.progress.get(stream, -1) < number:
-            publish(newest.with_progress(stream, number), delivery)
+        with temporary_steps(spark):
+            # Computed exactly once, also when skipped, because that saves the stream's state.
+            delivery = materialize(batch, spark)
+            if newest.progress.get(stream, -1) < number:
+                publish(newest.with_progress(stream, number), delivery)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(handle).trigger(**trigger)

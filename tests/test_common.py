@@ -3,14 +3,16 @@
 import itertools
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tenderscreen.operators.common import graphs, ordering, pairing
-from tenderscreen.operators.common.skew import HotGroups, lookup, with_totals
-from tenderscreen.session import materialize, shared_folder, task_count
+from tenderscreen.operators.common.skew import LISTED_GROUPS, HotGroups, lookup, with_totals
+from tenderscreen.session import materialize, materialize_all, shared_folder, temporary_steps
 from tests.building import keyed, table, tuples
 
 
@@ -54,11 +56,11 @@ def test_exact_quantiles(any_spark, skewed_rows):
 
 
 def test_the_list_of_hot_groups_is_bounded(splitting_spark):
-    rows = splitting_spark.range(5000).select(F.floor(F.sqrt("id")).alias("key"))
+    rows = splitting_spark.range(5000).select((F.col("id") % 500).alias("key"))
     hot = HotGroups.find(rows, ["key"])
-    assert hot.sizes.count() == task_count(splitting_spark)
+    assert hot.sizes.count() == LISTED_GROUPS < 500
     assert hot.inside(rows).count() + hot.outside(rows).count() == 5000
-    assert not HotGroups.find(rows, ["key"], above=200)
+    assert not HotGroups.find(rows, ["key"], above=10)
 
 
 def test_joining_totals_back_splits_the_hot_key(spark, capsys):
@@ -154,3 +156,13 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     folder = shared_folder(spark).removeprefix("file:")
     assert all(folder in path for path in stored.inputFiles())
     assert tuples(stored) == [(0,), (1,), (2,)]
+
+
+def test_only_the_steps_made_inside_a_scope_are_cleared(spark):
+    kept = materialize(spark.range(3))
+    with temporary_steps(spark):
+        inner = materialize_all(kept.limit(1), kept.limit(2))
+        files = [Path(urlparse(df.inputFiles()[0]).path) for df in inner]
+        assert all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+    assert (kept.count(), materialize(kept).count()) == (3, 3)
