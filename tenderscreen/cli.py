@@ -67,9 +67,7 @@ def build_parser() -> argparse.ArgumentParser:
                 help="default: %(default)s",
                 **_option_reader(parameter.default),
             )
-        command.add_argument(
-            "--save", help="write the result here (.csv, .json or else Parquet) instead of a preview"
-        )
+        command.add_argument("--save", help="write the result here: .csv, .json or else Parquet")
     return parser
 
 

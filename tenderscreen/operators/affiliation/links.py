@@ -1,4 +1,4 @@
-"""Recorded corporate links: who is tied to whom, through which chains, and who then bid together."""
+"""Recorded corporate links: who is tied to whom, by which chains, and who bid together."""
 
 from __future__ import annotations
 
@@ -33,7 +33,9 @@ def links_as_of(meetings: DataFrame, links: DataFrame, day: ColumnOrName) -> Dat
     return lookup(meetings, links, PAIR, "inner").filter(in_force(day))
 
 
-def linked_rivals(participations: DataFrame, procurements: DataFrame, links: DataFrame) -> DataFrame:
+def linked_rivals(
+    participations: DataFrame, procurements: DataFrame, links: DataFrame
+) -> DataFrame:
     """Procurements in which two bidders were tied by a link in force on the publication day."""
     details = ["link_type", "evidence_level", "status"]
     ties = between_two_firms(links).select("link_id", *PAIR, "valid_from", "valid_to", *details)
@@ -101,7 +103,9 @@ def linked_groups(links: DataFrame, as_of: date) -> DataFrame:
     return sized.select("inn", "group_id", "group_size", "group_links", "neighbours")
 
 
-def group_bidding(links: DataFrame, participations: DataFrame, procurements: DataFrame) -> DataFrame:
+def group_bidding(
+    links: DataFrame, participations: DataFrame, procurements: DataFrame
+) -> DataFrame:
     """Procurements in which several bidders belonged to one linked group at the start of the year.
 
     The groups of all years are found together, as one graph whose nodes are a year and a firm.

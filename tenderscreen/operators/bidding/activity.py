@@ -36,12 +36,20 @@ def start_prices(procurements: DataFrame, keys: Sequence[str] = AUCTION) -> Data
     return procurements.filter(F.col("nmck") > 0).select(*keys, "nmck")
 
 
-def bid_steps(bids: DataFrame, procurements: DataFrame, keys: Sequence[str] = AUCTION) -> DataFrame:
-    """Each bid relative to the start price, and its step in price and time from the bid before."""
+def bid_steps(
+    bids: DataFrame,
+    procurements: DataFrame,
+    keys: Sequence[str] = AUCTION,
+    per_bidder: bool = False,
+) -> DataFrame:
+    """Each bid relative to the start price, and its step in price and time from the bid before.
+
+    That is the auction's previous bid by anyone or, ``per_bidder``, the firm's own.
+    """
     hot = HotGroups.find(bids, keys)
     steps = running(
         priced_bids(bids, keys),
-        keys,
+        [*keys, "participant_inn"] if per_bidder else keys,
         BID_ORDER,
         hot,
         step_no=position(),

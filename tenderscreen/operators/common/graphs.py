@@ -67,7 +67,9 @@ def reachable(edges: DataFrame) -> DataFrame:
     found, covered = [materialize(direct)], 1
     while True:
         known = union_all(found)
-        heads = known.filter(F.col("hops") == covered).select("source", F.col("target").alias("via"))
+        heads = known.filter(F.col("hops") == covered).select(
+            "source", F.col("target").alias("via")
+        )
         longer = (
             lookup(heads, known.withColumnRenamed("source", "via"), "via", "inner")
             .filter(distinct_ends)

@@ -68,7 +68,9 @@ def _with_probability(cases: DataFrame, numbers: list[str]) -> DataFrame:
     ).first()
     if not 0 < seen["positives"] < seen["bidders"]:
         # With one outcome or none to learn from, Laplace's rule of succession is all there is.
-        return cases.withColumn("probability", F.lit((seen["positives"] + 1) / (seen["bidders"] + 2)))
+        return cases.withColumn(
+            "probability", F.lit((seen["positives"] + 1) / (seen["bidders"] + 2))
+        )
 
     # Standardising a constant input would blow its rounding noise up into a signal.
     inputs = [*CATEGORIES, *(name for name in numbers if seen[name])]
@@ -115,7 +117,12 @@ def panel_residuals(participations: DataFrame, procurements: DataFrame) -> DataF
 
 
 def two_way_effects(
-    df: DataFrame, value: str, group: str, member: str, tolerance: float = 0.005, max_steps: int = 500
+    df: DataFrame,
+    value: str,
+    group: str,
+    member: str,
+    tolerance: float = 0.005,
+    max_steps: int = 500,
 ) -> DataFrame:
     """Fit ``value = group_effect + member_effect + residual`` by least squares.
 
@@ -139,7 +146,9 @@ def two_way_effects(
     for _ in range(max_steps):
         guessed = lookup(linked, state.select(member, guess.alias("guess")), member, "inner")
         means = guessed.groupBy(group).agg(F.avg("guess").alias("absorbed"))
-        absorbed = lookup(linked, means, group, "inner").groupBy(member).agg(F.sum("absorbed").alias("absorbed"))
+        absorbed = lookup(linked, means, group, "inner").groupBy(member).agg(
+            F.sum("absorbed").alias("absorbed")
+        )
         product = F.col("rows") * guess - F.col("absorbed")
         state, totals = materialize_measured(
             state.join(absorbed, member).withColumn("product", product).drop("absorbed"),
@@ -150,7 +159,9 @@ def two_way_effects(
         if (totals["worst"] or 0) <= tolerance:
             return _with_effects(rows, state, value, group, member)
         carry = totals["progress"] / last_progress
-        length = totals["progress"] / (totals["curvature"] - carry * totals["progress"] / last_length)
+        length = totals["progress"] / (
+            totals["curvature"] - carry * totals["progress"] / last_length
+        )
         direction = guess + carry * F.col("direction")
         response = F.col("product") + carry * F.col("response")
         state = state.withColumns(
@@ -162,7 +173,9 @@ def two_way_effects(
             }
         )
         last_progress, last_length = totals["progress"], length
-    raise ConvergenceError(f"The effects did not reach a tolerance of {tolerance} in {max_steps} steps")
+    raise ConvergenceError(
+        f"The effects did not reach a tolerance of {tolerance} in {max_steps} steps"
+    )
 
 
 def _with_effects(

@@ -13,7 +13,7 @@ from tenderscreen.functions.evidence import is_official, newest_first
 from tenderscreen.functions.text import contains_any, searchable
 from tenderscreen.functions.times import floor_div, utc_date
 from tenderscreen.operators.common.ordering import group_size, position, running
-from tenderscreen.operators.common.skew import HotGroups, lookup, union_all
+from tenderscreen.operators.common.skew import HotGroups, union_all
 
 PARTY_ROLES = ("supplier", "customer")
 

@@ -47,7 +47,9 @@ def typed(field: str) -> Column:
 
 def as_staged(rows: DataFrame) -> DataFrame:
     """Rows as they arrived, without what reading and checking them has added."""
-    return rows.select("row_id", "batch_id", "entity", "source_query", *STAGED_FIELDS, "raw_payload")
+    return rows.select(
+        "row_id", "batch_id", "entity", "source_query", *STAGED_FIELDS, "raw_payload"
+    )
 
 
 def clean_fields(

@@ -65,7 +65,9 @@ def check_rows(
 ) -> DataFrame:
     """Read the fields of the staged rows and look their parents up in the warehouse."""
     rows = with_typed_values(staged, dict.fromkeys([*fields, *merge.RESOLVES]))
-    return merge.check_references(rows, warehouse.get("procurements"), warehouse.get("participants"))
+    return merge.check_references(
+        rows, warehouse.get("procurements"), warehouse.get("participants")
+    )
 
 
 def stored_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
@@ -103,7 +105,9 @@ def load_files(warehouse: Warehouse, files: DataFrame) -> tuple[Warehouse, DataF
         lambda: ledger.last_batch_id(known, stored),
     )
     batches, totals = materialize_measured(
-        ledger.register_batches(known, ledger.describe_files(parsed), last_id, now), files=F.count("*")
+        ledger.register_batches(
+            known, ledger.describe_files(parsed), last_id, now
+        ), files=F.count("*")
     )
     if not totals["files"]:
         return warehouse, empty_table(warehouse.spark, TRACE_SCHEMA)

@@ -61,15 +61,14 @@ def _sources(tables: Tables) -> DataFrame:
             ("contracts", "contract_id", "supplier_inn"),
         )
     )
-    documents = tables["source_documents"].select(
-        "document_id", "entity_id", "document_type", "url", "downloaded_at", "sha256", "evidence_level"
-    )
+    trail = ["document_type", "url", "downloaded_at", "sha256", "evidence_level"]
+    documents = tables["source_documents"].select("document_id", "entity_id", *trail)
     cited = lookup(owners.distinct(), documents, "entity_id", "inner")
     return cited.withColumn("is_official", is_official())
 
 
 def case_sections(tables: Tables, resampling: Resampling = Resampling()) -> list[Section]:
-    """The sections of a case file in reading order. No rows are computed until they are asked for."""
+    """The sections of a case file in reading order. Their rows are computed on request."""
     entered, procurements, bids = tables["participations"], tables["procurements"], tables["bids"]
     contracts, events = tables["contracts"], tables["execution_events"]
     pair = ("inn_a", "inn_b")

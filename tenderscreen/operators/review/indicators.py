@@ -144,7 +144,9 @@ def indicator_fdr(indicators: DataFrame) -> DataFrame:
     return adjust_fdr(materialize(tests.distinct()), "p_value", ["indicator_type"])
 
 
-def review_priority(indicators: DataFrame, weights: Mapping[str, int] = REVIEW_WEIGHTS) -> DataFrame:
+def review_priority(
+    indicators: DataFrame, weights: Mapping[str, int] = REVIEW_WEIGHTS
+) -> DataFrame:
     """Order pairs for manual review by the weights of their distinct, unrefuted indicator types.
 
     Independent kinds of signs matter, so repeating one kind adds nothing. The score orders work

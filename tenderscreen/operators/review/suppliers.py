@@ -38,7 +38,9 @@ def _median_reduction(participations: DataFrame, procurements: DataFrame) -> Dat
 
 def _top_rival(participations: DataFrame) -> DataFrame:
     closest = closest_partners(entries(participations), PROCUREMENT, 1)
-    return closest.select("inn_a", "inn_b", "meetings").toDF(FIRM, "top_rival_inn", "top_rival_meetings")
+    return closest.select("inn_a", "inn_b", "meetings").toDF(
+        FIRM, "top_rival_inn", "top_rival_meetings"
+    )
 
 
 def _contracting(contracts: DataFrame, events: DataFrame) -> DataFrame:

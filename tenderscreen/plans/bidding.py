@@ -23,9 +23,10 @@ NULL_MODEL = (
 TIMING_WARNING = "A small p-value marks unusual timing for review. It is not proof of collusion."
 
 
-def bid_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+def bid_steps(spark: SparkSession, data_dir: str, per_bidder: bool = False) -> DataFrame:
     """Set every bid against the start price and the bid before it."""
-    return activity.bid_steps(*read_tables(spark, data_dir, "bids", "procurements"))
+    tables = read_tables(spark, data_dir, "bids", "procurements")
+    return activity.bid_steps(*tables, per_bidder=per_bidder)
 
 
 def bidder_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +44,9 @@ def passive_bidders(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.passive_bidders(*read_tables(spark, data_dir, "bids", "procurements"))
 
 
-def trajectory_correlation(spark: SparkSession, data_dir: str, window_seconds: float = 120) -> DataFrame:
+def trajectory_correlation(
+    spark: SparkSession, data_dir: str, window_seconds: float = 120
+) -> DataFrame:
     """Correlate rivals' price changes over shared time windows of an auction."""
     return trajectories.trajectory_correlation(read_table(spark, data_dir, "bids"), window_seconds)
 
@@ -58,7 +61,9 @@ def trajectory_dtw(spark: SparkSession, data_dir: str) -> DataFrame:
     return trajectories.trajectory_dtw(*read_tables(spark, data_dir, "bids", "procurements"))
 
 
-def near_bid_pairs(spark: SparkSession, data_dir: str, delta_seconds: float = DELTA_SECONDS) -> DataFrame:
+def near_bid_pairs(
+    spark: SparkSession, data_dir: str, delta_seconds: float = DELTA_SECONDS
+) -> DataFrame:
     """List the pairs of bids placed close in time in one procurement."""
     return timing.near_bid_pairs(read_table(spark, data_dir, "bids"), delta_seconds)
 
@@ -75,7 +80,9 @@ def synchrony_leave_one_out(
     return timing.leave_one_out(read_table(spark, data_dir, "bids"), delta_seconds)
 
 
-def synchrony_stats(spark: SparkSession, data_dir: str, delta_seconds: float = DELTA_SECONDS) -> DataFrame:
+def synchrony_stats(
+    spark: SparkSession, data_dir: str, delta_seconds: float = DELTA_SECONDS
+) -> DataFrame:
     """Report what the timing test observes in each procurement, without running it."""
     return synchrony.synchrony_stats(read_table(spark, data_dir, "bids"), delta_seconds)
 
@@ -118,7 +125,7 @@ def synchrony_test(
     permutations: int = PERMUTATIONS,
     seed: int = SEED,
 ) -> DataFrame:
-    """Test every procurement for rival bids unusually close in time, and write the results as JSON."""
+    """Test every procurement for rival bids unusually close in time, and write a JSON report."""
     bids = read_table(spark, data_dir, "bids")
     return _report_synchrony(bids, data_dir, out, delta_seconds, Resampling(permutations, seed))
 
@@ -163,4 +170,6 @@ def blocked_synchrony_test(
     """Run the timing test with bidders shuffled only within the same stage and time window."""
     bids = read_table(spark, data_dir, "bids")
     strata = ["stage", time_window("submitted_at", block_seconds)]
-    return synchrony.blocked_synchrony_test(bids, strata, delta_seconds, Resampling(permutations, seed))
+    return synchrony.blocked_synchrony_test(
+        bids, strata, delta_seconds, Resampling(permutations, seed)
+    )

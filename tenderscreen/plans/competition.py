@@ -44,7 +44,9 @@ def recurring_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def peer_suppliers(spark: SparkSession, data_dir: str, peers: int = 5) -> DataFrame:
     """List each firm's most comparable suppliers."""
-    return repeats.peer_suppliers(*read_tables(spark, data_dir, "participations", "firm_records"), peers)
+    return repeats.peer_suppliers(
+        *read_tables(spark, data_dir, "participations", "firm_records"), peers
+    )
 
 
 def customer_supplier_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +54,9 @@ def customer_supplier_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return shares.customer_supplier_matrix(*_entries(spark, data_dir))
 
 
-def uncontested_share(spark: SparkSession, data_dir: str, market: Sequence[str] = MARKET) -> DataFrame:
+def uncontested_share(
+    spark: SparkSession, data_dir: str, market: Sequence[str] = MARKET
+) -> DataFrame:
     """Measure the share of procurements without active competition by market and year."""
     return shares.uncontested_share(*_entries(spark, data_dir), market)
 
@@ -90,7 +94,9 @@ def control_by_platform(spark: SparkSession, data_dir: str, days: int = 30) -> D
     return controls.control_by_platform(*read_tables(spark, data_dir, "bids", "procurements"), days)
 
 
-def control_by_subject(spark: SparkSession, data_dir: str, market: Sequence[str] = MARKET) -> DataFrame:
+def control_by_subject(
+    spark: SparkSession, data_dir: str, market: Sequence[str] = MARKET
+) -> DataFrame:
     """Compare each winning reduction with controls of the same market and price band."""
     return controls.control_by_subject(*_entries(spark, data_dir), market)
 
@@ -105,13 +111,17 @@ def panel_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.panel_residuals(*_entries(spark, data_dir))
 
 
-def win_model(spark: SparkSession, data_dir: str, test_from: date = defaults.TEST_FROM) -> DataFrame:
+def win_model(
+    spark: SparkSession, data_dir: str, test_from: date = defaults.TEST_FROM
+) -> DataFrame:
     """Estimate the chance that an entry wins from what is known before bidding."""
     participations, procurements = _entries(spark, data_dir)
     return models.outcome_model(models.win_outcomes(participations), "won", procurements, test_from)
 
 
-def early_exit_model(spark: SparkSession, data_dir: str, test_from: date = defaults.TEST_FROM) -> DataFrame:
+def early_exit_model(
+    spark: SparkSession, data_dir: str, test_from: date = defaults.TEST_FROM
+) -> DataFrame:
     """Estimate the chance that a bidder leaves an auction before its final stage."""
     bids, procurements = read_tables(spark, data_dir, "bids", "procurements")
     return models.outcome_model(models.exit_outcomes(bids), "exited", procurements, test_from)

@@ -23,7 +23,9 @@ def _destination(spark: SparkSession, data_dir: str, out: str | None) -> Warehou
 
 def _current_exports(spark: SparkSession, data_dir: str, input_dir: str | None) -> DataFrame:
     if input_dir is None:
-        return exports.current_versions(exports.export_files(read_table(spark, data_dir, "raw_files")))
+        return exports.current_versions(
+            exports.export_files(read_table(spark, data_dir, "raw_files"))
+        )
     listed = folders.list_files(spark, input_dir, exports.EXPORTS_FOLDER)
     return folders.read_files(exports.export_files(listed), input_dir)
 
@@ -88,7 +90,9 @@ def upsert_contracts(spark: SparkSession, data_dir: str, out: str | None = None)
 
 def upsert_bids(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Merge the staged bids that have a known procurement and bidder."""
-    return _upsert(spark, data_dir, out, merge.BIDS).drop("ip", "session_id", "device", "certificate")
+    return _upsert(spark, data_dir, out, merge.BIDS).drop(
+        "ip", "session_id", "device", "certificate"
+    )
 
 
 def load_errors(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -101,7 +105,7 @@ def load_errors(spark: SparkSession, data_dir: str, out: str | None = None) -> D
 
 
 def load_metrics(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Count rows and new, updated and stale keys per batch and table, and add them to the run log."""
+    """Count rows and new, updated and stale keys per batch and table, for the run log."""
     warehouse = _destination(spark, data_dir, out)
     checked = load.check_rows(read_table(spark, data_dir, "staged_rows"), warehouse)
     outcomes = materialize(metrics.key_outcomes(checked, load.stored_tables(warehouse)))
@@ -123,7 +127,7 @@ def overwrite_log(spark: SparkSession, data_dir: str, out: str | None = None) ->
 def stage_export_files(
     spark: SparkSession, data_dir: str, out: str | None = None, input_dir: str | None = None
 ) -> DataFrame:
-    """Read the current exports into text rows by entity, and list the broken files with a reason."""
+    """Read the current exports into text rows by entity, and list the broken files."""
     out = out or fresh_folder(spark, "staging")
     parsed = materialize(exports.parse_exports(_current_exports(spark, data_dir, input_dir)))
     broken = parsed.filter(F.isnotnull("problem")).select("path", "problem")
@@ -142,7 +146,7 @@ def export_inventory(spark: SparkSession, data_dir: str, input_dir: str | None =
 
 
 def batch_ledger(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Register each new version of an export file as a batch with checksum, row count and status."""
+    """Register each new version of an export file as a batch with checksum and status."""
     warehouse = _destination(spark, data_dir, out)
     files, staged = read_tables(spark, data_dir, "raw_files", "staged_rows")
     known = warehouse.get("load_batches")
@@ -153,7 +157,9 @@ def batch_ledger(spark: SparkSession, data_dir: str, out: str | None = None) ->
         lambda: ledger.last_batch_id(known, staged),
     )
     batches = ledger.register_batches(known, described, last_id, datetime.now(UTC))
-    return warehouse.publish({"load_batches": Append(batches)})["load_batches"].drop("problem", "loaded_at")
+    return warehouse.publish({"load_batches": Append(batches)})["load_batches"].drop(
+        "problem", "loaded_at"
+    )
 
 
 def search_union(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -174,4 +180,6 @@ def search_union(spark: SparkSession, data_dir: str, out: str | None = None) ->
 
 def enrich_participations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop repeats from exported participations and attach the procurement and price reduction."""
-    return searches.enrich_participations(*read_tables(spark, data_dir, "staged_rows", "procurements"))
+    return searches.enrich_participations(
+        *read_tables(spark, data_dir, "staged_rows", "procurements")
+    )

@@ -74,7 +74,9 @@ def price_analysis_of_csv(
 
 def price_summary(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Describe the distribution of reductions and count wins, for each firm and overall."""
-    rows = _entries_with_metrics(spark, data_dir).select(*ENTRY, "reduction_rub", "reduction_pct", "won")
+    rows = _entries_with_metrics(spark, data_dir).select(
+        *ENTRY, "reduction_rub", "reduction_pct", "won"
+    )
     summary = materialize(reductions.reduction_summary(materialize(rows), "participant_inn"))
     write_json(summary, f"{out or fresh_folder(spark, 'report')}/summary.json", source=data_dir)
     return summary
@@ -110,6 +112,8 @@ def price_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return markets.price_clusters(prices, ["price_kind", "scope_id"], "price")
 
 
-def approx_market_profile(spark: SparkSession, data_dir: str, market: Sequence[str] = MARKET) -> DataFrame:
-    """Estimate bidders, procurements and quartiles of bid reductions for every level of the market."""
+def approx_market_profile(
+    spark: SparkSession, data_dir: str, market: Sequence[str] = MARKET
+) -> DataFrame:
+    """Estimate bidders, procurements and quartiles of bid reductions by market, with totals."""
     return markets.market_profile(*read_tables(spark, data_dir, "bids", "procurements"), market)

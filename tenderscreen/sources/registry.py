@@ -14,6 +14,7 @@ from tenderscreen.functions.text import whole_json, without_byte_order_mark
 from tenderscreen.schemas import MONEY
 
 RESPONSES_FOLDER = "api"
+PAGE_NAME_DIGITS = 20
 NUMBER = "contract_registry_number"
 
 # Each flat column, and the field of a nested record that it comes from.
@@ -63,7 +64,9 @@ def parse_responses(files: DataFrame) -> DataFrame:
     found = F.coalesce(data["Записи"], document).try_cast(RECORDS_SCHEMA)
     problem = (
         F.when(document.isNull(), "invalid JSON")
-        .when(meta["status"] == "error", F.concat_ws(": ", F.lit("error response"), meta["message"]))
+        .when(
+            meta["status"] == "error", F.concat_ws(": ", F.lit("error response"), meta["message"])
+        )
         .when(~holds(F.forall(listed, lambda record: record.isNotNull())), "unknown shape")
     )
     readable = F.isnull("problem")
@@ -71,7 +74,9 @@ def parse_responses(files: DataFrame) -> DataFrame:
         files.filter(F.col("path").startswith(f"{RESPONSES_FOLDER}/"))
         .withColumn("document", whole_json(without_byte_order_mark("content")))
         .withColumn("envelope", document.try_cast(ENVELOPE_SCHEMA))
-        .withColumn("listed", F.when(data.isNotNull() & without_records, F.array()).otherwise(found))
+        .withColumn(
+            "listed", F.when(data.isNotNull() & without_records, F.array()).otherwise(found)
+        )
         .withColumn("problem", problem)
         .select(
             "file_id",
@@ -120,6 +125,22 @@ def contract_records(responses: DataFrame) -> DataFrame:
     return records.select("path", arrival.alias("arrival"), "record.*")
 
 
+def saved_cards(contracts: DataFrame, pages_dir: str) -> DataFrame:
+    """The cards of the contracts from a folder of pages, in the shape of ``source_documents``.
+
+    A page is named by the start of the hex SHA-256 of its address, followed by ``.html``.
+    """
+    reader = contracts.sparkSession.read.format("binaryFile").option("pathGlobFilter", "*.html")
+    pages = reader.load(pages_dir).select(
+        F.substring_index("path", "/", -1).alias("document_id"),
+        F.col("modificationTime").alias("downloaded_at"),
+        F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
+    )
+    name = F.concat(F.substring(F.sha2("eis_url", 256), 1, PAGE_NAME_DIGITS), F.lit(".html"))
+    addresses = contracts.select(F.col("eis_url").alias("url"), name.alias("document_id"))
+    return pages.join(addresses.distinct(), "document_id")
+
+
 def download() -> Column:
     """The folder of a response's ``path``, which holds the pages of one download."""
     return F.regexp_replace("path", r"/[^/]*\z", "")

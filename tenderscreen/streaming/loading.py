@@ -17,7 +17,9 @@ def load_delivery(warehouse: Warehouse, staged: DataFrame) -> Warehouse:
     return load.publish(waiting_rows=Replace(waiting_for_parent(load.checked)))
 
 
-def load_stream(staged: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def load_stream(
+    staged: DataFrame, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
     """Merge a stream of staged rows into the five tables.
 
     A row that comes before its procurement or firm is logged once, waits in ``waiting_rows`` and

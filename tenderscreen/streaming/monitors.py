@@ -83,7 +83,9 @@ def watch_pair_repeats(
     return publish_stream(arriving, warehouse, "recurring_pairs", publish, every)
 
 
-def watch_contracts(events: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def watch_contracts(
+    events: DataFrame, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
     """Keep the table ``contract_alerts``: contracts with a termination, refusal or penalty.
 
     An event counts once however much later it comes again. Suppliers are looked up in the
@@ -91,7 +93,9 @@ def watch_contracts(events: DataFrame, warehouse: Warehouse, every: str | None =
     """
     latest = F.max(F.struct("event_date", "event_id", "event_type"))
     totals = (
-        events.filter(F.isnotnull("contract_id") & F.col("event_type").isin(*BREACH_TYPES, "penalty"))
+        events.filter(
+            F.isnotnull("contract_id") & F.col("event_type").isin(*BREACH_TYPES, "penalty")
+        )
         .dropDuplicates(["event_id"])
         .groupBy("contract_id")
         .agg(
@@ -105,7 +109,9 @@ def watch_contracts(events: DataFrame, warehouse: Warehouse, every: str | None =
     def publish(current: Warehouse, changed: DataFrame) -> None:
         known = current.get("contracts").select("contract_id", "supplier_inn")
         alerts = changed.join(known.withColumn("known", F.lit(True)), "contract_id", "left").select(
-            "contract_id", holds("known").alias("known_contract"), "supplier_inn", *changed.columns[1:]
+            "contract_id", holds("known").alias(
+                "known_contract"
+            ), "supplier_inn", *changed.columns[1:]
         )
         current.publish({"contract_alerts": Upsert(alerts, ["contract_id"])})
 

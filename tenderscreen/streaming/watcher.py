@@ -27,7 +27,9 @@ def open_manifest(spark: SparkSession, manifest_dir: str) -> Warehouse:
     store = Warehouse.open(spark, manifest_dir)
     if "manifest" in store.tables:
         return store
-    if store.version or storage.is_file(spark, manifest_dir) or storage.last_match(spark, f"{manifest_dir}/*.*"):
+    if store.version or storage.is_file(spark, manifest_dir) or storage.last_match(
+        spark, f"{manifest_dir}/*.*"
+    ):
         raise ValueError(f"{manifest_dir} is not a manifest")
     return store
 
@@ -53,12 +55,16 @@ def poll_exports(
     manifest is written last. If a run stops just before that, the next one finds the files in the
     ledger and only completes the manifest. Source files are never changed.
     """
-    store, warehouse = open_manifest(spark, manifest_dir), Warehouse.open(spark, warehouse_dir, seed_dir)
+    store, warehouse = open_manifest(spark, manifest_dir), Warehouse.open(
+        spark, warehouse_dir, seed_dir
+    )
     manifest = store.get("manifest")
     succeeded = F.col("status") != "failed"
     registered = ledger.latest_batches(warehouse.get("load_batches"))
     pending, counts = materialize_measured(
-        pending_exports(spark, input_dir, manifest_dir).join(registered, ["path", "sha256"], "left"),
+        pending_exports(spark, input_dir, manifest_dir).join(
+            registered, ["path", "sha256"], "left"
+        ),
         unseen=F.count_if(F.isnull("batch_id")),
         unrecorded=F.count_if(succeeded),
     )
@@ -71,5 +77,7 @@ def poll_exports(
     # The ledger has the checksum of what was really read, should a file have changed meanwhile.
     batches = ledger.latest_batches(warehouse.get("load_batches"))
     loaded = batches.filter(succeeded).join(pending, "path", "left_semi")
-    entries = ledger.advance_manifest(manifest, loaded, poll or store.version + 1, datetime.now(UTC))
+    entries = ledger.advance_manifest(
+        manifest, loaded, poll or store.version + 1, datetime.now(UTC)
+    )
     return store.publish({"manifest": Upsert(entries, ["path"])})["manifest"]

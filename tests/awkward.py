@@ -1,4 +1,4 @@
-"""Make a deliberately corrupted copy of a folder of tables: hot keys, nulls, copies and odd values."""
+"""A copy of a folder of tables with made-up damage: hot keys, nulls, repeats and odd values."""
 
 from __future__ import annotations
 
@@ -41,7 +41,12 @@ def _replacements(tables: dict[str, list[dict]]) -> list[tuple[str, str, float,
         ("staged_rows", "entity", 0.03, ["lots"]),
         ("procurements", "customer_inn", 0.4, firms[:1]),
         ("procurements", "okpd2", 0.5, ["00.00"]),
-        ("procurements", "nmck", 0.15, [Decimal(0), Decimal(-5), Decimal(10**5), Decimal(2 * 10**5)]),
+        (
+            "procurements",
+            "nmck",
+            0.15,
+            [Decimal(0), Decimal(-5), Decimal(10**5), Decimal(2 * 10**5)],
+        ),
         ("procurements", "lots", 0.3, [[], [None], [lot, None, lot], [{"lot_number": None}]]),
         ("participants", "participant_name", 0.5, ["ООО Дом", "дом-дом", " АО  «Наш ДОМ»", "ИП"]),
         ("participations", "procurement_id", 0.25, [*procurements, "unknown"]),
@@ -84,12 +89,16 @@ def write_awkward_copy(source: str, folder: Path) -> str:
 
     for name, rows in tables.items():
         if name != "firm_records":
-            rows = list({tuple(row[column] for column in REQUIRED[name]): row for row in rows}.values())
+            rows = list(
+                {tuple(row[column] for column in REQUIRED[name]): row for row in rows}.values()
+            )
         for row in rows:
             optional = [column for column in row if column not in REQUIRED[name]]
             row.update({column: None for column in optional if chance.random() < 0.04})
         if name in MAY_REPEAT:
             rows += chance.sample(rows, len(rows) // 5)
         chance.shuffle(rows)
-        pq.write_table(pa.Table.from_pylist(rows, originals[name].schema), folder / f"{name}.parquet")
+        pq.write_table(
+            pa.Table.from_pylist(rows, originals[name].schema), folder / f"{name}.parquet"
+        )
     return str(folder)

@@ -52,7 +52,9 @@ def save_files(folder: Path, files: dict[str, str | bytes]) -> str:
     return str(folder)
 
 
-def auction(procurement: str, bidders: str, seconds: list[float], prices: list | None = None) -> list:
+def auction(
+    procurement: str, bidders: str, seconds: list[float], prices: list | None = None
+) -> list:
     """The bids of one auction: a letter of ``bidders`` bids at each of the ``seconds``."""
     return [
         {

@@ -15,7 +15,11 @@ def export_versions(data_dir: str) -> list[dict]:
     """Every version of every export, in order of arrival."""
     files = sorted(stored_rows(data_dir, "raw_files"), key=lambda file: file["file_id"])
     suffixes = (".csv", ".json", ".xml")
-    return [f for f in files if f["path"].startswith("exports/") and f["path"].lower().endswith(suffixes)]
+    return [
+        f
+        for f in files
+        if f["path"].startswith("exports/") and f["path"].lower().endswith(suffixes)
+    ]
 
 
 def current_exports(versions: list[dict]) -> dict[str, dict]:
@@ -25,14 +29,16 @@ def current_exports(versions: list[dict]) -> dict[str, dict]:
 
 def plain_records(file: dict) -> list[dict] | None:
     """The records of an export, or None if it is broken."""
-    key, text = EXPORT_KEYS.get(file["path"].split("/")[1]), file["content"].removeprefix("﻿")
+    key, text = EXPORT_KEYS.get(file["path"].split("/")[1]), file["content"].removeprefix("\ufeff")
     if not key or not text:
         return None
     try:
         if file["path"].lower().endswith(".json"):
             return json.loads(text)
         if file["path"].lower().endswith(".xml"):
-            return [{field.tag: field.text for field in row} for row in ElementTree.fromstring(text)]
+            return [
+                {field.tag: field.text for field in row} for row in ElementTree.fromstring(text)
+            ]
         reader = csv.DictReader(io.StringIO(text, newline=""), strict=True)
         return list(reader) if key in reader.fieldnames else None
     except (ValueError, ElementTree.ParseError, csv.Error):

@@ -42,14 +42,18 @@ def test_running_measures(any_spark, skewed_rows):
         for place, row in enumerate(group, start=1):
             seen = [value for value in values[: place + 1] if value is not None]
             so_far = (sum(seen), min(seen)) if seen else (None, None)
-            expected.append((*row, place, len(group), *so_far, values[place - 1], values[place + 1]))
+            expected.append(
+                (*row, place, len(group), *so_far, values[place - 1], values[place + 1])
+            )
     assert tuples(result) == sorted(expected, key=str)
 
 
 def test_exact_quantiles(any_spark, skewed_rows):
     rows = table(any_spark, "key string, n int, value double", skewed_rows)
     quantiles = {"low": 0.0, "odd": 0.37, "high": 1.0}
-    for key, row in keyed(ordering.exact_quantiles(rows, ["key"], "value", quantiles), "key").items():
+    for key, row in keyed(
+        ordering.exact_quantiles(rows, ["key"], "value", quantiles), "key"
+    ).items():
         values = [value for k, _, value in skewed_rows if k == key and value is not None]
         expected = np.quantile(values, list(quantiles.values()))
         assert [row[name] for name in quantiles] == pytest.approx(expected)
@@ -89,7 +93,9 @@ def test_lookup_matches_null_keys_only_on_request(spark):
 def groups():
     chance = random.Random(2)
     firms = [f"{number:02d}" for number in range(40)]
-    return {n: sorted(chance.sample(firms, size)) for n, size in enumerate([30, 12, 9, *[3] * 20, 1])}
+    return {
+        n: sorted(chance.sample(firms, size)) for n, size in enumerate([30, 12, 9, *[3] * 20, 1])
+    }
 
 
 def memberships(spark, groups):
@@ -109,7 +115,9 @@ def test_repeat_meetings_do_not_pair_up_a_crowd(splitting_spark, groups):
     found = tuples(pairing.repeat_meetings(memberships(splitting_spark, groups), ["group"]))
     times, listed = Counter(m[1:] for m in meetings(groups)), Counter(m[1:] for m in found)
     assert set(found) <= meetings(groups)
-    assert all(listed[pair] == count for pair, count in times.items() if count > 1 or pair in listed)
+    assert all(
+        listed[pair] == count for pair, count in times.items() if count > 1 or pair in listed
+    )
     assert len(listed) < len(times) / 3
 
 
@@ -129,9 +137,13 @@ def test_closest_partners_include_firms_met_once_in_a_crowd(any_spark, groups):
 
 def test_components_of_a_long_chain_a_hub_and_a_cycle(any_spark):
     chain = random.Random(3).sample(range(100, 300), 200)
-    edges = [*itertools.pairwise(chain), *[(50, leaf) for leaf in range(20, 50)], (1, 2), (2, 3), (3, 1)]
+    edges = [
+        *itertools.pairwise(chain), *[(50, leaf) for leaf in range(20, 50)], (1, 2), (2, 3), (3, 1)
+    ]
     rows = [("old", *edge) for edge in edges] + [("new", 2, 3), ("new", 3, 2)]
-    found = graphs.connected_components(table(any_spark, "year string, a int, b int", rows), ["year"])
+    found = graphs.connected_components(
+        table(any_spark, "year string, a int, b int", rows), ["year"]
+    )
     sets = [("old", chain), ("old", range(20, 51)), ("old", [1, 2, 3]), ("new", [2, 3])]
     expected = [(year, node, min(nodes)) for year, nodes in sets for node in nodes]
     assert tuples(found) == sorted(expected, key=str)

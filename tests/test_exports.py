@@ -12,7 +12,7 @@ from tests.building import keyed, rows_of, save_files, stored_rows, table, tuple
 from tests.plain_exports import current_exports, export_versions, plain_records
 
 SAME_BIDS = {
-    "a.CSV": '﻿note,price,bid_id,stage\r\nx,"1,5", 007\t,"say ""hi""\n& go"\r\n\r\n,,8,  \r\n',
+    "a.CSV": '\ufeffnote,price,bid_id,stage\r\nx,"1,5", 007\t,"say ""hi""\n& go"\r\n\r\n,,8,  \r\n',
     "a.json": json.dumps(
         [
             {"bid_id": " 007\t", "price": "1,5", "stage": 'say "hi"\n& go', "note": "x"},
@@ -62,13 +62,17 @@ def test_a_broken_file_gives_a_reason_and_no_rows(spark):
     problems |= {"e.csv": ("", "empty file"), "k.csv": ("price\n1", "no key column")}
     problems |= {"h.csv": ("bid_id,,\n", None), "h.json": ("[]", None), "h.xml": ("<rows/>", None)}
     parsed = parse(spark, {name: text for name, (text, _) in problems.items()})
-    found = {row["path"].split("/")[-1]: (row["problem"], row["records"]) for row in rows_of(parsed)}
+    found = {
+        row["path"].split("/")[-1]: (row["problem"], row["records"]) for row in rows_of(parsed)
+    }
     assert found == {name: (why, None if why else []) for name, (_, why) in problems.items()}
 
 
 def test_long_files_and_long_cells_are_read_whole(spark):
     cell = 'ab"\n' * 50_000
-    lines = ["bid_id,stage", *(f"{n},x" for n in range(20_000)), 'last,"' + cell.replace('"', '""') + '"']
+    lines = [
+        "bid_id,stage", *(f"{n},x" for n in range(20_000)), 'last,"' + cell.replace('"', '""') + '"'
+    ]
     staged = exports.stage_records(parse(spark, {"big.csv": "\n".join(lines)}))
     assert tuples(staged.filter("bid_id = 'last'"), "row_no", "stage") == [(20_001, cell)]
 

@@ -13,7 +13,9 @@ from tests.building import rows_of, table
 
 
 def apply(spark, function, values, schema="a string"):
-    rows = table(spark, schema, [value if isinstance(value, tuple) else (value,) for value in values])
+    rows = table(
+        spark, schema, [value if isinstance(value, tuple) else (value,) for value in values]
+    )
     result = rows.select(function(*map(F.col, rows.columns)).alias("result"))
     return [row["result"] for row in rows_of(result)]
 
@@ -40,7 +42,9 @@ def test_amounts_are_unsigned_decimals_rounded_half_up(spark):
 
 
 def test_flags_and_counts_accept_only_known_spellings(spark):
-    check(spark, cleaning.to_flag, {" Да": True, "TRUE": True, "0": False, "НЕТ": False, "yes": None})
+    check(
+        spark, cleaning.to_flag, {" Да": True, "TRUE": True, "0": False, "НЕТ": False, "yes": None}
+    )
     check(spark, cleaning.to_count, {" 02": 2, "2.0": None, "-1": None, "2147483648": None})
 
 
@@ -54,10 +58,16 @@ def test_times_do_not_depend_on_the_session_zone(any_spark):
     }
     unreadable = ["31.02.2021", "2021-03-04 24:00:00", "2021-3-4", "2021-03-04 07:00", "now", ""]
     check(any_spark, cleaning.to_instant, readable | dict.fromkeys(unreadable))
-    check(any_spark, lambda a: cleaning.to_instant(a, "Europe/Moscow"), {"2021-03-04 10:00:00": morning})
+    check(
+        any_spark,
+        lambda a: cleaning.to_instant(a, "Europe/Moscow"),
+        {"2021-03-04 10:00:00": morning},
+    )
     check(any_spark, cleaning.to_day, {"04.03.2021": date(2021, 3, 4), "2021-03-04 07:00:00": None})
     last_second = datetime(1969, 12, 31, 23, 59, 59, 999_999, tzinfo=UTC)
-    check(any_spark, times.utc_text, {last_second: "1969-12-31 23:59:59", None: None}, "a timestamp")
+    check(
+        any_spark, times.utc_text, {last_second: "1969-12-31 23:59:59", None: None}, "a timestamp"
+    )
 
 
 def test_pair_key_ignores_order_and_needs_both_ids(spark):
@@ -67,7 +77,9 @@ def test_pair_key_ignores_order_and_needs_both_ids(spark):
 
 def test_allowed_urls_have_exactly_a_listed_host(spark):
     allowed = ["HTTPS://a.example/x y", "http://a.example", "http://a.example?n=1"]
-    refused = ["ftp://a.example/", "http://a.example:80/", "http://me@a.example/", "http://A.example"]
+    refused = [
+        "ftp://a.example/", "http://a.example:80/", "http://me@a.example/", "http://A.example"
+    ]
     expected = dict.fromkeys(allowed, True) | dict.fromkeys([*refused, "a.example", None], False)
     check(spark, lambda url: text.is_allowed_url(url, ["a.example"]), expected)
 
@@ -110,8 +122,17 @@ def test_hypergeometric_tail_is_exact_at_any_size(spark):
         )
         return float(Fraction(ways, math.comb(population, draws)))
 
-    cases = [(0, 3, 0, 9), (1, 4, 5, 9), (3, 3, 3, 3), (2, 7, 4, 9), (260, 900, 1000, 3000), (0, 900, 1000, 3000)]
-    found = apply(spark, statistics.hypergeometric_lower_tail, cases, "a long, b long, c long, d long")
+    cases = [
+        (0, 3, 0, 9),
+        (1, 4, 5, 9),
+        (3, 3, 3, 3),
+        (2, 7, 4, 9),
+        (260, 900, 1000, 3000),
+        (0, 900, 1000, 3000),
+    ]
+    found = apply(
+        spark, statistics.hypergeometric_lower_tail, cases, "a long, b long, c long, d long"
+    )
     assert found == pytest.approx([exact(*case) for case in cases], rel=1e-11, abs=1e-25)
 
 

@@ -21,14 +21,26 @@ STAGED = [
     (6, "procurements", {"procurement_id": " p1 ", "subject": " ", "nmck": "1 234,505"}),
     (4, "procurements", {"procurement_id": "p2", "subject": "too late"}),
     (7, "procurements", {"procurement_id": "p3", "subject": "first"}),
-    (7, "procurements", {"procurement_id": "p3", "subject": "second", "published_at": "31.02.2021"}),
+    (
+        7,
+        "procurements",
+        {"procurement_id": "p3", "subject": "second", "published_at": "31.02.2021"},
+    ),
     (6, "procurements", {"procurement_id": "p3", "subject": "older batch"}),
-    (6, "participants", {"participant_inn": "00-0000 0001", "ogrn": "№ 05", "procurement_id": "p3"}),
+    (
+        6,
+        "participants",
+        {"participant_inn": "00-0000 0001", "ogrn": "№ 05", "procurement_id": "p3"},
+    ),
     (6, "participants", {"participant_inn": NEW_FIRM, "procurement_id": "nowhere"}),
     (6, "participants", {"participant_inn": "123", "procurement_id": "p1"}),
     (6, "contracts", {"contract_id": "absent"}),
     (6, "contracts", {"contract_id": "blank", "procurement_id": " "}),
-    (6, "bids", {"bid_id": "b", "procurement_id": "p3", "participant_inn": NEW_FIRM, "price": "-5"}),
+    (
+        6,
+        "bids",
+        {"bid_id": "b", "procurement_id": "p3", "participant_inn": NEW_FIRM, "price": "-5"},
+    ),
     (7, "bids", {"bid_id": "b", "procurement_id": "nowhere", "participant_inn": FIRM}),
 ]
 
@@ -41,7 +53,9 @@ def loaded(spark, tmp_path_factory):
     data_dir = save_tables(
         folder / "data",
         procurements=[
-            {"procurement_id": key, "subject": "stored", "platform": "A", **old} for key in ("p1", "p2")
+            {
+                "procurement_id": key, "subject": "stored", "platform": "A", **old
+            } for key in ("p1", "p2")
         ],
         participants=[{"participant_inn": FIRM, "participant_name": "ООО Пример", **old}],
         staged_rows=[
@@ -58,7 +72,9 @@ def loaded(spark, tmp_path_factory):
 
 def test_the_newest_row_replaces_loaded_fields_and_keeps_the_others(loaded):
     rows = keyed(loaded[0]["procurements"], "procurement_id")
-    assert {key: row["subject"] for key, row in rows.items()} == {"p1": None, "p2": "stored", "p3": "second"}
+    assert {key: row["subject"] for key, row in rows.items()} == {
+        "p1": None, "p2": "stored", "p3": "second"
+    }
     assert (rows["p1"]["nmck"], rows["p1"]["platform"]) == (Decimal("1234.51"), "A")
     assert rows["p1"]["updated_at"] > rows["p2"]["updated_at"] == LONG_AGO
 
@@ -70,9 +86,13 @@ def test_a_firm_keeps_the_details_that_its_new_row_lacks(loaded):
 
 
 def test_children_need_their_parents(loaded):
-    assert tuples(loaded[0]["participations"], "procurement_id", "participant_inn") == [("p3", FIRM)]
+    assert tuples(
+        loaded[0]["participations"], "procurement_id", "participant_inn"
+    ) == [("p3", FIRM)]
     assert tuples(loaded[0]["contracts"], "contract_id") == [("absent",)]
-    assert tuples(loaded[0]["bids"], "procurement_id", "price", "source_batch_id") == [("p3", None, 6)]
+    assert tuples(
+        loaded[0]["bids"], "procurement_id", "price", "source_batch_id"
+    ) == [("p3", None, 6)]
 
 
 def test_every_fault_is_logged_once_with_its_row(loaded):
@@ -85,7 +105,9 @@ def test_every_fault_is_logged_once_with_its_row(loaded):
         ("p3", "BAD_DATE", "bad_format", "{}"),
     ]
     for version in loaded:
-        logged = tuples(version["load_errors"], "raw_key", "error_code", "problem_class", "raw_payload")
+        logged = tuples(
+            version["load_errors"], "raw_key", "error_code", "problem_class", "raw_payload"
+        )
         assert logged == sorted(expected, key=str)
 
 
@@ -117,7 +139,9 @@ def test_a_folder_load_equals_a_load_of_its_records(spark, medium_dir, tmp_path)
     assert assert_matches_sql(traced, expand_includes(winners), as_staged) > 0
     assert Warehouse.open(spark, out)["staged_exports"].count() == len(staged)
     again = loading.export_folder_load(spark, medium_dir, out)
-    assert (again.dtypes, again.count(), Warehouse.open(spark, out).version) == (traced.dtypes, 0, 1)
+    assert (
+        again.dtypes, again.count(), Warehouse.open(spark, out).version
+    ) == (traced.dtypes, 0, 1)
 
 
 def test_a_real_folder_loads_into_an_empty_warehouse(spark, tmp_path):

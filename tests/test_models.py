@@ -25,7 +25,9 @@ def test_the_win_model_is_calibrated_and_beats_the_base_rate(spark, medium_dir):
 
 
 def test_the_exit_model_finds_a_planted_regional_habit(spark):
-    regions = [("north", 2020), ("south", 2020)] * 30 + [(r, 2024) for r in ("north", "south", "new", None)]
+    regions = [("north", 2020), ("south", 2020)] * 30 + [
+        (r, 2024) for r in ("north", "south", "new", None)
+    ]
     procurements, bids = [], auction("no final stage", "AB", [0, 1])
     for number, (region, year) in enumerate(regions):
         known = {"region": region, "nmck": Decimal(100), "published_at": OPENING.replace(year=year)}
@@ -34,7 +36,9 @@ def test_the_exit_model_finds_a_planted_regional_habit(spark):
         for bid in auction(str(number), "ABCD", [0, 1, 2, None]):
             bids.append(bid | {"stage": "final" if bid["participant_inn"] in finalists else None})
     outcomes = models.exit_outcomes(table(spark, "bids", bids))
-    result = models.outcome_model(outcomes, "exited", table(spark, "procurements", procurements), date(2023, 1, 1))
+    result = models.outcome_model(
+        outcomes, "exited", table(spark, "procurements", procurements), date(2023, 1, 1)
+    )
     chances = dict(tuples(result.filter("split = 'test'"), "procurement_id", "probability"))
     assert chances == pytest.approx({"60": 0.75, "61": 0.25, "62": 0.5, "63": 0.5}, abs=0.02)
 
@@ -49,13 +53,17 @@ def test_panel_residuals_are_those_of_least_squares(any_spark, small_dir):
     ids = [rows.procurement_id.to_numpy(), rows.participant_inn.to_numpy()]
     design = np.hstack([values[:, None] == np.unique(values) for values in ids]).astype(float)
     effects = np.linalg.lstsq(design, rows.reduction_pct)[0]
-    assert rows.residual.to_numpy() == pytest.approx(rows.reduction_pct - design @ effects, abs=0.05)
+    assert rows.residual.to_numpy() == pytest.approx(
+        rows.reduction_pct - design @ effects, abs=0.05
+    )
     total = rows.procurement_effect + rows.bidder_effect + rows.residual
     assert total.to_numpy() == pytest.approx(rows.reduction_pct, abs=1e-9)
     assert all(rows.residual.groupby(values).mean().abs().max() <= 0.005 for values in ids)
 
 
 def test_a_fit_that_does_not_converge_fails(spark):
-    rows = table(spark, "g int, m int, y double", [(n // 2, (n + 1) // 2, n % 3 * 9.0) for n in range(20)])
+    rows = table(
+        spark, "g int, m int, y double", [(n // 2, (n + 1) // 2, n % 3 * 9.0) for n in range(20)]
+    )
     with pytest.raises(models.ConvergenceError):
         models.two_way_effects(rows, "y", "g", "m", max_steps=2)

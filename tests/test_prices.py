@@ -18,7 +18,9 @@ SAMPLE = """procurement_id,initial,final,role
 
 def test_a_hand_checked_sample(spark, tmp_path):
     path = save_files(tmp_path, {"sample.csv": SAMPLE}) + "/sample.csv"
-    prices.price_analysis_of_csv(spark, path, str(tmp_path), "initial", "final", loser_role="Не Альфа")
+    prices.price_analysis_of_csv(
+        spark, path, str(tmp_path), "initial", "final", loser_role="Не Альфа"
+    )
     rows = written_csv(tmp_path / "reductions.csv")
     assert [row["procurement_id"] for row in rows] == ["002", "004", "001", "003"]
     reductions = [float(row["reduction_pct"]) for row in rows]
@@ -65,7 +67,9 @@ def test_the_market_profile_is_close_to_the_truth(spark, medium_dir):
     for market, bids in markets.items():
         row, size = profile[market], len(bids)
         assert row["bid_count"] == size
-        for name, column in (("bidders", "participant_inn"), ("procurement_count", "procurement_id")):
+        for name, column in (
+            ("bidders", "participant_inn"), ("procurement_count", "procurement_id")
+        ):
             assert row[name] == pytest.approx(len({bid[column] for bid in bids}), rel=0.03)
         for name, share in (("q1_pct", 0.25), ("median_pct", 0.5), ("q3_pct", 0.75)):
             assert sum(bid["reduction"] < row[name] for bid in bids) <= (share + 0.005) * size + 1

@@ -29,7 +29,9 @@ def comparisons(request, spark, splitting_spark, small_dir, medium_dir, tmp_path
         result = jobs()[name](session, data_dir)
         return assert_matches_sql(result, plans.reference_sql(name), data_dir)
 
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [
+        item.callspec.params for item in request.session.items if item.module is request.module
+    ]
     pool = ThreadPoolExecutor(6)
     yield {(case["name"], case["data"]): pool.submit(compare, **case) for case in selected}
     pool.shutdown(cancel_futures=True)

@@ -20,7 +20,9 @@ def test_a_case_file_holds_every_part_and_only_its_supplier(spark, small_dir, tm
     for (part, section), line in contents.items():
         rows = rows_of(spark.read.parquet(str(tmp_path / part / section)))
         assert {row["case_inn"] for row in rows} == {supplier}
-        assert (len(rows), sum(row["flagged"] for row in rows)) == (line["rows_examined"], line["rows_flagged"])
+        assert (len(rows), sum(row["flagged"] for row in rows)) == (
+            line["rows_examined"], line["rows_flagged"]
+        )
         assert line["alternative_explanation"]
     assert all("no proof" in line["note"] for line in written_json(tmp_path / "contents.json"))
 
@@ -28,7 +30,9 @@ def test_a_case_file_holds_every_part_and_only_its_supplier(spark, small_dir, tm
 def test_the_command_line_passes_options_and_saves_the_result(spark, tmp_path):
     notes = [(1, "p", "B", "A", "price"), (2, "p", "A", "B", "price"), (3, "p", "A", "C", "timing")]
     data_dir, path = save_tables(tmp_path, technical_indicators=notes), tmp_path / "priority.csv"
-    cli.main(["review_priority", data_dir, "--weights", '{"price": 9, "timing": 1}', "--save", str(path)])
+    cli.main(
+        ["review_priority", data_dir, "--weights", '{"price": 9, "timing": 1}', "--save", str(path)]
+    )
     rows = {row["inn_b"]: (row["priority"], row["components"]) for row in written_csv(path)}
     assert rows == {"B": ("1", '["price:9:2"]'), "C": ("2", '["timing:1:1"]')}
 

@@ -71,17 +71,26 @@ def test_pairs_recur_once_both_rows_of_a_third_meeting_are_there(any_spark, tmp_
 
     first = [entry(p, "A", 1) for p in "123"] + [entry("1", firm, 1) for firm in "BCDEF"]
     job = monitoring.stream_pair_repeats
-    assert deliver(any_spark, tmp_path, job, "participations", [first + [entry("2", "B")]]).isEmpty()
+    assert deliver(
+        any_spark, tmp_path, job, "participations", [first + [entry("2", "B")]]
+    ).isEmpty()
     result = deliver(any_spark, tmp_path, job, "participations", [[entry("3", "B"), first[0]]])
     assert tuples(result) == [("A", "B", 3, 3, 1, 1)]
 
 
 def test_an_event_counts_once_however_late_it_comes_again(spark, tmp_path):
-    seed_dir = save_tables(tmp_path / "seed", contracts=[{"contract_id": "c", "supplier_inn": FIRM}])
+    seed_dir = save_tables(
+        tmp_path / "seed", contracts=[{"contract_id": "c", "supplier_inn": FIRM}]
+    )
     day = date(2020, 5, 1)
     penalty = (1, "c", day, "penalty", Decimal(7))
     deliveries = [
-        [penalty, (2, "c", day, "termination"), (3, "quiet", day, "act"), (4, None, day, "penalty")],
+        [
+            penalty,
+            (2, "c", day, "termination"),
+            (3, "quiet", day, "act"),
+            (4, None, day, "penalty"),
+        ],
         [penalty, (5, "c", None, "penalty"), (6, "unknown", None, "unilateral_refusal")],
     ]
     job = monitoring.stream_contract_alerts

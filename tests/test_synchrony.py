@@ -21,12 +21,15 @@ AUCTIONS = {
     "in step": ("ABABABAB", [0, 1, 60, 61, 120, 121, 180, 181]),
     "burst": ("AABCABCB", [0, 0, 0, 0, 0, 2, 6, 9]),
     "own bids": ("AABB", [0, 1, 50, 99]),
+    "repeated bid": ("AABAB", [0, 0, 50, 52, 99]),
     "apart": ("ABC", [0, 50, 99]),
 }
 
 
 def bids_of(spark, auctions=AUCTIONS):
-    return table(spark, "bids", [bid for name, log in auctions.items() for bid in auction(name, *log)])
+    return table(
+        spark, "bids", [bid for name, log in auctions.items() for bid in auction(name, *log)]
+    )
 
 
 def near_fraction(bidders, seconds):
@@ -57,17 +60,31 @@ def test_the_null_distribution_is_that_of_all_deals(any_spark):
     for name, (bidders, seconds) in AUCTIONS.items():
         row, null = rows[name], exact_null([bidders], seconds)
         assert_p_value(row, [bidders], seconds)
-        assert [row["null_mean"], row["null_sd"]] == pytest.approx([null.mean(), null.std()], abs=0.01)
+        assert [row["null_mean"], row["null_sd"]] == pytest.approx(
+            [null.mean(), null.std()], abs=0.01
+        )
         assert np.quantile(null, 0.01, method="lower") <= row["null_q025"] + 1e-12
         assert row["null_q025"] - 1e-12 <= np.quantile(null, 0.04, method="higher")
-        assert np.quantile(null, 0.96, method="lower") <= row["null_q975"] + 1e-12 <= null.max() + 1e-9
+        assert np.quantile(
+            null, 0.96, method="lower"
+        ) <= row["null_q975"] + 1e-12 <= null.max() + 1e-9
+
+
+def test_null_means_on_the_given_tables_are_the_exact_expectation(spark, medium_dir):
+    exact = bidding.synchrony_sensitivity(spark, medium_dir).filter("delta_seconds = 5")
+    expected = dict(tuples(exact, "procurement_id", "expected_fraction"))
+    for row in rows_of(bidding.synchrony_test(spark, medium_dir).filter("bidders > 1")):
+        error = 5 * row["null_sd"] / math.sqrt(row["permutations"]) + 1e-12
+        assert row["null_mean"] == pytest.approx(expected[row["procurement_id"]], abs=error)
 
 
 def test_the_histogram_holds_every_draw(any_spark):
     histogram = rows_of(synchrony.null_distribution(bids_of(any_spark), resampling=RESAMPLING))
     for name, (bidders, seconds) in AUCTIONS.items():
         null = exact_null([bidders], seconds)
-        drawn = {r["near_fraction"]: r["draws"] / DRAWS for r in histogram if r["procurement_id"] == name}
+        drawn = {
+            r["near_fraction"]: r["draws"] / DRAWS for r in histogram if r["procurement_id"] == name
+        }
         assert sum(drawn.values()) == pytest.approx(1)
         assert drawn == pytest.approx({value: np.mean(null == value) for value in drawn}, abs=0.03)
 
@@ -89,8 +106,12 @@ def test_blocks_keep_their_own_bidders(any_spark):
     bids = []
     for name, (blocks, seconds) in logs.items():
         stages = [stage for stage, block in zip([None, "main", "final"], blocks) for _ in block]
-        bids += [bid | {"stage": s} for bid, s in zip(auction(name, "".join(blocks), seconds), stages)]
-    tested = synchrony.blocked_synchrony_test(table(any_spark, "bids", bids), ["stage"], 5, RESAMPLING)
+        bids += [
+            bid | {"stage": s} for bid, s in zip(auction(name, "".join(blocks), seconds), stages)
+        ]
+    tested = synchrony.blocked_synchrony_test(
+        table(any_spark, "bids", bids), ["stage"], 5, RESAMPLING
+    )
     for name, row in keyed(tested, "procurement_id").items():
         assert_p_value(row, *logs[name])
         assert row["blocks"] == len(logs[name][0])
@@ -118,7 +139,9 @@ def test_an_auction_far_longer_than_a_segment(spark):
     bids = table(spark, "bids", auction("long", "AB" * couples, seconds))
     [row] = rows_of(synchrony.synchrony_test(bids, resampling=Resampling(draws)))
     mixed, next_mixed = couples / (2 * couples - 1), (couples - 1) / (2 * couples - 3)
-    variance = couples * mixed * (1 - mixed) + couples * (couples - 1) * mixed * (next_mixed - mixed)
+    variance = couples * mixed * (1 - mixed) + couples * (couples - 1) * mixed * (
+        next_mixed - mixed
+    )
     assert 2 * couples > shuffling.LARGEST_DECK
     assert row["p_value"] == 1 / (draws + 1)
     error = 4 * math.sqrt(variance / draws)
@@ -132,11 +155,29 @@ def test_scattered_slots_form_uniform_permutations():
     assert (np.sort(places, axis=0).T == np.arange(size)).all()
     part = shuffling.scattered(range(70, 90), size, 20, np.random.default_rng(1))
     assert (part == places[70:90]).all()
-    first, second = shuffling.scattered(range(2), size, 160_000, np.random.default_rng(2)) * 4 // size
-    cells = Counter(zip(first.tolist(), second.tolist()))
+
+
+@pytest.mark.parametrize("size", [4100, 2**22, 10**11])
+@pytest.mark.parametrize("distance", [1, 2, "a row"])
+def test_scattered_slots_land_independently(size, distance):
+    def quarter(slot):
+        places = shuffling.scattered(range(slot, slot + 1), size, 160_000, np.random.default_rng(2))
+        return (places[0] * 4 // size).tolist()
+
+    other = math.isqrt(size - 1) + 1 if distance == "a row" else distance
+    cells = Counter(zip(quarter(0), quarter(other)))
     assert list(cells.values()) == pytest.approx([10_000] * 16, abs=400)
 
 
+def test_neighbouring_slots_of_a_large_block_share_a_bidder_only_by_chance():
+    bids, reach, draws = 2100, 70, 3000
+    dealt = shuffling.deal(shuffling.Hand(0, range(2 * bids), (0, 1), (bids, bids)), (1,), draws)
+    distances = range(1, reach + 1)
+    same = sum((dealt[d:] == dealt[:-d]).sum(axis=0, dtype=np.int32) for d in distances)
+    expected = sum(2 * bids - d for d in distances) * (bids - 1) / (2 * bids - 1)
+    assert same.mean() == pytest.approx(expected, abs=3.5 * same.std() / math.sqrt(draws))
+
+
 def test_independent_bidders_are_rarely_flagged(spark):
     chance = random.Random(5)
     logs = {
@@ -149,12 +190,15 @@ def test_independent_bidders_are_rarely_flagged(spark):
 
 def test_a_csv_log_is_tested_and_reported(spark, tmp_path):
     header = "procurement_id,bidder,submitted_at\n"
-    lines = "02,A,2020-04-01T10:00:00+03:00\n02,B,2020-04-01 07:00:03\n02,B,вчера\n01,A,01.04.2020\n"
+    lines = "02,A,2020-04-01T10:00:00+03:00\n02,B,2020-04-01 07:00:03\n"
+    lines += "02,B,вчера\n01,A,01.04.2020\n"
     save_files(tmp_path, {"log.csv": header + lines, "void.csv": header + "1,A,вчера\n"})
     log, void = str(tmp_path / "log.csv"), str(tmp_path / "void.csv")
     bidding.synchrony_test_of_file(spark, log, str(tmp_path), permutations=100, bidder="bidder")
     report = written_json(tmp_path / "synchrony.json")
-    assert [(row["procurement_id"], row["min_gap_seconds"]) for row in report] == [("01", None), ("02", 3)]
+    assert [
+        (row["procurement_id"], row["min_gap_seconds"]) for row in report
+    ] == [("01", None), ("02", 3)]
     assert all("not proof" in row["warning"] and row["seed"] == 20260815 for row in report)
     for path, options, message in [
         (log, {}, "participant_inn"),

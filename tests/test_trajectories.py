@@ -23,7 +23,9 @@ def textbook_distance(first, second):
 def test_warping_distances_of_paths_of_any_length(any_spark):
     chance = random.Random(4)
     lengths = {"A": 70, "B": 1, "C": 33, "D": 64, "E": 1, "F": 5}
-    paths = {firm: [chance.randrange(900) for _ in range(length)] for firm, length in lengths.items()}
+    paths = {
+        firm: [chance.randrange(900) for _ in range(length)] for firm, length in lengths.items()
+    }
     paths["G"] = paths["F"]
     bidders = "".join(firm * len(path) for firm, path in paths.items())
     prices = [price for path in paths.values() for price in path]
@@ -48,3 +50,10 @@ def test_lots_can_be_analysed_apart(spark):
     steps = activity.bid_steps(bids, lots, keys=["procurement_id", "lot"])
     expected = [(1, 1, 10, None), (1, 2, 20, 10), (2, 1, 10, None), (2, 2, 30, 2)]
     assert tuples(steps, "lot", "step_no", "reduction_pct", "step_drop") == expected
+
+
+def test_steps_can_follow_each_bidder(spark):
+    bids = table(spark, "bids", auction("p", "ABA", [0, 1, 3], [90, 85, 80]))
+    steps = activity.bid_steps(bids, table(spark, "procurements", []), per_bidder=True)
+    expected = [("A", 1, None, None), ("A", 2, 10, 3), ("B", 1, None, None)]
+    assert tuples(steps, "participant_inn", "step_no", "step_drop", "gap_seconds") == expected

@@ -52,7 +52,9 @@ def test_unpublished_tables_come_from_the_seed(spark, tmp_path):
 
 
 def test_reports_round_trip_and_refuse_to_overwrite(spark, tmp_path):
-    rows = table(spark, "id string, text string, tags array<string>", [("007", ' "да",\nнет ', ["ё"])])
+    rows = table(
+        spark, "id string, text string, tags array<string>", [("007", ' "да",\nнет ', ["ё"])]
+    )
     reports.write_csv(rows, str(tmp_path / "a.csv"))
     assert tuples(read_csv(spark, str(tmp_path / "a.csv"))) == [("007", ' "да",\nнет ', '["ё"]')]
     reports.write_csv(rows.limit(0), str(tmp_path / "empty.csv"))

@@ -24,7 +24,9 @@ def places(tmp_path):
 def test_new_changed_and_copied_files_are_loaded_once(spark, tmp_path, places):
     inbox, manifest_dir, out = places
     pending = monitoring.pending_exports(spark, inbox, manifest_dir)
-    assert tuples(pending, "path", "reason", "size_bytes") == [(FIRST, "new", 26), (BROKEN, "new", 0)]
+    assert tuples(pending, "path", "reason", "size_bytes") == [
+        (FIRST, "new", 26), (BROKEN, "new", 0)
+    ]
     assert not (tmp_path / "manifest").exists()
     assert tuples(monitoring.export_watcher(spark, *places), "path", "loads") == [(FIRST, 1)]
 
@@ -33,11 +35,15 @@ def test_new_changed_and_copied_files_are_loaded_once(spark, tmp_path, places):
         manifest = monitoring.export_watcher(spark, *places)
         entries = tuples(manifest, "path", "row_count", "loads", "last_poll")
         assert entries == [(FIRST, 2, 2, 2), (COPY, 2, 1, 2)]
-    assert keyed(manifest, "path")[FIRST]["sha256"] == hashlib.sha256(CORRECTED.encode()).hexdigest()
+    assert keyed(manifest, "path")[FIRST]["sha256"] == hashlib.sha256(
+        CORRECTED.encode()
+    ).hexdigest()
     warehouse = Warehouse.open(spark, out)
     assert warehouse.version == 2
     assert tuples(warehouse["procurements"], "procurement_id", "nmck") == [("p1", 20), ("p2", 5)]
-    assert tuples(warehouse["load_batches"].filter("status = 'failed'"), "source_file") == [(BROKEN,)]
+    assert tuples(
+        warehouse["load_batches"].filter("status = 'failed'"), "source_file"
+    ) == [(BROKEN,)]
     assert (tmp_path / "in" / FIRST).read_text() == CORRECTED
 
 
@@ -56,8 +62,12 @@ def test_a_poll_after_a_crash_adds_no_duplicates(spark, places, monkeypatch, mod
 
 
 def test_an_unfinished_entry_is_pending(spark):
-    inventory = table(spark, "path string, sha256 string, size_bytes long", [(p, "1", 1) for p in "abc"])
-    entries = [("a", "1", "processed"), ("b", "1", "failed"), ("c", "0", "processed"), ("gone", "1", None)]
+    inventory = table(
+        spark, "path string, sha256 string, size_bytes long", [(p, "1", 1) for p in "abc"]
+    )
+    entries = [
+        ("a", "1", "processed"), ("b", "1", "failed"), ("c", "0", "processed"), ("gone", "1", None)
+    ]
     pending = ledger.pending_files(inventory, table(spark, "manifest", entries))
     assert tuples(pending, "path", "reason") == [("b", "unfinished"), ("c", "changed")]
 
