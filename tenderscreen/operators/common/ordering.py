@@ -141,7 +141,8 @@ def _running_in_slices(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Mapping[str, Measure]
 ) -> DataFrame:
     # Range boundaries come from a sample, so the slice numbers are written before they are used.
-    ranged = df.repartitionByRange(task_count(df.sparkSession), *keys, *order)
+    tasks = task_count(df.sparkSession)
+    ranged = df.repartitionByRange(tasks, *keys, *order)
     sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
     slice_keys = [*keys, "_slice"]
     carries = {f"_carry_{name}": measure for name, measure in measures.items()}
@@ -163,7 +164,8 @@ def _running_in_slices(
         for name, m in measures.items()
     }
     joined = lookup(sliced, F.broadcast(inherited), slice_keys, match_nulls=True)
-    return joined.withColumns(values).drop("_slice", "_slices", *carries)
+    windowed = joined.repartitionById(tasks, "_slice").withColumns(values)
+    return windowed.drop("_slice", "_slices", *carries)
 
 
 def with_rank(

@@ -12,6 +12,7 @@ from tenderscreen.functions.times import utc_year
 from tenderscreen.operators.common.skew import union_all
 from tenderscreen.operators.competition.entries import MARKET
 from tenderscreen.operators.prices import markets, reductions
+from tenderscreen.schemas import MONEY
 from tenderscreen.session import fresh_folder, materialize, run_all
 from tenderscreen.sources.flat_files import read_csv
 from tenderscreen.sources.reports import write_csv, write_json
@@ -66,7 +67,8 @@ def price_analysis_of_csv(
     rows = read_csv(spark, path, ["procurement_id", initial, final, role])
     if by not in rows.columns:
         rows = rows.withColumn(by, F.lit(None).cast("string"))
-    rows = rows.withColumns({price: to_amount(price) for price in (initial, final)})
+    for price in (initial, final):
+        rows = rows.withColumn(price, F.coalesce(to_amount(price), rows[price].try_cast(MONEY)))
     rows = reductions.price_metrics(rows, initial, final)
     rows = reductions.flag_winner(rows, role, exclude=loser_role)
     return _report_prices(rows, ["procurement_id", by], path, out)

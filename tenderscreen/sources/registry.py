@@ -67,7 +67,7 @@ def parse_responses(files: DataFrame) -> DataFrame:
         .when(
             meta["status"] == "error", F.concat_ws(": ", F.lit("error response"), meta["message"])
         )
-        .when(~holds(F.forall(listed, lambda record: record.isNotNull())), "unknown shape")
+        .when(listed.isNull() | (data.isNull() & F.exists(listed, F.isnull)), "unknown shape")
     )
     readable = F.isnull("problem")
     return (
