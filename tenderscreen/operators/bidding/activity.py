@@ -104,8 +104,11 @@ def bid_sequences(bids: DataFrame, keys: Sequence[str] = AUCTION) -> DataFrame:
     """
     bidder = "participant_inn"
     timed = bids.filter(F.isnotnull("submitted_at")).select(*keys, bidder, *BID_ORDER)
-    steps = running(timed, keys, BID_ORDER, step_no=position(), bidder_before=previous(bidder))
-    turns = steps.filter(~F.col(bidder).eqNullSafe(F.col("bidder_before")))
+    hot = HotGroups.find(bids, keys)
+    steps = running(
+        hot.together(timed), keys, BID_ORDER, hot, step_no=position(), before=previous(bidder)
+    )
+    turns = steps.filter(~F.col(bidder).eqNullSafe(F.col("before")))
     entrances = turns.groupBy(*keys, bidder).agg(F.min("step_no").alias("step_no"))
 
     def spelled_out(rows: DataFrame, name: str, length: str) -> DataFrame:

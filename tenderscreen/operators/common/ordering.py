@@ -73,20 +73,28 @@ def position() -> Measure:
     return running_sum(F.lit(1))
 
 
-def group_sum(column: ColumnOrName) -> Measure:
-    """The sum over the whole group."""
-
+def _whole_group(aggregate: Callable, column: ColumnOrName) -> Measure:
     def total(values: ColumnOrName, rows: WindowSpec) -> Column:
-        return F.sum(values).over(rows.rowsBetween(_START, _END))
+        return aggregate(values).over(rows.rowsBetween(_START, _END))
 
     return Measure(
         over=lambda rows: total(column, rows),
-        summary=lambda _: F.sum(column),
+        summary=lambda _: aggregate(column),
         carry=total,
         resume=lambda _, carried: carried,
     )
 
 
+def group_sum(column: ColumnOrName) -> Measure:
+    """The sum over the whole group."""
+    return _whole_group(F.sum, column)
+
+
+def group_max(column: ColumnOrName) -> Measure:
+    """The largest value in the whole group."""
+    return _whole_group(F.max, column)
+
+
 def group_size() -> Measure:
     """The number of rows in the whole group."""
     return group_sum(F.lit(1))

@@ -9,7 +9,7 @@ from functools import reduce
 from operator import and_
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -107,7 +107,14 @@ class HotGroups:
 
     def together(self, df: DataFrame) -> DataFrame:
         """If no group is hot, shuffle once by the keys, which spares every later step its own."""
-        return df if self else df.repartition(*self.keys)
+        return df if self else df.repartition(task_count(df.sparkSession), *self.keys)
+
+    def with_totals(self, df: DataFrame, **totals: Column) -> DataFrame:
+        """Like :func:`with_totals` on the keys, but in a single pass if no group is hot."""
+        if self:
+            return with_totals(df, self.keys, **totals)
+        group = Window.partitionBy(*self.keys)
+        return df.withColumns({name: total.over(group) for name, total in totals.items()})
 
     def attach(self, df: DataFrame, dimension: DataFrame, how: str = "left") -> DataFrame:
         """A :func:`lookup` on the keys, or a plain join that reuses a shuffle if none is hot."""

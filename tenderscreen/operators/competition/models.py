@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from tenderscreen.functions.columns import holds, or_zero
 from tenderscreen.functions.prices import reduction_pct
 from tenderscreen.functions.times import utc_date
-from tenderscreen.operators.common.skew import lookup
+from tenderscreen.operators.common.skew import HotGroups, lookup
 from tenderscreen.operators.competition.entries import PROCUREMENT
 from tenderscreen.session import materialize, materialize_measured
 
@@ -132,9 +133,10 @@ def two_way_effects(
     no member's mean residual exceeds ``tolerance``; every group's is zero by construction.
     """
     rows = materialize(df)
-    groups = rows.groupBy(group).agg(F.count("*").alias("size"), F.avg(value).alias("mean"))
+    hot = HotGroups.find(rows, [group])
     # A group of one row is fitted exactly by its own effect and says nothing about its member.
-    linked = materialize(lookup(rows, groups.filter(F.col("size") > 1), group, "inner"))
+    sized = hot.with_totals(rows, size=F.count("*"), mean=F.avg(value))
+    linked = materialize(sized.filter(F.col("size") > 1))
     state = linked.groupBy(member).agg(
         F.count("*").alias("rows"),
         F.sum(1 - 1 / F.col("size")).alias("diagonal"),
@@ -142,26 +144,24 @@ def two_way_effects(
         *[F.lit(0.0).alias(name) for name in ("member_effect", "direction", "response")],
     )
     residual, guess = F.col("residual"), F.col("residual") / F.col("diagonal")
-    last_progress = last_length = float("inf")
+    last_progress = last_length = math.inf
     for _ in range(max_steps):
         guessed = lookup(linked, state.select(member, guess.alias("guess")), member, "inner")
-        means = guessed.groupBy(group).agg(F.avg("guess").alias("absorbed"))
-        absorbed = lookup(linked, means, group, "inner").groupBy(member).agg(
-            F.sum("absorbed").alias("absorbed")
+        products = (
+            hot.with_totals(guessed, absorbed=F.avg("guess"))
+            .groupBy(member)
+            .agg(F.sum(F.col("guess") - F.col("absorbed")).alias("product"))
         )
-        product = F.col("rows") * guess - F.col("absorbed")
-        state, totals = materialize_measured(
-            state.join(absorbed, member).withColumn("product", product).drop("absorbed"),
-            worst=F.max(F.abs(residual) / F.col("rows")),
+        state, (worst, progress, curvature) = materialize_measured(
+            state.join(products, member),
+            worst=or_zero(F.max(F.abs(residual) / F.col("rows"))),
             progress=F.sum(residual * guess),
             curvature=F.sum(F.col("product") * guess),
         )
-        if (totals["worst"] or 0) <= tolerance:
-            return _with_effects(rows, state, value, group, member)
-        carry = totals["progress"] / last_progress
-        length = totals["progress"] / (
-            totals["curvature"] - carry * totals["progress"] / last_length
-        )
+        if worst <= tolerance:
+            return _with_effects(rows, state.select(member, "member_effect"), value, hot)
+        carry = progress / last_progress
+        length = progress / (curvature - carry * progress / last_length)
         direction = guess + carry * F.col("direction")
         response = F.col("product") + carry * F.col("response")
         state = state.withColumns(
@@ -172,21 +172,16 @@ def two_way_effects(
                 "residual": residual - length * response,
             }
         )
-        last_progress, last_length = totals["progress"], length
-    raise ConvergenceError(
-        f"The effects did not reach a tolerance of {tolerance} in {max_steps} steps"
-    )
+        last_progress, last_length = progress, length
+    raise ConvergenceError(f"The fit is not within {tolerance} after {max_steps} steps")
 
 
-def _with_effects(
-    rows: DataFrame, members: DataFrame, value: str, group: str, member: str
-) -> DataFrame:
-    rows = lookup(rows, members.select(member, "member_effect"), member)
-    remainder = F.col(value) - or_zero("member_effect")
-    groups = rows.groupBy(group).agg(F.avg(remainder).alias("group_effect"))
-    return lookup(rows, groups, group).select(
-        *rows.drop("member_effect").columns,
+def _with_effects(rows: DataFrame, effects: DataFrame, value: str, hot: HotGroups) -> DataFrame:
+    fitted = lookup(rows, effects, effects.columns[0]).fillna(0, ["member_effect"])
+    remainder = F.col(value) - F.col("member_effect")
+    return hot.with_totals(fitted, group_effect=F.avg(remainder)).select(
+        *rows.columns,
         "group_effect",
-        or_zero("member_effect").alias("member_effect"),
+        "member_effect",
         (remainder - F.col("group_effect")).alias("residual"),
     )

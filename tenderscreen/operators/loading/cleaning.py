@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,11 +36,17 @@ FIELD_READERS: dict[str, Reader] = {
 }
 
 
+@cache
+def _read(field: str) -> Column:
+    return FIELD_READERS.get(field, to_text)(field)
+
+
 def with_typed_values(staged: DataFrame, fields: Iterable[str] = STAGED_FIELDS) -> DataFrame:
     """Read the fields once, into the columns that :func:`typed` refers to. The raw text stays."""
-    return staged.withColumns({f"typed_{f}": FIELD_READERS.get(f, to_text)(f) for f in fields})
+    return staged.withColumns({f"typed_{field}": _read(field) for field in fields})
 
 
+@cache
 def typed(field: str) -> Column:
     """The typed value of a staged field."""
     return F.col(f"typed_{field}")

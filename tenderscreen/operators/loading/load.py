@@ -29,33 +29,38 @@ class Load:
     before: Warehouse
     now: datetime
     checked: DataFrame
-    changes: dict[str, DataFrame]
-    outcomes: DataFrame
+    candidates: dict[str, DataFrame]
 
     @classmethod
     def prepare(cls, warehouse: Warehouse, staged: DataFrame, now: datetime | None = None) -> Load:
         """Resolve the parents, then work out the changes of all five tables side by side."""
         now = now or datetime.now(UTC)
-        stored = stored_tables(warehouse)
         checked = materialize(check_rows(staged, warehouse))
 
-        def work_out(target: merge.Target | None) -> DataFrame:
-            if target is None:
-                return materialize(metrics.key_outcomes(checked, stored))
-            return materialize(merge.changed_rows(target, checked, stored[target.name], now))
+        def work_out(target: merge.Target) -> tuple[str, DataFrame]:
+            stored = warehouse.get(target.name)
+            return target.name, materialize(merge.candidate_rows(target, checked, stored, now))
 
-        outcomes, *changes = concurrently(warehouse.spark, work_out, [None, *merge.TARGETS])
-        return cls(warehouse, now, checked, dict(zip(stored, changes)), outcomes)
+        candidates = dict(concurrently(warehouse.spark, work_out, merge.TARGETS))
+        return cls(warehouse, now, checked, candidates)
+
+    @property
+    def touched(self) -> dict[str, DataFrame]:
+        """The rows that each table held under the accepted keys before the load."""
+        return {
+            name: rows.filter(F.isnotnull("replaced")).select("replaced.*")
+            for name, rows in self.candidates.items()
+        }
 
     def publish(self, **also: Change) -> Warehouse:
         """Publish the five tables, the error log, the run log and ``also``, all or nothing."""
         upserts = {
-            target.name: Upsert(self.changes[target.name].drop("replaced"), target.keys)
+            target.name: Upsert(merge.changed_rows(self.candidates[target.name]), target.keys)
             for target in merge.TARGETS
         }
         logs = {
             "load_errors": error_log_entries(self.before, self.checked, self.now),
-            "load_metrics": run_log_entries(self.outcomes, self.now),
+            "load_metrics": run_log_entries(self.checked, self.touched, self.now),
         }
         return self.before.publish(upserts | logs | also)
 
@@ -85,10 +90,10 @@ def error_log_entries(warehouse: Warehouse, checked: DataFrame, now: datetime) -
     return Append(errors.unlogged(errors.quarantine(checked, now), warehouse.get("load_errors")))
 
 
-def run_log_entries(outcomes: DataFrame, now: datetime) -> Append:
+def run_log_entries(checked: DataFrame, touched: dict[str, DataFrame], now: datetime) -> Append:
     """The metrics of each batch, with the time of the run and the version of the library."""
     stamp = {"run_at": F.lit(now), "job_version": F.lit(__version__)}
-    return Append(metrics.batch_metrics(outcomes).withColumns(stamp))
+    return Append(metrics.batch_metrics(checked, touched).withColumns(stamp))
 
 
 def load_files(warehouse: Warehouse, files: DataFrame) -> tuple[Warehouse, DataFrame]:
@@ -118,14 +123,14 @@ def load_files(warehouse: Warehouse, files: DataFrame) -> tuple[Warehouse, DataF
     load = Load.prepare(warehouse, staged, now)
     kept = Append(as_staged(load.checked))
     published = load.publish(load_batches=Append(batches), staged_exports=kept)
-    return published, trace_changes(load.changes, batches)
+    return published, trace_changes(load.candidates, batches)
 
 
-def trace_changes(changes: dict[str, DataFrame], batches: DataFrame) -> DataFrame:
+def trace_changes(candidates: dict[str, DataFrame], batches: DataFrame) -> DataFrame:
     """Every inserted or updated row with the file and record that it came from."""
     outcome = F.when(F.isnull("replaced"), "inserted").otherwise("updated")
     changed = metrics.all_rows(
-        changes,
+        {name: rows.filter("is_current") for name, rows in candidates.items()},
         outcome.alias("outcome"),
         F.col("source_batch_id").alias("batch_id"),
         F.col("source_row_id").alias("row_no"),

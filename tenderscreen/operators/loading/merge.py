@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import datetime
-from functools import reduce
+from functools import cache, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
@@ -29,6 +29,7 @@ RESOLVES = {
 }
 
 
+@cache
 def has_valid_key(entity: str) -> Column:
     """Whether a staged row of the entity can be identified."""
     key = typed(EXPORT_KEYS[entity])
@@ -145,41 +146,52 @@ def waiting_for_parent(checked: DataFrame) -> DataFrame:
     return as_staged(checked.filter(waits))
 
 
-def changed_rows(target: Target, checked: DataFrame, stored: DataFrame, now: datetime) -> DataFrame:
-    """The rows that a load inserts or updates, each with the row it replaces in ``replaced``.
+def touched_rows(target: Target, checked: DataFrame, stored: DataFrame) -> DataFrame:
+    """The stored rows whose key is among the accepted rows, which in most loads are few."""
+    keys = checked.filter(target.accepts()).select(*map(typed, target.keys)).toDF(*target.keys)
+    return stored.join(keys.distinct(), target.keys, "left_semi")
 
-    Per key the accepted row with the highest batch, then row id, wins, unless the stored row came
-    from a later one. Columns that exports do not carry keep their stored values.
+
+def candidate_rows(
+    target: Target, checked: DataFrame, stored: DataFrame, now: datetime
+) -> DataFrame:
+    """For each accepted key, the row that a load would store and the one ``replaced`` by it.
+
+    The accepted row with the highest batch, then row id, wins. It ``is_current`` unless the stored
+    row came from a later one. Columns that exports do not carry keep their stored values.
     """
     loaded, origin = target.loaded_fields, ["source_batch_id", "source_row_id"]
     accepted = checked.filter(target.accepts()).select(*map(typed, loaded), "batch_id", "row_id")
     newest = dedup_latest(accepted.toDF(*loaded, *origin), target.keys, origin)
-    touched = stored.join(newest, target.keys, "left_semi")
-    candidates = newest.join(
-        touched.select(*target.keys, F.struct(*stored.columns).alias("replaced")),
-        target.keys,
-        "left",
+    replaced = touched_rows(target, checked, stored).select(
+        *target.keys, F.struct(*stored.columns).alias("replaced")
     )
     old = F.col("replaced")
-    is_current = F.array(*[old[name] for name in origin]) <= F.array(*origin)
 
-    def value(name: str) -> Column:
+    def value(name: str) -> Column | str:
         if name == "updated_at":
-            return F.lit(now)
+            return F.lit(now).alias(name)
         if name in target.fields and target.null_keeps_stored:
-            return F.coalesce(name, old[name])
-        return F.col(name) if name in (*loaded, *origin) else old[name]
+            return F.coalesce(name, old[name]).alias(name)
+        return name if name in (*loaded, *origin) else f"replaced.{name}"
+
+    is_current = F.array(*[old[name] for name in origin]) <= F.array(*origin)
+    return newest.join(replaced, target.keys, "left").select(
+        *map(value, stored.columns), "replaced", is_current.alias("is_current")
+    )
+
 
-    columns = [value(name).alias(name) for name in stored.columns]
-    return candidates.filter(is_current).select(*columns, "replaced")
+def changed_rows(candidates: DataFrame) -> DataFrame:
+    """The candidates that are inserted or update a row, in the columns of their table."""
+    return candidates.filter("is_current").drop("replaced", "is_current")
 
 
-def overwritten_values(target: Target, changes: DataFrame) -> DataFrame:
-    """One row per stored value that the changes replace by a different one.
+def overwritten_values(target: Target, candidates: DataFrame) -> DataFrame:
+    """One row per stored value that a load would replace by a different one.
 
     Typed values are compared, so another spelling of the same amount or instant is no change.
     """
-    old, kinds = F.col("replaced"), dict(changes.dtypes)
+    old, kinds = F.col("replaced"), dict(candidates.dtypes)
 
     def difference(name: str) -> Column:
         def text(value: Column) -> Column:
@@ -196,7 +208,7 @@ def overwritten_values(target: Target, changes: DataFrame) -> DataFrame:
         )
         return F.when(~old[name].eqNullSafe(F.col(name)), found)
 
-    return changes.filter(old.isNotNull()).select(
+    return candidates.filter(F.col("is_current") & old.isNotNull()).select(
         *target.keys,
         F.inline(F.array_compact(F.array(*map(difference, target.fields)))),
         old["source_batch_id"].alias("old_batch_id"),

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderscreen.functions.columns import ID_SEPARATOR, holds, or_zero
-from tenderscreen.operators.common.skew import lookup, union_all, with_totals
+from tenderscreen.operators.common.skew import lookup, union_all
 from tenderscreen.operators.loading.cleaning import AMOUNT_FIELDS, typed
 from tenderscreen.operators.loading.merge import TARGETS, Target
 from tenderscreen.schemas import MONEY
@@ -31,11 +31,8 @@ def all_rows(tables: Mapping[str, DataFrame], *columns: Column | str) -> DataFra
     return union_all(map(rows, TARGETS))
 
 
-def key_outcomes(checked: DataFrame, stored: Mapping[str, DataFrame]) -> DataFrame:
-    """The number of staged ``rows`` per table, batch and key, beside what is stored for the key.
-
-    Rejected rows have a null ``row_key``.
-    """
+def _staged_keys(checked: DataFrame) -> DataFrame:
+    """The number of staged ``rows`` per table, batch and key; rejected rows have a null key."""
 
     def destination(target: Target) -> Column:
         key = F.when(target.accepts(), F.concat_ws(ID_SEPARATOR, *map(typed, target.keys)))
@@ -43,20 +40,31 @@ def key_outcomes(checked: DataFrame, stored: Mapping[str, DataFrame]) -> DataFra
         return F.when(target.is_fed(), row)
 
     destinations = F.inline(F.array_compact(F.array(*map(destination, TARGETS))))
-    per_key = checked.select("batch_id", destinations).groupBy(*ROW, "batch_id")
-    per_key = per_key.agg(F.count("*").alias("rows"))
+    routed = checked.select("batch_id", destinations)
+    return routed.groupBy(*ROW, "batch_id").agg(F.count("*").alias("rows"))
+
+
+def _key_histories(staged_keys: DataFrame, touched: Mapping[str, DataFrame]) -> DataFrame:
+    """Each key's staged rows, its first and last batch, and what was stored for it before."""
     before = all_rows(
-        stored, F.col("source_batch_id").alias("stored_batch_id"), F.lit(True).alias("is_stored")
+        touched, F.col("source_batch_id").alias("stored_batch_id"), F.lit(True).alias("is_stored")
+    )
+    return (
+        union_all([staged_keys, before])
+        .groupBy(*ROW)
+        .agg(
+            F.sum("rows").alias("rows"),
+            F.min("batch_id").alias("first_batch_id"),
+            *[F.max(name).alias(name) for name in ("batch_id", "stored_batch_id", "is_stored")],
+        )
     )
-    touched = before.drop("amount").join(per_key.select(*ROW).distinct(), ROW, "left_semi")
-    return lookup(per_key, touched, ROW)
 
 
 def _counts(is_new: Column) -> list[Column]:
     accepted = F.isnotnull("row_key")
     is_stale = holds(F.col("stored_batch_id") > F.col("batch_id"))
     return [
-        F.sum("rows").alias("rows_staged"),
+        or_zero(F.sum("rows")).alias("rows_staged"),
         or_zero(F.sum(F.when(~accepted, F.col("rows")))).alias("rows_rejected"),
         F.count("row_key").alias("rows_clean"),
         F.count_if(accepted & is_new).alias("keys_new"),
@@ -65,33 +73,29 @@ def _counts(is_new: Column) -> list[Column]:
     ]
 
 
-def batch_metrics(outcomes: DataFrame) -> DataFrame:
-    """Rows and keys per batch and table, as if the batches had been loaded one by one."""
-    dated = with_totals(outcomes, ROW, first_batch_id=F.min("batch_id"))
+def batch_metrics(checked: DataFrame, touched: Mapping[str, DataFrame]) -> DataFrame:
+    """Rows and keys per batch and table, as if the batches had been loaded one by one.
+
+    ``touched`` holds, for each table, the rows that were stored under the accepted keys.
+    """
+    staged_keys = _staged_keys(checked)
+    histories = _key_histories(staged_keys, touched).drop("rows", "batch_id")
     is_new = F.isnull("is_stored") & (F.col("batch_id") == F.col("first_batch_id"))
-    return dated.groupBy("batch_id", "table_name").agg(*_counts(is_new))
+    batches = lookup(staged_keys, histories, ROW).groupBy("batch_id", "table_name")
+    return batches.agg(*_counts(is_new))
 
 
-def load_summary(outcomes: DataFrame, after: Mapping[str, DataFrame]) -> DataFrame:
+def load_summary(
+    checked: DataFrame, touched: Mapping[str, DataFrame], after: Mapping[str, DataFrame]
+) -> DataFrame:
     """One row for each of the five tables: what the whole load did to it, and its size after."""
-    per_key = outcomes.groupBy(*ROW, "is_stored", "stored_batch_id").agg(
-        F.sum("rows").alias("rows"), F.max("batch_id").alias("batch_id")
-    )
-    counts = per_key.groupBy("table_name").agg(*_counts(F.isnull("is_stored")))
-    sizes = union_all(
-        after[t.name].select(F.lit(t.name).alias("table_name"), F.count("*").alias("rows_after"))
-        for t in TARGETS
-    )
+    names = F.explode(F.lit([target.name for target in TARGETS])).alias("table_name")
+    even_if_empty = checked.sparkSession.range(1, numPartitions=1).select(names)
+    published = all_rows(after, F.lit(True).alias("published")).select("table_name", "published")
     return (
-        sizes.join(counts, "table_name", "left")
-        .fillna(0)
-        .select(
-            "table_name",
-            "rows_staged",
-            "rows_rejected",
-            F.col("keys_new").alias("keys_inserted"),
-            "keys_updated",
-            "keys_stale",
-            "rows_after",
-        )
+        union_all([_key_histories(_staged_keys(checked), touched), published, even_if_empty])
+        .groupBy("table_name")
+        .agg(*_counts(F.isnull("is_stored")), F.count("published").alias("rows_after"))
+        .withColumnRenamed("keys_new", "keys_inserted")
+        .drop("rows_clean")
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tenderscreen.operators.loading import errors, ledger, load, merge, metrics, searches
 from tenderscreen.operators.loading.cleaning import with_typed_values
-from tenderscreen.schemas import STAGED_FIELDS
+from tenderscreen.schemas import EXPORT_KEYS, STAGED_FIELDS
 from tenderscreen.session import fresh_folder, materialize, run_all
 from tenderscreen.sources import exports, folders
 from tenderscreen.sources.reports import write_csv, write_table
@@ -40,7 +40,7 @@ def export_load(
     """
     staged = read_table(spark, staging_dir or data_dir, "staged_rows")
     prepared = load.Load.prepare(_destination(spark, data_dir, out), staged)
-    return metrics.load_summary(prepared.outcomes, prepared.publish())
+    return metrics.load_summary(prepared.checked, prepared.touched, prepared.publish())
 
 
 def export_folder_load(
@@ -63,8 +63,9 @@ def _upsert(spark: SparkSession, data_dir: str, out: str | None, target: merge.T
         checked = load.check_rows(staged, warehouse, target.loaded_fields)
     else:
         checked = with_typed_values(staged, target.loaded_fields)
-    changes = merge.changed_rows(target, checked, warehouse.get(target.name), datetime.now(UTC))
-    upsert = Upsert(materialize(changes.drop("replaced")), target.keys)
+    stored = warehouse.get(target.name)
+    candidates = merge.candidate_rows(target, checked, stored, datetime.now(UTC))
+    upsert = Upsert(materialize(merge.changed_rows(candidates)), target.keys)
     return warehouse.publish({target.name: upsert})[target.name].drop("source_row_id", "updated_at")
 
 
@@ -107,10 +108,16 @@ def load_errors(spark: SparkSession, data_dir: str, out: str | None = None) -> D
 def load_metrics(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Count rows and new, updated and stale keys per batch and table, for the run log."""
     warehouse = _destination(spark, data_dir, out)
-    checked = load.check_rows(read_table(spark, data_dir, "staged_rows"), warehouse)
-    outcomes = materialize(metrics.key_outcomes(checked, load.stored_tables(warehouse)))
-    now = datetime.now(UTC)
-    log = warehouse.publish({"load_metrics": load.run_log_entries(outcomes, now)})["load_metrics"]
+    keys = list(EXPORT_KEYS.values())
+    staged = read_table(spark, data_dir, "staged_rows")
+    ids = staged.select("batch_id", "entity", "supplier_inn", *keys)
+    checked, now = materialize(load.check_rows(ids, warehouse, keys)), datetime.now(UTC)
+    touched = {
+        target.name: merge.touched_rows(target, checked, warehouse.get(target.name))
+        for target in merge.TARGETS
+    }
+    entries = load.run_log_entries(checked, touched, now)
+    log = warehouse.publish({"load_metrics": entries})["load_metrics"]
     return log.filter(F.col("run_at") == now).drop("run_at", "job_version")
 
 
@@ -118,8 +125,8 @@ def overwrite_log(spark: SparkSession, data_dir: str, out: str | None = None) ->
     """Log every stored procurement value that a load would overwrite, with both its sources."""
     staged, stored = read_tables(spark, data_dir, "staged_rows", "procurements")
     rows = with_typed_values(staged, merge.PROCUREMENTS.loaded_fields)
-    changes = merge.changed_rows(merge.PROCUREMENTS, rows, stored, datetime.now(UTC))
-    conflicts = merge.overwritten_values(merge.PROCUREMENTS, changes)
+    candidates = merge.candidate_rows(merge.PROCUREMENTS, rows, stored, datetime.now(UTC))
+    conflicts = merge.overwritten_values(merge.PROCUREMENTS, candidates)
     log = write_table(conflicts, f"{out or fresh_folder(spark, 'report')}/overwrite_log")
     return log.drop("old_document_id", "new_document_id")
 
