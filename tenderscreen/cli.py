@@ -21,7 +21,7 @@ from tenderscreen.plans import (
     quality,
     review,
 )
-from tenderscreen.session import build_session
+from tenderscreen.session import build_session, temporary_steps
 from tenderscreen.sources.reports import write_csv, write_json, write_table
 
 PLANS = (loading, quality, monitoring, contracts, prices, bidding, competition, affiliation, review)

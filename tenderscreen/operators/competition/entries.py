@@ -6,9 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderscreen.functions.columns import holds
+from tenderscreen.operators.common.skew import lookup
 
 # The columns that make procurements comparable unless a caller chooses others.
 MARKET = ("region", "okpd2")
+SERIES = ("customer_inn", "okpd2")
+
 PROCUREMENT = ["procurement_id"]
 
 
@@ -43,3 +46,17 @@ def decided_procurements(participations: DataFrame) -> DataFrame:
         line_up(),
     )
     return outcomes.filter((F.col("entrants") > 1) & (F.col("winners") == 1)).drop("winners")
+
+
+def entrants_of(participations: DataFrame, procurements: DataFrame) -> DataFrame:
+    """The :func:`entrants` of the given procurements, each with its procurement's columns."""
+    return lookup(entrants(participations), procurements, PROCUREMENT, "inner")
+
+
+def track_record() -> list[Column]:
+    """Aggregate a firm's entries into their number, its wins and the wins of equal chances."""
+    return [
+        F.count("*").alias("entries"),
+        F.count_if("won").alias("wins"),
+        F.sum(1 / F.col("entrants")).alias("expected_wins"),
+    ]

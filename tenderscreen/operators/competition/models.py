@@ -153,7 +153,7 @@ def two_way_effects(
             .agg(F.sum(F.col("guess") - F.col("absorbed")).alias("product"))
         )
         state, (worst, progress, curvature) = materialize_measured(
-            state.join(products, member),
+            state.drop("product").join(products, member),
             worst=or_zero(F.max(F.abs(residual) / F.col("rows"))),
             progress=F.sum(residual * guess),
             curvature=F.sum(F.col("product") * guess),

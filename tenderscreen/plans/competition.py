@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tenderscreen.operators.common.significance import PERMUTATIONS, SEED, Resampling
-from tenderscreen.operators.competition import controls, models, repeats, rotation, shares
+from tenderscreen.operators.competition import controls, lottery, models, repeats, rotation, shares
 from tenderscreen.operators.competition.entries import MARKET
 from tenderscreen.plans import defaults
 from tenderscreen.sources.warehouse import read_table, read_tables
@@ -86,7 +86,7 @@ def rotation_permutation_test(
 ) -> DataFrame:
     """Test whether a customer's wins for a product are unusually concentrated or unusually even."""
     resampling = Resampling(permutations, seed)
-    return rotation.rotation_permutation_test(*_entries(spark, data_dir), resampling)
+    return lottery.rotation_permutation_test(*_entries(spark, data_dir), resampling)
 
 
 def control_by_platform(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tenderscreen.operators.loading import ledger
 from tenderscreen.operators.loading.load import load_files
-from tenderscreen.session import materialize_measured
+from tenderscreen.session import materialize_measured, temporary_steps
 from tenderscreen.sources import folders, storage
 from tenderscreen.sources.exports import EXPORTS_FOLDER, export_files
 from tenderscreen.sources.warehouse import Upsert, Warehouse
@@ -27,9 +27,8 @@ def open_manifest(spark: SparkSession, manifest_dir: str) -> Warehouse:
     store = Warehouse.open(spark, manifest_dir)
     if "manifest" in store.tables:
         return store
-    if store.version or storage.is_file(spark, manifest_dir) or storage.last_match(
-        spark, f"{manifest_dir}/*.*"
-    ):
+    stray_file = storage.last_match(spark, f"{manifest_dir}/*.*")
+    if store.version or stray_file or storage.is_file(spark, manifest_dir):
         raise ValueError(f"{manifest_dir} is not a manifest")
     return store
 
@@ -55,29 +54,27 @@ def poll_exports(
     manifest is written last. If a run stops just before that, the next one finds the files in the
     ledger and only completes the manifest. Source files are never changed.
     """
-    store, warehouse = open_manifest(spark, manifest_dir), Warehouse.open(
-        spark, warehouse_dir, seed_dir
-    )
+    store = open_manifest(spark, manifest_dir)
     manifest = store.get("manifest")
+    warehouse = Warehouse.open(spark, warehouse_dir, seed_dir)
     succeeded = F.col("status") != "failed"
-    registered = ledger.latest_batches(warehouse.get("load_batches"))
-    pending, counts = materialize_measured(
-        pending_exports(spark, input_dir, manifest_dir).join(
-            registered, ["path", "sha256"], "left"
-        ),
-        unseen=F.count_if(F.isnull("batch_id")),
-        unrecorded=F.count_if(succeeded),
-    )
-    if counts["unseen"]:
-        files = folders.read_files(pending.filter(F.isnull("batch_id")), input_dir)
-        warehouse, _ = load_files(warehouse, files)
-    elif not counts["unrecorded"]:
-        return manifest
+    with temporary_steps(spark):
+        pending = pending_exports(spark, input_dir, manifest_dir)
+        registered = ledger.latest_batches(warehouse.get("load_batches"))
+        pending, (unseen, unrecorded) = materialize_measured(
+            pending.join(registered, ["path", "sha256"], "left"),
+            unseen=F.count_if(F.isnull("batch_id")),
+            unrecorded=F.count_if(succeeded),
+        )
+        if unseen:
+            files = folders.read_files(pending.filter(F.isnull("batch_id")), input_dir)
+            warehouse, _ = load_files(warehouse, files)
+        elif not unrecorded:
+            return manifest
 
-    # The ledger has the checksum of what was really read, should a file have changed meanwhile.
-    batches = ledger.latest_batches(warehouse.get("load_batches"))
-    loaded = batches.filter(succeeded).join(pending, "path", "left_semi")
-    entries = ledger.advance_manifest(
-        manifest, loaded, poll or store.version + 1, datetime.now(UTC)
-    )
-    return store.publish({"manifest": Upsert(entries, ["path"])})["manifest"]
+        # The ledger has the checksum of what was really read, should a file have changed since.
+        batches = ledger.latest_batches(warehouse.get("load_batches"))
+        loaded = batches.filter(succeeded).join(pending, "path", "left_semi")
+        poll = poll or store.version + 1
+        entries = ledger.advance_manifest(manifest, loaded, poll, datetime.now(UTC))
+        return store.publish({"manifest": Upsert(entries, ["path"])})["manifest"]

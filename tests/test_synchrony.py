@@ -22,6 +22,7 @@ AUCTIONS = {
     "burst": ("AABCABCB", [0, 0, 0, 0, 0, 2, 6, 9]),
     "own bids": ("AABB", [0, 1, 50, 99]),
     "repeated bid": ("AABAB", [0, 0, 50, 52, 99]),
+    "all at once": ("ABB", [0, 0, 3]),
     "apart": ("ABC", [0, 50, 99]),
 }
 
@@ -171,7 +172,8 @@ def test_scattered_slots_land_independently(size, distance):
 
 def test_neighbouring_slots_of_a_large_block_share_a_bidder_only_by_chance():
     bids, reach, draws = 2100, 70, 3000
-    dealt = shuffling.deal(shuffling.Hand(0, range(2 * bids), (0, 1), (bids, bids)), (1,), draws)
+    hand = shuffling.Hand(0, range(2 * bids), (shuffling.Suit(0, 2, bids),))
+    dealt = shuffling.deal(hand, (1,), draws)
     distances = range(1, reach + 1)
     same = sum((dealt[d:] == dealt[:-d]).sum(axis=0, dtype=np.int32) for d in distances)
     expected = sum(2 * bids - d for d in distances) * (bids - 1) / (2 * bids - 1)
