@@ -94,6 +94,10 @@ class HotGroups:
         """The groups that are too large for work that grows faster than their rows."""
         return cls.find(df, keys, tile_rows(df.sparkSession))
 
+    def subgroups(self, df: DataFrame, keys: Sequence[str]) -> HotGroups:
+        """The crowded groups under finer keys, counting only the rows of these groups."""
+        return self.crowded(self.inside(df), keys) if self else HotGroups(keys)
+
     def __bool__(self) -> bool:
         return self.sizes is not None
 

@@ -99,8 +99,10 @@ def exit_outcomes(bids: DataFrame) -> DataFrame:
     return materialize(lookup(bidders, with_final, PROCUREMENT, "left_semi"))
 
 
-def panel_residuals(participations: DataFrame, procurements: DataFrame) -> DataFrame:
-    """What fixed effects of procurement and bidder leave unexplained of each price reduction.
+def panel_residuals(
+    participations: DataFrame, procurements: DataFrame, value: str = "reduction_pct"
+) -> DataFrame:
+    """What fixed effects of procurement and bidder leave unexplained of each reduction or ``rank``.
 
     Customer, region, product, year and start price are all absorbed by the procurement's effect.
     """
@@ -109,9 +111,10 @@ def panel_residuals(participations: DataFrame, procurements: DataFrame) -> DataF
         participations.join(procurements.select(*PROCUREMENT, "nmck"), PROCUREMENT)
         .filter(plausible)
         .withColumn("reduction_pct", reduction_pct("nmck", "final_price"))
-        .select(*PROCUREMENT, "participant_inn", "reduction_pct")
+        .select(*PROCUREMENT, "participant_inn", value)
+        .dropna()
     )
-    fitted = two_way_effects(reductions, "reduction_pct", "procurement_id", "participant_inn")
+    fitted = two_way_effects(reductions, value, "procurement_id", "participant_inn")
     return fitted.withColumnsRenamed(
         {"group_effect": "procurement_effect", "member_effect": "bidder_effect"}
     )

@@ -31,7 +31,7 @@ def last_batch_id(*tables: DataFrame) -> int:
 
 
 def describe_files(parsed: DataFrame) -> DataFrame:
-    """The ``row_count`` and ``status`` of each parsed file.
+    """Each parsed file without its records, but with its ``status``.
 
     A broken file is ``failed``, a file whose records all have their key is ``validated``, and any
     other is ``loaded``.
@@ -42,8 +42,8 @@ def describe_files(parsed: DataFrame) -> DataFrame:
         .when(F.exists("records", lambda record: is_blank(record[key])), "loaded")
         .otherwise("validated")
     )
-    row_count = F.array_size("records").cast("long").alias("row_count")
-    return parsed.select("file_id", "path", "sha256", row_count, status.alias("status"), "problem")
+    described = parsed.withColumn("status", status)
+    return described.select("file_id", "path", "sha256", "row_count", "status", "problem")
 
 
 def register_batches(

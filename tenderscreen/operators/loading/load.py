@@ -118,11 +118,10 @@ def load_files(warehouse: Warehouse, files: DataFrame) -> tuple[Warehouse, DataF
         return warehouse, empty_table(warehouse.spark, TRACE_SCHEMA)
     numbers = batches.select("file_id", F.col("source_file").alias("path"), "batch_id")
     numbered = lookup(parsed, numbers, ["file_id", "path"], "inner", match_nulls=True)
-    staged = stage_records(numbered, "batch_id", "path")
-    staged = staged.withColumnsRenamed({"row_no": "row_id", "path": "source_query"})
+    records = stage_records(numbered, "batch_id", "path")
+    staged = materialize(records.withColumnsRenamed({"row_no": "row_id", "path": "source_query"}))
     load = Load.prepare(warehouse, staged, now)
-    kept = Append(as_staged(load.checked))
-    published = load.publish(load_batches=Append(batches), staged_exports=kept)
+    published = load.publish(load_batches=Append(batches), staged_exports=Append(as_staged(staged)))
     return published, trace_changes(load.candidates, batches)
 
 

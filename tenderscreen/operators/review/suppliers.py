@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderscreen.functions.columns import or_zero
@@ -37,9 +37,9 @@ def _median_reduction(participations: DataFrame, procurements: DataFrame) -> Dat
 
 
 def _top_rival(participations: DataFrame) -> DataFrame:
-    closest = closest_partners(entries(participations), PROCUREMENT, 1)
-    return closest.select("inn_a", "inn_b", "meetings").toDF(
-        FIRM, "top_rival_inn", "top_rival_meetings"
+    closest = closest_partners(entries(participations), PROCUREMENT, 1).drop("partner_rank")
+    return closest.withColumnsRenamed(
+        {"inn_a": FIRM, "inn_b": "top_rival_inn", "meetings": "top_rival_meetings"}
     )
 
 
@@ -89,7 +89,7 @@ def supplier_report(tables: Tables) -> DataFrame:
     ):
         report = report.join(block, FIRM, "left")
 
-    def counts(*names: str) -> list:
+    def counts(*names: str) -> list[Column]:
         return [or_zero(name).alias(name) for name in names]
 
     return report.select(

@@ -99,6 +99,5 @@ def document_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_applications(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
     """Search all procurements for different bidders' applications with nearly the same text."""
-    return documents.similar_applications(
-        read_table(spark, data_dir, "source_documents"), threshold
-    )
+    files = read_table(spark, data_dir, "source_documents")
+    return documents.similar_applications(files, threshold)

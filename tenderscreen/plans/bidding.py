@@ -124,9 +124,12 @@ def synchrony_test(
     delta_seconds: float = DELTA_SECONDS,
     permutations: int = PERMUTATIONS,
     seed: int = SEED,
+    complete_logs_only: bool = False,
 ) -> DataFrame:
     """Test every procurement for rival bids unusually close in time, and write a JSON report."""
     bids = read_table(spark, data_dir, "bids")
+    if complete_logs_only:
+        bids = timing.in_complete_logs(bids)
     return _report_synchrony(bids, data_dir, out, delta_seconds, Resampling(permutations, seed))
 
 
@@ -170,6 +173,5 @@ def blocked_synchrony_test(
     """Run the timing test with bidders shuffled only within the same stage and time window."""
     bids = read_table(spark, data_dir, "bids")
     strata = ["stage", time_window("submitted_at", block_seconds)]
-    return synchrony.blocked_synchrony_test(
-        bids, strata, delta_seconds, Resampling(permutations, seed)
-    )
+    resampling = Resampling(permutations, seed)
+    return synchrony.blocked_synchrony_test(bids, strata, delta_seconds, resampling)

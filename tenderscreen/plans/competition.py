@@ -44,9 +44,8 @@ def recurring_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def peer_suppliers(spark: SparkSession, data_dir: str, peers: int = 5) -> DataFrame:
     """List each firm's most comparable suppliers."""
-    return repeats.peer_suppliers(
-        *read_tables(spark, data_dir, "participations", "firm_records"), peers
-    )
+    tables = read_tables(spark, data_dir, "participations", "firm_records")
+    return repeats.peer_suppliers(*tables, peers)
 
 
 def customer_supplier_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,9 +105,9 @@ def control_by_participants(spark: SparkSession, data_dir: str) -> DataFrame:
     return controls.control_by_participants(*_entries(spark, data_dir))
 
 
-def panel_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit fixed effects of procurement and bidder to reductions and return what is left."""
-    return models.panel_residuals(*_entries(spark, data_dir))
+def panel_residuals(spark: SparkSession, data_dir: str, value: str = "reduction_pct") -> DataFrame:
+    """Fit fixed effects of procurement and bidder to reductions or ranks, and return the rest."""
+    return models.panel_residuals(*_entries(spark, data_dir), value)
 
 
 def win_model(

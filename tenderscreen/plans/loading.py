@@ -23,9 +23,8 @@ def _destination(spark: SparkSession, data_dir: str, out: str | None) -> Warehou
 
 def _current_exports(spark: SparkSession, data_dir: str, input_dir: str | None) -> DataFrame:
     if input_dir is None:
-        return exports.current_versions(
-            exports.export_files(read_table(spark, data_dir, "raw_files"))
-        )
+        versions = exports.export_files(read_table(spark, data_dir, "raw_files"))
+        return exports.current_versions(versions)
     listed = folders.list_files(spark, input_dir, exports.EXPORTS_FOLDER)
     return folders.read_files(exports.export_files(listed), input_dir)
 
@@ -91,9 +90,8 @@ def upsert_contracts(spark: SparkSession, data_dir: str, out: str | None = None)
 
 def upsert_bids(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Merge the staged bids that have a known procurement and bidder."""
-    return _upsert(spark, data_dir, out, merge.BIDS).drop(
-        "ip", "session_id", "device", "certificate"
-    )
+    merged = _upsert(spark, data_dir, out, merge.BIDS)
+    return merged.drop("ip", "session_id", "device", "certificate")
 
 
 def load_errors(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -164,9 +162,8 @@ def batch_ledger(spark: SparkSession, data_dir: str, out: str | None = None) ->
         lambda: ledger.last_batch_id(known, staged),
     )
     batches = ledger.register_batches(known, described, last_id, datetime.now(UTC))
-    return warehouse.publish({"load_batches": Append(batches)})["load_batches"].drop(
-        "problem", "loaded_at"
-    )
+    published = warehouse.publish({"load_batches": Append(batches)})
+    return published["load_batches"].drop("problem", "loaded_at")
 
 
 def search_union(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -187,6 +184,5 @@ def search_union(spark: SparkSession, data_dir: str, out: str | None = None) ->
 
 def enrich_participations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop repeats from exported participations and attach the procurement and price reduction."""
-    return searches.enrich_participations(
-        *read_tables(spark, data_dir, "staged_rows", "procurements")
-    )
+    tables = read_tables(spark, data_dir, "staged_rows", "procurements")
+    return searches.enrich_participations(*tables)

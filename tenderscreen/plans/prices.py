@@ -76,10 +76,9 @@ def price_analysis_of_csv(
 
 def price_summary(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Describe the distribution of reductions and count wins, for each firm and overall."""
-    rows = _entries_with_metrics(spark, data_dir).select(
-        *ENTRY, "reduction_rub", "reduction_pct", "won"
-    )
-    summary = materialize(reductions.reduction_summary(materialize(rows), "participant_inn"))
+    entries = _entries_with_metrics(spark, data_dir)
+    rows = materialize(entries.select(*ENTRY, "reduction_rub", "reduction_pct", "won"))
+    summary = materialize(reductions.reduction_summary(rows, "participant_inn"))
     write_json(summary, f"{out or fresh_folder(spark, 'report')}/summary.json", source=data_dir)
     return summary
 

@@ -21,9 +21,8 @@ def post_load_checks(
     out = out or fresh_folder(spark, "report")
     tables = read_tables(spark, data_dir, "procurements", "contracts", "bids", "source_documents")
     findings = write_table(quality.post_load_findings(*tables), f"{out}/findings")
-    write_json(
-        findings.groupBy("check_name").agg(F.count("*").alias("findings")), f"{out}/counts.json"
-    )
+    counts = findings.groupBy("check_name").agg(F.count("*").alias("findings"))
+    write_json(counts, f"{out}/counts.json")
     if gate and not findings.isEmpty():
         raise quality.DataQualityError(f"The checks have findings; see {out}")
     return findings

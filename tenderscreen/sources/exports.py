@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from tenderscreen.functions.cleaning import matches
 from tenderscreen.functions.columns import holds, mapped
 from tenderscreen.functions.text import whole_json, without_byte_order_mark
-from tenderscreen.operators.common.dedup import dedup_latest
+from tenderscreen.operators.common.skew import hot_group_rows
 from tenderscreen.schemas import EXPORT_FIELDS, EXPORT_KEYS, STAGED_FIELDS
-from tenderscreen.session import materialize
+from tenderscreen.session import materialize, task_count
 from tenderscreen.sources.flat_files import read_csv
 
 EXPORTS_FOLDER = "exports"
@@ -43,8 +43,10 @@ def export_files(files: DataFrame) -> DataFrame:
 
 
 def current_versions(files: DataFrame) -> DataFrame:
-    """The version of each path that arrived last."""
-    return dedup_latest(files, ["path"], ["file_id"])
+    """The version of each path that arrived last, spread evenly over tasks for parsing."""
+    newest = files.groupBy("path").agg(F.max("file_id").alias("file_id"))
+    spread = files.repartition(task_count(files.sparkSession), "file_id")
+    return spread.join(newest, "file_id", "left_semi")
 
 
 def with_checksum(files: DataFrame) -> DataFrame:
@@ -87,7 +89,7 @@ def _is_flat_text_object(record: Column) -> Column:
 
 
 def parse_exports(files: DataFrame) -> DataFrame:
-    """Replace each file's ``content`` by its ``entity``, its ``records`` and its ``problem``.
+    """Replace a file's ``content`` by its ``entity``, ``records``, ``row_count`` and ``problem``.
 
     A broken file has a problem and no records: it is empty, not well-formed, of an unknown entity,
     or a CSV without the entity's key column.
@@ -135,11 +137,11 @@ def parse_exports(files: DataFrame) -> DataFrame:
         "json": json.try_cast(RECORDS_SCHEMA),
         "xml": F.coalesce(F.get(xml["rows"], 0)["row"], F.array()),
     }
-    return parsed.withColumn("problem", problem).select(
-        *kept,
-        "entity",
-        "problem",
-        F.when(F.isnull("problem"), mapped(kind, records)).alias("records"),
+    return (
+        parsed.withColumn("problem", problem)
+        .withColumn("records", F.when(F.isnull("problem"), mapped(kind, records)))
+        .withColumn("row_count", F.array_size("records").cast("long"))
+        .select(*kept, "entity", "problem", "row_count", "records")
     )
 
 
@@ -157,10 +159,17 @@ def _staged(records: DataFrame, column_map: Mapping[str, str]) -> DataFrame:
 
 
 def stage_records(parsed: DataFrame, *kept: str) -> DataFrame:
-    """One staging row per record of the parsed files, numbered by ``row_no`` in file order."""
+    """One staging row per record of the parsed files, numbered by ``row_no`` in file order.
+
+    If a file is very long, its records are spread over all tasks before any work is done on them.
+    """
     records = parsed.select(*kept, "entity", F.posexplode("records").alias("index", "record"))
     row_no = (F.col("index").cast("long") + 1).alias("row_no")
-    return _staged(records.select(*kept, row_no, "entity", "record"), {})
+    records = records.select(*kept, row_no, "entity", "record")
+    spark = parsed.sparkSession
+    if not parsed.filter(F.col("row_count") > hot_group_rows(spark)).isEmpty():
+        records = records.repartition(task_count(spark), *kept, "row_no")
+    return _staged(records, {})
 
 
 def stage_export(

@@ -60,13 +60,13 @@ def parse_responses(files: DataFrame) -> DataFrame:
     """One row per saved response, with its ``records`` and claimed totals or its ``problem``."""
     document, envelope, listed = F.col("document"), F.col("envelope"), F.col("listed")
     meta, data = envelope["meta"], envelope["data"]
-    without_records = data["Записи"].isNull() | F.is_variant_null(data["Записи"])
-    found = F.coalesce(data["Записи"], document).try_cast(RECORDS_SCHEMA)
+    enclosed = data["Записи"]
+    without_records = data.isNotNull() & (enclosed.isNull() | F.is_variant_null(enclosed))
+    found = F.coalesce(enclosed, document).try_cast(RECORDS_SCHEMA)
+    refusal = F.concat_ws(": ", F.lit("error response"), meta["message"])
     problem = (
         F.when(document.isNull(), "invalid JSON")
-        .when(
-            meta["status"] == "error", F.concat_ws(": ", F.lit("error response"), meta["message"])
-        )
+        .when(meta["status"] == "error", refusal)
         .when(listed.isNull() | (data.isNull() & F.exists(listed, F.isnull)), "unknown shape")
     )
     readable = F.isnull("problem")
@@ -74,9 +74,7 @@ def parse_responses(files: DataFrame) -> DataFrame:
         files.filter(F.col("path").startswith(f"{RESPONSES_FOLDER}/"))
         .withColumn("document", whole_json(without_byte_order_mark("content")))
         .withColumn("envelope", document.try_cast(ENVELOPE_SCHEMA))
-        .withColumn(
-            "listed", F.when(data.isNotNull() & without_records, F.array()).otherwise(found)
-        )
+        .withColumn("listed", F.when(without_records, F.array()).otherwise(found))
         .withColumn("problem", problem)
         .select(
             "file_id",

@@ -88,9 +88,8 @@ class Warehouse:
         newest = storage.last_match(spark, f"{root}/versions/*.json")
         if newest is None:
             seed = seed and storage.full_path(spark, seed)
-            return cls(
-                spark, root, seed if seed and seed != storage.full_path(spark, root) else None
-            )
+            is_own_seed = seed and seed == storage.full_path(spark, root)
+            return cls(spark, root, None if is_own_seed else seed)
         listing = storage.read_json(spark, newest)
         tables = {name: _Table(**table) for name, table in listing.pop("tables").items()}
         return cls(spark, root, tables=tables, **listing)

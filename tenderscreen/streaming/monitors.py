@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tenderscreen.functions.columns import holds, ordered_pair
+from tenderscreen.functions.columns import ordered_pair
 from tenderscreen.operators.bidding.timing import DELTA_SECONDS, band_join, timed_bids
 from tenderscreen.operators.common.pairing import PAIR
 from tenderscreen.operators.common.skew import lookup
@@ -92,10 +92,9 @@ def watch_contracts(
     warehouse's ``contracts``.
     """
     latest = F.max(F.struct("event_date", "event_id", "event_type"))
+    is_alarming = F.col("event_type").isin(*BREACH_TYPES, "penalty")
     totals = (
-        events.filter(
-            F.isnotnull("contract_id") & F.col("event_type").isin(*BREACH_TYPES, "penalty")
-        )
+        events.filter(F.isnotnull("contract_id") & is_alarming)
         .dropDuplicates(["event_id"])
         .groupBy("contract_id")
         .agg(
@@ -107,12 +106,9 @@ def watch_contracts(
     )
 
     def publish(current: Warehouse, changed: DataFrame) -> None:
-        known = current.get("contracts").select("contract_id", "supplier_inn")
-        alerts = changed.join(known.withColumn("known", F.lit(True)), "contract_id", "left").select(
-            "contract_id", holds("known").alias(
-                "known_contract"
-            ), "supplier_inn", *changed.columns[1:]
-        )
+        known = current.get("contracts").join(changed, "contract_id", "left_semi")
+        suppliers = known.select("contract_id", F.lit(True).alias("known_contract"), "supplier_inn")
+        alerts = suppliers.join(changed, "contract_id", "right").fillna({"known_contract": False})
         current.publish({"contract_alerts": Upsert(alerts, ["contract_id"])})
 
     return publish_stream(totals, warehouse, "contract_alerts", publish, every, "update")

@@ -61,6 +61,20 @@ def test_panel_residuals_are_those_of_least_squares(any_spark, small_dir):
     assert all(rows.residual.groupby(values).mean().abs().max() <= 0.005 for values in ids)
 
 
+def test_ranks_can_be_fitted_too(spark):
+    ranks = {"p": {"A": 1, "B": 2}, "q": {"A": 2, "B": 1, "C": None}}
+    entries = [
+        {"procurement_id": key, "participant_inn": inn, "rank": rank, "final_price": Decimal(1)}
+        for key, field in ranks.items()
+        for inn, rank in field.items()
+    ]
+    procurements = [{"procurement_id": key, "nmck": Decimal(2)} for key in ranks]
+    fitted = models.panel_residuals(
+        table(spark, "participations", entries), table(spark, "procurements", procurements), "rank"
+    )
+    assert set(tuples(fitted, "rank", "residual")) == {(1, -0.5), (2, 0.5)}
+
+
 def test_a_fit_that_does_not_converge_fails(spark):
     rows = table(
         spark, "g int, m int, y double", [(n // 2, (n + 1) // 2, n % 3 * 9.0) for n in range(20)]

@@ -79,6 +79,13 @@ def test_null_means_on_the_given_tables_are_the_exact_expectation(spark, medium_
         assert row["null_mean"] == pytest.approx(expected[row["procurement_id"]], abs=error)
 
 
+def test_incomplete_logs_can_be_left_out(spark, small_dir):
+    logs = bidding.synchrony_sensitivity(spark, small_dir).filter("delta_seconds = 5")
+    tested = bidding.synchrony_test(spark, small_dir, permutations=100, complete_logs_only=True)
+    assert tuples(tested, "procurement_id") == tuples(logs.filter("complete_log"), "procurement_id")
+    assert 0 < tested.count() < logs.count()
+
+
 def test_the_histogram_holds_every_draw(any_spark):
     histogram = rows_of(synchrony.null_distribution(bids_of(any_spark), resampling=RESAMPLING))
     for name, (bidders, seconds) in AUCTIONS.items():
