@@ -20,8 +20,13 @@ def connected_components(edges: DataFrame, scope: Sequence[str] = ()) -> DataFra
     """
     graph = edges.select(*scope, F.greatest("a", "b").alias("node"), F.least("a", "b").alias("to"))
     while True:
-        graph, totals = materialize_measured(_large_star(graph, scope), open=F.count_if("open"))
-        if not totals["open"]:
+        graph, (moved, forks) = materialize_measured(
+            _large_star(graph, scope),
+            moved=F.count_if("moved"),
+            forks=F.count("*") - F.count_distinct(F.struct(*scope, "node")),
+        )
+        # Only stars are left once no edge leads on to another and no node has two of them.
+        if not moved and not forks:
             break
         graph = _small_star(graph, scope)
     members = F.explode(F.array("node", "to")).alias("node")
@@ -33,17 +38,13 @@ def _edge(node: str, to: str) -> Column:
 
 
 def _large_star(graph: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """Move each edge on to the smallest neighbour of its lower end.
-
-    An edge is ``open`` unless it belongs to a star, that is unless its lower end points nowhere
-    and its upper end points nowhere else.
-    """
-    ends = graph.groupBy(*scope, "node").agg(F.min("to").alias("least"), F.max("to").alias("most"))
-    onward = ends.select(*scope, F.col("node").alias("to"), F.col("least").alias("onward"))
-    moved = lookup(lookup(graph, onward, [*scope, "to"]), ends, [*scope, "node"])
-    is_open = F.col("onward").isNotNull() | (F.col("least") != F.col("most"))
-    target = F.coalesce("onward", "to").alias("to")
-    return moved.groupBy(*scope, "node", target).agg(F.max(is_open).alias("open"))
+    """Move each edge on to the smallest neighbour of its lower end."""
+    least = graph.groupBy(*scope, F.col("node").alias("end")).agg(F.min("to").alias("onward"))
+    return (
+        lookup(graph, least.withColumnRenamed("end", "to"), [*scope, "to"])
+        .groupBy(*scope, "node", F.coalesce("onward", "to").alias("to"))
+        .agg(F.some(F.isnotnull("onward")).alias("moved"))
+    )
 
 
 def _small_star(graph: DataFrame, scope: Sequence[str]) -> DataFrame:

@@ -135,7 +135,8 @@ def running(
     that, pass those of a cheaper table, keyed by all or some of ``keys``.
     """
     if not keys:
-        return _running_in_slices(df, keys, order, measures)
+        as_one_group = df.withColumn("_group", F.lit(0))
+        return _running_in_slices(as_one_group, ["_group"], order, measures).drop("_group")
     hot = HotGroups.find(df, keys) if hot is None else hot
     rows = Window.partitionBy(*keys).orderBy(*order)
     ordinary = hot.outside(df).withColumns({name: m.over(rows) for name, m in measures.items()})

@@ -30,19 +30,25 @@ class Load:
     now: datetime
     checked: DataFrame
     candidates: dict[str, DataFrame]
+    affected: set[str]
 
     @classmethod
     def prepare(cls, warehouse: Warehouse, staged: DataFrame, now: datetime | None = None) -> Load:
-        """Resolve the parents, then work out the changes of all five tables side by side."""
+        """Resolve the parents, then work out the changes of the five tables side by side.
+
+        A table for which no row is accepted is neither read nor, later, written again.
+        """
         now = now or datetime.now(UTC)
-        checked = materialize(check_rows(staged, warehouse))
+        counts = {target.name: F.count_if(target.accepts()) for target in merge.TARGETS}
+        checked, accepted = materialize_measured(check_rows(staged, warehouse), **counts)
+        affected = {name for name in counts if accepted[name]}
 
         def work_out(target: merge.Target) -> tuple[str, DataFrame]:
-            stored = warehouse.get(target.name)
-            return target.name, materialize(merge.candidate_rows(target, checked, stored, now))
+            rows = merge.candidate_rows(target, checked, warehouse.get(target.name), now)
+            return target.name, materialize(rows) if target.name in affected else rows.limit(0)
 
         candidates = dict(concurrently(warehouse.spark, work_out, merge.TARGETS))
-        return cls(warehouse, now, checked, candidates)
+        return cls(warehouse, now, checked, candidates, affected)
 
     @property
     def touched(self) -> dict[str, DataFrame]:
@@ -57,6 +63,7 @@ class Load:
         upserts = {
             target.name: Upsert(merge.changed_rows(self.candidates[target.name]), target.keys)
             for target in merge.TARGETS
+            if target.name in self.affected or target.name not in self.before.tables
         }
         logs = {
             "load_errors": error_log_entries(self.before, self.checked, self.now),

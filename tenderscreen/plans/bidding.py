@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tenderscreen.functions.cleaning import to_instant
 from tenderscreen.functions.times import time_window
@@ -146,7 +147,9 @@ def synchrony_test_of_file(
     columns = ["procurement_id", bidder, "submitted_at"]
     bids = require_columns(read_flat(spark, path), columns).select(*columns).toDF(*TIMED_BID)
     if dict(bids.dtypes)["submitted_at"] != "timestamp":
-        bids = bids.withColumn("submitted_at", to_instant(bids["submitted_at"].cast("string")))
+        text = bids["submitted_at"].cast("string")
+        instant = F.coalesce(to_instant(text), text.try_cast("timestamp"))
+        bids = bids.withColumn("submitted_at", instant)
     return _report_synchrony(bids, path, out, delta_seconds, Resampling(permutations, seed))
 
 

@@ -24,6 +24,7 @@ FORMATS = ("csv", "json", "xml")
 
 RECORDS_SCHEMA = "ARRAY<MAP<STRING, STRING>>"
 XML_SCHEMA = f"rows ARRAY<STRUCT<row {RECORDS_SCHEMA}>>, _corrupt_record STRING"
+STRICT_CSV = {"mode": "FAILFAST", "enforceSchema": False}
 XML_OPTIONS = {"ignoreSurroundingSpaces": "false"}
 
 # All quantifiers are possessive, so matching needs no stack however long a file is.
@@ -186,7 +187,7 @@ def stage_export(
     This is the route for exports too large to be held as one value. ``column_map`` names the
     export's column for each staging field that it calls differently. Without ``multi_line`` each
     CSV or JSON record takes one line, and a single file is split over many tasks. A malformed
-    record fails the whole export.
+    record, or a part with other columns than the rest, fails the whole export.
     """
     if entity not in EXPORT_KEYS:
         raise ValueError(f"Unknown entity {entity!r}; expected one of {sorted(EXPORT_KEYS)}")
@@ -195,8 +196,8 @@ def stage_export(
     names = [column_map.get(name, name) for name in [*EXPORT_FIELDS[entity], "source_document_id"]]
     reader = spark.read.schema(", ".join(f"`{name}` STRING" for name in names))
     if file_format == "csv":
-        key = EXPORT_KEYS[entity]
-        rows = read_csv(spark, path, [column_map.get(key, key)], multi_line)
+        key = column_map.get(EXPORT_KEYS[entity], EXPORT_KEYS[entity])
+        rows = read_csv(spark, path, [key], multiLine=multi_line, **STRICT_CSV)
     elif file_format == "json":
         rows = reader.json(path, multiLine=multi_line, mode="FAILFAST")
     elif file_format == "xml":

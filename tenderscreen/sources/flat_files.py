@@ -16,14 +16,15 @@ def require_columns(df: DataFrame, required: Iterable[str]) -> DataFrame:
 
 
 def read_csv(
-    spark: SparkSession, path: str, required: Iterable[str] = (), multi_line: bool = True
+    spark: SparkSession, path: str, required: Iterable[str] = (), **options: str | bool
 ) -> DataFrame:
     """A CSV file or folder with a header. Every column is text, so ids keep leading zeros.
 
-    Turn ``multi_line`` off if no cell holds a line break; large files can then be split.
+    ``options`` go to Spark's reader. If no cell holds a line break, ``multiLine=False`` lets it
+    split large files.
     """
-    rows = spark.read.csv(path, header=True, escape='"', multiLine=multi_line, mode="FAILFAST")
-    return require_columns(rows, required)
+    reader = spark.read.options(header=True, escape='"', multiLine=True).options(**options)
+    return require_columns(reader.csv(path), required)
 
 
 def read_flat(spark: SparkSession, path: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import itertools
 import random
 from collections import Counter, defaultdict
+from datetime import date
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -10,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tenderscreen.operators.common import graphs, ordering, pairing
+from tenderscreen.operators.common import graphs, ordering, pairing, periods
 from tenderscreen.operators.common.skew import LISTED_GROUPS, HotGroups, lookup, with_totals
 from tenderscreen.session import materialize, materialize_all, shared_folder, temporary_steps
 from tests.building import keyed, table, tuples
@@ -163,6 +164,20 @@ def test_reachable_finds_the_shortest_chains(spark):
     assert tuples(found) == sorted(expected, key=str)
 
 
+def test_periods_are_merged_and_counted_by_day(spark):
+    def dated(*rows):
+        return [(key, *[day and date(2020, 1, day) for day in days]) for key, *days in rows]
+
+    given = dated(("a", None, 3), ("a", 2, 9), ("a", 4, 5), ("a", 9, 10), ("a", 11, None))
+    given += dated(("b", None, None), ("b", 1, 2), ("empty", 5, 5), ("reversed", 6, 2))
+    spans = table(spark, "key string, valid_from date, valid_to date", given)
+    merged = dated(("a", None, 10), ("a", 11, None), ("b", None, None))
+    assert tuples(periods.merged_periods(spans, ["key"])) == merged
+    asked = dated(("a", 2), ("a", 3), ("a", 10), ("b", None), ("empty", 5), ("reversed", 3))
+    counted = periods.count_in_force(table(spark, "key string, day date", asked), spans, ["key"])
+    assert tuples(counted) == [(*asked[0], 2), (*asked[1], 1)]
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     stored = materialize(spark.range(3))
     folder = shared_folder(spark).removeprefix("file:")

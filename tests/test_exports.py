@@ -48,6 +48,12 @@ def test_bulk_readers_agree(spark, tmp_path, name):
     assert tuples(staged, "batch_id", "entity") == [(5, "bids")] * 2
 
 
+def test_bulk_parts_with_swapped_columns_are_refused(spark, tmp_path):
+    parts = save_files(tmp_path, {"1.csv": "bid_id,price\n1,5\n", "2.csv": "price,bid_id\n5,2\n"})
+    with pytest.raises(Exception, match="header does not conform"):
+        exports.stage_export(spark, parts, "bids", 5, file_format="csv")
+
+
 def test_a_broken_file_gives_a_reason_and_no_rows(spark):
     malformed = {
         "csv": ['bid_id\n1\n"2', 'bid_id\n"1"x', "bid_id,price\n1,2\n3", "bid_id\n1,2"],

@@ -10,6 +10,7 @@ import pytest
 
 from tenderscreen.operators.bidding import shuffling, synchrony
 from tenderscreen.operators.common.significance import Resampling
+from tenderscreen.operators.common.skew import TILE_ROWS_SETTING
 from tenderscreen.plans import bidding
 from tests.building import auction, keyed, rows_of, save_files, table, tuples, written_json
 
@@ -157,6 +158,24 @@ def test_an_auction_far_longer_than_a_segment(spark):
     assert row["null_sd"] * couples**2 == pytest.approx(math.sqrt(variance), rel=0.15)
 
 
+@pytest.mark.parametrize("tile", [1000, 20])
+def test_a_burst_of_simultaneous_bids(spark, tile):
+    """The count depends only on how many of the burst one firm gets, which is hypergeometric."""
+    session = spark.newSession()
+    session.conf.set(TILE_ROWS_SETTING, tile)
+    burst, apart, rare = 1800, 1800, 3
+    seconds = [0] * burst + [60 * (number + 1) for number in range(apart)]
+    bids = auction("burst", "B" * rare + "A" * (burst + apart - rare), seconds)
+    histogram = synchrony.null_distribution(table(session, "bids", bids), resampling=RESAMPLING)
+    cross_pairs, deals = rare * (burst + apart - rare), math.comb(burst + apart, rare)
+    expected = {
+        k * (burst - k) / cross_pairs: math.comb(burst, k) * math.comb(apart, rare - k) / deals
+        for k in range(rare + 1)
+    }
+    drawn = {value: draws / DRAWS for value, draws in tuples(histogram, "near_fraction", "draws")}
+    assert drawn == pytest.approx(expected, abs=0.025)
+
+
 def test_scattered_slots_form_uniform_permutations():
     size = 4100
     places = shuffling.scattered(range(size), size, 20, np.random.default_rng(1))
@@ -200,7 +219,7 @@ def test_independent_bidders_are_rarely_flagged(spark):
 def test_a_csv_log_is_tested_and_reported(spark, tmp_path):
     header = "procurement_id,bidder,submitted_at\n"
     lines = "02,A,2020-04-01T10:00:00+03:00\n02,B,2020-04-01 07:00:03\n"
-    lines += "02,B,вчера\n01,A,01.04.2020\n"
+    lines += "02,B,вчера\n02,C\n01,A,2020-04-01 07:00\n"
     save_files(tmp_path, {"log.csv": header + lines, "void.csv": header + "1,A,вчера\n"})
     log, void = str(tmp_path / "log.csv"), str(tmp_path / "void.csv")
     bidding.synchrony_test_of_file(spark, log, str(tmp_path), permutations=100, bidder="bidder")

@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tenderscreen.operators.bidding import activity, trajectories
-from tests.building import auction, keyed, table, tuples
+from tenderscreen.plans import bidding
+from tests.building import auction, keyed, stored_rows, table, tuples
 
 
 def textbook_distance(first, second):
@@ -43,6 +44,26 @@ def test_warping_distances_of_paths_of_any_length(any_spark):
         assert row["dtw_distance"] == pytest.approx(textbook_distance(paths[a], paths[b]) / 1000)
 
 
+def test_warping_distances_on_the_given_tables(spark, small_dir):
+    limits = {row["procurement_id"]: row["nmck"] for row in stored_rows(small_dir, "procurements")}
+    usable = [
+        bid
+        for bid in stored_rows(small_dir, "bids")
+        if None not in (bid["submitted_at"], bid["price"]) and limits.get(bid["procurement_id"])
+    ]
+    auctions = defaultdict(lambda: defaultdict(list))
+    for bid in sorted(usable, key=lambda bid: (bid["submitted_at"], bid["bid_id"])):
+        key = bid["procurement_id"]
+        auctions[key][bid["participant_inn"]].append(float(bid["price"] / limits[key]))
+    expected = {
+        (key, a, b): textbook_distance(paths[a], paths[b])
+        for key, paths in auctions.items()
+        for a, b in itertools.combinations(sorted(paths), 2)
+    }
+    rows = keyed(bidding.trajectory_dtw(spark, small_dir), "procurement_id", "inn_a", "inn_b")
+    assert {key: row["dtw_distance"] for key, row in rows.items()} == pytest.approx(expected)
+
+
 def test_lots_can_be_analysed_apart(spark):
     bids = table(spark, "bids", auction("p", "ABAB", [0, 1, 2, 3], [90, 9, 80, 7]))
     bids = bids.withColumn("lot", F.when(F.col("price") > 10, 1).otherwise(2))

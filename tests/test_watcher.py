@@ -40,6 +40,7 @@ def test_new_changed_and_copied_files_are_loaded_once(spark, tmp_path, places):
     ).hexdigest()
     warehouse = Warehouse.open(spark, out)
     assert warehouse.version == 2
+    assert [name for name, stored in warehouse.tables.items() if stored.patches] == ["procurements"]
     assert tuples(warehouse["procurements"], "procurement_id", "nmck") == [("p1", 20), ("p2", 5)]
     assert tuples(
         warehouse["load_batches"].filter("status = 'failed'"), "source_file"
