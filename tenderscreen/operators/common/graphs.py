@@ -18,7 +18,8 @@ def connected_components(edges: DataFrame, scope: Sequence[str] = ()) -> DataFra
     large-star and small-star method of Kiveris et al. (2014): it needs a logarithmic number of
     passes even on long chains, and the edges never multiply.
     """
-    graph = edges.select(*scope, F.greatest("a", "b").alias("node"), F.least("a", "b").alias("to"))
+    downward = [F.greatest("a", "b").alias("node"), F.least("a", "b").alias("to")]
+    graph = edges.filter(F.col("a") != F.col("b")).select(*scope, *downward)
     while True:
         graph, (moved, forks) = materialize_measured(
             _large_star(graph, scope),

@@ -141,7 +141,8 @@ def tiled_join(
 
     spark = left.sparkSession
     tasks = task_count(spark)
-    side = F.least(F.ceil(F.col("_rows") / tile_rows(spark)), F.lit(4 * math.isqrt(tasks)))
+    # Up to sixteen tiles per task, so that hashing them to tasks evens out.
+    side = 4 * F.least(F.ceil(F.col("_rows") / tile_rows(spark)), F.lit(math.isqrt(tasks)))
     tile = [*keys, "_tile_row", "_tile_column"]
 
     def spread(df: DataFrame, own: str, every: str) -> DataFrame:

@@ -7,19 +7,23 @@ a supplier only selects rows afterwards, so the choice cannot shape its own cont
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenderscreen.functions.columns import each_party, holds
 from tenderscreen.functions.evidence import NEEDS_REVIEW, OBSERVED, is_official
+from tenderscreen.operators.affiliation.firms import registry_matches
 from tenderscreen.operators.affiliation.links import linked_rivals
 from tenderscreen.operators.affiliation.ties import supplier_customer_ties
+from tenderscreen.operators.affiliation.traces import technical_overlap
 from tenderscreen.operators.bidding import activity, synchrony, timing, trajectories
+from tenderscreen.operators.common.pairing import PAIR
 from tenderscreen.operators.common.significance import Resampling, adjust_fdr
-from tenderscreen.operators.common.skew import lookup, union_all
+from tenderscreen.operators.common.skew import lookup
 from tenderscreen.operators.competition import controls, rotation
 from tenderscreen.operators.competition.entries import PROCUREMENT
 from tenderscreen.operators.contracts import execution
@@ -27,8 +31,6 @@ from tenderscreen.operators.prices.reductions import price_ladder
 from tenderscreen.operators.review.views import Tables
 from tenderscreen.session import materialize
 
-SUBJECT = "case_inn"
-
 
 @dataclass(frozen=True)
 class Section:
@@ -41,7 +43,7 @@ class Section:
     part: str
     name: str
     rows: Callable[[], DataFrame]
-    firms: tuple[str, ...]
+    firms: Sequence[str]
     flag_rule: str
     alternative_explanation: str
 
@@ -51,27 +53,26 @@ def _adjusted(tests: DataFrame, family: str) -> DataFrame:
     return adjust_fdr(materialize(tested), "p_value", ["family"])
 
 
-def _sources(tables: Tables) -> DataFrame:
-    """The documents of each firm, of the procurements it entered and of the contracts it holds."""
-    owners = union_all(
-        tables[name].select(F.col(entity).alias("entity_id"), F.col(firm).alias("inn"))
-        for name, entity, firm in (
-            ("participants", "participant_inn", "participant_inn"),
-            ("participations", "procurement_id", "participant_inn"),
-            ("contracts", "contract_id", "supplier_inn"),
-        )
-    )
-    trail = ["document_type", "url", "downloaded_at", "sha256", "evidence_level"]
-    documents = tables["source_documents"].select("document_id", "entity_id", *trail)
-    cited = lookup(owners.distinct(), documents, "entity_id", "inner")
-    return cited.withColumn("is_official", is_official())
+def case_sections(tables: Tables, as_of: date, resampling: Resampling) -> list[Section]:
+    """The sections of a case file in reading order. Their rows are computed on request."""
+    core = tables["participations"], tables["procurements"], tables["bids"]
+    return [
+        *_data(*core, tables["contracts"], tables["execution_events"]),
+        *_controls(*core),
+        *_tests(*core, resampling),
+        *_robustness(tables["bids"]),
+        *_affiliation(tables, as_of),
+        *_sources(tables["source_documents"], tables["contracts"]),
+    ]
 
 
-def case_sections(tables: Tables, resampling: Resampling = Resampling()) -> list[Section]:
-    """The sections of a case file in reading order. Their rows are computed on request."""
-    entered, procurements, bids = tables["participations"], tables["procurements"], tables["bids"]
-    contracts, events = tables["contracts"], tables["execution_events"]
-    pair = ("inn_a", "inn_b")
+def _data(
+    entered: DataFrame,
+    procurements: DataFrame,
+    bids: DataFrame,
+    contracts: DataFrame,
+    events: DataFrame,
+) -> list[Section]:
     return [
         Section(
             "data",
@@ -89,6 +90,19 @@ def case_sections(tables: Tables, resampling: Resampling = Resampling()) -> list
             "terminations + refusals + penalties > 0",
             "Contracts are often ended by agreement when the need falls away.",
         ),
+        Section(
+            "data",
+            "bid_log",
+            lambda: activity.bid_steps(bids, procurements),
+            (),
+            "step_drop = 0",
+            "Sealed offers often equal the start price, and logs repeat some bids.",
+        ),
+    ]
+
+
+def _controls(entered: DataFrame, procurements: DataFrame, bids: DataFrame) -> list[Section]:
+    return [
         Section(
             "controls",
             "same_subject",
@@ -113,6 +127,13 @@ def case_sections(tables: Tables, resampling: Resampling = Resampling()) -> list
             "entries_without >= 5 AND mean_reduction_with <= mean_reduction_without - 10",
             "A rival may give up early against a firm that it knows to have lower costs.",
         ),
+    ]
+
+
+def _tests(
+    entered: DataFrame, procurements: DataFrame, bids: DataFrame, resampling: Resampling
+) -> list[Section]:
+    return [
         Section(
             "tests",
             "bid_timing",
@@ -125,7 +146,7 @@ def case_sections(tables: Tables, resampling: Resampling = Resampling()) -> list
             "tests",
             "price_correlation",
             lambda: trajectories.trajectory_correlation(bids),
-            pair,
+            PAIR,
             "shared_windows >= 5 AND least(pearson, spearman) >= 0.9",
             "The auction's fixed price step moves all bidders by similar amounts.",
         ),
@@ -145,6 +166,11 @@ def case_sections(tables: Tables, resampling: Resampling = Resampling()) -> list
             "entries >= 3 AND passive_rate >= 0.5",
             "A firm with high costs enters in case no rival turns up, and leaves if one does.",
         ),
+    ]
+
+
+def _robustness(bids: DataFrame) -> list[Section]:
+    return [
         Section(
             "robustness",
             "time_thresholds",
@@ -157,22 +183,30 @@ def case_sections(tables: Tables, resampling: Resampling = Resampling()) -> list
             "robustness",
             "leave_one_out",
             lambda: timing.leave_one_out(bids),
-            pair,
+            PAIR,
             "near_fraction >= 0.1 AND NOT fragile",
             "Both firms may use the same bidding software in every auction.",
         ),
+    ]
+
+
+def _affiliation(tables: Tables, as_of: date) -> list[Section]:
+    entered, procurements = tables["participations"], tables["procurements"]
+    contracts, events = tables["contracts"], tables["execution_events"]
+    firms, records = tables["participants"], tables["firm_records"]
+    return [
         Section(
             "affiliation",
             "linked_rivals",
             lambda: linked_rivals(entered, procurements, tables["corporate_links"]),
-            pair,
+            PAIR,
             "one_won",
             "Affiliated firms may lawfully bid in the same procurement.",
         ),
         Section(
             "affiliation",
             "customer_ties",
-            lambda: supplier_customer_ties(contracts, tables["firm_records"]),
+            lambda: supplier_customer_ties(contracts, records),
             ("supplier_inn",),
             "corroborated",
             "People share names, and unrelated organisations share buildings.",
@@ -185,35 +219,76 @@ def case_sections(tables: Tables, resampling: Resampling = Resampling()) -> list
             "reciprocal",
             "In a small market, rivals are also the only available subcontractors.",
         ),
+        Section(
+            "affiliation",
+            "technical_traces",
+            lambda: technical_overlap(tables["bids"]),
+            PAIR,
+            "pair_procurements > 1 AND marker_users <= 5",
+            "The firms may share an office building or a bidding agent.",
+        ),
+        Section(
+            "affiliation",
+            "registries",
+            lambda: registry_matches(firms, records, entered, procurements, as_of),
+            ("participant_inn",),
+            "current_debarments + entries_while_debarred > 0",
+            "A debarment may have been lifted on appeal, and not every customer applies it.",
+        ),
+    ]
+
+
+def _sources(documents: DataFrame, contracts: DataFrame) -> list[Section]:
+    def about(entity_type: str, key: str) -> DataFrame:
+        trail = ["document_type", "url", "downloaded_at", "sha256", "evidence_level"]
+        return documents.filter(F.col("entity_type") == entity_type).select(
+            "document_id", F.col("entity_id").alias(key), *trail, is_official().alias("is_official")
+        )
+
+    suppliers = contracts.select("contract_id", "supplier_inn")
+    of_contracts = lookup(about("contract", "contract_id"), suppliers, "contract_id")
+    return [
         Section(
             "sources",
-            "documents",
-            lambda: _sources(tables),
-            ("inn",),
+            name,
+            lambda rows=rows: rows,
+            firms,
             "NOT is_official OR url IS NULL OR sha256 IS NULL",
             "An unofficial or untraceable copy may still be accurate; fetch the original.",
-        ),
+        )
+        for name, rows, firms in (
+            ("procurement_documents", about("procurement", "procurement_id"), ()),
+            ("contract_documents", of_contracts, ("supplier_inn",)),
+            ("firm_documents", about("participant", "participant_inn"), ("participant_inn",)),
+        )
     ]
 
 
 def case_rows(
     section: Section, participations: DataFrame, supplier_inn: str | None = None
 ) -> DataFrame:
-    """A section's rows, ``flagged`` by its rule, once for each ``case_inn`` that they belong to."""
+    """A section's rows, ``flagged`` by its rule: all of them, or those of one supplier."""
     rows = section.rows().withColumn("flagged", holds(F.expr(section.flag_rule)))
+    if supplier_inn is None:
+        return rows
     if section.firms:
-        filed = rows.withColumn(SUBJECT, each_party(section.firms[0], section.firms[-1]))
-    else:
-        portfolios = participations.select(*PROCUREMENT, F.col("participant_inn").alias(SUBJECT))
-        filed = lookup(portfolios, rows, PROCUREMENT, "inner")
-    filed = filed.select(SUBJECT, *rows.columns)
-    return filed if supplier_inn is None else filed.filter(F.col(SUBJECT) == supplier_inn)
+        return rows.filter(F.array_contains(F.array(*section.firms), supplier_inn))
+    portfolio = participations.filter(F.col("participant_inn") == supplier_inn)
+    return lookup(rows, portfolio.select(*PROCUREMENT), PROCUREMENT, "left_semi")
 
 
-def case_contents(section: Section, rows: DataFrame) -> DataFrame:
-    """The section's line in each supplier's table of contents."""
-    counts = rows.groupBy(F.col(SUBJECT).alias("supplier_inn")).agg(
-        F.count("*").alias("rows_examined"), F.count_if("flagged").alias("rows_flagged")
+def case_contents(section: Section, rows: DataFrame, participations: DataFrame) -> DataFrame:
+    """The section's line in the table of contents of each supplier that its rows belong to."""
+    totals = rows.groupBy(*section.firms or PROCUREMENT).agg(
+        F.count("*").alias("examined"), F.count_if("flagged").alias("flagged")
+    )
+    if section.firms:
+        owned = totals.withColumn("owner", each_party(section.firms[0], section.firms[-1]))
+    else:
+        portfolios = participations.select(*PROCUREMENT, F.col("participant_inn").alias("owner"))
+        owned = lookup(portfolios, totals, PROCUREMENT, "inner")
+    counts = owned.groupBy(F.col("owner").alias("supplier_inn")).agg(
+        F.sum("examined").alias("rows_examined"), F.sum("flagged").alias("rows_flagged")
     )
     return counts.select(
         "supplier_inn",

@@ -141,7 +141,7 @@ def test_components_of_a_long_chain_a_hub_and_a_cycle(any_spark):
     edges = [
         *itertools.pairwise(chain), *[(50, leaf) for leaf in range(20, 50)], (1, 2), (2, 3), (3, 1)
     ]
-    rows = [("old", *edge) for edge in edges] + [("new", 2, 3), ("new", 3, 2)]
+    rows = [("old", *edge) for edge in edges] + [("new", 2, 3), ("new", 3, 2), ("new", 2, 2)]
     found = graphs.connected_components(
         table(any_spark, "year string, a int, b int", rows), ["year"]
     )

@@ -8,7 +8,16 @@ import pytest
 from tenderscreen.plans import loading
 from tenderscreen.schemas import EXPORT_KEYS, STAGED_FIELDS
 from tenderscreen.sources import exports
-from tests.building import keyed, rows_of, save_files, stored_rows, table, tuples, written_csv
+from tests.building import (
+    keyed,
+    rows_of,
+    save_files,
+    save_tables,
+    stored_rows,
+    table,
+    tuples,
+    written_csv,
+)
 from tests.plain_exports import current_exports, export_versions, plain_records
 
 SAME_BIDS = {
@@ -114,3 +123,20 @@ def test_the_ledger_numbers_each_new_version_once(any_spark, medium_dir, tmp_pat
     for _ in range(2):
         ledger = loading.batch_ledger(any_spark, medium_dir, str(tmp_path))
         assert tuples(ledger) == sorted(expected, key=str)
+
+
+def test_a_returning_or_renamed_version_is_a_batch_but_a_redelivery_is_not(spark, tmp_path):
+    sound, keyless = "bid_id\n1\n", 'bid_id\n" "\n1\n'
+    deliveries = [("a", sound), ("a", sound), ("a", keyless), ("a", sound), ("b", sound), ("b", "")]
+    files = [
+        {"file_id": number, "path": f"exports/bids/{name}.csv", "content": content}
+        for number, (name, content) in enumerate(deliveries)
+    ]
+    ledger = loading.batch_ledger(spark, save_tables(tmp_path, raw_files=files, staged_rows=[]))
+    assert tuples(ledger, "file_id", "batch_id", "row_count", "status") == [
+        (0, 1, 1, "validated"),
+        (2, 2, 2, "loaded"),
+        (3, 3, 1, "validated"),
+        (4, 4, 1, "validated"),
+        (5, 5, None, "failed"),
+    ]

@@ -24,6 +24,22 @@ def test_the_win_model_is_calibrated_and_beats_the_base_rate(spark, medium_dir):
     assert (rows.groupby("procurement_id").won.transform("size") == rows.bidders).all()
 
 
+def test_the_win_model_learns_that_more_bidders_mean_less_chance(spark):
+    procurements, entries = [{"procurement_id": "undated", "nmck": Decimal(1)}], [("undated", "A")]
+    for number in range(90):
+        known = {
+            "nmck": Decimal(100), "published_at": OPENING.replace(year=2020 + number // 81 * 4)
+        }
+        procurements.append({"procurement_id": str(number), **known})
+        entries.append((str(number), "winner", None, None, 1))
+        entries += [(str(number), str(rival)) for rival in range([1, 3, 9][number % 3])]
+    outcomes = models.win_outcomes(table(spark, "participations", entries))
+    stored = table(spark, "procurements", procurements)
+    result = models.outcome_model(outcomes, "won", stored, date(2023, 1, 1))
+    chances = dict(tuples(result.filter("split = 'test'"), "bidders", "probability"))
+    assert chances == pytest.approx({2: 0.5, 4: 0.25, 10: 0.1}, abs=0.02)
+
+
 def test_the_exit_model_finds_a_planted_regional_habit(spark):
     regions = [("north", 2020), ("south", 2020)] * 30 + [
         (r, 2024) for r in ("north", "south", "new", None)

@@ -1,11 +1,21 @@
 """Price analysis on a hand-checked sample, and the accuracy of the market profile."""
 
 from collections import defaultdict
+from decimal import Decimal
 
 import pytest
 
 from tenderscreen.plans import prices
-from tests.building import keyed, save_files, stored_rows, written_csv, written_json
+from tests.building import (
+    auction,
+    keyed,
+    save_files,
+    save_tables,
+    stored_rows,
+    tuples,
+    written_csv,
+    written_json,
+)
 
 SAMPLE = """procurement_id,initial,final,role
 001,58685.76,28000.00,Победитель
@@ -74,3 +84,21 @@ def test_the_market_profile_is_close_to_the_truth(spark, medium_dir):
         for name, share in (("q1_pct", 0.25), ("median_pct", 0.5), ("q3_pct", 0.75)):
             assert sum(bid["reduction"] < row[name] for bid in bids) <= (share + 0.005) * size + 1
             assert sum(bid["reduction"] > row[name] for bid in bids) <= (1.005 - share) * size + 1
+
+
+def test_profile_totals_are_not_sums_of_their_markets(spark, tmp_path):
+    markets = {"p": ("1", 100), "q": ("2", 100), "free": ("1", 0), "no product": (None, 100)}
+    procurements = [
+        {"procurement_id": key, "region": "north", "okpd2": product, "nmck": Decimal(nmck)}
+        for key, (product, nmck) in markets.items()
+    ]
+    bids = [
+        bid for key in [*markets, "unknown"] for bid in auction(key, "AB", [0, None], [120] * 2)
+    ]
+    data_dir = save_tables(tmp_path, procurements=procurements, bids=bids + auction("p", "C", [1]))
+    assert tuples(prices.approx_market_profile(spark, data_dir).drop("q1_pct", "q3_pct")) == [
+        ("north", "1", 2, 2, 1, -20),
+        ("north", "2", 2, 2, 1, -20),
+        ("north", None, 4, 2, 2, -20),
+        (None, None, 4, 2, 2, -20),
+    ]

@@ -1,28 +1,61 @@
 """Case files, review weights and the command line."""
 
+from decimal import Decimal
+
 import pytest
 
 from tenderscreen import cli
 from tenderscreen.plans import review
-from tests.building import keyed, rows_of, save_tables, stored_rows, written_csv, written_json
-
-
-def test_a_case_file_holds_every_part_and_only_its_supplier(spark, small_dir, tmp_path):
-    entries = [row["participant_inn"] for row in stored_rows(small_dir, "participations")]
-    supplier = max(entries, key=entries.count)
-    everyone = review.screening_case_package(spark, small_dir, permutations=100)
-    assert {row["supplier_inn"] for row in rows_of(everyone)} >= set(entries)
-    own = review.screening_case_package(spark, small_dir, str(tmp_path), supplier, permutations=100)
-    contents = keyed(own, "part", "section")
-    assert contents == keyed(everyone.filter(everyone.supplier_inn == supplier), "part", "section")
-    assert {part for part, _ in contents} >= {"data", "controls", "tests", "robustness", "sources"}
-    assert contents["data", "prices"]["rows_examined"] == entries.count(supplier)
-    for (part, section), line in contents.items():
-        rows = rows_of(spark.read.parquet(str(tmp_path / part / section)))
-        assert {row["case_inn"] for row in rows} == {supplier}
-        assert (len(rows), sum(row["flagged"] for row in rows)) == (
-            line["rows_examined"], line["rows_flagged"]
-        )
+from tests.awkward import REQUIRED
+from tests.building import OPENING, auction, keyed, rows_of, save_tables, written_csv, written_json
+
+
+@pytest.fixture(scope="module")
+def market_dir(spark, tmp_path_factory):
+    """A made-up market: A and B are linked and bid in step from one device, C and D compete."""
+    tables = {name: [] for name in REQUIRED}
+    for number in range(8):
+        key, (winner, loser), lag = str(number), *[("AB", 1), ("CD", 30)][number % 2]
+        tables["procurements"].append({"procurement_id": key, "published_at": OPENING})
+        tables["participations"] += [(key, winner, None, None, 1, Decimal(5)), (key, loser)]
+        tables["source_documents"].append((key, "procurement", key))
+        seconds = [60 * (turn // 2) + lag * (turn % 2) for turn in range(20)]
+        for bid in auction(key, (winner + loser) * 10, seconds, list(range(100, 80, -1))):
+            tables["bids"].append(bid | {"device": "shared" if winner == "A" else None})
+    tables["corporate_links"] = [(1, "B", "A")] * 2
+    return save_tables(tmp_path_factory.mktemp("market"), **tables)
+
+
+@pytest.fixture(scope="module")
+def all_contents(spark, market_dir):
+    return keyed(review.screening_case_package(spark, market_dir), "supplier_inn", "section")
+
+
+def test_case_files_flag_the_planted_pair_and_not_the_others(all_contents):
+    signs = {"bid_timing": 4, "leave_one_out": 1, "linked_rivals": 4, "technical_traces": 4}
+    # Sources have no address and logs no step numbers, so closeness comes with a caveat: at all
+    # three thresholds for A and B, and at the widest for C and D, who bid 30 seconds apart.
+    in_step = signs | {"procurement_documents": 4, "time_thresholds": 3 * 4}
+    competing = {"procurement_documents": 4, "time_thresholds": 4}
+    for firm in "ABCD":
+        flagged = {
+            section: line["rows_flagged"]
+            for (inn, section), line in all_contents.items()
+            if inn == firm and line["rows_flagged"]
+        }
+        assert flagged == (in_step if firm in "AB" else competing)
+        assert all_contents[firm, "bid_timing"]["rows_examined"] == 4
+        assert all_contents[firm, "bid_log"]["rows_examined"] == 80
+
+
+def test_one_suppliers_file_holds_just_its_rows(spark, market_dir, all_contents, tmp_path):
+    own = review.screening_case_package(spark, market_dir, str(tmp_path), "A")
+    contents = keyed(own, "supplier_inn", "section")
+    assert contents == {key: line for key, line in all_contents.items() if key[0] == "A"}
+    for line in contents.values():
+        rows = rows_of(spark.read.parquet(str(tmp_path / line["part"] / line["section"])))
+        assert len(rows) == line["rows_examined"]
+        assert sum(row["flagged"] for row in rows) == line["rows_flagged"]
         assert line["alternative_explanation"]
     assert all("no proof" in line["note"] for line in written_json(tmp_path / "contents.json"))
 

@@ -8,6 +8,8 @@ from pyspark.errors import StreamingQueryException
 
 from tenderscreen.plans import monitoring
 from tenderscreen.sources.warehouse import Warehouse
+from tenderscreen.streaming import monitors
+from tenderscreen.streaming.deliveries import read_deliveries
 from tests.building import auction, save_rows, save_tables, tuples
 
 FIRM = "0000000001"
@@ -64,6 +66,21 @@ def test_near_bids_span_deliveries_and_survive_a_crash(spark, tmp_path, monkeypa
     assert tuples(result, "inn_a", "inn_b", "near_pairs", "min_gap_seconds") == [("A", "B", 4, 0.0)]
 
 
+def test_a_running_stream_publishes_after_each_delivery(spark, tmp_path):
+    inbox, out = tmp_path / "inbox", str(tmp_path / "out")
+    for number, bid in enumerate(auction("p", "ABB", [0, 1, 2])):
+        save_rows(inbox / f"{number}.parquet", "bids", [bid])
+    bids = read_deliveries(spark, str(inbox), "bids", max_files=1)
+    stream = monitors.watch_near_bids(bids, Warehouse.open(spark, out), every="1 second")
+    try:
+        stream.processAllAvailable()
+        warehouse = Warehouse.open(spark, out)
+        assert (stream.isActive, warehouse.version) == (True, 3)
+        assert tuples(warehouse["near_bids"], "near_pairs") == [(2,)]
+    finally:
+        stream.stop()
+
+
 def test_pairs_recur_once_both_rows_of_a_third_meeting_are_there(any_spark, tmp_path):
     def entry(procurement, firm, rank=None):
         ids = {"procurement_id": procurement, "participant_inn": firm}

@@ -11,8 +11,9 @@ import pytest
 from tenderscreen.operators.bidding import shuffling, synchrony
 from tenderscreen.operators.common.significance import Resampling
 from tenderscreen.operators.common.skew import TILE_ROWS_SETTING
-from tenderscreen.plans import bidding
+from tenderscreen.plans import bidding, expand_includes
 from tests.building import auction, keyed, rows_of, save_files, table, tuples, written_json
+from tests.comparing import assert_matches_sql
 
 DRAWS = 4000
 RESAMPLING = Resampling(DRAWS)
@@ -141,6 +142,18 @@ def test_each_pair_is_tested_on_its_own_bids(any_spark):
     assert rows["apart", "A", "C"]["min_gap_seconds"] == 99
 
 
+def test_pairs_observe_what_listing_all_their_bids_gives(any_spark, small_dir):
+    listed = """WITH
+-- include shared/all_bid_pairs
+        SELECT procurement_id, least(first_inn, second_inn) AS inn_a,
+               greatest(first_inn, second_inn) AS inn_b, count(*) AS cross_pairs,
+               avg((gap_seconds <= 5)::INT) AS near_fraction, min(gap_seconds) AS min_gap_seconds
+        FROM bid_pairs WHERE different_bidders GROUP BY ALL"""
+    tested = bidding.pair_synchrony_test(any_spark, small_dir, permutations=100)
+    observed = tested.drop("p_value", "ci_low", "ci_high", "q_value")
+    assert assert_matches_sql(observed, expand_includes(listed), small_dir) > 0
+
+
 def test_an_auction_far_longer_than_a_segment(spark):
     """With bids in isolated couples, the mean and variance of the null are known in closed form."""
     couples, draws = 2600, 400
