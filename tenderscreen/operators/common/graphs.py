@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderscreen.operators.common.skew import lookup, union_all
-from tenderscreen.session import materialize, materialize_measured
+from tenderscreen.session import keeps_only_result, materialize, materialize_measured
 
 
+@keeps_only_result
 def connected_components(edges: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Label each ``node`` of the edges ``a``-``b`` with the smallest node it is connected to.
 
@@ -21,13 +22,9 @@ def connected_components(edges: DataFrame, scope: Sequence[str] = ()) -> DataFra
     downward = [F.greatest("a", "b").alias("node"), F.least("a", "b").alias("to")]
     graph = edges.filter(F.col("a") != F.col("b")).select(*scope, *downward)
     while True:
-        graph, (moved, forks) = materialize_measured(
-            _large_star(graph, scope),
-            moved=F.count_if("moved"),
-            forks=F.count("*") - F.count_distinct(F.struct(*scope, "node")),
-        )
+        graph, (moved,) = materialize_measured(_large_star(graph, scope), moved=F.count_if("moved"))
         # Only stars are left once no edge leads on to another and no node has two of them.
-        if not moved and not forks:
+        if not moved and graph.groupBy(*scope, "node").count().filter("count > 1").isEmpty():
             break
         graph = _small_star(graph, scope)
     members = F.explode(F.array("node", "to")).alias("node")

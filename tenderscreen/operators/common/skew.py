@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tenderscreen.session import task_count
+from tenderscreen.session import default_setting, task_count
 
 HOT_ROWS_SETTING = "spark.tenderscreen.hotGroupRows"
 TILE_ROWS_SETTING = "spark.tenderscreen.tileRows"
@@ -48,8 +48,10 @@ def lookup(
     and the next step does not rely on the join's partitioning. A join to totals aggregated on
     the same key meets neither condition. Joining on null-safe equality gives the join a
     partitioning of its own, so that the hot key is always split. A side that Spark measures to
-    be small is broadcast as usual.
+    be small is broadcast as usual. The session is told to split even at the price of a further
+    shuffle, unless it says otherwise.
     """
+    default_setting(df.sparkSession, "spark.sql.adaptive.forceOptimizeSkewedJoin")
     keys = [on] if isinstance(on, str) else list(on)
     if not match_nulls:
         dimension = dimension.filter(reduce(and_, map(F.isnotnull, keys)))

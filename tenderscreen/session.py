@@ -7,10 +7,11 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import wraps
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 
 from tenderscreen.sources import storage
 
@@ -34,6 +35,7 @@ RECOMMENDED_SETTINGS = {
 CONCURRENT_JOBS = 8
 
 _STEPS_PROPERTY = "tenderscreen.steps"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def build_session(
@@ -46,6 +48,12 @@ def build_session(
     return builder.config(map=RECOMMENDED_SETTINGS | (settings or {})).getOrCreate()
 
 
+def default_setting(spark: SparkSession, name: str) -> None:
+    """Give a session that was built elsewhere a recommended setting, unless it has its own."""
+    if spark.conf.get(name, None) is None:
+        spark.conf.set(name, RECOMMENDED_SETTINGS[name])
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks a stage gets when its cost is not visible from the size of its input."""
     cores = spark.sparkContext.defaultParallelism
@@ -55,7 +63,7 @@ def task_count(spark: SparkSession) -> int:
 
 
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -78,6 +86,12 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
 
 
+def step_folder(spark: SparkSession) -> str:
+    """A new path for an intermediate table, cleared with the enclosing :func:`temporary_steps`."""
+    scope = spark.sparkContext.getLocalProperty(_STEPS_PROPERTY)
+    return f"{scope}/{uuid.uuid4().hex}" if scope else fresh_folder(spark, "step")
+
+
 def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``df`` once into the shared folder and read it back, by default in its own session.
 
@@ -85,8 +99,10 @@ def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     columns they need and are planned from the real size of the data instead of an estimate.
     """
     spark = spark or df.sparkSession
-    scope = spark.sparkContext.getLocalProperty(_STEPS_PROPERTY)
-    path = f"{scope}/{uuid.uuid4().hex}" if scope else fresh_folder(spark, "step")
+    return _store(df, spark, step_folder(spark))
+
+
+def _store(df: DataFrame, spark: SparkSession, path: str) -> DataFrame:
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
@@ -107,10 +123,37 @@ def temporary_steps(spark: SparkSession) -> Iterator[None]:
             context.setLocalProperty(_STEPS_PROPERTY, outer)
 
 
+@contextmanager
+def _prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a step's shuffle files when it ends, not at some later garbage collection."""
+    if spark.conf.get(_SHUFFLE_CLEANUP, None) is not None:
+        yield
+        return
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(_SHUFFLE_CLEANUP)
+
+
+def keeps_only_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorate an operator of many steps: its result is materialized, and its steps cleared."""
+
+    @wraps(operator)
+    def run(df: DataFrame, *arguments, **options) -> DataFrame:
+        spark = df.sparkSession
+        path = step_folder(spark)
+        with temporary_steps(spark), _prompt_shuffle_cleanup(spark):
+            return _store(operator(df, *arguments, **options), spark, path)
+
+    return run
+
+
 def materialize_measured(df: DataFrame, **totals: Column) -> tuple[DataFrame, Row]:
-    """:func:`materialize` a DataFrame and take one row of totals, which decide the next step."""
-    stored = materialize(df)
-    return stored, stored.agg(*[total.alias(name) for name, total in totals.items()]).first()
+    """:func:`materialize` a DataFrame and, in the same pass, take totals for the next step."""
+    seen = Observation()
+    stored = materialize(df.observe(seen, *[total.alias(name) for name, total in totals.items()]))
+    return stored, Row(**seen.get)
 
 
 def concurrently(
