@@ -2,7 +2,7 @@
 
 Three predictions are mixed for each id: how often each id has occurred (order 0), which id last
 followed the previous one (order 1), and which last followed the previous two (order 2). The weights
-follow how often each prediction has been right in the same situation. Everything starts afresh in
+follow how often each prediction has been right. Everything starts afresh in
 each block and uses integers only, so any block decodes alone, on any machine.
 
 Coding is serial within a block, so NumPy runs many blocks side by side, one id of each per step.
@@ -23,17 +23,19 @@ import numpy as np
 from tenderscreen.llm.batches import offsets_of
 
 BLOCK_IDS = 4096
+ID_LIMIT = 2**22
 HEADER = struct.Struct("<HHHI")
 
 _WIDE_GAP = 255
 # Chances are parts of 2**24. The coder's interval is 2**32 to 2**48 wide, and no id has less than
 # 2**8 parts, so one word per step always restores that width.
-_CHANCE_BITS, _WORD_BITS, _NARROW_BITS, _LEAST_PARTS = 24, 16, 32, 2**8
-_WINDOW_WORDS = 3
+_CHANCE_BITS, _LEAST_PARTS, _WORD_BITS, _WINDOW_WORDS = 24, 2**8, 16, 3
+_NARROW, _WORD = 2.0**32, 2.0**_WORD_BITS
 # The steps at which the order-0 counts and the weights catch up with what has been coded.
-_UPDATES = frozenset([0, 32, 128, 512, 1024, 2048])
-_PAIR_SLOTS, _PAIR_MULTIPLIER = 2**12, 157
-_SITUATIONS = 4
+_UPDATES = frozenset([0, 64, 256, 512, 1024, 2048])
+_PAIR_SLOTS, _PAIR_MULTIPLIER = 2**11, 1265
+# What is known of a symbol, in one memory access: the counts below it, its own, and what followed.
+_FACTS = np.dtype([("below", np.int16), ("count", np.int16), ("follower", np.int32)])
 
 
 class CorruptBlock(ValueError):
@@ -44,92 +46,96 @@ class _Mixture:
     """The models of many blocks. Symbols number the distinct ids of one block after another.
 
     A symbol's interval is its order-0 count times ``unit``, widened by the weight of each higher
-    order that predicts it. A situation is whether order 2 was just right and agrees with order 1.
+    order that predicts it. Each block has two sets of weights, for when order 2 has just been
+    wrong and for when it has just been right.
     """
 
     def __init__(self, alphabet_sizes: np.ndarray, symbols: np.ndarray):
         self.symbols, self.step, self.counted = symbols, 0, 0
         self.sizes = alphabet_sizes.astype(np.int32)
-        self.firsts = offsets_of(alphabet_sizes)[:-1].astype(np.int32)
-        self.blocks = np.arange(len(self.sizes), dtype=np.int32)
-        self.pair_tables, self.weight_tables = self.blocks * _PAIR_SLOTS, self.blocks * _SITUATIONS
-        self.counts = np.ones(self.sizes.sum(), np.int32)
-        self.after_one = np.repeat(self.firsts, self.sizes)
-        self.after_two = np.repeat(self.firsts, _PAIR_SLOTS)
-        self.last = self.before_last = self.firsts
-        self.was_right = np.zeros(len(self.sizes), np.uint8)
-        self.outcomes = np.empty(symbols.shape, np.uint8)
-        self.tallies = np.zeros((len(self.sizes) * _SITUATIONS, 4), np.int64)
+        blocks, firsts = np.arange(len(self.sizes)), offsets_of(self.sizes)[:-1].astype(np.int32)
+        self.pair_tables, self.weight_tables = blocks * _PAIR_SLOTS, blocks * 2
+        self.facts = np.ones(self.sizes.sum(), _FACTS)
+        self.facts["follower"] = np.repeat(firsts, self.sizes)
+        self.pair_followers = np.repeat(firsts, _PAIR_SLOTS)
+        self.one = self.last = self.before_last = firsts
+        # Whether each order was right at the step before; row 0 is for before the first step.
+        self.hits = np.zeros((2, len(symbols) + 1, len(self.sizes)), bool)
 
     def _update(self) -> None:
-        new = slice(self.counted, self.step)
-        self.counted = self.step
-        self.counts += np.bincount(self.symbols[new].T.ravel(), minlength=len(self.counts))
-        self.totals = self.sizes + self.step
-        self.first_slots = offsets_of(self.totals)[:-1].astype(np.int32)
-        self.below = np.cumsum(self.counts, dtype=np.int32) - self.counts
-        self.below -= np.repeat(self.first_slots, self.sizes)
-        self.owners = None
-
-        cells = self.outcomes[new] + self.weight_tables * 4
-        self.tallies += np.bincount(cells.ravel(), minlength=self.tallies.size).reshape(-1, 4)
-        _, only_one, only_two, both = self.tallies.T
-        totals = np.repeat(self.totals, _SITUATIONS)
-        share = (2**_CHANCE_BITS - _LEAST_PARTS * totals) // (self.tallies.sum(axis=1) + 2)
-        one, two = share * only_one, share * (only_two + both)
-        self.weights = np.array([(2**_CHANCE_BITS - one - two) // totals, one, two], np.int32)
+        counts = self.facts["count"].astype(np.int32)
+        np.add.at(counts, self.symbols[self.counted : self.step].T.ravel(), np.int32(1))
+        self.counted, self.owners, totals = self.step, None, self.sizes + self.step
+        self.first_slots = offsets_of(totals)[:-1]
+        self.last_slots = self.first_slots + totals - 1
+        below = np.cumsum(counts) - counts - np.repeat(self.first_slots, self.sizes)
+        self.facts["count"], self.facts["below"] = counts, below
+
+        right_one, right_two = self.hits[:, 1 : self.step + 1]
+        self.weights = np.empty((3, 2 * len(totals)), np.int32)
+        for was_right in (0, 1):
+            cases = self.hits[1, : self.step] == bool(was_right)
+            seen, one, two = (
+                marks.sum(axis=0, dtype=np.int16)
+                for marks in (cases, cases & right_one & ~right_two, cases & right_two)
+            )
+            share = (2**_CHANCE_BITS - _LEAST_PARTS * totals) // (seen + 2)
+            unit = (2**_CHANCE_BITS - share * (one + two)) // totals
+            self.weights[:, was_right::2] = unit, share * one, share * two
 
     def predict(self) -> None:
         """Set up the mixture for the next symbol of every block."""
         if self.step in _UPDATES:
             self._update()
         pair = (self.before_last * _PAIR_MULTIPLIER + self.last) & (_PAIR_SLOTS - 1)
-        self.contexts = self.last.astype(np.intp), (pair + self.pair_tables).astype(np.intp)
-        self.one = self.after_one.take(self.contexts[0])
-        self.two = self.after_two.take(self.contexts[1])
-        self.situation = self.was_right + (self.one == self.two).view(np.uint8)
-        chosen = self.weights.take(self.weight_tables + self.situation, axis=1)
+        self.pair = self.pair_tables + pair
+        self.two = self.pair_followers[self.pair]
+        chosen = self.weights.take(self.weight_tables + self.hits[1, self.step], axis=1)
         self.unit, self.weight_one, self.weight_two = chosen
 
     def symbol_at(self, point: np.ndarray) -> np.ndarray:
         """The symbol whose interval holds ``point``."""
-        two_first = self.two < self.one
-        at_one = self.unit * self.below.take(self.one) + self.weight_two * two_first
-        at_two = self.unit * self.below.take(self.two) + self.weight_one * ~two_first
-        widened = np.minimum(np.maximum(point - at_one, 0), self.weight_one)
-        widened += np.minimum(np.maximum(point - at_two, 0), self.weight_two)
-        slot = ((point - widened) / self.unit).astype(np.int32)
+        below, two_first = self.facts["below"], self.two < self.one
+        at_one = self.unit * below[self.one.astype(np.intp)] + self.weight_two * two_first
+        at_two = self.unit * below[self.two.astype(np.intp)] + self.weight_one * ~two_first
+        widened = np.minimum(np.maximum(point, at_one) - at_one, self.weight_one)
+        widened += np.minimum(np.maximum(point, at_two) - at_two, self.weight_two)
+        slot = self.first_slots + (point - widened) // self.unit
         if self.owners is None:
-            self.owners = np.repeat(np.arange(len(self.counts), dtype=np.int32), self.counts)
-        return self.owners.take(np.minimum(slot, self.totals - 1) + self.first_slots)
+            self.owners = np.repeat(np.arange(len(below), dtype=np.int32), self.facts["count"])
+        return self.owners[np.minimum(slot, self.last_slots)]
 
     def accept(self, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The start and size of the symbol's interval. The model learns from it and moves on."""
-        hit_one, hit_two = self.one == symbol, self.two == symbol
-        index = symbol.astype(np.intp)
-        start = self.unit * self.below.take(index)
-        start += self.weight_one * (self.one < symbol) + self.weight_two * (self.two < symbol)
-        size = self.unit * self.counts.take(index)
-        size += self.weight_one * hit_one + self.weight_two * hit_two
-
-        self.after_one[self.contexts[0]] = self.after_two[self.contexts[1]] = symbol
-        self.was_right = hit_two.view(np.uint8) * 2
-        self.outcomes[self.step] = self.situation * 4 + self.was_right + hit_one.view(np.uint8)
+        self.facts["follower"][self.last.astype(np.intp)] = self.pair_followers[self.pair] = symbol
+        own = self.facts.view(np.int64)[symbol.astype(np.intp)].view(_FACTS)
         self.symbols[self.step] = symbol
-        self.before_last, self.last, self.step = self.last, symbol, self.step + 1
+        self.step += 1
+        start = self.unit * own["below"]
+        start += self.weight_one * (self.one < symbol) + self.weight_two * (self.two < symbol)
+        size = self.unit * own["count"]
+        size += self.weight_one * np.equal(self.one, symbol, out=self.hits[0, self.step])
+        size += self.weight_two * np.equal(self.two, symbol, out=self.hits[1, self.step])
+        self.before_last, self.last, self.one = self.last, symbol, own["follower"].copy()
         return start, size
 
 
 def compress(ids: np.ndarray) -> list[bytes]:
-    """Cut a run of unsigned 32-bit ids into blocks of ``BLOCK_IDS`` and code each of them."""
+    """Cut a run of ids below ``ID_LIMIT`` into blocks of ``BLOCK_IDS`` and code each of them."""
     if not len(ids):
         return []
+    if not 0 <= ids.min() <= (highest := int(ids.max())) < ID_LIMIT:
+        raise ValueError(f"Token ids must be from 0 to {ID_LIMIT - 1}")
     blocks = np.split(ids.astype("<u4", copy=False), range(BLOCK_IDS, len(ids), BLOCK_IDS))
     symbols = np.empty((len(blocks[0]), len(blocks)), np.int32)
+    symbol_of = np.empty(highest + 1, np.int32)
     heads, sizes, first = [], [], 0
     for number, block in enumerate(blocks):
-        alphabet, ranks = _alphabet(block)
-        symbols[: len(block), number], symbols[len(block) :, number] = first + ranks, first
+        index, occurs = block.astype(np.intp), np.zeros(highest + 1, bool)
+        occurs[index] = True
+        alphabet = np.flatnonzero(occurs)
+        symbol_of[alphabet] = np.arange(first, first + len(alphabet), dtype=np.int32)
+        symbols[: len(block), number], symbols[len(block) :, number] = symbol_of[index], first
         heads.append(_head(block, alphabet))
         sizes.append(len(alphabet))
         first += len(alphabet)
@@ -137,53 +143,46 @@ def compress(ids: np.ndarray) -> list[bytes]:
     return [head + code for head, code in zip(heads, codes)]
 
 
-def _alphabet(block: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ids in order, and each id's rank. Sorting id and place as one number is fast."""
-    ordered = np.sort(block.astype(np.int64) * BLOCK_IDS + np.arange(len(block)))
-    ids = ordered // BLOCK_IDS
-    is_new = np.append(True, ids[1:] != ids[:-1])
-    ranks = np.empty(len(block), np.int32)
-    ranks[ordered & (BLOCK_IDS - 1)] = np.cumsum(is_new, dtype=np.int32) - 1
-    return ids[is_new], ranks
-
-
 def _head(block: np.ndarray, alphabet: np.ndarray) -> bytes:
-    gaps = np.diff(alphabet, prepend=0)
-    wide = gaps[gaps >= _WIDE_GAP].astype("<u4")
+    gaps = alphabet.astype("<u4")
+    gaps[1:] = gaps[1:] - gaps[:-1]
+    wide = gaps[gaps >= _WIDE_GAP]
     header = HEADER.pack(len(block), len(alphabet), len(wide), zlib.crc32(block))
     return header + np.minimum(gaps, _WIDE_GAP).astype(np.uint8).tobytes() + wide.tobytes()
 
 
 def _encode(model: _Mixture, last_length: int) -> list[bytes]:
-    """The code of each block. The last one is padded, and the code for its padding cut off."""
+    """The code of each block. The last one is padded, and the code for its padding cut off.
+
+    The interval is held in floats, which are faster and exact for whole numbers of this size.
+    """
     steps, count = model.symbols.shape
-    words = np.zeros(count * (steps + _WINDOW_WORDS), np.uint32)
-    firsts = np.arange(count) * (steps + _WINDOW_WORDS)
-    at, low = firsts.copy(), np.zeros(count, np.int64)
-    width = np.full(count, 2 ** (_NARROW_BITS + _WORD_BITS))
+    # Word ``k`` of block ``b`` stands at ``k * count + b``.
+    words = np.zeros((steps + _WINDOW_WORDS) * count, np.int32)
+    at, low, width = np.arange(count), np.zeros(count), np.full(count, _NARROW * _WORD)
     for symbol in model.symbols:
         model.predict()
         start, size = model.accept(symbol)
-        part = width >> _CHANCE_BITS
+        part = np.floor(width * 2.0**-_CHANCE_BITS)
         low, width = low + part * start, part * size
-        is_narrow = (width < 2**_NARROW_BITS).astype(np.int64)
-        words[at] = top = (low >> _NARROW_BITS) & -is_narrow
-        shift = is_narrow * _WORD_BITS
-        at, low, width = at + is_narrow, (low - (top << _NARROW_BITS)) << shift, width << shift
+        is_narrow = width < _NARROW
+        words[at] = top = np.floor(low * (1 / _NARROW)) * is_narrow
+        zoom = is_narrow * (_WORD - 1) + 1
+        at, low, width = at + is_narrow * count, (low - top * _NARROW) * zoom, width * zoom
         if model.step == last_length:
-            last_end = at[-1] + _WINDOW_WORDS
+            last_end = at[-1] + _WINDOW_WORDS * count
     for _ in range(_WINDOW_WORDS):
-        words[at] = low >> _NARROW_BITS
-        at, low = at + 1, (low & (2**_NARROW_BITS - 1)) << _WORD_BITS
+        words[at], low = np.divmod(low, _NARROW)
+        at, low = at + count, low * _WORD
 
     # A word may have overflowed into the one before it; a block's first word never does.
-    over = np.flatnonzero(words >= 2**_WORD_BITS)
+    over = np.flatnonzero(words >> _WORD_BITS)
     while len(over):
         words[over] -= 2**_WORD_BITS
-        words[over - 1] += 1
-        over = over[words[over - 1] >= 2**_WORD_BITS] - 1
-    at[-1] = last_end
-    return [words[first:end].astype("<u2").tobytes() for first, end in zip(firsts, at)]
+        words[over - count] += 1
+        over = over[words[over - count] >= 2**_WORD_BITS] - count
+    at[-1], words = last_end, words.astype("<u2")
+    return [words[block:end:count].copy().tobytes() for block, end in enumerate(at)]
 
 
 def decompress(blocks: Sequence[bytes]) -> np.ndarray:
@@ -216,19 +215,16 @@ def _parse(block: bytes) -> tuple[int, int, np.ndarray, np.ndarray]:
 
 def _decode(model: _Mixture, codes: Sequence[np.ndarray]) -> None:
     """Fill the model's symbols. Beyond its end, or if damaged, a block yields harmless noise."""
-    words = np.concatenate([*codes, np.zeros(1, np.uint16)])
+    words = np.concatenate([*codes, np.zeros(len(model.symbols) + _WINDOW_WORDS, np.uint16)])
     at = offsets_of([len(code) for code in codes])[:-1]
-    offset = np.zeros(len(codes), np.int64)
-    width = np.full(len(codes), 2 ** (_NARROW_BITS + _WORD_BITS))
+    offset, width = np.zeros(len(codes)), np.full(len(codes), _NARROW * _WORD)
     for _ in range(_WINDOW_WORDS):
-        at, offset = at + 1, (offset << _WORD_BITS) | words.take(at, mode="clip")
+        at, offset = at + 1, offset * _WORD + words[at]
     for _ in range(len(model.symbols)):
         model.predict()
-        part = width >> _CHANCE_BITS
-        point = np.minimum(offset.view(np.uint64) // part.view(np.uint64), 2**_CHANCE_BITS - 1)
-        start, size = model.accept(model.symbol_at(point.astype(np.int32)))
-        offset, width = offset - part * start, part * size
-        is_narrow = (width < 2**_NARROW_BITS).astype(np.int64)
-        shift = is_narrow * _WORD_BITS
-        offset = (offset << shift) | (words.take(at, mode="clip") & -is_narrow)
-        at, width = at + is_narrow, width << shift
+        part = np.floor(width * 2.0**-_CHANCE_BITS)
+        start, size = model.accept(model.symbol_at((offset / part).astype(np.int32)))
+        width = part * size
+        offset, is_narrow = np.minimum(offset - part * start, width), width < _NARROW
+        zoom = is_narrow * (_WORD - 1) + 1
+        at, offset, width = at + is_narrow, offset * zoom + words[at] * is_narrow, width * zoom

@@ -22,7 +22,7 @@ from tenderscreen.llm.rows import document_key
 from tenderscreen.session import task_count
 
 # A frame is closed once it has this many ids. Its blocks are coded side by side.
-FRAME_IDS = 5_000_000
+FRAME_IDS = 2**23
 FRAMES = (
     "shard int, offset long, n_ids long, doc_ids array<long>, lengths array<long>, "
     "blocks array<binary>"
@@ -80,7 +80,7 @@ def _tokenized(
 ) -> Iterator[_Run]:
     for batch in batches:
         doc_ids = batch["id"]
-        for texts in slices(batch["text"], tokenizing.SLICE_BYTES):
+        for texts in slices(batch["text"]):
             ids, lengths = encoder.encode(texts)
             # A copy, so that the run does not keep the whole batch of texts in memory.
             own, doc_ids = pa.concat_arrays([doc_ids[: len(texts)]]), doc_ids[len(texts) :]

@@ -1,4 +1,4 @@
-"""Encode texts with the ``tokenizers`` library, asking it about each distinct word only once.
+"""Encode texts with the ``tokenizers`` library, without asking it about the same word again.
 
 A byte-level tokenizer first splits a text by a fixed pattern and never merges across those splits.
 Texts are cut at places where that pattern is certain to split, so the ids of the pieces, put in a
@@ -8,13 +8,14 @@ row, are exactly the ids of the whole text. Any other kind of tokenizer gets the
 from __future__ import annotations
 
 import os
+from array import array
+from codecs import charmap_decode
 from functools import lru_cache
-from itertools import islice
+from itertools import count
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
@@ -23,13 +24,15 @@ from tokenizers.pre_tokenizers import ByteLevel
 from tenderscreen.llm.batches import map_texts, offsets_of
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-ID_TYPE = np.dtype("<u4")
-# Long slices pay, because a word is looked up once per slice.
-SLICE_BYTES = 2**22
-REMEMBERED_PIECES = 400_000
-LONGEST_REMEMBERED = 64
-PIECES_PER_CALL = 512
-
+# The memory of one process: 48 MB of slots and 32 MB of ids. It is emptied when those are used up.
+SLOT_BITS = 21
+REMEMBERED_IDS = 2**23
+
+# A piece shorter than this is its own key, with its length in the last byte.
+_KEY_BYTES = 16
+_KEY_MASKS = (np.tri(_KEY_BYTES + 1, _KEY_BYTES, -1, np.uint8) * 255).view("<u8")
+_ENTRY = np.dtype([("head", "<u8"), ("tail", "<u8"), ("start", "<i4"), ("count", "<i4")])
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # The first bytes of all white space in UTF-8 are among these.
 _MAY_BE_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
@@ -42,11 +45,7 @@ def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast[s
 
 def token_count(tokenizer: Broadcast[str]) -> Column:
     """The number of ids of the column ``text``; 0 for null."""
-
-    def count(texts: pa.Array) -> pa.Array:
-        return pa.array(encoder_for(tokenizer.value).encode(texts)[1])
-
-    return map_texts(count, "long", SLICE_BYTES)
+    return map_texts(lambda texts: pa.array(encoder_for(tokenizer.value).encode(texts)[1]), "long")
 
 
 @lru_cache(maxsize=1)
@@ -56,78 +55,86 @@ def encoder_for(definition: str) -> Encoder:
 
 
 class Encoder:
-    """A tokenizer with a bounded memory of the pieces it has encoded."""
+    """A tokenizer with a bounded memory of pieces, in which a newcomer takes over its slot."""
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
-        self._added = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        self._added = [token.content.encode() for token in added]
         splitter = self._tokenizer.pre_tokenizer
         self._can_cut = (
             self._tokenizer.normalizer is None
             and isinstance(splitter, ByteLevel)
             and splitter.use_regex
             and not splitter.add_prefix_space
+            and not any(token.content.strip().isalpha() for token in added)
         )
+        # Byte-level vocabularies spell a printable byte as itself, and the others from U+0100 on.
+        printable, spare = set(ByteLevel.alphabet()), map(chr, count(256))
+        self._spelling = "".join(c if c in printable else next(spare) for c in map(chr, range(256)))
+        self._forget()
+
+    def _forget(self) -> None:
+        self._slots, self._ids = np.zeros(2**SLOT_BITS, _ENTRY), array("I")
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, without special tokens added, and how many each has."""
-        data, bounds = _bytes_of(texts)
-        cuts = self._cuts(texts, data, bounds)
-        buffers = pa.py_buffer(cuts), pa.py_buffer(data)
-        pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, *buffers).dictionary_encode()
-        encoded = pa.array(self._look_up(pieces.dictionary.to_pylist()), pa.large_binary())
-        ids, piece_bounds = _bytes_of(encoded.take(pieces.indices))
-        text_bounds = piece_bounds[np.searchsorted(cuts, bounds)]
-        return ids.view(ID_TYPE), np.diff(text_bounds) // ID_TYPE.itemsize
-
-    def _cuts(self, texts: pa.Array, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Cut before the space that leads a word, and where ASCII letters give way to other ASCII.
-
-        A text that spells out a special token stays whole.
+        if len(self._ids) > REMEMBERED_IDS:
+            self._forget()
+        raw = texts.cast(pa.large_binary()).to_pylist()
+        data, bounds = b"".join([*raw, bytes(_KEY_BYTES)]), offsets_of(list(map(len, raw)))
+        cuts = self._cuts(raw, np.frombuffer(data, np.uint8), bounds)
+        entries = self._look_up(data, cuts)
+        ends = offsets_of(entries["count"])
+        sources = np.repeat(entries["start"] - ends[:-1], entries["count"]) + np.arange(ends[-1])
+        return np.asarray(self._ids).take(sources), np.diff(ends[np.searchsorted(cuts, bounds)])
+
+    def _cuts(self, texts: list[bytes], data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Cut before the space or line feed that leads a word, and where ASCII letters give way to
+        other ASCII. A text that spells out a special token stays whole.
         """
-        cut = np.zeros(len(data) + 1, bool)
+        cut = np.zeros(len(data), bool)
         if self._can_cut:
             is_letter = (data | 0x20) - ord("a") < 26
-            cut[1:-1] = is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
-            spaces = np.flatnonzero(data[:-1] == ord(" "))
-            cut[spaces[~_MAY_BE_SPACE[data[spaces + 1]]]] = True
-            for token in self._added:
-                spelt_out = pc.match_substring(texts, token).to_numpy(zero_copy_only=False)
-                for text in np.flatnonzero(spelt_out):
-                    cut[bounds[text] : bounds[text + 1]] = False
+            cut[1:] = is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
+            spaces = np.flatnonzero((data == ord(" ")) | (data == ord("\n")))
+            cut[spaces] |= ~_MAY_BE_SPACE.take(data[1:].take(spaces))
             # The byte after a text's last one belongs to the next text and proves nothing.
             cut[bounds[1:] - 1] = False
+            for text, start in zip(texts, bounds):
+                if any(token in text for token in self._added):
+                    cut[start : start + len(text)] = False
         cut[bounds] = True
         return np.flatnonzero(cut)
 
-    def _look_up(self, pieces: list[str]) -> list[bytes]:
-        encoded = list(map(self._known.get, pieces))
-        unknown = [number for number, ids in enumerate(encoded) if ids is None]
-        for start in range(0, len(unknown), PIECES_PER_CALL):
-            if len(self._known) > REMEMBERED_PIECES:
-                # Frequent pieces turn up early, so the older half is the one worth keeping.
-                self._known = dict(islice(self._known.items(), REMEMBERED_PIECES // 2))
-            numbers = unknown[start : start + PIECES_PER_CALL]
-            for number, ids in zip(numbers, self._ask([pieces[number] for number in numbers])):
-                encoded[number] = ids
-                if len(pieces[number]) <= LONGEST_REMEMBERED:
-                    self._known[pieces[number]] = ids
-        return encoded
-
-    def _ask(self, pieces: list[str]) -> list[bytes]:
-        found = self._tokenizer.encode(pieces, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(found.ids, ID_TYPE).tobytes()
-        counts = np.bincount(np.array(found.word_ids, np.int64), minlength=len(pieces))
-        bounds = (offsets_of(counts) * ID_TYPE.itemsize).tolist()
-        return [ids[start:stop] for start, stop in zip(bounds, bounds[1:])]
-
-
-def _bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of all strings in a row, and where each starts and the last one ends."""
-    values = values.cast(pa.large_binary())
-    _, offsets, data = values.buffers()
-    bounds = np.frombuffer(offsets, np.int64)[values.offset : values.offset + len(values) + 1]
-    return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+    def _look_up(self, data: bytes, cuts: np.ndarray) -> np.ndarray:
+        """Where the ids of each piece stand. Pieces that are not remembered are encoded first."""
+        sizes = np.minimum(np.diff(cuts), _KEY_BYTES)
+        windows = np.ndarray(len(data) - _KEY_BYTES + 1, f"V{_KEY_BYTES}", data, strides=(1,))
+        keys = windows[cuts[:-1]].view("<u8").reshape(-1, 2) & _KEY_MASKS.take(sizes, axis=0)
+        head, tail = keys[:, 0], keys[:, 1] | (sizes.view(np.uint64) << 56)
+        slots = ((head + (head >> 31) + tail * _MULTIPLIER) * _MULTIPLIER) >> (64 - SLOT_BITS)
+        entries = self._slots.take(slots.view(np.int64))
+        is_known = (entries["head"] == head) & (entries["tail"] == tail) & (sizes < _KEY_BYTES)
+
+        missed = np.flatnonzero(~is_known)
+        pieces = pa.LargeStringArray.from_buffers(len(sizes), *map(pa.py_buffer, (cuts, data)))
+        distinct = pieces.take(missed).dictionary_encode()
+        bounds, which = self._learn(distinct.dictionary.to_pylist()), distinct.indices.to_numpy()
+        columns = head[missed], tail[missed], bounds[which], np.diff(bounds)[which]
+        entries[missed] = self._slots[slots[missed]] = np.rec.fromarrays(columns, _ENTRY)
+        return entries
+
+    def _learn(self, pieces: list[str]) -> np.ndarray:
+        """Append the ids of the pieces. A plain word needs no splitting and goes to the model."""
+        ids, merge, bounds = self._ids, self._tokenizer.model.tokenize, [len(self._ids)]
+        for piece in pieces:
+            if self._can_cut and piece.removeprefix(" ").isalpha():
+                spelt, _ = charmap_decode(piece.encode(), "strict", self._spelling)
+                ids.fromlist([token.id for token in merge(spelt)])
+            else:
+                ids.fromlist(self._tokenizer.encode(piece, add_special_tokens=False).ids)
+            bounds.append(len(ids))
+        return np.array(bounds)
