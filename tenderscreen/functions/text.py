@@ -14,8 +14,6 @@ from tenderscreen.functions.columns import ColumnOrName, as_column, holds
 # Abbreviated legal forms, which say nothing about which firm a name belongs to.
 LEGAL_FORMS = ("ооо", "ао", "пао", "ип")
 
-BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
-
 
 def squeeze(column: ColumnOrName) -> Column:
     """Trim spaces and collapse runs of them, keeping the case."""
@@ -66,20 +64,3 @@ def is_allowed_url(url: ColumnOrName, hosts: Iterable[str]) -> Column:
 def ipv4_subnet(ip: ColumnOrName) -> Column:
     """The first three groups of a version 4 address; null for anything else."""
     return F.nullif(F.regexp_extract(ip, r"\A([0-9]+\.[0-9]+\.[0-9]+)\.[0-9]+\z", 1), F.lit(""))
-
-
-def without_byte_order_mark(text: ColumnOrName) -> Column:
-    """The text of a file without the mark that some editors put first."""
-    text = as_column(text)
-    return F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
-
-
-def whole_json(text: ColumnOrName) -> Column:
-    """Text that is exactly one JSON value as a variant; null for anything else.
-
-    Spark stops reading after the first value. Reading the text as the first item of a list
-    makes trailing junk a syntax error.
-    """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), as_column(text), F.lit(",0]")))
-    items = F.array(wrapped.try_cast("array<variant>"))
-    return F.get(F.filter(items, lambda pair: F.size(pair) == 2), 0)[0]

@@ -43,10 +43,11 @@ def utc_year(instant: ColumnOrName) -> Column:
 
 
 def utc_text(instant: ColumnOrName) -> Column:
-    """An instant written as ``yyyy-MM-dd HH:mm:ss`` in UTC."""
+    """An instant written as ``yyyy-MM-dd HH:mm:ss.SSSSSS`` in UTC."""
     second = F.pmod(F.unix_seconds(instant), F.lit(SECONDS_PER_DAY))
     hours, minutes = floor_div(second, 3600), floor_div(second, 60) % 60
-    clock = F.format_string(" %02d:%02d:%02d", hours, minutes, second % 60)
+    fraction = F.pmod(F.unix_micros(instant), F.lit(MICROS_PER_SECOND))
+    clock = F.format_string(" %02d:%02d:%02d.%06d", hours, minutes, second % 60, fraction)
     return F.concat(utc_date(instant).cast("string"), clock)
 
 

@@ -79,6 +79,26 @@ def meetings_of(pairs: DataFrame, df: DataFrame, keys: Sequence[str]) -> DataFra
     return with_first.join(side(df, keys, "b"), [*keys, "inn_b"])
 
 
+def rivals_within(
+    members: DataFrame, circle: Sequence[str], df: DataFrame, keys: Sequence[str]
+) -> DataFrame:
+    """The pairs of firms in each ``circle`` that share a group of ``df``, with their ``meetings``.
+
+    The members of an ordinary circle are paired first and then looked up in the groups. Those of a
+    crowded circle are paired only within a group, so every pair that is listed there is a result.
+    """
+    members, df = members.select(*circle, "inn"), df.select(*keys, "inn")
+    crowded = HotGroups.crowded(members, circle)
+    pairs = pairs_within(crowded.outside(members), circle, HotGroups(circle))
+    met = meetings_of(pairs.select(*PAIR).distinct(), df, keys).groupBy(*PAIR).count()
+    rivals = lookup(pairs, met, PAIR, "inner")
+    if crowded:
+        seats = lookup(df, crowded.inside(members).drop("_rows"), "inn", "inner")
+        together = pairs_within(materialize(seats), [*circle, *keys])
+        rivals = rivals.unionByName(together.groupBy(*circle, *PAIR).count())
+    return rivals.withColumnRenamed("count", "meetings")
+
+
 def repeat_meetings(
     df: DataFrame, keys: Sequence[str], crowded: HotGroups | None = None
 ) -> DataFrame:

@@ -8,16 +8,13 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
-from tenderscreen.session import default_setting, task_count
+from tenderscreen.session import default_setting, materialize, task_count
 
 HOT_ROWS_SETTING = "spark.tenderscreen.hotGroupRows"
 TILE_ROWS_SETTING = "spark.tenderscreen.tileRows"
-LISTED_GROUPS = 256
 
 
 def hot_group_rows(spark: SparkSession) -> int:
@@ -35,6 +32,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
+def with_blank_row(df: DataFrame) -> DataFrame:
+    """Add a row of nulls, the only one not ``present``, so that totals exist even for no rows."""
+    blank = df.sparkSession.range(1, numPartitions=1).select(F.lit(False).alias("present"))
+    return union_all([df.withColumn("present", F.lit(True)), blank])
+
+
 def lookup(
     df: DataFrame,
     dimension: DataFrame,
@@ -70,26 +73,18 @@ def with_totals(df: DataFrame, keys: Sequence[str], **totals: Column) -> DataFra
 class HotGroups:
     """The groups of a table that are too large for one task. False if there are none.
 
-    Only the largest are listed, a few hundred or one per task, which bounds what is collected and
-    broadcast. No row is left out by that: any other group takes the ordinary path, and is no
-    larger than the share of the rows that each task gets anyway.
+    All of them are kept as a table, which Spark broadcasts only if it measures it to be small.
     """
 
     keys: Sequence[str]
     sizes: DataFrame | None = None
-    largest: int = 0
 
     @classmethod
     def find(cls, df: DataFrame, keys: Sequence[str], above: int | None = None) -> HotGroups:
-        """Count the rows per key, in one job that reads only the key columns."""
-        spark = df.sparkSession
+        """Count the rows per key, reading only the key columns."""
         counts = df.groupBy(*keys).agg(F.count("*").alias("_rows"))
-        large = counts.filter(F.col("_rows") > (above or hot_group_rows(spark)))
-        top = large.orderBy(F.desc("_rows")).limit(max(LISTED_GROUPS, task_count(spark))).collect()
-        if not top:
-            return cls(keys)
-        sizes = pa.Table.from_pylist([row.asDict() for row in top], to_arrow_schema(counts.schema))
-        return cls(keys, F.broadcast(spark.createDataFrame(sizes)), top[0]["_rows"])
+        large = counts.filter(F.col("_rows") > (above or hot_group_rows(df.sparkSession)))
+        return cls(keys) if large.isEmpty() else cls(keys, materialize(large))
 
     @classmethod
     def crowded(cls, df: DataFrame, keys: Sequence[str]) -> HotGroups:

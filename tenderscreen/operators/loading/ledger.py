@@ -7,12 +7,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenderscreen.functions.cleaning import is_blank
-from tenderscreen.functions.columns import holds, mapped, or_zero
+from tenderscreen.functions.columns import holds, or_zero
 from tenderscreen.operators.common.dedup import dedup_latest
 from tenderscreen.operators.common.ordering import position, previous, running
-from tenderscreen.operators.common.skew import HotGroups, lookup, union_all
-from tenderscreen.schemas import EXPORT_KEYS
+from tenderscreen.operators.common.skew import HotGroups, lookup
 from tenderscreen.sources.flat_files import require_columns
 
 PROCESSED = "processed"
@@ -24,32 +22,10 @@ def latest_batches(ledger: DataFrame) -> DataFrame:
     return dedup_latest(renamed, ["path"], ["batch_id"])
 
 
-def last_batch_id(*tables: DataFrame) -> int:
-    """The highest ``batch_id`` in any of the tables; 0 if there is none."""
-    used = union_all(table.select("batch_id") for table in tables)
-    return used.agg(F.max("batch_id")).first()[0] or 0
-
-
-def describe_files(parsed: DataFrame) -> DataFrame:
-    """Each parsed file without its records, but with its ``status``.
-
-    A broken file is ``failed``, a file whose records all have their key is ``validated``, and any
-    other is ``loaded``.
-    """
-    key = mapped("entity", EXPORT_KEYS)
-    status = (
-        F.when(F.isnotnull("problem"), "failed")
-        .when(F.exists("records", lambda record: is_blank(record[key])), "loaded")
-        .otherwise("validated")
-    )
-    described = parsed.withColumn("status", status)
-    return described.select("file_id", "path", "sha256", "row_count", "status", "problem")
-
-
 def register_batches(
     ledger: DataFrame, versions: DataFrame, last_id: int, now: datetime
 ) -> DataFrame:
-    """Ledger rows for the described files that differ from their path's previous version.
+    """Ledger rows for the judged files that differ from their path's previous version.
 
     Ids rise from ``last_id`` by file id, then by path. Registering the same files again gives no
     rows.

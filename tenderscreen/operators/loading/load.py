@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenderscreen import __version__
-from tenderscreen.operators.common.skew import lookup
+from tenderscreen.operators.common.skew import lookup, union_all
 from tenderscreen.operators.loading import errors, ledger, merge, metrics
 from tenderscreen.operators.loading.cleaning import as_staged, with_typed_values
 from tenderscreen.schemas import MONEY, STAGED_FIELDS
 from tenderscreen.session import concurrently, materialize, materialize_measured, run_all
-from tenderscreen.sources.exports import parse_exports, stage_records, with_checksum
+from tenderscreen.sources.exports import Exports, Layout
 from tenderscreen.sources.warehouse import Append, Change, Upsert, Warehouse, empty_table
 
 TRACE_SCHEMA = f"""
@@ -33,10 +33,17 @@ class Load:
     affected: set[str]
 
     @classmethod
-    def prepare(cls, warehouse: Warehouse, staged: DataFrame, now: datetime | None = None) -> Load:
+    def prepare(
+        cls,
+        warehouse: Warehouse,
+        staged: DataFrame,
+        now: datetime | None = None,
+        fields: Collection[str] = STAGED_FIELDS,
+    ) -> Load:
         """Resolve the parents, then work out the changes of the five tables side by side.
 
-        A table for which no row is accepted is neither read nor, later, written again.
+        Only ``fields`` are loaded, and only the buckets of accepted keys are read and, later,
+        written again.
         """
         now = now or datetime.now(UTC)
         counts = {target.name: F.count_if(target.accepts()) for target in merge.TARGETS}
@@ -44,7 +51,9 @@ class Load:
         affected = {name for name in counts if accepted[name]}
 
         def work_out(target: merge.Target) -> tuple[str, DataFrame]:
-            rows = merge.candidate_rows(target, checked, warehouse.get(target.name), now)
+            own = checked if target.name in affected else checked.limit(0)
+            stored = warehouse.near(target.name, target.accepted_keys(own))
+            rows = merge.candidate_rows(target.limited_to(fields), own, stored, now)
             return target.name, materialize(rows) if target.name in affected else rows.limit(0)
 
         candidates = dict(concurrently(warehouse.spark, work_out, merge.TARGETS))
@@ -59,7 +68,8 @@ class Load:
         }
 
     def publish(self, **also: Change) -> Warehouse:
-        """Publish the five tables, the error log, the run log and ``also``, all or nothing."""
+        """Publish the five tables, their three logs and ``also``, all or nothing."""
+        overwritten = [merge.overwritten_values(t, self.candidates[t.name]) for t in merge.TARGETS]
         upserts = {
             target.name: Upsert(merge.changed_rows(self.candidates[target.name]), target.keys)
             for target in merge.TARGETS
@@ -68,6 +78,7 @@ class Load:
         logs = {
             "load_errors": error_log_entries(self.before, self.checked, self.now),
             "load_metrics": run_log_entries(self.checked, self.touched, self.now),
+            "overwritten_values": Append(union_all(overwritten)),
         }
         return self.before.publish(upserts | logs | also)
 
@@ -77,9 +88,7 @@ def check_rows(
 ) -> DataFrame:
     """Read the fields of the staged rows and look their parents up in the warehouse."""
     rows = with_typed_values(staged, dict.fromkeys([*fields, *merge.RESOLVES]))
-    return merge.check_references(
-        rows, warehouse.get("procurements"), warehouse.get("participants")
-    )
+    return merge.check_references(rows, warehouse.near)
 
 
 def stored_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
@@ -94,7 +103,8 @@ def provenance(warehouse: Warehouse) -> DataFrame:
 
 def error_log_entries(warehouse: Warehouse, checked: DataFrame, now: datetime) -> Append:
     """The errors in the checked rows that the warehouse has not logged yet."""
-    return Append(errors.unlogged(errors.quarantine(checked, now), warehouse.get("load_errors")))
+    logged = warehouse.near("load_errors", checked)
+    return Append(errors.unlogged(errors.quarantine(checked, now), logged), "batch_id")
 
 
 def run_log_entries(checked: DataFrame, touched: dict[str, DataFrame], now: datetime) -> Append:
@@ -103,31 +113,30 @@ def run_log_entries(checked: DataFrame, touched: dict[str, DataFrame], now: date
     return Append(metrics.batch_metrics(checked, touched).withColumns(stamp))
 
 
-def load_files(warehouse: Warehouse, files: DataFrame) -> tuple[Warehouse, DataFrame]:
+def load_files(
+    warehouse: Warehouse, files: DataFrame, layout: Layout = Layout()
+) -> tuple[Warehouse, DataFrame]:
     """Register, stage and merge the export files that the ledger has not seen.
 
     Their batches are newer than every stored row. Returns the warehouse as it is afterwards and
     the :func:`trace_changes`. If no file is new, nothing is published.
     """
     now, known = datetime.now(UTC), warehouse.get("load_batches")
-    stored = metrics.all_rows(stored_tables(warehouse), F.col("source_batch_id").alias("batch_id"))
-    parsed, last_id = run_all(
+    exports = Exports.read(files, layout)
+    judged, last_id = run_all(
         warehouse.spark,
-        lambda: materialize(parse_exports(with_checksum(files))),
-        lambda: ledger.last_batch_id(known, stored),
+        lambda: materialize(exports.with_status()),
+        lambda: warehouse.newest_batch(["load_batches", *(t.name for t in merge.TARGETS)]),
     )
-    batches, totals = materialize_measured(
-        ledger.register_batches(
-            known, ledger.describe_files(parsed), last_id, now
-        ), files=F.count("*")
+    batches, (new_files,) = materialize_measured(
+        ledger.register_batches(known, judged, last_id, now), new_files=F.count("*")
     )
-    if not totals["files"]:
+    if not new_files:
         return warehouse, empty_table(warehouse.spark, TRACE_SCHEMA)
     numbers = batches.select("file_id", F.col("source_file").alias("path"), "batch_id")
-    numbered = lookup(parsed, numbers, ["file_id", "path"], "inner", match_nulls=True)
-    records = stage_records(numbered, "batch_id", "path")
+    records = lookup(exports.staged(), numbers, ["file_id", "path"], "inner", match_nulls=True)
     staged = materialize(records.withColumnsRenamed({"row_no": "row_id", "path": "source_query"}))
-    load = Load.prepare(warehouse, staged, now)
+    load = Load.prepare(warehouse, staged, now, layout.fields or STAGED_FIELDS)
     published = load.publish(load_batches=Append(batches), staged_exports=Append(as_staged(staged)))
     return published, trace_changes(load.candidates, batches)
 

@@ -5,7 +5,8 @@ The staged rows come with their typed values, as added by ``with_typed_values``.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable, Collection
+from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import cache, reduce
 from operator import and_
@@ -53,6 +54,14 @@ class Target:
         """The staged fields that go into the table."""
         return [*self.keys, *self.fields, "source_document_id"]
 
+    def limited_to(self, fields: Collection[str]) -> Target:
+        """The same table for an export that has only these fields. The others keep their values."""
+        return replace(self, fields=[name for name in self.fields if name in fields])
+
+    def accepted_keys(self, checked: DataFrame) -> DataFrame:
+        """The key of each checked row that may be loaded."""
+        return checked.filter(self.accepts()).select(*map(typed, self.keys)).toDF(*self.keys)
+
     def is_fed(self) -> Column:
         """Whether a staged row is meant for this table."""
         return F.col("entity") == self.entity
@@ -106,50 +115,51 @@ BIDS = Target(
 )
 TARGETS = (PROCUREMENTS, PARTICIPANTS, PARTICIPATIONS, CONTRACTS, BIDS)
 
+StoredRows = Callable[[str, DataFrame], DataFrame]
+"""Given a table's name and some keys, a part of that table which has all rows with these keys."""
+
 
 def _with_known(
-    staged: DataFrame, rows: DataFrame, reference: Column, parent: Target, stored: DataFrame
+    staged: DataFrame, rows: DataFrame, reference: Column, parent: Target, stored: StoredRows
 ) -> DataFrame:
     key, flag = parent.keys[0], RESOLVES[parent.keys[0]]
-    wanted = staged.select(reference.alias("_parent")).distinct()
-    kept = stored.select(F.col(key).alias("_parent")).join(wanted, "_parent", "left_semi")
-    arriving = staged.filter(parent.accepts()).select(typed(key).alias("_parent"))
-    known = kept.unionByName(arriving).distinct().withColumn(flag, F.lit(True))
+    wanted = staged.select(reference.alias(key)).dropna().distinct()
+    kept = stored(parent.name, wanted).select(key).join(wanted, key, "left_semi")
+    known = kept.unionByName(parent.accepted_keys(staged)).distinct().toDF("_parent")
+    known = known.withColumn(flag, F.lit(True))
     found = lookup(rows.withColumn("_parent", reference), known, "_parent")
     return found.withColumn(flag, holds(flag)).drop("_parent")
 
 
-def check_references(
-    staged: DataFrame, procurements: DataFrame, participants: DataFrame
-) -> DataFrame:
+def check_references(staged: DataFrame, stored: StoredRows) -> DataFrame:
     """Mark each staged row with ``procurement_known`` and ``firm_known``.
 
     Parents go first: one is known if it is stored or accepted from these same rows. Only the
     parents referred to are looked up, so a small load does not shuffle the stored tables.
     """
-    checked = _with_known(staged, staged, typed("procurement_id"), PROCUREMENTS, procurements)
+    checked = _with_known(staged, staged, typed("procurement_id"), PROCUREMENTS, stored)
     firm = F.when(CONTRACTS.is_fed(), typed("supplier_inn")).otherwise(typed("participant_inn"))
-    return _with_known(staged, checked, firm, PARTICIPANTS, participants)
+    return _with_known(staged, checked, firm, PARTICIPANTS, stored)
 
 
 def waiting_for_parent(checked: DataFrame) -> DataFrame:
-    """The staged rows that are rejected only because a parent has not arrived yet."""
-    waits = F.lit(False)
+    """The staged rows that are rejected only for lack of a parent, with the first one ``awaited``."""
+    awaited = []
     for target in (target for target in TARGETS if target.references):
         may_resolve = [
             ~target.is_orphan(field)
             | (typed(field).isNotNull() if field == "procurement_id" else is_inn(typed(field)))
             for field in target.references
         ]
-        rejected = target.is_fed() & has_valid_key(target.entity) & ~target.accepts()
-        waits |= reduce(and_, may_resolve, rejected)
-    return as_staged(checked.filter(waits))
+        waits = reduce(and_, may_resolve, target.is_fed() & has_valid_key(target.entity))
+        awaited += [F.when(waits & target.is_orphan(f), typed(f)) for f in target.references]
+    waiting = checked.withColumn("awaited", F.coalesce(*awaited)).dropna(subset="awaited")
+    return waiting.select("awaited", *as_staged(checked).columns)
 
 
 def touched_rows(target: Target, checked: DataFrame, stored: DataFrame) -> DataFrame:
     """The stored rows whose key is among the accepted rows, which in most loads are few."""
-    keys = checked.filter(target.accepts()).select(*map(typed, target.keys)).toDF(*target.keys)
-    return stored.join(keys.distinct(), target.keys, "left_semi")
+    return stored.join(target.accepted_keys(checked).distinct(), target.keys, "left_semi")
 
 
 def candidate_rows(
@@ -209,7 +219,8 @@ def overwritten_values(target: Target, candidates: DataFrame) -> DataFrame:
         return F.when(~old[name].eqNullSafe(F.col(name)), found)
 
     return candidates.filter(F.col("is_current") & old.isNotNull()).select(
-        *target.keys,
+        F.lit(target.name).alias("table_name"),
+        target.row_key().alias("row_key"),
         F.inline(F.array_compact(F.array(*map(difference, target.fields)))),
         old["source_batch_id"].alias("old_batch_id"),
         F.col("source_batch_id").alias("new_batch_id"),

@@ -14,19 +14,21 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenderscreen.functions.columns import each_party, holds
-from tenderscreen.functions.evidence import NEEDS_REVIEW, OBSERVED, is_official
+from tenderscreen.functions.columns import ID_SEPARATOR, each_party, holds, or_zero
+from tenderscreen.functions.evidence import NEEDS_REVIEW, NOT_ASSESSED, OBSERVED, is_official
+from tenderscreen.operators.affiliation.documents import document_overlap
 from tenderscreen.operators.affiliation.firms import registry_matches
 from tenderscreen.operators.affiliation.links import linked_rivals
-from tenderscreen.operators.affiliation.ties import supplier_customer_ties
+from tenderscreen.operators.affiliation.ties import shared_attributes, supplier_customer_ties
 from tenderscreen.operators.affiliation.traces import technical_overlap
 from tenderscreen.operators.bidding import activity, synchrony, timing, trajectories
 from tenderscreen.operators.common.pairing import PAIR
 from tenderscreen.operators.common.significance import Resampling, adjust_fdr
 from tenderscreen.operators.common.skew import lookup
-from tenderscreen.operators.competition import controls, rotation
-from tenderscreen.operators.competition.entries import PROCUREMENT
-from tenderscreen.operators.contracts import execution
+from tenderscreen.operators.competition import controls, effects, lottery, repeats, rotation
+from tenderscreen.operators.competition.admission import admission_screen
+from tenderscreen.operators.competition.entries import PROCUREMENT, SERIES
+from tenderscreen.operators.contracts import completeness, execution
 from tenderscreen.operators.prices.reductions import price_ladder
 from tenderscreen.operators.review.views import Tables
 from tenderscreen.session import materialize
@@ -59,10 +61,20 @@ def case_sections(tables: Tables, as_of: date, resampling: Resampling) -> list[S
     return [
         *_data(*core, tables["contracts"], tables["execution_events"]),
         *_controls(*core),
-        *_tests(*core, resampling),
-        *_robustness(tables["bids"]),
+        *_timing_tests(tables["bids"], resampling),
+        *_price_tests(tables["bids"], tables["procurements"]),
+        *_rotation_tests(tables["participations"], tables["procurements"], resampling),
+        *_robustness(*core),
         *_affiliation(tables, as_of),
         *_sources(tables["source_documents"], tables["contracts"]),
+        Section(
+            "sources",
+            "completeness",
+            lambda: completeness.evidence_matrix(tables, completeness.bidder_evidence(tables)),
+            ("supplier_inn",),
+            "size(missing) > 0",
+            "A document that was not downloaded may well exist; request it.",
+        ),
     ]
 
 
@@ -130,9 +142,11 @@ def _controls(entered: DataFrame, procurements: DataFrame, bids: DataFrame) -> l
     ]
 
 
-def _tests(
-    entered: DataFrame, procurements: DataFrame, bids: DataFrame, resampling: Resampling
-) -> list[Section]:
+def _timing_tests(bids: DataFrame, resampling: Resampling) -> list[Section]:
+    def blocked() -> DataFrame:
+        strata = synchrony.stage_and_window()
+        return synchrony.blocked_synchrony_test(bids, strata, resampling=resampling)
+
     return [
         Section(
             "tests",
@@ -142,6 +156,35 @@ def _tests(
             "significant",
             "Rivals answer each other's public bids, often through automatic bidding.",
         ),
+        Section(
+            "tests",
+            "timing_within_stages",
+            lambda: _adjusted(blocked(), "blocked timing"),
+            (),
+            "significant",
+            "Even within one stage, each bid restarts the clock and so prompts a reply.",
+        ),
+        Section(
+            "tests",
+            "pair_timing",
+            lambda: synchrony.pair_synchrony_test(bids, resampling=resampling),
+            PAIR,
+            "q_value <= 0.05",
+            "The last two firms in an auction naturally bid in reply to each other.",
+        ),
+        Section(
+            "tests",
+            "pooled_pair_timing",
+            lambda: synchrony.pooled_synchrony_test(bids, resampling=resampling),
+            PAIR,
+            "q_value <= 0.05",
+            "One of the two may always bid through a program that replies at once.",
+        ),
+    ]
+
+
+def _price_tests(bids: DataFrame, procurements: DataFrame) -> list[Section]:
+    return [
         Section(
             "tests",
             "price_correlation",
@@ -150,6 +193,80 @@ def _tests(
             "shared_windows >= 5 AND least(pearson, spearman) >= 0.9",
             "The auction's fixed price step moves all bidders by similar amounts.",
         ),
+        Section(
+            "tests",
+            "price_distance",
+            lambda: trajectories.trajectory_distance(bids, procurements),
+            PAIR,
+            "points >= 4 AND distance <= 0.001",
+            "Rivals who undercut each other by the smallest step stay close throughout.",
+        ),
+        Section(
+            "tests",
+            "price_warping",
+            lambda: trajectories.trajectory_dtw(bids, procurements),
+            PAIR,
+            "least(length_a, length_b) >= 5 AND dtw_distance <= 0.01",
+            "Firms with similar costs lower their prices along similar paths.",
+        ),
+        Section(
+            "tests",
+            "passivity",
+            lambda: activity.passive_bidders(bids, procurements),
+            ("participant_inn",),
+            "entries >= 3 AND passive_rate >= 0.5",
+            "A firm with high costs enters in case no rival turns up, and leaves if one does.",
+        ),
+    ]
+
+
+def _rotation_tests(
+    entered: DataFrame, procurements: DataFrame, resampling: Resampling
+) -> list[Section]:
+    def within_groups() -> DataFrame:
+        tested = _adjusted(rotation.rotation_chi_square(entered), "groups")
+        return tested.withColumn("participant_inn", F.explode(F.split("members", ID_SEPARATOR)))
+
+    def within_series() -> DataFrame:
+        tested = lottery.rotation_permutation_test(entered, procurements, resampling)
+        two_sided = F.least(2 * F.least("p_concentrated", "p_even"), F.lit(1))
+        adjusted = _adjusted(tested.withColumn("p_value", two_sided), "series")
+        firms = rotation.winner_rotation(entered, procurements).select(*SERIES, "participant_inn")
+        return lookup(firms, adjusted, SERIES, "inner")
+
+    return [
+        Section(
+            "tests",
+            "pair_repeats",
+            lambda: repeats.pair_repeats(entered, procurements),
+            PAIR,
+            "meetings >= 3 AND wins_a + wins_b >= meetings",
+            "In a small market the same few firms meet, and one of them has to win.",
+        ),
+        Section(
+            "tests",
+            "winner_rotation",
+            lambda: rotation.winner_rotation(entered, procurements),
+            ("participant_inn",),
+            "entries >= 4 AND takeovers >= 2 AND change_rate >= 0.9",
+            "A firm that has just won may lack the capacity to bid low again.",
+        ),
+        Section(
+            "tests",
+            "wins_within_groups",
+            within_groups,
+            ("participant_inn",),
+            "enough_data AND significant",
+            "One member of a stable field may simply have the lowest costs.",
+        ),
+        Section(
+            "tests",
+            "wins_within_series",
+            within_series,
+            ("participant_inn",),
+            "significant",
+            "An incumbent's know-how concentrates wins, and limited capacity evens them out.",
+        ),
         Section(
             "tests",
             "wins_against_rivals",
@@ -160,17 +277,25 @@ def _tests(
         ),
         Section(
             "tests",
-            "passivity",
-            lambda: activity.passive_bidders(bids, procurements),
+            "admission",
+            lambda: admission_screen(entered, procurements),
             ("participant_inn",),
-            "entries >= 3 AND passive_rate >= 0.5",
-            "A firm with high costs enters in case no rival turns up, and leaves if one does.",
+            "sole_wins >= 2",
+            "Rivals may really have lacked a licence or a document that this firm had.",
         ),
     ]
 
 
-def _robustness(bids: DataFrame) -> list[Section]:
+def _robustness(entered: DataFrame, procurements: DataFrame, bids: DataFrame) -> list[Section]:
     return [
+        Section(
+            "robustness",
+            "price_effect",
+            lambda: effects.price_effect_sensitivity(entered, procurements),
+            PAIR,
+            "stable AND smaller_share >= 0.75",
+            "The two firms may specialise in work whose start prices leave little room.",
+        ),
         Section(
             "robustness",
             "time_thresholds",
@@ -203,6 +328,22 @@ def _affiliation(tables: Tables, as_of: date) -> list[Section]:
             "one_won",
             "Affiliated firms may lawfully bid in the same procurement.",
         ),
+        Section(
+            "affiliation",
+            "shared_attributes",
+            lambda: shared_attributes(records),
+            PAIR,
+            "holders <= 5",
+            "People share names, and one agent often registers and serves several firms.",
+        ),
+        Section(
+            "affiliation",
+            "document_overlap",
+            lambda: document_overlap(tables["source_documents"]),
+            PAIR,
+            "same_hash OR similarity >= 0.8",
+            "Both applications may copy the customer's form or come from one tender agency.",
+        ),
         Section(
             "affiliation",
             "customer_ties",
@@ -277,8 +418,8 @@ def case_rows(
     return lookup(rows, portfolio.select(*PROCUREMENT), PROCUREMENT, "left_semi")
 
 
-def case_contents(section: Section, rows: DataFrame, participations: DataFrame) -> DataFrame:
-    """The section's line in the table of contents of each supplier that its rows belong to."""
+def section_counts(section: Section, rows: DataFrame, participations: DataFrame) -> DataFrame:
+    """The rows examined and flagged in a section for each supplier that any of them belong to."""
     totals = rows.groupBy(*section.firms or PROCUREMENT).agg(
         F.count("*").alias("examined"), F.count_if("flagged").alias("flagged")
     )
@@ -290,13 +431,34 @@ def case_contents(section: Section, rows: DataFrame, participations: DataFrame)
     counts = owned.groupBy(F.col("owner").alias("supplier_inn")).agg(
         F.sum("examined").alias("rows_examined"), F.sum("flagged").alias("rows_flagged")
     )
-    return counts.select(
-        "supplier_inn",
-        F.lit(section.part).alias("part"),
-        F.lit(section.name).alias("section"),
-        "rows_examined",
-        "rows_flagged",
-        F.when(F.col("rows_flagged") > 0, NEEDS_REVIEW).otherwise(OBSERVED).alias("status"),
-        F.lit(section.flag_rule).alias("flag_rule"),
-        F.lit(section.alternative_explanation).alias("alternative_explanation"),
+    return counts.withColumn("section", F.lit(section.name))
+
+
+def case_contents(sections: Sequence[Section], counts: DataFrame) -> DataFrame:
+    """Each supplier's table of contents. A section that has no rows for it was not assessed."""
+    headings = [
+        F.struct(
+            F.lit(section.part).alias("part"),
+            F.lit(section.name).alias("section"),
+            F.lit(section.flag_rule).alias("flag_rule"),
+            F.lit(section.alternative_explanation).alias("alternative_explanation"),
+        )
+        for section in sections
+    ]
+    found = F.collect_list(F.struct("section", F.struct("rows_examined", "rows_flagged")))
+    own = F.col("found")[F.col("section")]
+    status = F.when(own.isNull(), NOT_ASSESSED).when(own.rows_flagged > 0, NEEDS_REVIEW)
+    return (
+        counts.groupBy("supplier_inn")
+        .agg(F.map_from_entries(found).alias("found"))
+        .select("*", F.inline(F.array(*headings)))
+        .select(
+            "supplier_inn",
+            "part",
+            "section",
+            *[or_zero(own[name]).alias(name) for name in ("rows_examined", "rows_flagged")],
+            status.otherwise(OBSERVED).alias("status"),
+            "flag_rule",
+            "alternative_explanation",
+        )
     )

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tenderscreen.operators.affiliation import documents, firms, links, ties, traces
+from tenderscreen.operators.affiliation import careers, documents, firms, links, ties, traces
 from tenderscreen.plans import defaults
 from tenderscreen.session import fresh_folder, materialize
 from tenderscreen.sources.reports import write_table
@@ -101,3 +101,8 @@ def similar_applications(spark: SparkSession, data_dir: str, threshold: float =
     """Search all procurements for different bidders' applications with nearly the same text."""
     files = read_table(spark, data_dir, "source_documents")
     return documents.similar_applications(files, threshold)
+
+
+def officer_careers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lay out each director's and founder's path through firms, and which of them were rivals."""
+    return careers.officer_careers(*read_tables(spark, data_dir, "firm_records", "participations"))

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderscreen.functions.cleaning import to_instant
-from tenderscreen.functions.times import time_window
 from tenderscreen.operators.bidding import activity, synchrony, timing, trajectories
 from tenderscreen.operators.bidding.timing import DELTA_SECONDS
 from tenderscreen.operators.common.significance import PERMUTATIONS, SEED, Resampling
@@ -21,6 +20,10 @@ NULL_MODEL = (
     "Bidders are dealt at random onto a procurement's bids; the times and each bidder's number of "
     "bids stay as they are."
 )
+POOLED_NULL_MODEL = (
+    "In every procurement that two firms share, they are dealt at random onto their own bids, "
+    "independently of the others; the times and each firm's number of bids stay as they are."
+)
 TIMING_WARNING = "A small p-value marks unusual timing for review. It is not proof of collusion."
 
 
@@ -142,10 +145,14 @@ def synchrony_test_of_file(
     permutations: int = PERMUTATIONS,
     seed: int = SEED,
     bidder: str = "participant_inn",
+    multi_line: bool = True,
 ) -> DataFrame:
-    """Run the timing test on a CSV or Parquet log. Rows without a readable time are dropped."""
-    columns = ["procurement_id", bidder, "submitted_at"]
-    bids = require_columns(read_flat(spark, path), columns).select(*columns).toDF(*TIMED_BID)
+    """Run the timing test on a CSV or Parquet log. Rows without a readable time are dropped.
+
+    If no cell holds a line break, turn ``multi_line`` off to split a large CSV over many tasks.
+    """
+    columns, log = ["procurement_id", bidder, "submitted_at"], read_flat(spark, path, multi_line)
+    bids = require_columns(log, columns).select(*columns).toDF(*TIMED_BID)
     if dict(bids.dtypes)["submitted_at"] != "timestamp":
         text = bids["submitted_at"].cast("string")
         instant = F.coalesce(to_instant(text), text.try_cast("timestamp"))
@@ -171,10 +178,34 @@ def blocked_synchrony_test(
     delta_seconds: float = DELTA_SECONDS,
     permutations: int = PERMUTATIONS,
     seed: int = SEED,
-    block_seconds: float = 600,
+    block_seconds: float = synchrony.BLOCK_SECONDS,
 ) -> DataFrame:
     """Run the timing test with bidders shuffled only within the same stage and time window."""
     bids = read_table(spark, data_dir, "bids")
-    strata = ["stage", time_window("submitted_at", block_seconds)]
+    strata = synchrony.stage_and_window(block_seconds)
     resampling = Resampling(permutations, seed)
     return synchrony.blocked_synchrony_test(bids, strata, delta_seconds, resampling)
+
+
+def pooled_synchrony_test(
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    delta_seconds: float = DELTA_SECONDS,
+    permutations: int = PERMUTATIONS,
+    seed: int = SEED,
+) -> DataFrame:
+    """Run the timing test for every pair over all its procurements, and write a JSON report."""
+    bids, resampling = read_table(spark, data_dir, "bids"), Resampling(permutations, seed)
+    results = synchrony.pooled_synchrony_test(bids, delta_seconds, resampling)
+    write_json(
+        results,
+        f"{out or fresh_folder(spark, 'report')}/pooled_synchrony.json",
+        source=data_dir,
+        delta_seconds=delta_seconds,
+        permutations=permutations,
+        seed=seed,
+        null_model=POOLED_NULL_MODEL,
+        warning=TIMING_WARNING,
+    )
+    return results

@@ -8,7 +8,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tenderscreen.operators.common.significance import PERMUTATIONS, SEED, Resampling
-from tenderscreen.operators.competition import controls, lottery, models, repeats, rotation, shares
+from tenderscreen.operators.competition import (
+    admission,
+    controls,
+    effects,
+    lottery,
+    models,
+    repeats,
+    rotation,
+    shares,
+)
 from tenderscreen.operators.competition.entries import MARKET
 from tenderscreen.plans import defaults
 from tenderscreen.sources.warehouse import read_table, read_tables
@@ -124,3 +133,15 @@ def early_exit_model(
     """Estimate the chance that a bidder leaves an auction before its final stage."""
     bids, procurements = read_tables(spark, data_dir, "bids", "procurements")
     return models.outcome_model(models.exit_outcomes(bids), "exited", procurements, test_from)
+
+
+def admission_screen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how often each customer rejects each firm, and who wins once all rivals are out."""
+    tables = read_tables(spark, data_dir, "participations", "procurements")
+    return admission.admission_screen(*tables)
+
+
+def price_effect_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check whether prices fall less where two firms meet, under twelve ways of comparing."""
+    tables = read_tables(spark, data_dir, "participations", "procurements")
+    return effects.price_effect_sensitivity(*tables)

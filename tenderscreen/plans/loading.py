@@ -7,11 +7,14 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tenderscreen.functions.cleaning import matches
 from tenderscreen.operators.loading import errors, ledger, load, merge, metrics, searches
 from tenderscreen.operators.loading.cleaning import with_typed_values
+from tenderscreen.plans import defaults
 from tenderscreen.schemas import EXPORT_KEYS, STAGED_FIELDS
 from tenderscreen.session import fresh_folder, materialize, run_all
-from tenderscreen.sources import exports, folders
+from tenderscreen.sources import exports, folders, registry
+from tenderscreen.sources.records import Shape
 from tenderscreen.sources.reports import write_csv, write_table
 from tenderscreen.sources.warehouse import Append, Upsert, Warehouse, read_table, read_tables
 
@@ -26,7 +29,7 @@ def _current_exports(spark: SparkSession, data_dir: str, input_dir: str | None)
         versions = exports.export_files(read_table(spark, data_dir, "raw_files"))
         return exports.current_versions(versions)
     listed = folders.list_files(spark, input_dir, exports.EXPORTS_FOLDER)
-    return folders.read_files(exports.export_files(listed), input_dir)
+    return exports.export_files(listed)
 
 
 def export_load(
@@ -55,6 +58,58 @@ def export_folder_load(
     return traced
 
 
+def audited_load(
+    spark: SparkSession, data_dir: str, out: str | None = None, staging_dir: str | None = None
+) -> DataFrame:
+    """Run the load and return the history of every value that loads have overwritten.
+
+    Each entry has both values and both sources. The history is the table ``overwritten_values`` of
+    the warehouse ``out``: it is published with the five tables, so a rerun repeats no entry.
+    """
+    staged = read_table(spark, staging_dir or data_dir, "staged_rows")
+    prepared = load.Load.prepare(_destination(spark, data_dir, out), staged)
+    return prepared.publish()["overwritten_values"]
+
+
+def adapted_export_load(
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    input_dir: str | None = None,
+    entity: str = "contracts",
+    field_map: exports.FieldMap = defaults.REGISTRY_FIELDS,
+    paths: str = defaults.REGISTRY_PATHS,
+    file_format: str = "json",
+    json_path: str = ".".join(registry.SHAPE.json_path),
+    xml_path: str = "rows.row",
+) -> DataFrame:
+    """Load exports with other field names or nesting through a field map.
+
+    The files are those whose whole path matches the regex ``paths``; an empty ``file_format``
+    follows each one's suffix. The defaults read saved registry responses. Fields that the map
+    leaves out keep their stored values. Returns the entity's table with each row's ``outcome`` and
+    the file and record that it came from.
+    """
+    shape = Shape(file_format, tuple(json_path.split(".")), tuple(xml_path.split(".")), flat=False)
+    layout = exports.Layout(entity, field_map, shape)
+    chosen = matches("path", paths) & (F.lit(bool(file_format)) | exports.has_known_format())
+    if input_dir is None:
+        # Of equal deliveries of a path the last one counts, so it beats what came in between.
+        versions = read_table(spark, data_dir, "raw_files").filter(chosen)
+        files = exports.current_versions(versions, F.sha2("content", 256))
+    else:
+        files = folders.list_files(spark, input_dir).filter(chosen)
+    warehouse, traced = load.load_files(_destination(spark, data_dir, out), files, layout)
+
+    [target] = [target for target in merge.TARGETS if target.name == entity]
+    rows = warehouse.get(entity).withColumn("row_key", target.row_key())
+    changes = traced.filter(F.col("table_name") == entity)
+    outcome = F.coalesce("outcome", F.lit("untouched")).alias("outcome")
+    return rows.join(changes, "row_key", "left").select(
+        *target.keys, *target.fields, outcome, "path", "row_no"
+    )
+
+
 def _upsert(spark: SparkSession, data_dir: str, out: str | None, target: merge.Target) -> DataFrame:
     warehouse = _destination(spark, data_dir, out)
     staged = read_table(spark, data_dir, "staged_rows")
@@ -62,7 +117,7 @@ def _upsert(spark: SparkSession, data_dir: str, out: str | None, target: merge.T
         checked = load.check_rows(staged, warehouse, target.loaded_fields)
     else:
         checked = with_typed_values(staged, target.loaded_fields)
-    stored = warehouse.get(target.name)
+    stored = warehouse.near(target.name, target.accepted_keys(checked))
     candidates = merge.candidate_rows(target, checked, stored, datetime.now(UTC))
     upsert = Upsert(materialize(merge.changed_rows(candidates)), target.keys)
     return warehouse.publish({target.name: upsert})[target.name].drop("source_row_id", "updated_at")
@@ -124,7 +179,13 @@ def overwrite_log(spark: SparkSession, data_dir: str, out: str | None = None) ->
     staged, stored = read_tables(spark, data_dir, "staged_rows", "procurements")
     rows = with_typed_values(staged, merge.PROCUREMENTS.loaded_fields)
     candidates = merge.candidate_rows(merge.PROCUREMENTS, rows, stored, datetime.now(UTC))
-    conflicts = merge.overwritten_values(merge.PROCUREMENTS, candidates)
+    is_instant = F.col("field_name") == "published_at"
+    to_the_second = {
+        name: F.when(is_instant, F.substring_index(name, ".", 1)).otherwise(F.col(name))
+        for name in ("old_value", "new_value")
+    }
+    conflicts = merge.overwritten_values(merge.PROCUREMENTS, candidates).drop("table_name")
+    conflicts = conflicts.withColumnRenamed("row_key", "procurement_id").withColumns(to_the_second)
     log = write_table(conflicts, f"{out or fresh_folder(spark, 'report')}/overwrite_log")
     return log.drop("old_document_id", "new_document_id")
 
@@ -134,11 +195,11 @@ def stage_export_files(
 ) -> DataFrame:
     """Read the current exports into text rows by entity, and list the broken files."""
     out = out or fresh_folder(spark, "staging")
-    parsed = materialize(exports.parse_exports(_current_exports(spark, data_dir, input_dir)))
-    broken = parsed.filter(F.isnotnull("problem")).select("path", "problem")
+    read = exports.Exports.read(_current_exports(spark, data_dir, input_dir))
+    broken = read.files().filter(F.isnotnull("problem")).select("path", "problem")
     staged, _ = run_all(
         spark,
-        lambda: write_table(exports.stage_records(parsed, "path"), f"{out}/staged", "entity"),
+        lambda: write_table(read.staged(), f"{out}/staged", "entity"),
         lambda: write_csv(broken, f"{out}/broken_files.csv"),
     )
     return staged.select("path", "row_no", "entity", *STAGED_FIELDS)
@@ -146,20 +207,18 @@ def stage_export_files(
 
 def export_inventory(spark: SparkSession, data_dir: str, input_dir: str | None = None) -> DataFrame:
     """List the current export files with their checksum and size, for the chain of custody."""
-    files = exports.with_checksum(_current_exports(spark, data_dir, input_dir))
-    return files.select("path", "sha256", "size_bytes")
+    return folders.file_inventory(_current_exports(spark, data_dir, input_dir))
 
 
 def batch_ledger(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Register each new version of an export file as a batch with checksum and status."""
     warehouse = _destination(spark, data_dir, out)
-    files, staged = read_tables(spark, data_dir, "raw_files", "staged_rows")
+    files = exports.export_files(read_table(spark, data_dir, "raw_files"))
     known = warehouse.get("load_batches")
-    versions = exports.parse_exports(exports.with_checksum(exports.export_files(files)))
     described, last_id = run_all(
         spark,
-        lambda: materialize(ledger.describe_files(versions)),
-        lambda: ledger.last_batch_id(known, staged),
+        lambda: materialize(exports.Exports.read(files).with_status()),
+        lambda: warehouse.newest_batch(["load_batches", "staged_rows"]),
     )
     batches = ledger.register_batches(known, described, last_id, datetime.now(UTC))
     published = warehouse.publish({"load_batches": Append(batches)})

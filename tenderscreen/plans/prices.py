@@ -59,12 +59,14 @@ def price_analysis_of_csv(
     role: str = "role",
     by: str = "participant_inn",
     loser_role: str = reductions.LOSER_ROLE,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Run the price analysis on a hand-kept CSV, in which an unreadable price counts as missing.
 
-    If the file has no column ``by``, the summary has only its overall row.
+    If the file has no column ``by``, the summary has only its overall row. If no cell holds a line
+    break, turn ``multi_line`` off to split a large file over many tasks.
     """
-    rows = read_csv(spark, path, ["procurement_id", initial, final, role])
+    rows = read_csv(spark, path, ["procurement_id", initial, final, role], multiLine=multi_line)
     if by not in rows.columns:
         rows = rows.withColumn(by, F.lit(None).cast("string"))
     for price in (initial, final):

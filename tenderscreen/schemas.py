@@ -96,7 +96,13 @@ SCHEMAS = {
     "near_bids": """
         procurement_id STRING, inn_a STRING, inn_b STRING, near_pairs BIGINT,
         min_gap_seconds DOUBLE, first_at TIMESTAMP, last_at TIMESTAMP""",
-    "entries_seen": f"procurement_id STRING, participant_inn STRING, rank INT, final_price {MONEY}",
+    "bids_seen": "procurement_id STRING, bid_id STRING, inn STRING, at BIGINT",
+    "entries_paired": f"procurement_id STRING, inn STRING, won BOOLEAN, final_price {MONEY}",
+    "entries_held": f"""
+        inn STRING, is_active BOOLEAN,
+        held ARRAY<STRUCT<procurement_id STRING, won BOOLEAN, final_price {MONEY}>>""",
+    "alarming_events": f"""
+        contract_id STRING, event_id BIGINT, event_date DATE, event_type STRING, amount {MONEY}""",
     "recurring_pairs": """
         inn_a STRING, inn_b STRING, meetings BIGINT, wins_a BIGINT, wins_b BIGINT,
         equal_prices BIGINT""",
@@ -105,4 +111,6 @@ SCHEMAS = {
         refusals BIGINT, penalties BIGINT, penalty_amount {MONEY_TOTAL}, latest_type STRING,
         latest_on DATE""",
 }
-SCHEMAS["waiting_rows"] = SCHEMAS["staged_exports"] = SCHEMAS["staged_rows"]
+SCHEMAS["staged_exports"] = SCHEMAS["staged_rows"]
+SCHEMAS["waiting_rows"] = f"awaited STRING, {SCHEMAS['staged_rows']}"
+SCHEMAS["pair_counts"] = SCHEMAS["recurring_pairs"]

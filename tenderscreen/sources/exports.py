@@ -6,171 +6,174 @@ a cut-off download never loads half of its records.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
-from tenderscreen.functions.cleaning import matches
-from tenderscreen.functions.columns import holds, mapped
-from tenderscreen.functions.text import whole_json, without_byte_order_mark
-from tenderscreen.operators.common.skew import hot_group_rows
+from tenderscreen.functions.cleaning import is_blank
+from tenderscreen.functions.columns import mapped
+from tenderscreen.operators.common.skew import lookup
 from tenderscreen.schemas import EXPORT_FIELDS, EXPORT_KEYS, STAGED_FIELDS
 from tenderscreen.session import materialize, task_count
+from tenderscreen.sources import records, registry
 from tenderscreen.sources.flat_files import read_csv
+from tenderscreen.sources.records import FILE, FORMATS, Shape
 
 EXPORTS_FOLDER = "exports"
-FORMATS = ("csv", "json", "xml")
+PATH_SEGMENT = "$"
 
-RECORDS_SCHEMA = "ARRAY<MAP<STRING, STRING>>"
-XML_SCHEMA = f"rows ARRAY<STRUCT<row {RECORDS_SCHEMA}>>, _corrupt_record STRING"
 STRICT_CSV = {"mode": "FAILFAST", "enforceSchema": False}
-XML_OPTIONS = {"ignoreSurroundingSpaces": "false"}
+STRICT_XML = {"mode": "FAILFAST", "rowTag": "row", "ignoreSurroundingSpaces": False}
 
-# All quantifiers are possessive, so matching needs no stack however long a file is.
-_CSV_FIELD = r'(?>"(?:[^"]++|"")*+"|[^",\r\n][^,\r\n]*+|)'
-_CSV_RECORD = rf"{_CSV_FIELD}(?:,{_CSV_FIELD})*+"
-_XML_FILLER = r"(?:\s++|<\?.*?\?>|<!--.*?-->)*+"
-_XML_DOCUMENT = rf"(?s){_XML_FILLER}<rows(?:\s*/>|[\s>].*</rows\s*>){_XML_FILLER}"
+FieldMap = Mapping[str, str | Sequence[str]]
 
 
-def _format() -> Column:
+@dataclass(frozen=True)
+class Layout:
+    """How the records of an export become staging rows.
+
+    ``fields`` names the sources of each staging field, of which the first filled one counts. A dot
+    leads into a nested record, and ``$2`` is the second segment of the file's path. Without a map
+    every field has its own name, and without an ``entity`` the second segment names it.
+    """
+
+    entity: str | None = None
+    fields: FieldMap | None = None
+    shape: Shape = Shape()
+
+    def __post_init__(self) -> None:
+        if self.entity not in (None, *EXPORT_KEYS):
+            raise ValueError(f"Unknown entity {self.entity!r}; expected one of {[*EXPORT_KEYS]}")
+        if unknown := sorted(set(self.fields or ()) - set(STAGED_FIELDS)):
+            raise ValueError(f"The field map names unknown fields: {', '.join(unknown)}")
+        if self.entity and not self.sources(EXPORT_KEYS[self.entity]):
+            raise ValueError(f"The field map lacks the key {EXPORT_KEYS[self.entity]}")
+
+    def sources(self, field: str) -> list[str]:
+        """Where a staging field may come from."""
+        named = field if self.fields is None else self.fields.get(field, ())
+        return [named] if isinstance(named, str) else list(named)
+
+    def staged(self, rows: DataFrame, fields: Sequence[str] = STAGED_FIELDS) -> DataFrame:
+        """Add the fields, read from the JSON ``record`` with a declared schema of text."""
+        sources = {source for field in fields for source in self.sources(field)}
+        schema = _text_schema(keys for source in sorted(sources) for keys in _key_chains(source))
+        parsed = rows.withColumn("_parsed", F.from_json("record", schema))
+        return parsed.withColumns({field: self._value(field) for field in fields}).drop("_parsed")
+
+    def _value(self, field: str) -> Column:
+        choices = []
+        for source in self.sources(field):
+            if source.startswith(PATH_SEGMENT):
+                choices.append(_segment(int(source.removeprefix(PATH_SEGMENT))))
+            for keys in _key_chains(source):
+                value = reduce(Column.getField, keys, F.col("_parsed"))
+                choices.append(F.when(value != "", value))
+        return F.coalesce(*choices, F.lit(None).cast("string"))
+
+
+def _key_chains(source: str) -> list[tuple[str, ...]]:
+    """A dotted name is tried as a nested path and, for CSV headers, as it stands."""
+    if source.startswith(PATH_SEGMENT):
+        return []
+    return list(dict.fromkeys([tuple(source.split(".")), (source,)]))
+
+
+def _text_schema(chains: Iterable[tuple[str, ...]]) -> StructType:
+    children = {}
+    for key, *rest in chains:
+        children.setdefault(key, []).append(tuple(rest))
+    schema = StructType()
+    for key, rests in children.items():
+        if any(rests) != all(rests):
+            raise ValueError(f"The field map uses {key!r} both as a value and as a record")
+        schema.add(key, _text_schema(rests) if any(rests) else StringType())
+    return schema
+
+
+def _segment(number: int) -> Column:
+    return F.split_part("path", F.lit("/"), F.lit(number))
+
+
+def _suffix() -> Column:
     return F.lower(F.substring_index("path", ".", -1))
 
 
+def has_known_format() -> Column:
+    """Whether the suffix of a ``path``, in any case, is that of a known format."""
+    return _suffix().isin(*FORMATS)
+
+
 def export_files(files: DataFrame) -> DataFrame:
-    """The files in the exports folder whose suffix, in any case, is that of a known format."""
-    return files.filter(F.col("path").startswith(f"{EXPORTS_FOLDER}/") & _format().isin(*FORMATS))
+    """The files of a known format in the exports folder."""
+    return files.filter(F.col("path").startswith(f"{EXPORTS_FOLDER}/") & has_known_format())
 
 
-def current_versions(files: DataFrame) -> DataFrame:
+def current_versions(files: DataFrame, *also_by: Column) -> DataFrame:
     """The version of each path that arrived last, spread evenly over tasks for parsing."""
-    newest = files.groupBy("path").agg(F.max("file_id").alias("file_id"))
+    newest = files.groupBy("path", *also_by).agg(F.max("file_id").alias("file_id"))
     spread = files.repartition(task_count(files.sparkSession), "file_id")
     return spread.join(newest, "file_id", "left_semi")
 
 
-def with_checksum(files: DataFrame) -> DataFrame:
-    """Add the ``sha256`` and ``size_bytes`` of each file's content."""
-    content = F.col("content").cast("binary")
-    return files.withColumns(
-        {"sha256": F.sha2(content, 256), "size_bytes": F.octet_length(content).cast("long")}
-    )
-
-
-def _csv_cells(text: Column) -> Column:
-    """The lines of a CSV text as arrays of unescaped cells; null if its quotes do not pair up."""
-
-    def unquote(cell: Column) -> Column:
-        inner = F.replace(F.substr(cell, F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
-        return F.when(cell.startswith('"'), inner).otherwise(cell)
-
-    def cells(line: Column) -> Column:
-        closed = F.concat(line, F.lit(","))
-        return F.transform(F.regexp_extract_all(closed, F.lit(rf"\G({_CSV_FIELD}),")), unquote)
-
-    lines = F.regexp_extract_all(text, F.lit(rf"\G({_CSV_RECORD})(?:[\r\n]++|\z)"))
-    well_formed = matches(text, rf"(?:{_CSV_RECORD}[\r\n]++)*+{_CSV_RECORD}")
-    return F.when(well_formed, F.transform(F.array_remove(lines, ""), cells))
-
-
-def _unique_names(header: Column) -> Column:
-    """The header with every repeat of a name numbered, so that its first column is the field."""
-
-    def numbered(name: Column, index: Column) -> Column:
-        is_first = F.array_position(header, name) == index + 1
-        return F.when(is_first, name).otherwise(F.concat_ws("#", name, index + 1))
+def judge_files(split: DataFrame, layout: Layout = Layout()) -> DataFrame:
+    """Each split file's ``sha256`` and ``entity``, and its ``row_count`` or else its ``problem``.
 
-    return F.transform(header, numbered)
-
-
-def _is_flat_text_object(record: Column) -> Column:
-    values = F.map_values(record)
-    return holds(F.forall(values, lambda value: F.schema_of_variant(value).isin("STRING", "VOID")))
-
-
-def parse_exports(files: DataFrame) -> DataFrame:
-    """Replace a file's ``content`` by its ``entity``, ``records``, ``row_count`` and ``problem``.
-
-    A broken file has a problem and no records: it is empty, not well-formed, of an unknown entity,
-    or a CSV without the entity's key column.
+    A file is broken if it is empty, not well-formed in its shape, of an unknown entity, an error
+    response, or a CSV without the entity's key column.
     """
-    kept = [name for name in files.columns if name != "content"]
-    text, kind, entity = F.col("_text"), F.col("_format"), F.col("entity")
-    lines, header, json, xml = F.col("_lines"), F.col("_header"), F.col("_json"), F.col("_xml")
-
-    # Inside an element of our own, a second root element shows instead of being skipped.
-    enclosed = F.concat(F.lit("<_>"), F.regexp_replace(text, r"\A<\?xml.*?\?>", ""), F.lit("</_>"))
-    parsed = (
-        files.select(
-            *kept,
-            F.split_part("path", F.lit("/"), F.lit(2)).alias("entity"),
-            _format().alias("_format"),
-            without_byte_order_mark(F.try_validate_utf8("content")).alias("_text"),
-        )
-        .withColumns(
-            {
-                "_lines": F.when(kind == "csv", _csv_cells(text)),
-                "_json": F.when(kind == "json", whole_json(text)),
-                "_xml": F.when(kind == "xml", F.from_xml(enclosed, XML_SCHEMA, XML_OPTIONS)),
-            }
-        )
-        .withColumn("_header", _unique_names(F.get(lines, 0)))
-    )
-
-    single_root = xml["_corrupt_record"].isNull() & (F.size(xml["rows"]) == 1)
-    well_formed = {
-        "csv": F.forall(lines, lambda line: F.size(line) == F.size(header)),
-        "json": F.forall(json.try_cast("array<map<string, variant>>"), _is_flat_text_object),
-        "xml": single_root & matches(text, _XML_DOCUMENT),
+    entity = F.lit(layout.entity) if layout.entity else _segment(2)
+    key_columns = {
+        name: F.lit(layout.sources(key)).cast("array<string>") for name, key in EXPORT_KEYS.items()
     }
-    has_key_column = holds(F.array_contains(header, mapped(entity, EXPORT_KEYS)))
-    problem = (
-        F.when(~entity.isin(*EXPORT_KEYS), "unknown entity")
-        .when(text.isNull(), "not UTF-8 text")
-        .when(text == "", "empty file")
-        .when(~holds(mapped(kind, well_formed)), F.concat(F.lit("not well-formed "), kind))
-        .when((kind == "csv") & ~has_key_column, "no key column")
-    )
-    body = F.slice(lines, 2, F.size(lines))
-    records = {
-        "csv": F.transform(body, lambda line: F.map_from_arrays(header, line)),
-        "json": json.try_cast(RECORDS_SCHEMA),
-        "xml": F.coalesce(F.get(xml["rows"], 0)["row"], F.array()),
-    }
-    return (
-        parsed.withColumn("problem", problem)
-        .withColumn("records", F.when(F.isnull("problem"), mapped(kind, records)))
-        .withColumn("row_count", F.array_size("records").cast("long"))
-        .select(*kept, "entity", "problem", "row_count", "records")
+    header = F.from_json("envelope", "header ARRAY<STRING>")["header"]
+    misshapen = F.concat(F.lit("not well-formed "), F.lit(layout.shape.file_format or _suffix()))
+    problem = F.coalesce(
+        F.when(~entity.isin(*EXPORT_KEYS), "unknown entity"),
+        registry.refusal(),
+        F.when(F.col("problem") == records.UNKNOWN_SHAPE, misshapen).otherwise(F.col("problem")),
+        F.when(~F.arrays_overlap(header, mapped(entity, key_columns)), "no key column"),
     )
+    judged = records.file_summaries(split).withColumns({"entity": entity, "problem": problem})
+    row_count = F.when(F.isnull("problem"), F.col("row_count")).alias("row_count")
+    return judged.select(*FILE, "sha256", "entity", row_count, "problem")
 
 
-def _staged(records: DataFrame, column_map: Mapping[str, str]) -> DataFrame:
-    """Replace the map ``record`` by the staging fields and the whole record as JSON."""
-    # One loop over the fields: a lookup per field would generate a method too long to compile.
-    names = F.lit([column_map.get(field, field) for field in STAGED_FIELDS])
-    values = F.transform(names, lambda name: F.col("record")[name])
-    filled = F.transform(values, lambda value: F.when(value != "", value))
-    return records.withColumn("values", filled).select(
-        *records.drop("record").columns,
-        *[F.get("values", index).alias(field) for index, field in enumerate(STAGED_FIELDS)],
-        F.to_json("record").alias("raw_payload"),
-    )
+@dataclass(frozen=True)
+class Exports:
+    """Files that have been read once: the verdict on each, and the records of the sound ones."""
 
+    split: DataFrame
+    layout: Layout
 
-def stage_records(parsed: DataFrame, *kept: str) -> DataFrame:
-    """One staging row per record of the parsed files, numbered by ``row_no`` in file order.
+    @classmethod
+    def read(cls, files: DataFrame, layout: Layout = Layout()) -> Exports:
+        """Read the files of the table ``raw_files``, or those listed in a folder."""
+        return cls(materialize(records.split_files(files, layout.shape)), layout)
 
-    If a file is very long, its records are spread over all tasks before any work is done on them.
-    """
-    records = parsed.select(*kept, "entity", F.posexplode("records").alias("index", "record"))
-    row_no = (F.col("index").cast("long") + 1).alias("row_no")
-    records = records.select(*kept, row_no, "entity", "record")
-    spark = parsed.sparkSession
-    if not parsed.filter(F.col("row_count") > hot_group_rows(spark)).isEmpty():
-        records = records.repartition(task_count(spark), *kept, "row_no")
-    return _staged(records, {})
+    def files(self) -> DataFrame:
+        """See :func:`judge_files`."""
+        return judge_files(self.split, self.layout)
+
+    def with_status(self) -> DataFrame:
+        """The files with a ``status``: ``failed``, or else ``validated`` if every record has its
+        key, or else ``loaded``.
+        """
+        key = mapped("entity", {entity: F.col(key) for entity, key in EXPORT_KEYS.items()})
+        keyless = self.staged([*EXPORT_KEYS.values()]).filter(is_blank(key))
+        loaded = keyless.select(*FILE, F.lit("loaded").alias("status")).distinct()
+        status = F.coalesce(F.when(F.isnotnull("problem"), "failed"), "status", F.lit("validated"))
+        return lookup(self.files(), loaded, FILE, match_nulls=True).withColumn("status", status)
+
+    def staged(self, fields: Sequence[str] = STAGED_FIELDS) -> DataFrame:
+        """One row per record: its file, ``row_no``, ``entity``, fields and ``raw_payload``."""
+        sound = self.files().filter(F.isnull("problem")).select(*FILE, "entity")
+        rows = self.layout.staged(records.records_of(self.split, sound), fields)
+        return rows.withColumnRenamed("record", "raw_payload")
 
 
 def stage_export(
@@ -182,36 +185,33 @@ def stage_export(
     file_format: str | None = None,
     multi_line: bool = True,
 ) -> DataFrame:
-    """Stage a bulk export, a file or a folder of parts, through Spark's streaming readers.
+    """Stage a bulk export, a file or a folder of equal parts, through Spark's own file sources.
 
-    This is the route for exports too large to be held as one value. ``column_map`` names the
-    export's column for each staging field that it calls differently. Without ``multi_line`` each
-    CSV or JSON record takes one line, and a single file is split over many tasks. A malformed
-    record, or a part with other columns than the rest, fails the whole export.
+    Unlike a delivered file, one bulk file can be split over many tasks: without ``multi_line`` each
+    CSV or JSON record takes one line. ``column_map`` names the export's column for each staging
+    field that it calls differently. A malformed record, or a part with other columns than the
+    rest, fails the whole export.
     """
-    if entity not in EXPORT_KEYS:
-        raise ValueError(f"Unknown entity {entity!r}; expected one of {sorted(EXPORT_KEYS)}")
-    column_map = column_map or {}
+    own = {name: name for name in [*EXPORT_FIELDS.get(entity, ()), "source_document_id"]}
+    layout = Layout(entity, own | dict(column_map or {}))
     file_format = file_format or path.rsplit(".", 1)[-1].lower()
-    names = [column_map.get(name, name) for name in [*EXPORT_FIELDS[entity], "source_document_id"]]
-    reader = spark.read.schema(", ".join(f"`{name}` STRING" for name in names))
+    reader = spark.read.schema(_text_schema((name,) for name in layout.fields.values()))
     if file_format == "csv":
-        key = column_map.get(EXPORT_KEYS[entity], EXPORT_KEYS[entity])
-        rows = read_csv(spark, path, [key], multiLine=multi_line, **STRICT_CSV)
+        key = layout.sources(EXPORT_KEYS[entity])
+        rows = read_csv(spark, path, key, multiLine=multi_line, **STRICT_CSV)
     elif file_format == "json":
         rows = reader.json(path, multiLine=multi_line, mode="FAILFAST")
     elif file_format == "xml":
-        rows = reader.options(rowTag="row", mode="FAILFAST", **XML_OPTIONS).xml(path)
+        rows = reader.options(**STRICT_XML).xml(path)
     else:
         raise ValueError(f"Unknown format {file_format!r}; expected one of {FORMATS}")
 
-    cells = F.array(*[F.col(f"`{name}`") for name in rows.columns])
-    records = rows.select(
+    numbered = rows.select(
         F.monotonically_increasing_id().alias("row_id"),
         F.lit(batch_id).cast("long").alias("batch_id"),
         F.lit(entity).alias("entity"),
         F.lit(path).alias("source_query"),
-        F.map_from_arrays(F.lit(rows.columns), cells).alias("record"),
+        F.to_json(F.struct("*")).alias("record"),
     )
     # Row ids depend on how the input was split, so they are fixed before anything relies on them.
-    return materialize(_staged(records, column_map))
+    return materialize(layout.staged(numbered).withColumnRenamed("record", "raw_payload"))

@@ -27,6 +27,8 @@ def read_csv(
     return require_columns(reader.csv(path), required)
 
 
-def read_flat(spark: SparkSession, path: str) -> DataFrame:
+def read_flat(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """CSV if the path ends in ``.csv`` in any case, otherwise Parquet."""
-    return read_csv(spark, path) if path.lower().endswith(".csv") else spark.read.parquet(path)
+    if path.lower().endswith(".csv"):
+        return read_csv(spark, path, multiLine=multi_line)
+    return spark.read.parquet(path)

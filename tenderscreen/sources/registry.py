@@ -10,10 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderscreen.functions.columns import holds
-from tenderscreen.functions.text import whole_json, without_byte_order_mark
 from tenderscreen.schemas import MONEY
+from tenderscreen.session import materialize, task_count
+from tenderscreen.sources import records
+from tenderscreen.sources.records import FILE, Shape
 
 RESPONSES_FOLDER = "api"
+SHAPE = Shape("json", ("data", "Записи"), flat=False)
 PAGE_NAME_DIGITS = 20
 NUMBER = "contract_registry_number"
 
@@ -45,46 +48,43 @@ def _text_fields(names: list[str]) -> str:
     return ", ".join(f"`{name}` STRING" for name in names)
 
 
-RECORDS_SCHEMA = f"""ARRAY<STRUCT<
+RECORD_SCHEMA = f"""STRUCT<
     {_text_fields([*SCALAR_FIELDS.values(), *FLAT_COLUMNS])},
     `{CUSTOMER}` STRUCT<{_text_fields([*CUSTOMER_FIELDS.values()])}>,
     {", ".join(f"`{n}` ARRAY<STRUCT<{_text_fields(names)}>>" for n, names in LIST_FIELDS.values())}
->>"""
+>"""
 ENVELOPE_SCHEMA = """STRUCT<
     meta STRUCT<status STRING, message STRING>,
-    data STRUCT<`СтрВсего` STRING, `ЗапВсего` STRING, `Записи` VARIANT>
+    data STRUCT<`СтрВсего` STRING, `ЗапВсего` STRING>
 >"""
 
 
-def parse_responses(files: DataFrame) -> DataFrame:
-    """One row per saved response, with its ``records`` and claimed totals or its ``problem``."""
-    document, envelope, listed = F.col("document"), F.col("envelope"), F.col("listed")
-    meta, data = envelope["meta"], envelope["data"]
-    enclosed = data["Записи"]
-    without_records = data.isNotNull() & (enclosed.isNull() | F.is_variant_null(enclosed))
-    found = F.coalesce(enclosed, document).try_cast(RECORDS_SCHEMA)
-    refusal = F.concat_ws(": ", F.lit("error response"), meta["message"])
-    problem = (
-        F.when(document.isNull(), "invalid JSON")
-        .when(meta["status"] == "error", refusal)
-        .when(listed.isNull() | (data.isNull() & F.exists(listed, F.isnull)), "unknown shape")
-    )
-    readable = F.isnull("problem")
-    return (
-        files.filter(F.col("path").startswith(f"{RESPONSES_FOLDER}/"))
-        .withColumn("document", whole_json(without_byte_order_mark("content")))
-        .withColumn("envelope", document.try_cast(ENVELOPE_SCHEMA))
-        .withColumn("listed", F.when(without_records, F.array()).otherwise(found))
-        .withColumn("problem", problem)
-        .select(
-            "file_id",
-            "path",
-            "problem",
-            F.when(readable, data["СтрВсего"].try_cast("long")).alias("claimed_pages"),
-            F.when(readable, data["ЗапВсего"].try_cast("long")).alias("claimed_records"),
-            F.when(readable, F.transform(listed, flatten_contract)).alias("records"),
-        )
-    )
+def read_responses(files: DataFrame) -> DataFrame:
+    """The saved responses, split once for :func:`response_files` and :func:`contract_records`."""
+    saved = files.filter(F.col("path").startswith(f"{RESPONSES_FOLDER}/"))
+    spread = saved.repartition(task_count(files.sparkSession), *FILE)
+    return materialize(records.split_files(spread, SHAPE))
+
+
+def refusal() -> Column:
+    """Why the source refused, if a file's ``envelope`` says that it did; otherwise null."""
+    meta = F.from_json("envelope", ENVELOPE_SCHEMA)["meta"]
+    return F.when(meta.status == "error", F.concat_ws(": ", F.lit("error response"), meta.message))
+
+
+def response_files(responses: DataFrame) -> DataFrame:
+    """One row per response, with its ``row_count`` and claimed totals or else its ``problem``."""
+    found = F.col("problem")
+    problem = F.coalesce(F.when(found != records.UNKNOWN_SHAPE, "invalid JSON"), refusal(), found)
+    data = F.from_json("envelope", ENVELOPE_SCHEMA)["data"]
+    counts = {
+        "row_count": F.col("row_count"),
+        "claimed_pages": F.regexp_replace(data["СтрВсего"], r"\.0+\z", "").try_cast("long"),
+        "claimed_records": F.regexp_replace(data["ЗапВсего"], r"\.0+\z", "").try_cast("long"),
+    }
+    if_readable = [F.when(found.isNull(), count).alias(name) for name, count in counts.items()]
+    files = records.file_summaries(responses).withColumn("problem", problem)
+    return files.select(*FILE, "problem", *if_readable)
 
 
 def _first_filled(*texts: Column) -> Column:
@@ -118,9 +118,15 @@ def contract_records(responses: DataFrame) -> DataFrame:
     Files without an id, as read from a folder, are taken by download and then by page number.
     """
     page = F.regexp_extract("path", r"([0-9]+)[^/0-9]*\z", 1).try_cast("long")
-    arrival = F.struct("file_id", download().alias("download"), page.alias("page"), "path", "index")
-    records = responses.select("file_id", "path", F.posexplode("records").alias("index", "record"))
-    return records.select("path", arrival.alias("arrival"), "record.*")
+    order = "file_id", download().alias("download"), page.alias("page"), "path", "row_no"
+    readable = response_files(responses).filter(F.isnull("problem")).select(*FILE)
+    # Passing the record through a generator keeps filters from parsing it once per field.
+    return (
+        records.records_of(responses, readable)
+        .withColumn("record", F.explode(F.array(F.from_json("record", RECORD_SCHEMA))))
+        .withColumn("record", flatten_contract(F.col("record")))
+        .select("path", F.struct(*order).alias("arrival"), "record.*")
+    )
 
 
 def saved_cards(contracts: DataFrame, pages_dir: str) -> DataFrame:

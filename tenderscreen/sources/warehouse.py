@@ -1,27 +1,32 @@
-"""A folder of Parquet tables that are published together or not at all.
+"""A folder of partitioned Parquet tables that are published together or not at all.
 
 A writer puts new Parquet folders under ``data/`` and then adds one small file under
 ``versions/`` that names the folders of every table. Readers follow the newest such file, so a run
 that stops half-way changes nothing they see. No file is ever overwritten or removed.
+
+A keyed table is partitioned into buckets, and a change reads and rewrites only those that it
+touches. Ids that differ only at their end share a bucket, so a run of new ids touches few.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tenderscreen.operators.common.dedup import dedup_latest
 from tenderscreen.operators.common.skew import union_all
 from tenderscreen.schemas import SCHEMAS
-from tenderscreen.session import concurrently
+from tenderscreen.session import concurrently, task_count
 from tenderscreen.sources import storage
 
-# A table is rewritten in full once this many sets of changed rows have piled up on it.
-MAX_PATCHES = 8
+BUCKETS_SETTING = "spark.tenderscreen.buckets"
+# So many characters at the end of an id do not count for its bucket.
+NEIGHBOURLY_CHARACTERS = 3
+
+_BUCKET = "_bucket"
 
 
 @dataclass(frozen=True)
@@ -33,17 +38,23 @@ class Replace:
 
 @dataclass(frozen=True)
 class Append:
-    """The rows are added to a log."""
+    """The rows are added to a log, which is bucketed by ``key`` if it is to be searched by that."""
 
     rows: DataFrame
+    key: str | None = None
 
 
 @dataclass(frozen=True)
 class Upsert:
-    """The rows, one per key, replace the stored rows with the same key or are added."""
+    """The rows, one per key, replace the stored rows with the same key or are added.
+
+    The stored rows with the keys in ``removed`` go. The table is bucketed by the first of its keys.
+    The rows are evaluated several times, so costly ones should be materialized.
+    """
 
     rows: DataFrame
     keys: Sequence[str]
+    removed: DataFrame | None = None
 
 
 Change = Replace | Append | Upsert
@@ -51,15 +62,23 @@ Change = Replace | Append | Upsert
 
 @dataclass(frozen=True)
 class _Table:
+    """``folders`` lists, by the number of each bucket that has rows, where they are."""
+
     schema: str
-    folders: Sequence[str]
-    patches: Sequence[str] = ()
-    keys: Sequence[str] = ()
+    key: str | None
+    buckets: int
+    folders: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    newest_batch: int = 0
 
+    def bucket(self) -> Column:
+        if self.key is None:
+            return F.lit("0").alias(_BUCKET)
+        text = F.col(self.key).cast("string")
+        start = F.left(text, F.length(text) - NEIGHBOURLY_CHARACTERS)
+        return F.pmod(F.xxhash64(start), F.lit(self.buckets)).cast("string").alias(_BUCKET)
 
-def patched(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The table with ``rows`` in place of its rows with the same keys."""
-    return table.join(rows, list(keys), "left_anti").unionByName(rows).select(*table.columns)
+    def buckets_of(self, rows: DataFrame) -> set[str]:
+        return {bucket for (bucket,) in rows.select(self.bucket()).distinct().collect()}
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
@@ -102,26 +121,34 @@ class Warehouse:
         return storage.exists(self.spark, f"{self.root}/{name}.parquet")
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self.tables:
-            if self.seed:
-                return read_table(self.spark, self.seed, name)
-            return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.root}/{name}.parquet")
-        table = self.tables[name]
-        rows = self._read(table, table.folders)
-        if not table.patches:
-            return rows
-        patches = union_all(
-            self._read(table, [folder]).withColumn("_patch", F.lit(number))
-            for number, folder in enumerate(table.patches)
-        )
-        if len(table.patches) > 1:
-            patches = dedup_latest(patches, table.keys, ["_patch"])
-        return patched(rows, patches.drop("_patch"), table.keys)
+        if table := self.tables.get(name):
+            return self._read(table, table.folders)
+        if self.seed:
+            return read_table(self.spark, self.seed, name)
+        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.root}/{name}.parquet")
 
     def get(self, name: str) -> DataFrame:
         """The table, or an empty one with its declared schema if it does not exist yet."""
         return self[name] if name in self else empty_table(self.spark, SCHEMAS[name])
 
+    def near(self, name: str, keys: DataFrame) -> DataFrame:
+        """Like :meth:`get`, but only the buckets in which rows with these keys would be."""
+        table = self.tables.get(name)
+        return self._read(table, table.buckets_of(keys)) if table and table.key else self.get(name)
+
+    def newest_batch(self, names: Iterable[str]) -> int:
+        """The highest batch id in these tables; 0 if there is none. Only a seed's are scanned."""
+        known, unpublished = [0], []
+        for name in names:
+            if name in self.tables:
+                known.append(self.tables[name].newest_batch)
+            elif name in self:
+                rows = self[name]
+                unpublished.append(rows.select(_batch_id(rows)))
+        if unpublished:
+            known.append(union_all(unpublished).agg(F.max("batch_id")).first()[0] or 0)
+        return max(known)
+
     def with_progress(self, stream: str, delivery: int) -> Warehouse:
         """Note how far a stream has got. The note is saved by, and only with, the next publish."""
         return replace(self, progress={**self.progress, stream: delivery})
@@ -131,7 +158,9 @@ class Warehouse:
         version = self.version + 1
         run = f"data/{version:09d}-{uuid.uuid4().hex}"
         written = concurrently(
-            self.spark, lambda name: self._write(name, changes[name], f"{run}/{name}"), changes
+            self.spark,
+            lambda name: self._write(*self._resolve(name, changes[name]), f"{run}/{name}"),
+            changes,
         )
         tables = {**self.tables, **dict(zip(changes, written))}
         listing = {
@@ -143,24 +172,55 @@ class Warehouse:
         storage.create_json(self.spark, f"{self.root}/versions/{version:09d}.json", listing)
         return replace(self, version=version, tables=tables)
 
-    def _write(self, name: str, change: Change, folder: str) -> _Table:
-        rows, stored = change.rows, self.tables.get(name)
-        if stored and isinstance(change, Append):
-            table = replace(stored, folders=[*stored.folders, folder])
-        elif stored and isinstance(change, Upsert) and len(stored.patches) < MAX_PATCHES:
-            table = replace(stored, patches=[*stored.patches, folder], keys=change.keys)
-        else:
-            if isinstance(change, Upsert) and name in self:
-                rows = patched(self[name], rows, change.keys)
-            elif isinstance(change, Append) and name in self:
+    def _resolve(self, name: str, change: Change) -> tuple[_Table, DataFrame]:
+        """What stays of a table as it is stored, and the rows to be written beside that."""
+        rows, table = change.rows, self.tables.get(name)
+        if isinstance(change, Replace):
+            return self._new_table(rows, None), rows
+        if isinstance(change, Append):
+            if not table and name in self:
                 rows = self[name].unionByName(rows)
-            table = _Table(", ".join(f"{column} {kind}" for column, kind in rows.dtypes), [folder])
-        rows.write.parquet(f"{self.root}/{folder}")
-        return table
-
-    def _read(self, table: _Table, folders: Sequence[str]) -> DataFrame:
-        paths = [f"{self.root}/{folder}" for folder in folders]
-        return self.spark.read.schema(table.schema).parquet(*paths)
+            return table or self._new_table(rows, change.key), rows
+
+        keys = list(change.keys)
+        gone = union_all(df.select(*keys) for df in (rows, change.removed) if df is not None)
+        if table and table.key:
+            touched = table.buckets_of(gone)
+            untouched = {b: folders for b, folders in table.folders.items() if b not in touched}
+            stored, table = self._read(table, touched), replace(table, folders=untouched)
+        else:
+            stored = self[name] if name in self else rows.limit(0)
+            table = self._new_table(stored, keys[0])
+        return table, stored.join(gone, keys, "left_anti").unionByName(rows)
+
+    def _new_table(self, rows: DataFrame, key: str | None) -> _Table:
+        buckets = int(self.spark.conf.get(BUCKETS_SETTING, None) or task_count(self.spark))
+        schema = ", ".join(f"{column} {kind}" for column, kind in rows.dtypes)
+        return _Table(schema, key, buckets if key else 1)
+
+    def _write(self, table: _Table, rows: DataFrame, folder: str) -> _Table:
+        rows, seen = rows.select("*", table.bucket()), Observation()
+        if table.key:
+            rows = rows.hint("rebalance", _BUCKET)
+        totals = F.collect_set(_BUCKET).alias("buckets"), F.max(_batch_id(rows)).alias("batch")
+        rows.observe(seen, *totals).write.parquet(f"{self.root}/{folder}", partitionBy=_BUCKET)
+        folders = dict(table.folders)
+        for bucket in seen.get["buckets"]:
+            folders[bucket] = [*folders.get(bucket, ()), f"{folder}/{_BUCKET}={bucket}"]
+        newest_batch = max(table.newest_batch, seen.get["batch"] or 0)
+        return replace(table, folders=folders, newest_batch=newest_batch)
+
+    def _read(self, table: _Table, buckets: Iterable[str]) -> DataFrame:
+        paths = [f"{self.root}/{folder}" for b in buckets for folder in table.folders.get(b, ())]
+        if not paths:
+            return empty_table(self.spark, table.schema)
+        reader = self.spark.read.schema(table.schema)
+        return reader.parquet(*paths, recursiveFileLookup=True)
+
+
+def _batch_id(rows: DataFrame) -> Column:
+    names = [name for name in ("source_batch_id", "batch_id") if name in rows.columns]
+    return F.coalesce(*names, F.lit(0)).alias("batch_id")
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -29,7 +29,6 @@ def publish_stream(
     name: str,
     publish: Callable[[Warehouse, DataFrame], object],
     every: str | None = None,
-    output_mode: str = "append",
 ) -> StreamingQuery:
     """Start calling ``publish`` with the newest warehouse version and each micro-batch of rows.
 
@@ -42,12 +41,10 @@ def publish_stream(
     def handle(batch: DataFrame, number: int) -> None:
         stream = storage.read_json(spark, f"{checkpoint}/metadata")["id"]
         newest = Warehouse.open(spark, warehouse.root, warehouse.seed)
-        with temporary_steps(spark):
-            # Computed exactly once, also when skipped, because that saves the stream's state.
-            delivery = materialize(batch, spark)
-            if newest.progress.get(stream, -1) < number:
-                publish(newest.with_progress(stream, number), delivery)
+        if newest.progress.get(stream, -1) < number:
+            with temporary_steps(spark):
+                publish(newest.with_progress(stream, number), materialize(batch, spark))
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = rows.writeStream.outputMode(output_mode).foreachBatch(handle).trigger(**trigger)
+    writer = rows.writeStream.foreachBatch(handle).trigger(**trigger)
     return writer.option("checkpointLocation", checkpoint).start()

@@ -5,16 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tenderscreen.operators.common.skew import lookup, union_all
+from tenderscreen.operators.loading.cleaning import with_typed_values
 from tenderscreen.operators.loading.load import Load
-from tenderscreen.operators.loading.merge import waiting_for_parent
-from tenderscreen.sources.warehouse import Replace, Warehouse
+from tenderscreen.operators.loading.merge import PARTICIPANTS, PROCUREMENTS, waiting_for_parent
+from tenderscreen.session import materialize
+from tenderscreen.sources.warehouse import Upsert, Warehouse
 from tenderscreen.streaming.deliveries import publish_stream
 
 
 def load_delivery(warehouse: Warehouse, staged: DataFrame) -> Warehouse:
-    """Merge a delivery together with the rows that were still waiting for a parent."""
-    load = Load.prepare(warehouse, staged.unionByName(warehouse.get("waiting_rows")))
-    return load.publish(waiting_rows=Replace(waiting_for_parent(load.checked)))
+    """Merge a delivery together with the rows that were waiting for one of its parents."""
+    arriving = union_all(
+        parent.accepted_keys(with_typed_values(staged, parent.keys)).toDF("awaited")
+        for parent in (PROCUREMENTS, PARTICIPANTS)
+    ).distinct()
+    waiting = warehouse.near("waiting_rows", arriving)
+    woken = materialize(lookup(waiting, arriving, "awaited", "left_semi"))
+    load = Load.prepare(warehouse, staged.unionByName(woken.drop("awaited")))
+    keys = ["awaited", "batch_id", "row_id"]
+    return load.publish(waiting_rows=Upsert(waiting_for_parent(load.checked), keys, removed=woken))
 
 
 def load_stream(

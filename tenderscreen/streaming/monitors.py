@@ -1,21 +1,25 @@
 """Screens that are kept current as bids, participations and execution events arrive.
 
 Logs and registers come months late, so none of them has a watermark and no row is ever too late.
-Each delivery writes only the result rows that it changes.
+What has arrived is kept in bucketed tables of the warehouse. A delivery reads only the buckets of
+its own rows, and adds what it changes to the results. A row that is delivered twice counts once.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tenderscreen.functions.columns import ordered_pair
-from tenderscreen.operators.bidding.timing import DELTA_SECONDS, band_join, timed_bids
-from tenderscreen.operators.common.pairing import PAIR
-from tenderscreen.operators.common.skew import lookup
-from tenderscreen.operators.competition.entries import PROCUREMENT
-from tenderscreen.operators.competition.repeats import RECURRING_MEETINGS, recurring_pairs
+from tenderscreen.functions.columns import holds
+from tenderscreen.operators.bidding import timing
+from tenderscreen.operators.common.dedup import dedup_first
+from tenderscreen.operators.common.pairing import PAIR, side, smaller_first
+from tenderscreen.operators.common.skew import HotGroups, lookup, tiled_join, union_all
+from tenderscreen.operators.competition.entries import PROCUREMENT, entries
+from tenderscreen.operators.competition.repeats import RECURRING_MEETINGS, pair_record
 from tenderscreen.operators.contracts.execution import BREACH_TYPES, event_amount, event_count
 from tenderscreen.session import materialize
 from tenderscreen.sources.warehouse import Append, Upsert, Warehouse
@@ -26,36 +30,12 @@ def watch_near_bids(
     bids: DataFrame,
     warehouse: Warehouse,
     every: str | None = None,
-    delta_seconds: float = DELTA_SECONDS,
+    delta_seconds: float = timing.DELTA_SECONDS,
 ) -> StreamingQuery:
-    """Keep the table ``near_bids``: the rivals in each procurement who bid close in time.
-
-    The stream is joined to itself by procurement and stretch of time, so a new bid meets only its
-    neighbours in the state store and a busy auction is spread over many tasks.
-    """
-    keys = [*PROCUREMENT, *PAIR]
-    near = band_join(timed_bids(bids, *PROCUREMENT), PROCUREMENT, delta_seconds, "inn")
-    found = near.filter(F.col("inn_a") != F.col("inn_b")).select(
-        *PROCUREMENT,
-        *ordered_pair(*PAIR),
-        F.lit(1).cast("long").alias("near_pairs"),
-        F.col("gap_seconds").alias("min_gap_seconds"),
-        F.timestamp_micros("at_a").alias("first_at"),
-        F.timestamp_micros("at_b").alias("last_at"),
-    )
-
-    def publish(current: Warehouse, pairs: DataFrame) -> None:
-        recorded = current.get("near_bids").join(pairs.select(*keys).distinct(), keys, "left_semi")
-        updated = pairs.unionByName(recorded).groupBy(*keys)
-        updated = updated.agg(
-            F.sum("near_pairs").alias("near_pairs"),
-            F.min("min_gap_seconds").alias("min_gap_seconds"),
-            F.min("first_at").alias("first_at"),
-            F.max("last_at").alias("last_at"),
-        )
-        current.publish({"near_bids": Upsert(updated, keys)})
-
-    return publish_stream(found, warehouse, "near_bids", publish, every)
+    """Keep the table ``near_bids``: the rivals in each procurement who bid close in time."""
+    timed = timing.timed_bids(bids, *PROCUREMENT, "bid_id")
+    add = partial(add_bids, delta_seconds=delta_seconds)
+    return publish_stream(timed, warehouse, "near_bids", add, every)
 
 
 def watch_pair_repeats(
@@ -64,51 +44,116 @@ def watch_pair_repeats(
     every: str | None = None,
     min_meetings: int = RECURRING_MEETINGS,
 ) -> StreamingQuery:
-    """Keep the table ``recurring_pairs``: the firms that met at least ``min_meetings`` times.
-
-    A counter for every pair that ever met would grow with the square of a procurement's size. The
-    state is instead the entries themselves, and each delivery recounts only the firms of the
-    procurements that it touches. A row that is delivered twice counts once.
-    """
-
-    def publish(current: Warehouse, delivery: DataFrame) -> None:
-        seen = current.get("entries_seen").unionByName(delivery)
-        touched = lookup(seen, delivery.select(*PROCUREMENT).distinct(), PROCUREMENT, "left_semi")
-        firms = touched.select("participant_inn").distinct()
-        theirs = materialize(lookup(seen, firms, "participant_inn", "left_semi").distinct())
-        pairs = Upsert(recurring_pairs(theirs, min_meetings), PAIR)
-        current.publish({"entries_seen": Append(delivery), "recurring_pairs": pairs})
-
-    arriving = participations.select(*PROCUREMENT, "participant_inn", "rank", "final_price")
-    return publish_stream(arriving, warehouse, "recurring_pairs", publish, every)
+    """Keep the table ``recurring_pairs``: the firms that met at least ``min_meetings`` times."""
+    entered = entries(participations, "final_price")
+    add = partial(add_entries, min_meetings=min_meetings)
+    return publish_stream(entered, warehouse, "recurring_pairs", add, every)
 
 
 def watch_contracts(
     events: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the table ``contract_alerts``: contracts with a termination, refusal or penalty.
+    """Keep the table ``contract_alerts``: contracts with a termination, refusal or penalty."""
+    is_alarming = F.isnotnull("contract_id") & F.col("event_type").isin(*BREACH_TYPES, "penalty")
+    alarming = events.filter(is_alarming).select(
+        "contract_id", "event_id", "event_date", "event_type", "amount"
+    )
+    return publish_stream(alarming, warehouse, "contract_alerts", add_events, every)
+
+
+def _with_history(
+    current: Warehouse, log: str, delivery: DataFrame, group: str, row_id: str
+) -> DataFrame:
+    """The delivered and the logged rows of the delivery's groups, each once, marked ``is_new``."""
+    groups = delivery.select(group).distinct()
+    logged = lookup(current.near(log, groups), groups, group, "left_semi")
+    rows = logged.withColumn("is_new", F.lit(False))
+    rows = rows.unionByName(delivery.withColumn("is_new", F.lit(True)))
+    return materialize(dedup_first(rows, [group, row_id], ["is_new"]))
+
 
-    An event counts once however much later it comes again. Suppliers are looked up in the
-    warehouse's ``contracts``.
+def _new(rows: DataFrame) -> DataFrame:
+    return rows.filter("is_new").drop("is_new")
+
+
+def _with_recorded(current: Warehouse, table: str, gains: DataFrame, keys: list[str]) -> DataFrame:
+    """The gains together with the table's rows for the same keys, to be totalled."""
+    gains = materialize(gains)
+    return gains.unionByName(current.near(table, gains).join(gains, keys, "left_semi"))
+
+
+def add_bids(current: Warehouse, delivery: DataFrame, delta_seconds: float) -> Warehouse:
+    """Count the near pairs that new bids form with each other and with earlier ones."""
+    keys = [*PROCUREMENT, *PAIR]
+    bids = _with_history(current, "bids_seen", delivery, *PROCUREMENT, "bid_id")
+    ticks = bids.groupBy(*PROCUREMENT, "inn", "at", "is_new").agg(F.count("*").alias("bids"))
+    gains = timing.near_records(ticks, PROCUREMENT, delta_seconds)
+    records = _with_recorded(current, "near_bids", gains, keys).groupBy(*keys)
+    return current.publish(
+        {
+            "bids_seen": Append(_new(bids), *PROCUREMENT),
+            "near_bids": Upsert(materialize(records.agg(*timing.near_totals())), keys),
+        }
+    )
+
+
+def add_entries(current: Warehouse, delivery: DataFrame, min_meetings: int) -> Warehouse:
+    """Pair new entries with the others of their procurements and add those meetings to the counts.
+
+    A firm with fewer than ``min_meetings`` entries cannot recur with anyone. Its entries are held
+    back until it has enough, so a crowd of occasional bidders is never paired up.
     """
-    latest = F.max(F.struct("event_date", "event_id", "event_type"))
-    is_alarming = F.col("event_type").isin(*BREACH_TYPES, "penalty")
-    totals = (
-        events.filter(F.isnotnull("contract_id") & is_alarming)
-        .dropDuplicates(["event_id"])
-        .groupBy("contract_id")
-        .agg(
-            *map(event_count, ("terminations", "refusals", "penalties")),
-            event_amount("penalty_amount"),
-            latest["event_type"].alias("latest_type"),
-            latest["event_date"].alias("latest_on"),
-        )
+    firms, released = _release(current, delivery, min_meetings)
+    entered = _with_history(current, "entries_paired", released, *PROCUREMENT, "inn")
+    sides = side(entered.filter("is_new"), PROCUREMENT, "a"), side(entered, PROCUREMENT, "b")
+    met = tiled_join(*sides, PROCUREMENT, HotGroups.crowded(entered, PROCUREMENT))
+    once_each = met.filter(~F.col("is_new_b") | (F.col("inn_a") < F.col("inn_b")))
+    gains = smaller_first(once_each, "inn").groupBy(*PAIR).agg(*pair_record())
+    totals = [F.sum(name).alias(name) for name in gains.columns if name not in PAIR]
+    counts = materialize(
+        _with_recorded(current, "pair_counts", gains, PAIR).groupBy(*PAIR).agg(*totals)
+    )
+    return current.publish(
+        {
+            "entries_held": Upsert(firms, ["inn"]),
+            "entries_paired": Append(_new(entered), *PROCUREMENT),
+            "pair_counts": Upsert(counts, PAIR),
+            "recurring_pairs": Upsert(counts.filter(F.col("meetings") >= min_meetings), PAIR),
+        }
     )
 
-    def publish(current: Warehouse, changed: DataFrame) -> None:
-        known = current.get("contracts").join(changed, "contract_id", "left_semi")
-        suppliers = known.select("contract_id", F.lit(True).alias("known_contract"), "supplier_inn")
-        alerts = suppliers.join(changed, "contract_id", "right").fillna({"known_contract": False})
-        current.publish({"contract_alerts": Upsert(alerts, ["contract_id"])})
 
-    return publish_stream(totals, warehouse, "contract_alerts", publish, every, "update")
+def _release(
+    current: Warehouse, delivery: DataFrame, min_entries: int
+) -> tuple[DataFrame, DataFrame]:
+    """The new state of the delivery's firms, and the entries that are now to be paired."""
+    known = current.near("entries_held", delivery)
+    known = known.join(delivery.select("inn").distinct(), "inn", "left_semi")
+    waiting = delivery.unionByName(known.select("inn", F.inline("held")))
+    is_active = holds(F.some("is_active")) | (F.count("procurement_id") >= min_entries)
+    activity = union_all([waiting, known.drop("held")]).groupBy("inn")
+    waiting = materialize(lookup(waiting, activity.agg(is_active.alias("is_active")), "inn"))
+    entry = F.when(~F.col("is_active"), F.struct(*delivery.drop("inn").columns))
+    firms = waiting.groupBy("inn", "is_active").agg(F.collect_set(entry).alias("held"))
+    return firms, waiting.filter("is_active").drop("is_active")
+
+
+def add_events(current: Warehouse, delivery: DataFrame) -> Warehouse:
+    """Total the events of the contracts that a delivery names. Suppliers come from ``contracts``."""
+    events = _with_history(current, "alarming_events", delivery, "contract_id", "event_id")
+    latest = F.max(F.struct("event_date", "event_id", "event_type"))
+    totals = events.groupBy("contract_id").agg(
+        *map(event_count, ("terminations", "refusals", "penalties")),
+        event_amount("penalty_amount"),
+        latest["event_type"].alias("latest_type"),
+        latest["event_date"].alias("latest_on"),
+    )
+    known = current.near("contracts", events).join(totals, "contract_id", "left_semi")
+    suppliers = known.select("contract_id", F.lit(True).alias("known_contract"), "supplier_inn")
+    alerts = suppliers.join(totals, "contract_id", "right").fillna({"known_contract": False})
+    return current.publish(
+        {
+            "alarming_events": Append(_new(events), "contract_id"),
+            "contract_alerts": Upsert(materialize(alerts), ["contract_id"]),
+        }
+    )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tenderscreen.operators.loading import ledger
 from tenderscreen.operators.loading.load import load_files
-from tenderscreen.session import materialize_measured, temporary_steps
+from tenderscreen.session import materialize, materialize_measured, task_count, temporary_steps
 from tenderscreen.sources import folders, storage
 from tenderscreen.sources.exports import EXPORTS_FOLDER, export_files
 from tenderscreen.sources.warehouse import Upsert, Warehouse
@@ -33,11 +33,15 @@ def open_manifest(spark: SparkSession, manifest_dir: str) -> Warehouse:
     return store
 
 
+def pending_among(files: DataFrame, manifest_dir: str) -> DataFrame:
+    """A dry run: those of the current files, in a folder or a table, that a poll would take up."""
+    manifest = open_manifest(files.sparkSession, manifest_dir).get("manifest")
+    return ledger.pending_files(folders.file_inventory(export_files(files)), manifest)
+
+
 def pending_exports(spark: SparkSession, input_dir: str, manifest_dir: str) -> DataFrame:
-    """A dry run: the export files under ``input_dir`` that the next poll would take up."""
-    exports = export_files(folders.list_files(spark, input_dir, EXPORTS_FOLDER))
-    manifest = open_manifest(spark, manifest_dir).get("manifest")
-    return ledger.pending_files(folders.file_inventory(exports, input_dir), manifest)
+    """The dry run for the files under ``input_dir``."""
+    return pending_among(folders.list_files(spark, input_dir, EXPORTS_FOLDER), manifest_dir)
 
 
 def poll_exports(
@@ -59,7 +63,8 @@ def poll_exports(
     warehouse = Warehouse.open(spark, warehouse_dir, seed_dir)
     succeeded = F.col("status") != "failed"
     with temporary_steps(spark):
-        pending = pending_exports(spark, input_dir, manifest_dir)
+        files = materialize(folders.list_files(spark, input_dir, EXPORTS_FOLDER))
+        pending = pending_among(files.repartition(task_count(spark), "path"), manifest_dir)
         registered = ledger.latest_batches(warehouse.get("load_batches"))
         pending, (unseen, unrecorded) = materialize_measured(
             pending.join(registered, ["path", "sha256"], "left"),
@@ -67,8 +72,8 @@ def poll_exports(
             unrecorded=F.count_if(succeeded),
         )
         if unseen:
-            files = folders.read_files(pending.filter(F.isnull("batch_id")), input_dir)
-            warehouse, _ = load_files(warehouse, files)
+            files = files.join(pending.filter(F.isnull("batch_id")), "path", "left_semi")
+            warehouse, _ = load_files(warehouse, files.repartition(task_count(spark), "path"))
         elif not unrecorded:
             return manifest
 
@@ -77,4 +82,4 @@ def poll_exports(
         loaded = batches.filter(succeeded).join(pending, "path", "left_semi")
         poll = poll or store.version + 1
         entries = ledger.advance_manifest(manifest, loaded, poll, datetime.now(UTC))
-        return store.publish({"manifest": Upsert(entries, ["path"])})["manifest"]
+        return store.publish({"manifest": Upsert(materialize(entries), ["path"])})["manifest"]

@@ -9,6 +9,8 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process database with a view for each table in the folder."""
@@ -44,3 +46,9 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> int:
         assert all(map(_same, row, expected_row)), f"found {row}, expected {expected_row}"
     assert found.num_rows == expected.num_rows
     return found.num_rows
+
+
+def assert_plan_scales(df: DataFrame) -> None:
+    """Assert that a plan has only equi-joins and runs no Python row by row."""
+    plan = df._jdf.queryExecution().sparkPlan().toString()
+    assert not [operator for operator in SLOW_OPERATORS if operator in plan]

@@ -3,9 +3,11 @@
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tenderscreen.operators.common.skew import HOT_ROWS_SETTING, TILE_ROWS_SETTING
 from tenderscreen.session import build_session
+from tests.comparing import assert_plan_scales
 
 # On tiny tables, compiling costs more than it saves.
 QUICK_START = {
@@ -42,6 +44,29 @@ def splitting_spark(spark):
     return session
 
 
+@pytest.fixture(scope="session")
+def compiling_spark(spark):
+    """A session that generates code, as production does."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.codegen.wholeStage", True)
+    session.conf.set("spark.sql.codegen.factoryMode", "FALLBACK")
+    return session
+
+
+@pytest.fixture(scope="module")
+def every_step_scales():
+    """Checks the plan of every Parquet table that is written, intermediate ones included."""
+    write = DataFrameWriter.parquet
+
+    def checked(writer, *arguments, **options):
+        assert_plan_scales(writer._df)
+        return write(writer, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", checked)
+        yield
+
+
 @pytest.fixture(params=["spark", "splitting_spark"])
 def any_spark(request):
     """Runs a test once with groups left whole and once with groups split."""

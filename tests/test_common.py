@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tenderscreen.operators.common import graphs, ordering, pairing, periods
-from tenderscreen.operators.common.skew import LISTED_GROUPS, HotGroups, lookup, with_totals
+from tenderscreen.operators.common.skew import HotGroups, lookup, with_totals
 from tenderscreen.session import materialize, materialize_all, shared_folder, temporary_steps
 from tests.building import keyed, table, tuples
 
@@ -60,19 +60,18 @@ def test_exact_quantiles(any_spark, skewed_rows):
         assert [row[name] for name in quantiles] == pytest.approx(expected)
 
 
-def test_the_list_of_hot_groups_is_bounded(splitting_spark):
+def test_none_of_many_hot_groups_takes_the_ordinary_route(splitting_spark):
     rows = splitting_spark.range(5000).select((F.col("id") % 500).alias("key"))
     hot = HotGroups.find(rows, ["key"])
-    assert hot.sizes.count() == LISTED_GROUPS < 500
-    assert hot.inside(rows).count() + hot.outside(rows).count() == 5000
+    assert (hot.sizes.count(), hot.inside(rows).count(), hot.outside(rows).count()) == (500, 5000, 0)
     assert not HotGroups.find(rows, ["key"], above=10)
 
 
-def test_joining_totals_back_splits_the_hot_key(spark, capsys):
+def test_joining_totals_back_splits_the_hot_key_in_a_session_built_elsewhere(spark, capsys):
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", 30)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", False)
+    session.conf.unset("spark.sql.adaptive.forceOptimizeSkewedJoin")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
     key = F.greatest(F.col("id") % 1500 - 500, F.lit(0)).cast("string").try_cast("long")

@@ -1,22 +1,21 @@
 """What holds for every job: it copes with empty and awkward tables, and its plan scales."""
 
 import inspect
-import io
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import redirect_stdout
 
 import pytest
 
 from tenderscreen.cli import jobs
 from tests.awkward import REQUIRED, write_awkward_copy
 from tests.building import save_tables
+from tests.comparing import assert_plan_scales
 from tests.test_reference_sql import NAMES
 
 ON_TABLES = [
     name for name, job in jobs().items() if "data_dir" in inspect.signature(job).parameters
 ]
 REFUSES_EMPTY_INPUT = "synchrony_test"
-SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+TOTAL_ROWS = {"export_load": 5, "price_summary": 1, "approx_market_profile": 1}
 
 
 def start_all(names, run):
@@ -28,27 +27,24 @@ def start_all(names, run):
 @pytest.fixture(scope="module")
 def on_empty_tables(spark, tmp_path_factory):
     data_dir = save_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(REQUIRED, []))
-
-    def run(job):
-        result = job(spark, data_dir)
-        return result, result.count()
-
-    yield from start_all(ON_TABLES, run)
+    yield from start_all(ON_TABLES, lambda job: job(spark, data_dir).count())
 
 
 @pytest.mark.parametrize("name", [name for name in ON_TABLES if name != REFUSES_EMPTY_INPUT])
-def test_empty_tables_give_no_rows_through_a_plan_of_equi_joins(on_empty_tables, name):
-    result, row_count = on_empty_tables[name].result()
-    assert row_count == (5 if name == "export_load" else 0)
-    with redirect_stdout(io.StringIO()) as plan:
-        result.explain()
-    assert not [operator for operator in SLOW_OPERATORS if operator in plan.getvalue()]
+def test_empty_tables_give_no_rows_but_totals(on_empty_tables, name):
+    assert on_empty_tables[name].result() == TOTAL_ROWS.get(name, 0)
 
 
 @pytest.fixture(scope="module")
-def on_awkward_tables(spark, small_dir, tmp_path_factory):
+def on_awkward_tables(spark, every_step_scales, small_dir, tmp_path_factory):
     data_dir = write_awkward_copy(small_dir, tmp_path_factory.mktemp("awkward"))
-    yield from start_all(set(ON_TABLES) - set(NAMES), lambda job: job(spark, data_dir).collect())
+
+    def run(job):
+        result = job(spark, data_dir)
+        assert_plan_scales(result)
+        return result.collect()
+
+    yield from start_all(set(ON_TABLES) - set(NAMES), run)
 
 
 @pytest.mark.parametrize("name", [name for name in ON_TABLES if name not in NAMES])

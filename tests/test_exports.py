@@ -1,13 +1,14 @@
 """Reading export files and registering them as batches. The broken files are made up."""
 
 import hashlib
+import io
 import json
 
 import pytest
 
-from tenderscreen.plans import loading
+from tenderscreen.plans import contracts, loading
 from tenderscreen.schemas import EXPORT_KEYS, STAGED_FIELDS
-from tenderscreen.sources import exports
+from tenderscreen.sources import exports, records
 from tests.building import (
     keyed,
     rows_of,
@@ -39,12 +40,12 @@ THEIR_VALUES = [(" 007\t", "1,5", 'say "hi"\n& go'), ("8", None, "  ")]
 
 def parse(spark, files):
     rows = [{"path": f"exports/bids/{name}", "content": text} for name, text in files.items()]
-    return exports.parse_exports(table(spark, "raw_files", rows))
+    return exports.Exports.read(table(spark, "raw_files", rows))
 
 
 @pytest.mark.parametrize("name", SAME_BIDS)
 def test_every_format_keeps_values_as_they_are(spark, name):
-    staged = exports.stage_records(parse(spark, {name: SAME_BIDS[name]}))
+    staged = parse(spark, {name: SAME_BIDS[name]}).staged()
     assert tuples(staged, "bid_id", "price", "stage") == THEIR_VALUES
     assert json.loads(keyed(staged, "row_no")[1]["raw_payload"])["note"] == "x"
 
@@ -77,10 +78,45 @@ def test_a_broken_file_gives_a_reason_and_no_rows(spark):
     problems |= {"e.csv": ("", "empty file"), "k.csv": ("price\n1", "no key column")}
     problems |= {"h.csv": ("bid_id,,\n", None), "h.json": ("[]", None), "h.xml": ("<rows/>", None)}
     parsed = parse(spark, {name: text for name, (text, _) in problems.items()})
-    found = {
-        row["path"].split("/")[-1]: (row["problem"], row["records"]) for row in rows_of(parsed)
+    verdicts = tuples(parsed.files(), "path", "problem", "row_count")
+    found = {path.split("/")[-1]: (problem, count) for path, problem, count in verdicts}
+    assert found == {name: (why, None if why else 0) for name, (_, why) in problems.items()}
+    assert parsed.staged().isEmpty()
+
+
+def test_doctypes_repeated_keys_and_numbers_are_no_reason_to_refuse_a_file(spark, tmp_path):
+    outside = f'<!DOCTYPE rows [<!ENTITY e SYSTEM "file://{save_files(tmp_path, {"e": "9"})}/e">]>'
+    files = {
+        "a.xml": '<?xml version="1.0"?><!DOCTYPE rows><rows><row><bid_id>1</bid_id></row></rows>',
+        "b.json": '[{"bid_id": "0", "bid_id": "2", "page": 1, "last": true, "price": 1.50e1}]',
+        "c.xml": f"{outside}<rows><row><bid_id>&e;</bid_id></row></rows>",
     }
-    assert found == {name: (why, None if why else []) for name, (_, why) in problems.items()}
+    assert tuples(parse(spark, files).staged(), "bid_id", "price") == [("1", None), ("2", "15.0")]
+
+
+@pytest.mark.parametrize("chunk", [1, 2, 7, 50])
+def test_json_is_split_alike_wherever_the_buffer_ends(monkeypatch, chunk):
+    monkeypatch.setattr(records, "_CHUNK", chunk)
+    listed = [{"a": "я\\" * 30, "b": [{"c": "-12.5"}]}, None, {}, {"d": True}]
+    text = json.dumps({"x": 123456.789, "data": {"n": None, "list": listed, "y": "z"}}, indent=1)
+
+    def split(content):
+        shape = records.Shape("json", ("data", "list"), flat=False)
+        *rows, summary = records._file_rows("", io.BytesIO(content.encode()), shape)
+        return [json.loads(row["record"]) for row in rows], summary["problem"]
+
+    assert split(text.replace('"-12.5"', "-1.25e1")) == (listed, None)
+    assert {split(text[:cut])[1] for cut in range(1, len(text))} == {"not well-formed json"}
+
+
+def test_a_json_list_of_150_megabytes_is_an_export_and_a_registry_page(spark, tmp_path):
+    count, filler = 15_000, "x" * 10_000
+    text = json.dumps([{"bid_id": n, "РегНомер": n, "note": filler} for n in range(count)])
+    names = {"exports/bids/all.json": text, "exports/bids/cut.json": text[:2_000_000]}
+    inbox = save_files(tmp_path, names | {"api/1/44/d/page-1.json": text})
+    staged = loading.stage_export_files(spark, "unused", input_dir=inbox)
+    assert staged.count() == staged.filter("bid_id = row_no - 1").count() == count
+    assert contracts.contract_register(spark, "unused", input_dir=inbox).count() == count
 
 
 def test_long_files_and_long_cells_are_read_whole(spark):
@@ -88,7 +124,7 @@ def test_long_files_and_long_cells_are_read_whole(spark):
     lines = [
         "bid_id,stage", *(f"{n},x" for n in range(20_000)), 'last,"' + cell.replace('"', '""') + '"'
     ]
-    staged = exports.stage_records(parse(spark, {"big.csv": "\n".join(lines)}))
+    staged = parse(spark, {"big.csv": "\n".join(lines)}).staged()
     assert tuples(staged.filter("bid_id = 'last'"), "row_no", "stage") == [(20_001, cell)]
 
 

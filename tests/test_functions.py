@@ -66,7 +66,7 @@ def test_times_do_not_depend_on_the_session_zone(any_spark):
     check(any_spark, cleaning.to_day, {"04.03.2021": date(2021, 3, 4), "2021-03-04 07:00:00": None})
     last_second = datetime(1969, 12, 31, 23, 59, 59, 999_999, tzinfo=UTC)
     check(
-        any_spark, times.utc_text, {last_second: "1969-12-31 23:59:59", None: None}, "a timestamp"
+        any_spark, times.utc_text, {last_second: "1969-12-31 23:59:59.999999", None: None}, "a timestamp"
     )
 
 
@@ -89,11 +89,6 @@ def test_fragments_and_name_words(spark):
     check(spark, text.name_words, {"ООО «Ёлка-2»": ["ёлка", "2"], "Аорта": ["аорта"], "ИП": []})
 
 
-def test_whole_json_refuses_trailing_text(spark):
-    expected = {" [1] ": "[1]", "[1] x": None, "[1],2": None, "[1": None, "": None}
-    check(spark, lambda content: F.to_json(text.whole_json(content)), expected)
-
-
 def test_erfc_keeps_its_precision_in_the_tail(spark):
     points = [0.0, 0.01, 0.7, 1.999, 2.0, 3.5, 6.0, 20.0]
     found = apply(spark, statistics.erfc, points, "z double")

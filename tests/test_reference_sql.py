@@ -1,7 +1,8 @@
 """Every job whose result SQL can state is compared with that SQL.
 
 The SQL is written for plainness and pairs up whatever it needs to. Each job runs on the given
-tables, and again on an awkward copy with limits so low that its hot-group paths are taken.
+tables with code generation on, and again on an awkward copy with limits so low that its hot-group
+paths are taken. The plans of all its steps are checked on the way.
 """
 
 from concurrent.futures import ThreadPoolExecutor
@@ -12,21 +13,30 @@ import pytest
 from tenderscreen import plans
 from tenderscreen.cli import jobs
 from tests.awkward import write_awkward_copy
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, assert_plan_scales
 
 STATEMENTS = resources.files(plans) / "sql"
 NAMES = sorted(file.name.removesuffix(".sql") for file in STATEMENTS.iterdir() if file.is_file())
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, splitting_spark, small_dir, medium_dir, tmp_path_factory):
+def comparisons(
+    request,
+    compiling_spark,
+    splitting_spark,
+    every_step_scales,
+    small_dir,
+    medium_dir,
+    tmp_path_factory,
+):
     """Starts the selected comparisons side by side, as each alone leaves most cores idle."""
     awkward_dir = write_awkward_copy(small_dir, tmp_path_factory.mktemp("awkward"))
-    setups = {"given": (spark, medium_dir), "awkward": (splitting_spark, awkward_dir)}
+    setups = {"given": (compiling_spark, medium_dir), "awkward": (splitting_spark, awkward_dir)}
 
     def compare(name, data):
         session, data_dir = setups[data]
         result = jobs()[name](session, data_dir)
+        assert_plan_scales(result)
         return assert_matches_sql(result, plans.reference_sql(name), data_dir)
 
     selected = [

@@ -12,17 +12,22 @@ from tests.building import OPENING, auction, keyed, rows_of, save_tables, writte
 
 @pytest.fixture(scope="module")
 def market_dir(spark, tmp_path_factory):
-    """A made-up market: A and B are linked and bid in step from one device, C and D compete."""
+    """A made-up market: C and D compete. A and B are linked, share a director, bid in step from one
+    device and take turns to win.
+    """
     tables = {name: [] for name in REQUIRED}
     for number in range(8):
-        key, (winner, loser), lag = str(number), *[("AB", 1), ("CD", 30)][number % 2]
-        tables["procurements"].append({"procurement_id": key, "published_at": OPENING})
+        key, lag = str(number), [1, 30][number % 2]
+        winner, loser = ["AB", "CD", "BA", "CD"][number % 4]
+        series = {"customer_inn": str(number % 2), "okpd2": "P"}
+        tables["procurements"].append({"procurement_id": key, "published_at": OPENING, **series})
         tables["participations"] += [(key, winner, None, None, 1, Decimal(5)), (key, loser)]
         tables["source_documents"].append((key, "procurement", key))
         seconds = [60 * (turn // 2) + lag * (turn % 2) for turn in range(20)]
         for bid in auction(key, (winner + loser) * 10, seconds, list(range(100, 80, -1))):
-            tables["bids"].append(bid | {"device": "shared" if winner == "A" else None})
+            tables["bids"].append(bid | {"device": "shared" if winner in "AB" else None})
     tables["corporate_links"] = [(1, "B", "A")] * 2
+    tables["firm_records"] = [(firm, "director", "Иванов") for firm in "AB"]
     return save_tables(tmp_path_factory.mktemp("market"), **tables)
 
 
@@ -33,6 +38,8 @@ def all_contents(spark, market_dir):
 
 def test_case_files_flag_the_planted_pair_and_not_the_others(all_contents):
     signs = {"bid_timing": 4, "leave_one_out": 1, "linked_rivals": 4, "technical_traces": 4}
+    signs |= {"timing_within_stages": 4, "pair_timing": 4, "pooled_pair_timing": 1}
+    signs |= {"shared_attributes": 1}
     # Sources have no address and logs no step numbers, so closeness comes with a caveat: at all
     # three thresholds for A and B, and at the widest for C and D, who bid 30 seconds apart.
     in_step = signs | {"procurement_documents": 4, "time_thresholds": 3 * 4}
@@ -43,7 +50,10 @@ def test_case_files_flag_the_planted_pair_and_not_the_others(all_contents):
             for (inn, section), line in all_contents.items()
             if inn == firm and line["rows_flagged"]
         }
-        assert flagged == (in_step if firm in "AB" else competing)
+        # The first win of a series is no takeover, so only B has two of them.
+        rotating = {"winner_rotation": 1} if firm == "B" else {}
+        assert flagged == (in_step | rotating if firm in "AB" else competing)
+        assert all_contents[firm, "document_overlap"]["status"] == "не оценено"
         assert all_contents[firm, "bid_timing"]["rows_examined"] == 4
         assert all_contents[firm, "bid_log"]["rows_examined"] == 80
 

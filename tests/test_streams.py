@@ -2,15 +2,18 @@
 
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tenderscreen.operators.competition.entries import entries
 from tenderscreen.plans import monitoring
-from tenderscreen.sources.warehouse import Warehouse
+from tenderscreen.sources.warehouse import BUCKETS_SETTING, Warehouse
 from tenderscreen.streaming import monitors
 from tenderscreen.streaming.deliveries import read_deliveries
-from tests.building import auction, save_rows, save_tables, tuples
+from tests.building import auction, save_rows, save_tables, table, tuples
 
 FIRM = "0000000001"
 
@@ -95,6 +98,25 @@ def test_pairs_recur_once_both_rows_of_a_third_meeting_are_there(any_spark, tmp_
     assert tuples(result) == [("A", "B", 3, 3, 1, 1)]
 
 
+def test_a_small_delivery_reads_only_the_history_of_its_own_procurement(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(BUCKETS_SETTING, 16)
+
+    def add(warehouse, *rows):
+        delivery = entries(table(session, "participations", list(rows)), "final_price")
+        return monitors.add_entries(warehouse, delivery, 3)
+
+    history = [(f"{number}000", firm) for number in range(20) for firm in "AB"]
+    warehouse = add(Warehouse.open(session, str(tmp_path)), *history[:-1])
+    own = warehouse.near("entries_paired", table(session, "participations", history[-1:]))
+    # Made-up damage to all other buckets of the history, which would fail any reader.
+    others = set(warehouse["entries_paired"].inputFiles()) - set(own.inputFiles())
+    for file in others:
+        Path(urlparse(file).path).write_bytes(b"unreadable")
+    assert others
+    assert tuples(add(warehouse, history[-1])["recurring_pairs"], "meetings") == [(20,)]
+
+
 def test_an_event_counts_once_however_late_it_comes_again(spark, tmp_path):
     seed_dir = save_tables(
         tmp_path / "seed", contracts=[{"contract_id": "c", "supplier_inn": FIRM}]

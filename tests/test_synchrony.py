@@ -7,8 +7,9 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from tenderscreen.operators.bidding import shuffling, synchrony
+from tenderscreen.operators.bidding import shuffling, synchrony, timing
 from tenderscreen.operators.common.significance import Resampling
 from tenderscreen.operators.common.skew import TILE_ROWS_SETTING
 from tenderscreen.plans import bidding, expand_includes
@@ -107,6 +108,63 @@ def test_results_depend_on_the_seed_but_not_on_row_order(any_spark):
     assert tuples(synchrony.synchrony_test(bids, resampling=Resampling(200, seed=1))) != first
 
 
+def test_results_do_not_depend_on_how_auctions_are_tiled(spark, splitting_spark):
+    logs = AUCTIONS | {"long": ("ABCAB" * 120, [number * 4 for number in range(600)])}
+    whole, tiled = (
+        tuples(synchrony.null_distribution(bids_of(session, logs), resampling=Resampling(5000)))
+        for session in (spark, splitting_spark)
+    )
+    assert whole == tiled
+
+
+def checked_pooled_test(spark, logs):
+    """The pooled test's rows, each held against all deals of all the pair's auctions."""
+    tested = synchrony.pooled_synchrony_test(bids_of(spark, logs), resampling=RESAMPLING)
+    rows = keyed(tested, "inn_a", "inn_b")
+    for pair, row in rows.items():
+        chances, observed, cross_pairs = np.ones(1), 0, 0
+        for log in (log for log in logs.values() if set(pair) <= set(log[0])):
+            bidders, seconds = zip(*[bid for bid in zip(*log) if bid[0] in pair])
+            cross = math.prod(Counter(bidders).values())
+            null = np.rint(exact_null([bidders], seconds) * cross).astype(int)
+            chances = np.convolve(chances, np.bincount(null) / len(null))
+            observed += round(near_fraction(bidders, seconds) * cross)
+            cross_pairs += cross
+        assert (row["near_pairs"], row["cross_pairs"]) == (observed, cross_pairs)
+        mean, exact = chances @ np.arange(len(chances)), min(chances[observed:].sum(), 1)
+        assert row["expected_fraction"] == pytest.approx(mean / cross_pairs)
+        slack = 4 * math.sqrt(exact * (1 - exact) / DRAWS) + 2 / DRAWS
+        assert row["p_value"] == pytest.approx(exact, abs=slack)
+        row["exact_p"] = exact
+    return rows
+
+
+def test_pooled_auctions_are_shuffled_independently(any_spark):
+    logs = AUCTIONS | {f"again {number}": AUCTIONS["example"] for number in range(12)}
+    assert checked_pooled_test(any_spark, logs).keys() == {("A", "B"), ("A", "C"), ("B", "C")}
+
+
+def test_pooling_finds_a_habit_that_no_single_auction_shows(spark):
+    chance = random.Random(6)
+    logs = {f"habit {n}": ("XYXY", [0, 1, 60, 61]) for n in range(25)}
+    for number in range(200):
+        logs[str(number)] = chance.choices("ABCDEFGH", k=8), [chance.uniform(0, 60) for _ in range(8)]
+    rows = checked_pooled_test(spark, logs)
+    assert rows.pop(("X", "Y"))["q_value"] < 0.01
+    # Of 28 independent pairs one may stand out by chance, but only if exact counting agrees.
+    chance_finds = [row["exact_p"] for row in rows.values() if row["q_value"] <= 0.05]
+    assert len(chance_finds) <= 1 and all(p < 0.006 for p in chance_finds)
+
+
+def test_near_pairs_of_a_burst_are_counted_without_listing_them(spark):
+    bids = table(spark, "bids", auction("burst", "AB" * 3000, [n / 1000 for n in range(6000)]))
+    ticks, keys = timing.bid_ticks(bids, ["procurement_id"]), ["procurement_id"]
+    expected = sum(6000 - gap for gap in range(1, 5001, 2))
+    assert tuples(timing.rival_near_pairs(ticks, keys, 5), "near_pairs") == [(expected,)]
+    all_new = ticks.withColumn("is_new", F.lit(True))
+    assert timing.neighbouring_pieces(all_new, keys, 5_000_000).count() < 30
+
+
 def test_blocks_keep_their_own_bidders(any_spark):
     logs = {
         "mixed": (["ABA", "BCCA", "B"], [0, 2, 30, 33, 36, 70, 72, 74]),
@@ -164,7 +222,7 @@ def test_an_auction_far_longer_than_a_segment(spark):
     variance = couples * mixed * (1 - mixed) + couples * (couples - 1) * mixed * (
         next_mixed - mixed
     )
-    assert 2 * couples > shuffling.LARGEST_DECK
+    assert 2 * couples > shuffling.PACK
     assert row["p_value"] == 1 / (draws + 1)
     error = 4 * math.sqrt(variance / draws)
     assert row["null_mean"] * couples**2 == pytest.approx(couples * mixed, abs=error)
@@ -189,24 +247,14 @@ def test_a_burst_of_simultaneous_bids(spark, tile):
     assert drawn == pytest.approx(expected, abs=0.025)
 
 
-def test_scattered_slots_form_uniform_permutations():
-    size = 4100
-    places = shuffling.scattered(range(size), size, 20, np.random.default_rng(1))
-    assert (np.sort(places, axis=0).T == np.arange(size)).all()
-    part = shuffling.scattered(range(70, 90), size, 20, np.random.default_rng(1))
-    assert (part == places[70:90]).all()
-
-
-@pytest.mark.parametrize("size", [4100, 2**22, 10**11])
-@pytest.mark.parametrize("distance", [1, 2, "a row"])
-def test_scattered_slots_land_independently(size, distance):
-    def quarter(slot):
-        places = shuffling.scattered(range(slot, slot + 1), size, 160_000, np.random.default_rng(2))
-        return (places[0] * 4 // size).tolist()
-
-    other = math.isqrt(size - 1) + 1 if distance == "a row" else distance
-    cells = Counter(zip(quarter(0), quarter(other)))
-    assert list(cells.values()) == pytest.approx([10_000] * 16, abs=400)
+def test_cutting_into_packs_makes_every_deal_equally_likely(monkeypatch):
+    monkeypatch.setattr(shuffling, "PACK", 2)
+    deck, draws = (shuffling.Suit(0, 2, 2), shuffling.Suit(2, 1, 3)), 210_000
+    dealt = shuffling.deal(shuffling.Hand(0, range(7), deck), (1,), draws)
+    counts = Counter(map(tuple, dealt.T.tolist()))
+    assert counts.keys() == set(itertools.permutations([0, 0, 1, 1, 2, 2, 2]))
+    assert list(counts.values()) == pytest.approx([1000] * 210, abs=130)
+    assert (shuffling.deal(shuffling.Hand(0, range(3, 5), deck), (1,), draws) == dealt[3:5]).all()
 
 
 def test_neighbouring_slots_of_a_large_block_share_a_bidder_only_by_chance():

@@ -14,16 +14,28 @@ def numbers(spark, *rows):
     return table(spark, "key int, value int", list(rows))
 
 
-def test_upserts_write_only_changes_until_the_table_is_rewritten(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(warehouse, "MAX_PATCHES", 2)
-    store, expected, patches = Warehouse.open(spark, str(tmp_path)), {}, []
-    for step in range(5):
-        rows = {0: step, step + 1: step}
-        store = store.publish({"t": Upsert(numbers(spark, *rows.items()), ["key"])})
-        expected |= rows
-        patches.append(len(store.tables["t"].patches))
-        assert dict(tuples(Warehouse.open(spark, str(tmp_path))["t"])) == expected
-    assert patches == [0, 1, 2, 0, 1]
+def test_a_change_reads_and_rewrites_only_the_buckets_that_it_touches(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(warehouse.BUCKETS_SETTING, 6)
+    expected = dict.fromkeys(range(0, 60_000, 500), -1)
+    store = Warehouse.open(session, str(tmp_path))
+    store = store.publish({"t": Upsert(numbers(session, *expected.items()), ["key"])})
+    for step in range(12):
+        row, before = numbers(session, (1250 * step, step)), set(store["t"].inputFiles())
+        read = set(store.near("t", row).inputFiles())
+        store = store.publish({"t": Upsert(row, ["key"])})
+        after = set(store["t"].inputFiles())
+        assert before - after == read
+        assert (len(before), len(read), len(after - before)) == (6, 1, 1)
+        expected[1250 * step] = step
+    assert dict(tuples(Warehouse.open(session, str(tmp_path))["t"])) == expected
+
+
+def test_removing_the_last_rows_leaves_an_empty_table(spark, tmp_path):
+    rows = numbers(spark, (1, 1), (9000, 2))
+    store = Warehouse.open(spark, str(tmp_path)).publish({"t": Upsert(rows, ["key"])})
+    emptied = store.publish({"t": Upsert(numbers(spark), ["key"], removed=rows)})["t"]
+    assert (emptied.columns, emptied.count()) == (["key", "value"], 0)
 
 
 def test_a_failed_publish_leaves_every_table_as_it_was(spark, tmp_path):

@@ -4,7 +4,7 @@ import hashlib
 
 import pytest
 
-from tenderscreen.operators.loading import ledger
+from tenderscreen.operators.loading import ledger, merge
 from tenderscreen.plans import monitoring
 from tenderscreen.sources.warehouse import Warehouse
 from tenderscreen.streaming import watcher
@@ -40,7 +40,8 @@ def test_new_changed_and_copied_files_are_loaded_once(spark, tmp_path, places):
     ).hexdigest()
     warehouse = Warehouse.open(spark, out)
     assert warehouse.version == 2
-    assert [name for name, stored in warehouse.tables.items() if stored.patches] == ["procurements"]
+    rewritten = {folder.name for folder in tmp_path.glob("out/data/000000002-*/*")}
+    assert rewritten & {target.name for target in merge.TARGETS} == {"procurements"}
     assert tuples(warehouse["procurements"], "procurement_id", "nmck") == [("p1", 20), ("p2", 5)]
     assert tuples(
         warehouse["load_batches"].filter("status = 'failed'"), "source_file"
