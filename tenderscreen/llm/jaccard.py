@@ -32,7 +32,7 @@ from tenderscreen.llm.batches import (
     to_lists,
     to_structs,
 )
-from tenderscreen.llm.rows import annotate, document_key
+from tenderscreen.llm.rows import annotate, document_key, with_texts
 from tenderscreen.llm.shingles import shingle_column, shingle_sets
 from tenderscreen.llm.tiles import link_members
 from tenderscreen.operators.common.graphs import connected_components
@@ -79,10 +79,11 @@ def _link(texts: DataFrame, width: int, percent: int, tile_rows: int) -> DataFra
         .groupBy("set_id", "size")
         .agg(F.min("key").alias("node"), F.count("*").alias("copies"))
     )
-    suspects = materialize(_suspects(classes, described, percent))
+    suspects = _suspects(classes, described, percent).withColumnRenamed("node", "key")
     sets = materialize(
-        suspects.join(texts.withColumnRenamed("key", "node"), "node")
-        .dropDuplicates(["node"])
+        with_texts(suspects, texts)
+        .dropDuplicates(["key"])
+        .withColumnRenamed("key", "node")
         .select("node", "owner", "copies", "size", shingle_column(width).alias("values"))
     )
 

@@ -36,7 +36,7 @@ def dedup_lines(docs: DataFrame, min_edited_length: int = 10) -> DataFrame:
     only blank ones are left). Blank lines always stay, an empty text is one blank line, and a null
     text stays null with no lines. Repeated rows are one document and do not empty each other.
     """
-    lines = F.split("row.text", "\n")
+    lines = F.split("text", "\n")
     kept = F.coalesce("kept", F.array())
 
     def blanks(lines: Column) -> Column:
@@ -51,7 +51,7 @@ def dedup_lines(docs: DataFrame, min_edited_length: int = 10) -> DataFrame:
         docs,
         document_key(),
         _kept_lines(docs.select(document_key(), "text"), min_edited_length),
-        text=F.when(F.isnotnull("row.text"), let(lines, rebuilt)),
+        text=F.when(F.isnotnull("text"), let(lines, rebuilt)),
         n_lines=F.coalesce(F.array_size(lines), F.lit(0)).cast("long"),
         n_removed=removed.cast("long"),
         emptied=F.isnull("kept") & (removed > 0),

@@ -8,6 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderscreen.functions.columns import ColumnOrName
+from tenderscreen.session import materialize_measured
+
+# The most 8-byte hashes that are ever broadcast. More are joined through a shuffle.
+BROADCAST_HASHES = 8_000_000
 
 
 def row_key(row_id: str, *content: ColumnOrName) -> Column:
@@ -27,13 +31,26 @@ def document_key() -> Column:
 def annotate(df: DataFrame, key: Column, findings: DataFrame, **results: Column) -> DataFrame:
     """Add ``results`` to every row, computed from the row of ``findings`` with its ``key``, if any.
 
-    The expressions reach the row's own columns as ``row.<name>``, so no two names can clash.
+    The expressions may also use the row's ``text``. Its other columns pass under numbers instead of
+    names, so that none can clash, and those that the caller goes on to drop are never shuffled.
+    """
+    numbered = {name: name if name == "text" else f"_{n}" for n, name in enumerate(df.columns)}
+    joined = df.select(key, "*").toDF("key", *numbered.values()).join(findings, "key", "left")
+    columns = {name.lower(): F.col(number).alias(name) for name, number in numbered.items()}
+    columns |= {name: value.alias(name) for name, value in results.items()}
+    return joined.select(*columns.values())
+
+
+def with_texts(chosen: DataFrame, texts: DataFrame) -> DataFrame:
+    """Join the ``text`` to rows that are about a small share of the documents, by their ``key``.
+
+    As long as the hashes of the chosen texts can be broadcast, no other text is shuffled.
     """
-    row = F.col("row")
-    for name, value in results.items():
-        row = row.withField(name, value)
-    joined = df.select(key, F.struct("*").alias("row")).join(findings, "key", "left")
-    return joined.select(row.alias("row")).select("row.*")
+    chosen, (count,) = materialize_measured(chosen, count=F.count("*"))
+    if count <= BROADCAST_HASHES:
+        hashes = F.broadcast(chosen.select(F.col("key.content").alias("wanted")))
+        texts = texts.join(hashes, F.col("key.content") == F.col("wanted"), "left_semi")
+    return texts.join(chosen, "key")
 
 
 def fingerprint(*parts: ColumnOrName) -> Column:
