@@ -32,10 +32,9 @@ _WIDE_GAP = 255
 _CHANCE_BITS, _LEAST_PARTS, _WORD_BITS, _WINDOW_WORDS = 24, 2**8, 16, 3
 _NARROW, _WORD = 2.0**32, 2.0**_WORD_BITS
 # The steps at which the order-0 counts and the weights catch up with what has been coded.
-_UPDATES = frozenset([0, 64, 256, 512, 1024, 2048])
-_PAIR_SLOTS, _PAIR_MULTIPLIER = 2**11, 1265
-# What is known of a symbol, in one memory access: the counts below it, its own, and what followed.
-_FACTS = np.dtype([("below", np.int16), ("count", np.int16), ("follower", np.int32)])
+_UPDATES = frozenset([64, 256, 512, 1024, 2048])
+_PAIR_SLOTS = 2**11
+_PAIR_MULTIPLIER, _PAIR_MASK = np.int16(1265), np.int16(_PAIR_SLOTS - 1)
 
 
 class CorruptBlock(ValueError):
@@ -43,81 +42,91 @@ class CorruptBlock(ValueError):
 
 
 class _Mixture:
-    """The models of many blocks. Symbols number the distinct ids of one block after another.
+    """The models of many blocks. A symbol is an id's rank among the distinct ids of its block.
 
     A symbol's interval is its order-0 count times ``unit``, widened by the weight of each higher
-    order that predicts it. Each block has two sets of weights, for when order 2 has just been
+    order whose guess it is. Each block has two sets of weights, for when order 2 has just been
     wrong and for when it has just been right.
     """
 
-    def __init__(self, alphabet_sizes: np.ndarray, symbols: np.ndarray):
-        self.symbols, self.step, self.counted = symbols, 0, 0
-        self.sizes = alphabet_sizes.astype(np.int32)
-        blocks, firsts = np.arange(len(self.sizes)), offsets_of(self.sizes)[:-1].astype(np.int32)
-        self.pair_tables, self.weight_tables = blocks * _PAIR_SLOTS, blocks * 2
-        self.facts = np.ones(self.sizes.sum(), _FACTS)
-        self.facts["follower"] = np.repeat(firsts, self.sizes)
-        self.pair_followers = np.repeat(firsts, _PAIR_SLOTS)
-        self.one = self.last = self.before_last = firsts
+    def __init__(self, sizes: np.ndarray, symbols: np.ndarray):
+        self.sizes, self.symbols, self.step, self.counted = sizes, symbols, 0, 0
+        self.firsts, self.pair_tables = offsets_of(sizes)[:-1], np.arange(len(sizes)) * _PAIR_SLOTS
+        # What is known of a symbol fits into one memory access, which is what a step waits for.
+        self.facts = np.zeros(sizes.sum(), np.int64)
+        self.below, self.counts, self.followers, _ = _columns(self.facts)
+        self.counts[:] = 1
+        self.pair_followers = np.zeros(len(sizes) * _PAIR_SLOTS, np.int16)
+        self.guesses = np.zeros((2, len(sizes)), np.int16)
+        self.last, self.context, self.pair = self.guesses[0].copy(), self.firsts, self.pair_tables
         # Whether each order was right at the step before; row 0 is for before the first step.
-        self.hits = np.zeros((2, len(symbols) + 1, len(self.sizes)), bool)
+        self.hits = np.zeros((len(symbols) + 1, 2, len(sizes)), bool)
+        self._update()
 
     def _update(self) -> None:
-        counts = self.facts["count"].astype(np.int32)
-        np.add.at(counts, self.symbols[self.counted : self.step].T.ravel(), np.int32(1))
+        recent = self.symbols[self.counted : self.step].T + self.firsts[:, None]
+        counts = self.counts + np.bincount(recent.ravel(), minlength=len(self.facts)).astype("i2")
         self.counted, self.owners, totals = self.step, None, self.sizes + self.step
         self.first_slots = offsets_of(totals)[:-1]
         self.last_slots = self.first_slots + totals - 1
-        below = np.cumsum(counts) - counts - np.repeat(self.first_slots, self.sizes)
-        self.facts["count"], self.facts["below"] = counts, below
+        self.counts[:], self.below[:] = counts, self._within_blocks(counts)
 
-        right_one, right_two = self.hits[:, 1 : self.step + 1]
-        self.weights = np.empty((3, 2 * len(totals)), np.int32)
-        for was_right in (0, 1):
-            cases = self.hits[1, : self.step] == bool(was_right)
+        right_one, right_two = self.hits[1 : self.step + 1].swapaxes(0, 1)
+        weights = []
+        for cases in (~self.hits[: self.step, 1], self.hits[: self.step, 1]):
             seen, one, two = (
                 marks.sum(axis=0, dtype=np.int16)
                 for marks in (cases, cases & right_one & ~right_two, cases & right_two)
             )
             share = (2**_CHANCE_BITS - _LEAST_PARTS * totals) // (seen + 2)
             unit = (2**_CHANCE_BITS - share * (one + two)) // totals
-            self.weights[:, was_right::2] = unit, share * one, share * two
+            weights.append(np.array([unit, share * one, share * two], np.int32))
+        self.after_miss, self.bonus = weights[0], weights[1] - weights[0]
+        self._weigh(self.hits[self.step, 1])
 
-    def predict(self) -> None:
-        """Set up the mixture for the next symbol of every block."""
-        if self.step in _UPDATES:
-            self._update()
-        pair = (self.before_last * _PAIR_MULTIPLIER + self.last) & (_PAIR_SLOTS - 1)
-        self.pair = self.pair_tables + pair
-        self.two = self.pair_followers[self.pair]
-        chosen = self.weights.take(self.weight_tables + self.hits[1, self.step], axis=1)
-        self.unit, self.weight_one, self.weight_two = chosen
+    def _within_blocks(self, counts: np.ndarray) -> np.ndarray:
+        """The sum of the counts before each symbol in its block. Overflows cancel out."""
+        before = np.cumsum(counts, dtype=np.int16) - counts
+        return before - np.repeat(before[self.firsts], self.sizes)
+
+    def _weigh(self, was_right: np.ndarray) -> None:
+        chosen = self.after_miss + self.bonus * was_right
+        self.unit, self.weights = chosen[0], chosen[1:]
 
     def symbol_at(self, point: np.ndarray) -> np.ndarray:
         """The symbol whose interval holds ``point``."""
-        below, two_first = self.facts["below"], self.two < self.one
-        at_one = self.unit * below[self.one.astype(np.intp)] + self.weight_two * two_first
-        at_two = self.unit * below[self.two.astype(np.intp)] + self.weight_one * ~two_first
-        widened = np.minimum(np.maximum(point, at_one) - at_one, self.weight_one)
-        widened += np.minimum(np.maximum(point, at_two) - at_two, self.weight_two)
-        slot = self.first_slots + (point - widened) // self.unit
+        spikes = self.unit * self.below[self.firsts + self.guesses]
+        two_first = self.guesses[1] < self.guesses[0]
+        spikes += self.weights[::-1] * (two_first, ~two_first)
+        widened = np.minimum(np.maximum(point, spikes) - spikes, self.weights)
+        slot = ((point - widened[0] - widened[1]) / self.unit).astype(np.intp)
         if self.owners is None:
-            self.owners = np.repeat(np.arange(len(below), dtype=np.int32), self.facts["count"])
-        return self.owners[np.minimum(slot, self.last_slots)]
+            self.owners = np.repeat(self._within_blocks(np.ones_like(self.counts)), self.counts)
+        return self.owners[np.minimum(self.first_slots + slot, self.last_slots)]
 
-    def accept(self, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def accept(self, symbol: np.ndarray) -> np.ndarray:
         """The start and size of the symbol's interval. The model learns from it and moves on."""
-        self.facts["follower"][self.last.astype(np.intp)] = self.pair_followers[self.pair] = symbol
-        own = self.facts.view(np.int64)[symbol.astype(np.intp)].view(_FACTS)
+        self.followers[self.context] = self.pair_followers[self.pair] = symbol
         self.symbols[self.step] = symbol
         self.step += 1
-        start = self.unit * own["below"]
-        start += self.weight_one * (self.one < symbol) + self.weight_two * (self.two < symbol)
-        size = self.unit * own["count"]
-        size += self.weight_one * np.equal(self.one, symbol, out=self.hits[0, self.step])
-        size += self.weight_two * np.equal(self.two, symbol, out=self.hits[1, self.step])
-        self.before_last, self.last, self.one = self.last, symbol, own["follower"].copy()
-        return start, size
+        self.context = self.firsts + symbol
+        self.pair = self.pair_tables + ((self.last * _PAIR_MULTIPLIER + symbol) & _PAIR_MASK)
+        own = _columns(self.facts[self.context])
+
+        hits = np.equal(self.guesses, symbol, out=self.hits[self.step])
+        passed = np.array([self.guesses < symbol, hits], np.int32)
+        widening = self.weights * passed
+        interval = self.unit * own[:2].astype(np.int32, "C") + widening[:, 0] + widening[:, 1]
+
+        self.last, self.guesses[0], self.guesses[1] = symbol, own[2], self.pair_followers[self.pair]
+        self._weigh(passed[1, 1])
+        if self.step in _UPDATES:
+            self._update()
+        return interval.astype(np.float64)
+
+
+def _columns(facts: np.ndarray) -> np.ndarray:
+    return facts.view(np.int16).reshape(-1, 4).T
 
 
 def compress(ids: np.ndarray) -> list[bytes]:
@@ -127,19 +136,17 @@ def compress(ids: np.ndarray) -> list[bytes]:
     if not 0 <= ids.min() <= (highest := int(ids.max())) < ID_LIMIT:
         raise ValueError(f"Token ids must be from 0 to {ID_LIMIT - 1}")
     blocks = np.split(ids.astype("<u4", copy=False), range(BLOCK_IDS, len(ids), BLOCK_IDS))
-    symbols = np.empty((len(blocks[0]), len(blocks)), np.int32)
-    symbol_of = np.empty(highest + 1, np.int32)
-    heads, sizes, first = [], [], 0
-    for number, block in enumerate(blocks):
+    symbols = np.zeros((len(blocks), len(blocks[0])), np.int16)
+    symbol_of, heads, sizes = np.empty(highest + 1, np.int16), [], []
+    for row, block in zip(symbols, blocks):
         index, occurs = block.astype(np.intp), np.zeros(highest + 1, bool)
         occurs[index] = True
         alphabet = np.flatnonzero(occurs)
-        symbol_of[alphabet] = np.arange(first, first + len(alphabet), dtype=np.int32)
-        symbols[: len(block), number], symbols[len(block) :, number] = symbol_of[index], first
+        symbol_of[alphabet] = np.arange(len(alphabet), dtype=np.int16)
+        row[: len(block)] = symbol_of[index]
         heads.append(_head(block, alphabet))
         sizes.append(len(alphabet))
-        first += len(alphabet)
-    codes = _encode(_Mixture(np.array(sizes), symbols), len(blocks[-1]))
+    codes = _encode(_Mixture(np.array(sizes), symbols.T.copy()), len(blocks[-1]))
     return [head + code for head, code in zip(heads, codes)]
 
 
@@ -161,13 +168,13 @@ def _encode(model: _Mixture, last_length: int) -> list[bytes]:
     words = np.zeros((steps + _WINDOW_WORDS) * count, np.int32)
     at, low, width = np.arange(count), np.zeros(count), np.full(count, _NARROW * _WORD)
     for symbol in model.symbols:
-        model.predict()
         start, size = model.accept(symbol)
         part = np.floor(width * 2.0**-_CHANCE_BITS)
         low, width = low + part * start, part * size
         is_narrow = width < _NARROW
-        words[at] = top = np.floor(low * (1 / _NARROW)) * is_narrow
-        zoom = is_narrow * (_WORD - 1) + 1
+        shifts = is_narrow.astype(np.float64)
+        top, zoom = np.floor(low * (1 / _NARROW)) * shifts, shifts * (_WORD - 1) + 1
+        words[at] = top.astype(np.int32)
         at, low, width = at + is_narrow * count, (low - top * _NARROW) * zoom, width * zoom
         if model.step == last_length:
             last_end = at[-1] + _WINDOW_WORDS * count
@@ -190,10 +197,9 @@ def decompress(blocks: Sequence[bytes]) -> np.ndarray:
     if not blocks:
         return np.empty(0, "<u4")
     lengths, checksums, alphabets, codes = zip(*map(_parse, blocks))
-    symbols = np.empty((max(lengths), len(blocks)), np.int32)
+    symbols = np.empty((max(lengths), len(blocks)), np.int16)
     _decode(_Mixture(np.array([len(alphabet) for alphabet in alphabets]), symbols), codes)
-    ids_of = np.concatenate(alphabets)
-    decoded = [ids_of.take(symbols[:length, number]) for number, length in enumerate(lengths)]
+    decoded = [ids.take(row[:length]) for ids, row, length in zip(alphabets, symbols.T, lengths)]
     for number, (ids, checksum) in enumerate(zip(decoded, checksums)):
         if zlib.crc32(ids) != checksum:
             raise CorruptBlock(f"Block {number} fails its checksum")
@@ -221,7 +227,6 @@ def _decode(model: _Mixture, codes: Sequence[np.ndarray]) -> None:
     for _ in range(_WINDOW_WORDS):
         at, offset = at + 1, offset * _WORD + words[at]
     for _ in range(len(model.symbols)):
-        model.predict()
         part = np.floor(width * 2.0**-_CHANCE_BITS)
         start, size = model.accept(model.symbol_at((offset / part).astype(np.int32)))
         width = part * size

@@ -25,7 +25,7 @@ from tenderscreen.llm.batches import map_texts, offsets_of
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # The memory of one process: 48 MB of slots and 32 MB of ids. It is emptied when those are used up.
-SLOT_BITS = 21
+SLOT_BITS = 20
 REMEMBERED_IDS = 2**23
 
 # A piece shorter than this is its own key, with its length in the last byte.
@@ -33,8 +33,6 @@ _KEY_BYTES = 16
 _KEY_MASKS = (np.tri(_KEY_BYTES + 1, _KEY_BYTES, -1, np.uint8) * 255).view("<u8")
 _ENTRY = np.dtype([("head", "<u8"), ("tail", "<u8"), ("start", "<i4"), ("count", "<i4")])
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-# The first bytes of all white space in UTF-8 are among these.
-_MAY_BE_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
 
 def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast[str]:
@@ -55,7 +53,7 @@ def encoder_for(definition: str) -> Encoder:
 
 
 class Encoder:
-    """A tokenizer with a bounded memory of pieces, in which a newcomer takes over its slot."""
+    """A tokenizer with a bounded memory: each slot holds the last two pieces that hashed to it."""
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
@@ -77,7 +75,7 @@ class Encoder:
         self._forget()
 
     def _forget(self) -> None:
-        self._slots, self._ids = np.zeros(2**SLOT_BITS, _ENTRY), array("I")
+        (self._newer, self._older), self._ids = np.zeros((2, 2**SLOT_BITS), _ENTRY), array("I")
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, without special tokens added, and how many each has."""
@@ -92,15 +90,17 @@ class Encoder:
         return np.asarray(self._ids).take(sources), np.diff(ends[np.searchsorted(cuts, bounds)])
 
     def _cuts(self, texts: list[bytes], data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Cut before the space or line feed that leads a word, and where ASCII letters give way to
-        other ASCII. A text that spells out a special token stays whole.
+        """Cut before a space and around a line feed that leads a word, and where letters give way
+        to other ASCII. A text that spells out a special token stays whole.
         """
         cut = np.zeros(len(data), bool)
         if self._can_cut:
-            is_letter = (data | 0x20) - ord("a") < 26
+            is_letter = _ends_letter(data)
             cut[1:] = is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
-            spaces = np.flatnonzero((data == ord(" ")) | (data == ord("\n")))
-            cut[spaces] |= ~_MAY_BE_SPACE.take(data[1:].take(spaces))
+            before_word = ~_may_begin_space(data[1:])
+            line_feeds = (data[:-1] == ord("\n")) & before_word
+            cut[:-1] |= line_feeds | ((data[:-1] == ord(" ")) & before_word)
+            cut[1:] |= line_feeds
             # The byte after a text's last one belongs to the next text and proves nothing.
             cut[bounds[1:] - 1] = False
             for text, start in zip(texts, bounds):
@@ -115,16 +115,27 @@ class Encoder:
         windows = np.ndarray(len(data) - _KEY_BYTES + 1, f"V{_KEY_BYTES}", data, strides=(1,))
         keys = windows[cuts[:-1]].view("<u8").reshape(-1, 2) & _KEY_MASKS.take(sizes, axis=0)
         head, tail = keys[:, 0], keys[:, 1] | (sizes.view(np.uint64) << 56)
-        slots = ((head + (head >> 31) + tail * _MULTIPLIER) * _MULTIPLIER) >> (64 - SLOT_BITS)
-        entries = self._slots.take(slots.view(np.int64))
-        is_known = (entries["head"] == head) & (entries["tail"] == tail) & (sizes < _KEY_BYTES)
+        hashes = (head + (head >> 31) + tail * _MULTIPLIER) * _MULTIPLIER
+        slots = (hashes >> (64 - SLOT_BITS)).view(np.int64)
+
+        def is_other(held: np.ndarray, at: np.ndarray | slice) -> np.ndarray:
+            has_no_key = sizes[at] == _KEY_BYTES
+            return has_no_key | (held["head"] != head[at]) | (held["tail"] != tail[at])
+
+        entries = self._newer.take(slots)
+        moved = np.flatnonzero(is_other(entries, slice(None)))
+        found = self._older.take(slots[moved])
+        is_missed = is_other(found, moved)
+        missed = moved[is_missed]
 
-        missed = np.flatnonzero(~is_known)
         pieces = pa.LargeStringArray.from_buffers(len(sizes), *map(pa.py_buffer, (cuts, data)))
         distinct = pieces.take(missed).dictionary_encode()
         bounds, which = self._learn(distinct.dictionary.to_pylist()), distinct.indices.to_numpy()
         columns = head[missed], tail[missed], bounds[which], np.diff(bounds)[which]
-        entries[missed] = self._slots[slots[missed]] = np.rec.fromarrays(columns, _ENTRY)
+        np.place(found, is_missed, np.rec.fromarrays(columns, _ENTRY))
+        self._older.put(slots[moved], entries.take(moved))
+        self._newer.put(slots[moved], found)
+        entries.put(moved, found)
         return entries
 
     def _learn(self, pieces: list[str]) -> np.ndarray:
@@ -138,3 +149,16 @@ class Encoder:
                 ids.fromlist(self._tokenizer.encode(piece, add_special_tokens=False).ids)
             bounds.append(len(ids))
         return np.array(bounds)
+
+
+def _may_begin_space(data: np.ndarray) -> np.ndarray:
+    """The bytes with which some white space begins in UTF-8."""
+    return (data <= 0x20) | (data == 0xC2) | (data - 0xE1 < 3)
+
+
+def _ends_letter(data: np.ndarray) -> np.ndarray:
+    """The bytes that end a letter of ASCII, Latin-1 or basic Cyrillic."""
+    lead, found = data[:-1], (data | 0x20) - ord("a") < 26
+    is_times_or_divide = (data[1:] | 0x20) == 0xB7
+    found[1:] |= ((lead == 0xC3) & ~is_times_or_divide) | (lead == 0xD0) | (lead == 0xD1)
+    return found

@@ -34,7 +34,7 @@ def test_remembered_pieces_give_the_ids_of_the_whole_text(monkeypatch, name):
     monkeypatch.setattr(tokenizing, "SLOT_BITS", 8)
     monkeypatch.setattr(tokenizing, "REMEMBERED_IDS", 5000)
     generator = random.Random(6)
-    atoms = [*"  \n\n\t\r\x00\x1c\x85\xa0 　'.1éяж中😀́", "'s", "'ll", "the", "X", "ab" * 7]
+    atoms = [*"  \n\n\t\r\x00\x1c\x85\xa0 　'.1é×÷яж中😀́", "'s", "'ll", "the", "X", "ab" * 7]
     tokenizer, encoder = Tokenizer.from_str(definition(name)), tokenizing.Encoder(definition(name))
     for _ in range(30):
         texts = ["".join(generator.choices(atoms, k=generator.randint(0, 30))) for _ in range(100)]
@@ -88,7 +88,7 @@ def test_the_files_hold_every_document_in_order(spark, small_dir, ids_of):
     streams = [np.array([*ids_of(text), 2], "<u4") for _, text in docs]
     starts = accumulate(map(len, streams), initial=0)
     assert sorted(tuples(queries.token_files(spark, small_dir))) == [
-        (doc, start, len(ids), zlib.crc32(ids)) for (doc, _), start, ids in zip(docs, starts, streams)
+        (doc, at, len(ids), zlib.crc32(ids)) for (doc, _), at, ids in zip(docs, starts, streams)
     ]
 
 
