@@ -143,7 +143,7 @@ def check_references(staged: DataFrame, stored: StoredRows) -> DataFrame:
 
 
 def waiting_for_parent(checked: DataFrame) -> DataFrame:
-    """The staged rows that are rejected only for lack of a parent, with the first one ``awaited``."""
+    """The staged rows rejected only for lack of a parent, with the first one ``awaited``."""
     awaited = []
     for target in (target for target in TARGETS if target.references):
         may_resolve = [

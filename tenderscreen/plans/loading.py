@@ -90,7 +90,7 @@ def adapted_export_load(
     leaves out keep their stored values. Returns the entity's table with each row's ``outcome`` and
     the file and record that it came from.
     """
-    shape = Shape(file_format, tuple(json_path.split(".")), tuple(xml_path.split(".")), flat=False)
+    shape = Shape(file_format, tuple(json_path.split(".")), tuple(xml_path.split(".")))
     layout = exports.Layout(entity, field_map, shape)
     chosen = matches("path", paths) & (F.lit(bool(file_format)) | exports.has_known_format())
     if input_dir is None:

@@ -80,9 +80,9 @@ def price_summary(spark: SparkSession, data_dir: str, out: str | None = None) ->
     """Describe the distribution of reductions and count wins, for each firm and overall."""
     entries = _entries_with_metrics(spark, data_dir)
     rows = materialize(entries.select(*ENTRY, "reduction_rub", "reduction_pct", "won"))
-    summary = materialize(reductions.reduction_summary(rows, "participant_inn"))
-    write_json(summary, f"{out or fresh_folder(spark, 'report')}/summary.json", source=data_dir)
-    return summary
+    out = out or fresh_folder(spark, "report")
+    summary = reductions.reduction_summary(rows, "participant_inn")
+    return write_json(summary, f"{out}/summary.json", source=data_dir)
 
 
 def lot_reductions(spark: SparkSession, data_dir: str) -> DataFrame:

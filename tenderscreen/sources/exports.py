@@ -24,6 +24,7 @@ from tenderscreen.sources.flat_files import read_csv
 from tenderscreen.sources.records import FILE, FORMATS, Shape
 
 EXPORTS_FOLDER = "exports"
+FLAT = Shape(text_fields=frozenset(STAGED_FIELDS))
 PATH_SEGMENT = "$"
 
 STRICT_CSV = {"mode": "FAILFAST", "enforceSchema": False}
@@ -43,7 +44,7 @@ class Layout:
 
     entity: str | None = None
     fields: FieldMap | None = None
-    shape: Shape = Shape()
+    shape: Shape = FLAT
 
     def __post_init__(self) -> None:
         if self.entity not in (None, *EXPORT_KEYS):

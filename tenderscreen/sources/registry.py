@@ -16,7 +16,7 @@ from tenderscreen.sources import records
 from tenderscreen.sources.records import FILE, Shape
 
 RESPONSES_FOLDER = "api"
-SHAPE = Shape("json", ("data", "Записи"), flat=False)
+SHAPE = Shape("json", ("data", "Записи"))
 PAGE_NAME_DIGITS = 20
 NUMBER = "contract_registry_number"
 

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
+_EXACT_INSTANTS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
 
 def write_table(df: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write a Parquet table and return it as stored, so that using it repeats no work."""
@@ -26,11 +28,12 @@ def write_csv(df: DataFrame, path: str) -> None:
     )
 
 
-def write_json(df: DataFrame, path: str, **context: object) -> None:
-    """Write JSON Lines with nulls kept and non-ASCII text unescaped.
+def write_json(df: DataFrame, path: str, **context: object) -> DataFrame:
+    """Write JSON Lines with nulls kept and non-ASCII text unescaped, and return them as stored.
 
     The ``context``, such as parameters and caveats, is added to every row, so that no row is
     passed on without it.
     """
     rows = df.withColumns({name: F.lit(value) for name, value in context.items()})
-    rows.write.option("timeZone", "UTC").json(path, ignoreNullFields=False)
+    rows.write.options(**_EXACT_INSTANTS).json(path, ignoreNullFields=False)
+    return df.sparkSession.read.schema(df.schema).options(**_EXACT_INSTANTS).json(path)

@@ -69,12 +69,17 @@ def read_json(spark: SparkSession, path: str) -> dict:
 
 
 def create_json(spark: SparkSession, path: str, content: dict) -> None:
-    """Make a control file appear whole or not at all. An existing file is never replaced."""
+    """:func:`create` a control file."""
+    create(spark, path, json.dumps(content, ensure_ascii=False, indent=1).encode())
+
+
+def create(spark: SparkSession, path: str, content: bytes) -> None:
+    """Make a small file appear whole or not at all. An existing file is never replaced."""
     file_system, location = _locate(spark, path)
     draft = location.suffix(f".{uuid.uuid4().hex}.draft")
     stream = file_system.create(draft, False)
     try:
-        stream.write(json.dumps(content, ensure_ascii=False, indent=1).encode())
+        stream.write(content)
     finally:
         stream.close()
     if file_system.exists(location) or not file_system.rename(draft, location):

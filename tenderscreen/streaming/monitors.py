@@ -139,7 +139,7 @@ def _release(
 
 
 def add_events(current: Warehouse, delivery: DataFrame) -> Warehouse:
-    """Total the events of the contracts that a delivery names. Suppliers come from ``contracts``."""
+    """Total the events of the contracts that a delivery names, and look up their suppliers."""
     events = _with_history(current, "alarming_events", delivery, "contract_id", "event_id")
     latest = F.max(F.struct("event_date", "event_id", "event_type"))
     totals = events.groupBy("contract_id").agg(

@@ -24,10 +24,14 @@ STORED = {
 
 def test_registry_responses_update_only_the_mapped_fields(spark, tmp_path):
     again = json.dumps([None, {"РегНомер": "", "contract_registry_number": 1, "Цена": 1.005}])
-    newer = [{"РегНомер": "1", "Цена": 7}, {"РегНомер": "2", "Дата": "02.01.2020", "Заказ": {"ИНН": 5}}]
+    newer = [
+        {"РегНомер": "1", "Цена": 7},
+        {"РегНомер": "2", "Дата": "02.01.2020", "Заказ": {"ИНН": 5}},
+    ]
     refused = {"meta": {"status": "error"}, "data": {"Записи": newer}}
     pages = [(FIRM, "a", again), (FIRM, "b", json.dumps({"data": {"Записи": newer}}))]
-    pages += [(FIRM, "a", again), (FIRM, "c", json.dumps(refused)), ("", "d", again), ("9", "e", again)]
+    pages += [(FIRM, "a", again), (FIRM, "c", json.dumps(refused))]
+    pages += [("", "d", again), ("9", "e", again)]
     files = [(n, f"api/{inn}/44/x/{name}", None, text) for n, (inn, name, text) in enumerate(pages)]
     stored = [("1", "p", "K", None, date(2019, 1, 1), None, "open"), ("3",)]
     data_dir = save_tables(tmp_path, **STORED | {"raw_files": files, "contracts": stored})

@@ -63,7 +63,8 @@ def test_exact_quantiles(any_spark, skewed_rows):
 def test_none_of_many_hot_groups_takes_the_ordinary_route(splitting_spark):
     rows = splitting_spark.range(5000).select((F.col("id") % 500).alias("key"))
     hot = HotGroups.find(rows, ["key"])
-    assert (hot.sizes.count(), hot.inside(rows).count(), hot.outside(rows).count()) == (500, 5000, 0)
+    assert hot.sizes.count() == 500
+    assert (hot.inside(rows).count(), hot.outside(rows).count()) == (5000, 0)
     assert not HotGroups.find(rows, ["key"], above=10)
 
 

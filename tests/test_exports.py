@@ -11,7 +11,6 @@ from tenderscreen.schemas import EXPORT_KEYS, STAGED_FIELDS
 from tenderscreen.sources import exports, records
 from tests.building import (
     keyed,
-    rows_of,
     save_files,
     save_tables,
     stored_rows,
@@ -88,7 +87,7 @@ def test_doctypes_repeated_keys_and_numbers_are_no_reason_to_refuse_a_file(spark
     outside = f'<!DOCTYPE rows [<!ENTITY e SYSTEM "file://{save_files(tmp_path, {"e": "9"})}/e">]>'
     files = {
         "a.xml": '<?xml version="1.0"?><!DOCTYPE rows><rows><row><bid_id>1</bid_id></row></rows>',
-        "b.json": '[{"bid_id": "0", "bid_id": "2", "page": 1, "last": true, "price": 1.50e1}]',
+        "b.json": '[{"bid_id": "0", "bid_id": "2", "page": 1, "x": [{}], "price": 1.50e1}]',
         "c.xml": f"{outside}<rows><row><bid_id>&e;</bid_id></row></rows>",
     }
     assert tuples(parse(spark, files).staged(), "bid_id", "price") == [("1", None), ("2", "15.0")]

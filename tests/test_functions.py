@@ -65,9 +65,8 @@ def test_times_do_not_depend_on_the_session_zone(any_spark):
     )
     check(any_spark, cleaning.to_day, {"04.03.2021": date(2021, 3, 4), "2021-03-04 07:00:00": None})
     last_second = datetime(1969, 12, 31, 23, 59, 59, 999_999, tzinfo=UTC)
-    check(
-        any_spark, times.utc_text, {last_second: "1969-12-31 23:59:59.999999", None: None}, "a timestamp"
-    )
+    texts = {last_second: "1969-12-31 23:59:59.999999", None: None}
+    check(any_spark, times.utc_text, texts, "a timestamp")
 
 
 def test_pair_key_ignores_order_and_needs_both_ids(spark):

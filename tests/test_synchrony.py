@@ -148,7 +148,8 @@ def test_pooling_finds_a_habit_that_no_single_auction_shows(spark):
     chance = random.Random(6)
     logs = {f"habit {n}": ("XYXY", [0, 1, 60, 61]) for n in range(25)}
     for number in range(200):
-        logs[str(number)] = chance.choices("ABCDEFGH", k=8), [chance.uniform(0, 60) for _ in range(8)]
+        bidders = chance.choices("ABCDEFGH", k=8)
+        logs[str(number)] = bidders, [chance.uniform(0, 60) for _ in bidders]
     rows = checked_pooled_test(spark, logs)
     assert rows.pop(("X", "Y"))["q_value"] < 0.01
     # Of 28 independent pairs one may stand out by chance, but only if exact counting agrees.
