@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tenderscreen.llm.shipping import ship_library
 from tenderscreen.operators.common.graphs import connected_components
 from tenderscreen.operators.common.skew import lookup
 from tenderscreen.session import materialize, task_count
@@ -25,6 +26,7 @@ def link_members(members: DataFrame, compare: Comparison) -> DataFrame:
     neighbouring ``band``, each pair in exactly one tile. ``load`` is the share of a tile's side
     that it takes up. A tile returns at most one row per member, however many pairs link.
     """
+    ship_library()
     node_type = members.schema["node"].dataType.simpleString()
     tile = ["group", "rows", "columns"]
 

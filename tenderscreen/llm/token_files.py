@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tenderscreen.llm import range_coder, tokenizing
 from tenderscreen.llm.batches import offsets_of, slices, to_lists
 from tenderscreen.llm.rows import document_key
+from tenderscreen.llm.shipping import ship_library
 from tenderscreen.session import task_count
 
 # A frame is closed once it has this many ids. Its blocks are coded side by side.
@@ -52,6 +53,7 @@ def write_token_files(
     A null or empty text is just the end id. Every row is written, repeated ones too; null ids come
     last. Other columns are ignored. Each of the ``shards`` ranges of ids is one task and one file.
     """
+    ship_library()
     spark = docs.sparkSession
     tokenizer = tokenizing.share_tokenizer(spark, tokenizer_path)
 
@@ -121,6 +123,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
     ``ids`` holds little-endian unsigned 32-bit numbers. A damaged block fails the job.
     """
+    ship_library()
     frames = spark.read.schema(FRAMES).parquet(f"{path}/frames")
     shards = spark.read.schema(SHARDS).parquet(f"{path}/shards")
     return (

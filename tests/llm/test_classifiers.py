@@ -97,7 +97,8 @@ def test_lines_are_labelled_and_weighted_by_length(spark):
 
     good, bad = lines(200, True), lines(201, False, 3)
     mixed = (200, "\n".join([*good, "", *bad]))
-    found = {row["doc_id"]: row for row in rows_of(score_quality(odd_documents(spark, mixed), model))}
+    scored = score_quality(odd_documents(spark, mixed), model)
+    found = {row["doc_id"]: row for row in rows_of(scored)}
     verdicts = {line["number"]: line["good"] for line in found[200]["lines"]}
     assert verdicts == {number: number < 4 for number in (0, 1, 2, 3, 5, 6, 7)}
     share = len("".join(good)) / len("".join(good + bad))

@@ -33,7 +33,8 @@ def test_random_edits_at_every_length_match_brute_force(spark):
     def edited(line):
         for _ in range(generator.randint(0, 2)):
             at = generator.choice([0, len(line) // 2, len(line), generator.randint(0, len(line))])
-            line = line[:at] + generator.choice(["", "a", "😀"]) + line[at + generator.randint(0, 1) :]
+            inserted, deleted = generator.choice(["", "a", "😀"]), generator.randint(0, 1)
+            line = line[:at] + inserted + line[at + deleted :]
         return line + generator.choice(["", "", " \r"])
 
     lengths = [0, 1, 2, 3, 4, 9, 47, 48, 49, 50, 97, 384, 385, 392, 3200]

@@ -49,7 +49,8 @@ def test_each_stage_drops_its_own_cases_and_carries_odd_rows_and_columns(spark,
 
 
 def test_the_whole_run_packs_the_clean_documents(spark, data_dir):
-    assert sorted(row["doc_id"] for row in rows_of(corpus_pipeline.run(spark, data_dir))) == [11, 12]
+    packed = rows_of(corpus_pipeline.run(spark, data_dir))
+    assert sorted(row["doc_id"] for row in packed) == [11, 12]
 
 
 @pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES).values())

@@ -29,6 +29,7 @@ def test_classifier_is_right_on_held_out_documents(
     found = keyed(job(spark, medium_dir), "doc_id")
     assert found.keys() == {row["doc_id"] for row in stored_rows(medium_dir, "documents")}
     assert all(0 <= row["score"] <= 1 for row in found.values())
-    unseen = [row for row in stored_rows(medium_dir, truth_table) if found[row["doc_id"]]["held_out"]]
+    labelled = stored_rows(medium_dir, truth_table)
+    unseen = [row for row in labelled if found[row["doc_id"]]["held_out"]]
     right = sum(found[row["doc_id"]][prediction] == row[truth] for row in unseen)
     assert right / len(unseen) >= least_accuracy
