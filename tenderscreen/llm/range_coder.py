@@ -2,8 +2,8 @@
 
 Three predictions are mixed for each id: how often each id has occurred (order 0), which id last
 followed the previous one (order 1), and which last followed the previous two (order 2). The weights
-follow how often each prediction has been right. Everything starts afresh in
-each block and uses integers only, so any block decodes alone, on any machine.
+follow how often each prediction has been right. Everything starts afresh in each block and uses
+whole numbers only, so any block decodes alone, on any machine.
 
 Coding is serial within a block, so NumPy runs many blocks side by side, one id of each per step.
 
@@ -27,14 +27,14 @@ ID_LIMIT = 2**22
 HEADER = struct.Struct("<HHHI")
 
 _WIDE_GAP = 255
-# Chances are parts of 2**24. The coder's interval is 2**32 to 2**48 wide, and no id has less than
-# 2**8 parts, so one word per step always restores that width.
-_CHANCE_BITS, _LEAST_PARTS, _WORD_BITS, _WINDOW_WORDS = 24, 2**8, 16, 3
+# The coder's interval is 2**32 to 2**48 wide, and all counts and weights of a step add up to less
+# than 2**16, so one word per step always restores that width.
+_MOST_PARTS, _WORD_BITS, _WINDOW_WORDS = 2**16 - 2, 16, 3
 _NARROW, _WORD = 2.0**32, 2.0**_WORD_BITS
 # The steps at which the order-0 counts and the weights catch up with what has been coded.
 _UPDATES = frozenset([64, 256, 512, 1024, 2048])
 _PAIR_SLOTS = 2**11
-_PAIR_MULTIPLIER, _PAIR_MASK = np.int16(1265), np.int16(_PAIR_SLOTS - 1)
+_PAIR_MULTIPLIER, _PAIR_MASK = np.uint16(1265), np.uint16(_PAIR_SLOTS - 1)
 
 
 class CorruptBlock(ValueError):
@@ -44,20 +44,20 @@ class CorruptBlock(ValueError):
 class _Mixture:
     """The models of many blocks. A symbol is an id's rank among the distinct ids of its block.
 
-    A symbol's interval is its order-0 count times ``unit``, widened by the weight of each higher
-    order whose guess it is. Each block has two sets of weights, for when order 2 has just been
-    wrong and for when it has just been right.
+    A symbol's interval is as wide as its order-0 count plus the weight of each higher order whose
+    guess it is. Each block has two sets of weights, for when order 2 has just been wrong and for
+    when it has just been right.
     """
 
     def __init__(self, sizes: np.ndarray, symbols: np.ndarray):
         self.sizes, self.symbols, self.step, self.counted = sizes, symbols, 0, 0
         self.firsts, self.pair_tables = offsets_of(sizes)[:-1], np.arange(len(sizes)) * _PAIR_SLOTS
         # What is known of a symbol fits into one memory access, which is what a step waits for.
-        self.facts = np.zeros(sizes.sum(), np.int64)
+        self.facts = np.zeros(sizes.sum(), "<u8")
         self.below, self.counts, self.followers, _ = _columns(self.facts)
         self.counts[:] = 1
-        self.pair_followers = np.zeros(len(sizes) * _PAIR_SLOTS, np.int16)
-        self.guesses = np.zeros((2, len(sizes)), np.int16)
+        self.pair_followers = np.zeros(len(sizes) * _PAIR_SLOTS, np.uint16)
+        self.guesses = np.zeros((2, len(sizes)), np.uint16)
         self.last, self.context, self.pair = self.guesses[0].copy(), self.firsts, self.pair_tables
         # Whether each order was right at the step before; row 0 is for before the first step.
         self.hits = np.zeros((len(symbols) + 1, 2, len(sizes)), bool)
@@ -65,44 +65,46 @@ class _Mixture:
 
     def _update(self) -> None:
         recent = self.symbols[self.counted : self.step].T + self.firsts[:, None]
-        counts = self.counts + np.bincount(recent.ravel(), minlength=len(self.facts)).astype("i2")
+        counts = self.counts + np.bincount(recent.ravel(), minlength=len(self.facts)).astype("u2")
         self.counted, self.owners, totals = self.step, None, self.sizes + self.step
-        self.first_slots = offsets_of(totals)[:-1]
-        self.last_slots = self.first_slots + totals - 1
+        self.first_slots, self.last_slot = offsets_of(totals)[:-1], (totals - 1).astype(np.uint16)
         self.counts[:], self.below[:] = counts, self._within_blocks(counts)
 
         right_one, right_two = self.hits[1 : self.step + 1].swapaxes(0, 1)
         weights = []
         for cases in (~self.hits[: self.step, 1], self.hits[: self.step, 1]):
             seen, one, two = (
-                marks.sum(axis=0, dtype=np.int16)
+                marks.sum(axis=0, dtype=np.uint16).astype(np.int64)
                 for marks in (cases, cases & right_one & ~right_two, cases & right_two)
             )
-            share = (2**_CHANCE_BITS - _LEAST_PARTS * totals) // (seen + 2)
-            unit = (2**_CHANCE_BITS - share * (one + two)) // totals
-            weights.append(np.array([unit, share * one, share * two], np.int32))
+            # An order weighs against the counts as its hits do against the misses of both orders.
+            wanted = totals * (one + two) // (seen - one - two + 2)
+            both = np.minimum(wanted, _MOST_PARTS - totals)
+            first = both * one // np.maximum(one + two, 1)
+            weights.append(np.array([totals + both, first, both - first], np.uint16))
         self.after_miss, self.bonus = weights[0], weights[1] - weights[0]
         self._weigh(self.hits[self.step, 1])
 
     def _within_blocks(self, counts: np.ndarray) -> np.ndarray:
         """The sum of the counts before each symbol in its block. Overflows cancel out."""
-        before = np.cumsum(counts, dtype=np.int16) - counts
+        before = np.cumsum(counts, dtype=np.uint16) - counts
         return before - np.repeat(before[self.firsts], self.sizes)
 
     def _weigh(self, was_right: np.ndarray) -> None:
         chosen = self.after_miss + self.bonus * was_right
-        self.unit, self.weights = chosen[0], chosen[1:]
+        self.total, self.weights = chosen[0].astype(np.float64), chosen[1:]
 
     def symbol_at(self, point: np.ndarray) -> np.ndarray:
         """The symbol whose interval holds ``point``."""
-        spikes = self.unit * self.below[self.firsts + self.guesses]
         two_first = self.guesses[1] < self.guesses[0]
-        spikes += self.weights[::-1] * (two_first, ~two_first)
+        # Where each guess's weight begins. The cast keeps the lowest part of its facts, ``below``.
+        spikes = _pick(self.facts, self.firsts + self.guesses).astype(np.uint16)
+        spikes += self.weights[::-1] * np.array([two_first, ~two_first], np.uint16)
         widened = np.minimum(np.maximum(point, spikes) - spikes, self.weights)
-        slot = ((point - widened[0] - widened[1]) / self.unit).astype(np.intp)
+        slot = np.minimum(point - widened[0] - widened[1], self.last_slot)
         if self.owners is None:
             self.owners = np.repeat(self._within_blocks(np.ones_like(self.counts)), self.counts)
-        return self.owners[np.minimum(self.first_slots + slot, self.last_slots)]
+        return _pick(self.owners, self.first_slots + slot)
 
     def accept(self, symbol: np.ndarray) -> np.ndarray:
         """The start and size of the symbol's interval. The model learns from it and moves on."""
@@ -111,22 +113,29 @@ class _Mixture:
         self.step += 1
         self.context = self.firsts + symbol
         self.pair = self.pair_tables + ((self.last * _PAIR_MULTIPLIER + symbol) & _PAIR_MASK)
-        own = _columns(self.facts[self.context])
+        own = _columns(_pick(self.facts, self.context))
 
         hits = np.equal(self.guesses, symbol, out=self.hits[self.step])
-        passed = np.array([self.guesses < symbol, hits], np.int32)
+        passed = np.array([self.guesses < symbol, hits], np.uint16)
         widening = self.weights * passed
-        interval = self.unit * own[:2].astype(np.int32, "C") + widening[:, 0] + widening[:, 1]
+        interval = widening[:, 0] + widening[:, 1] + own[:2]
 
-        self.last, self.guesses[0], self.guesses[1] = symbol, own[2], self.pair_followers[self.pair]
+        self.last = symbol
+        self.guesses[0], self.guesses[1] = own[2], _pick(self.pair_followers, self.pair)
         self._weigh(passed[1, 1])
         if self.step in _UPDATES:
             self._update()
         return interval.astype(np.float64)
 
 
+def _pick(table: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """``table[places]`` for places that are known to be valid, in two thirds of the time."""
+    return table.take(places, mode="clip")
+
+
 def _columns(facts: np.ndarray) -> np.ndarray:
-    return facts.view(np.int16).reshape(-1, 4).T
+    """The four 16-bit parts of each number, lowest first."""
+    return facts.view("<u2").reshape(-1, 4).T
 
 
 def compress(ids: np.ndarray) -> list[bytes]:
@@ -136,14 +145,14 @@ def compress(ids: np.ndarray) -> list[bytes]:
     if not 0 <= ids.min() <= (highest := int(ids.max())) < ID_LIMIT:
         raise ValueError(f"Token ids must be from 0 to {ID_LIMIT - 1}")
     blocks = np.split(ids.astype("<u4", copy=False), range(BLOCK_IDS, len(ids), BLOCK_IDS))
-    symbols = np.zeros((len(blocks), len(blocks[0])), np.int16)
-    symbol_of, heads, sizes = np.empty(highest + 1, np.int16), [], []
+    symbols = np.zeros((len(blocks), len(blocks[0])), np.uint16)
+    symbol_of, heads, sizes = np.empty(highest + 1, np.uint16), [], []
     for row, block in zip(symbols, blocks):
         index, occurs = block.astype(np.intp), np.zeros(highest + 1, bool)
         occurs[index] = True
         alphabet = np.flatnonzero(occurs)
-        symbol_of[alphabet] = np.arange(len(alphabet), dtype=np.int16)
-        row[: len(block)] = symbol_of[index]
+        symbol_of[alphabet] = np.arange(len(alphabet), dtype=np.uint16)
+        row[: len(block)] = _pick(symbol_of, index)
         heads.append(_head(block, alphabet))
         sizes.append(len(alphabet))
     codes = _encode(_Mixture(np.array(sizes), symbols.T.copy()), len(blocks[-1]))
@@ -168,8 +177,8 @@ def _encode(model: _Mixture, last_length: int) -> list[bytes]:
     words = np.zeros((steps + _WINDOW_WORDS) * count, np.int32)
     at, low, width = np.arange(count), np.zeros(count), np.full(count, _NARROW * _WORD)
     for symbol in model.symbols:
+        part = np.floor(width / model.total)
         start, size = model.accept(symbol)
-        part = np.floor(width * 2.0**-_CHANCE_BITS)
         low, width = low + part * start, part * size
         is_narrow = width < _NARROW
         shifts = is_narrow.astype(np.float64)
@@ -197,7 +206,7 @@ def decompress(blocks: Sequence[bytes]) -> np.ndarray:
     if not blocks:
         return np.empty(0, "<u4")
     lengths, checksums, alphabets, codes = zip(*map(_parse, blocks))
-    symbols = np.empty((max(lengths), len(blocks)), np.int16)
+    symbols = np.empty((max(lengths), len(blocks)), np.uint16)
     _decode(_Mixture(np.array([len(alphabet) for alphabet in alphabets]), symbols), codes)
     decoded = [ids.take(row[:length]) for ids, row, length in zip(alphabets, symbols.T, lengths)]
     for number, (ids, checksum) in enumerate(zip(decoded, checksums)):
@@ -227,9 +236,9 @@ def _decode(model: _Mixture, codes: Sequence[np.ndarray]) -> None:
     for _ in range(_WINDOW_WORDS):
         at, offset = at + 1, offset * _WORD + words[at]
     for _ in range(len(model.symbols)):
-        part = np.floor(width * 2.0**-_CHANCE_BITS)
-        start, size = model.accept(model.symbol_at((offset / part).astype(np.int32)))
+        part = np.floor(width / model.total)
+        start, size = model.accept(model.symbol_at((offset / part).astype(np.uint16)))
         width = part * size
         offset, is_narrow = np.minimum(offset - part * start, width), width < _NARROW
-        zoom = is_narrow * (_WORD - 1) + 1
-        at, offset, width = at + is_narrow, offset * zoom + words[at] * is_narrow, width * zoom
+        zoom, word = is_narrow * (_WORD - 1) + 1, _pick(words, at) * is_narrow
+        at, offset, width = at + is_narrow, offset * zoom + word, width * zoom

@@ -87,7 +87,8 @@ class Encoder:
         entries = self._look_up(data, cuts)
         ends = offsets_of(entries["count"])
         sources = np.repeat(entries["start"] - ends[:-1], entries["count"]) + np.arange(ends[-1])
-        return np.asarray(self._ids).take(sources), np.diff(ends[np.searchsorted(cuts, bounds)])
+        ids = np.asarray(self._ids).take(sources, mode="clip")
+        return ids, np.diff(ends[np.searchsorted(cuts, bounds)])
 
     def _cuts(self, texts: list[bytes], data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Cut before a space and around a line feed that leads a word, and where letters give way
