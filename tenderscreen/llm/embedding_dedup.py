@@ -76,7 +76,7 @@ def _link(embeddings: DataFrame, min_cosine: float, tile_rows: int) -> DataFrame
     compare = partial(parallel_pairs, axes=principal_axes(members), min_cosine=min_cosine)
     tiled = members.withColumns({"band": F.lit(0), "load": F.lit(1 / tile_rows)})
     linked = members.select("name", "node", "copies").join(
-        link_members(tiled, compare), "node", "left"
+        link_members(tiled, members, compare), "node", "left"
     )
     return lookup(membership, linked, "name").select(
         "key",

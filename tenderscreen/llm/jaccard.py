@@ -82,7 +82,6 @@ def _link(texts: DataFrame, width: int, percent: int, tile_rows: int) -> DataFra
     suspects = _suspects(classes, described, percent).withColumnRenamed("node", "key")
     sets = materialize(
         with_texts(suspects, texts)
-        .dropDuplicates(["key"])
         .withColumnRenamed("key", "node")
         .select("node", "owner", "copies", "size", shingle_column(width).alias("values"))
     )
@@ -94,7 +93,7 @@ def _link(texts: DataFrame, width: int, percent: int, tile_rows: int) -> DataFra
             "load": F.greatest(F.col("size") / TILE_SHINGLES, F.lit(1 / tile_rows)),
         }
     )
-    links = link_members(members, partial(similar_pairs, percent=percent))
+    links = link_members(members, sets, partial(similar_pairs, percent=percent))
     return lookup(membership, classes.drop("size").join(links, "node", "left"), "set_id").select(
         "key",
         "size",
@@ -151,11 +150,14 @@ def _neighbourhoods(sets: DataFrame, percent: int) -> DataFrame:
         .agg(F.count("*").alias("uses"), F.min("owner").alias("first_owner"))
         .filter("uses > 1")
     )
-    # Counting from the commonest shingle needs no rows for those that no other set has.
-    commonest_first = Window.partitionBy("owner").orderBy(F.desc("uses"), "shingle")
+    # Shingles are ordered by their uses and first owner, so those that agree in both stand together
+    # and lead to the same edge. Counting from the commonest needs no rows for the unshared ones.
+    commonest_first = Window.partitionBy("owner").orderBy(F.desc("uses"), "first_owner")
     edges = (
         lookup(postings, shared, "shingle", "inner")
-        .withColumn("rarer", F.col("size") - F.row_number().over(commonest_first))
+        .groupBy("owner", "size", "uses", "first_owner")
+        .count()
+        .withColumn("rarer", F.col("size") - F.sum("count").over(commonest_first))
         .filter(F.col("rarer") <= _may_lack(percent))
         .select(F.col("owner").alias("a"), F.col("first_owner").alias("b"))
         .distinct()

@@ -44,13 +44,14 @@ def annotate(df: DataFrame, key: Column, findings: DataFrame, **results: Column)
 def with_texts(chosen: DataFrame, texts: DataFrame) -> DataFrame:
     """Join the ``text`` to rows that are about a small share of the documents, by their ``key``.
 
-    As long as the hashes of the chosen texts can be broadcast, no other text is shuffled.
+    As long as the hashes of the chosen texts can be broadcast, no other text is shuffled. Repeated
+    documents count once.
     """
     chosen, (count,) = materialize_measured(chosen, count=F.count("*"))
     if count <= BROADCAST_HASHES:
         hashes = F.broadcast(chosen.select(F.col("key.content").alias("wanted")))
         texts = texts.join(hashes, F.col("key.content") == F.col("wanted"), "left_semi")
-    return texts.join(chosen, "key")
+    return texts.dropDuplicates(["key"]).join(chosen, "key")
 
 
 def fingerprint(*parts: ColumnOrName) -> Column:

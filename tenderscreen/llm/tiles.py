@@ -18,13 +18,14 @@ Comparison = Callable[[pa.ListArray, pa.ListArray, np.ndarray], np.ndarray]
 """Given the values of a tile's rows and columns and a matrix of pairs to try, those that link."""
 
 
-def link_members(members: DataFrame, compare: Comparison) -> DataFrame:
+def link_members(members: DataFrame, values: DataFrame, compare: Comparison) -> DataFrame:
     """For each ``node`` that has links: ``n_links`` and the smallest node of its ``component``.
 
-    A member is a ``node`` with its ``values``, and stands for a number of equal ``copies``, which
-    the links of others count. It is compared with the members of its ``group`` in the same or a
-    neighbouring ``band``, each pair in exactly one tile. ``load`` is the share of a tile's side
-    that it takes up. A tile returns at most one row per member, however many pairs link.
+    A member is a ``node`` that stands for a number of equal ``copies``, which the links of others
+    count. It is compared with the members of its ``group`` in the same or a neighbouring ``band``,
+    each pair in exactly one tile. ``load`` is the share of a tile's side that it takes up. Its
+    bulky ``values`` are joined from their own table only once it has been dealt to its tiles. A
+    tile returns at most one row per member, however many pairs link.
     """
     ship_library()
     node_type = members.schema["node"].dataType.simpleString()
@@ -35,6 +36,7 @@ def link_members(members: DataFrame, compare: Comparison) -> DataFrame:
 
     links = materialize(
         _deal(members)
+        .join(values.select("node", "values"), "node")
         .repartition(task_count(members.sparkSession), *tile)
         .groupBy(*tile)
         .applyInArrow(summarise, f"a {node_type}, b {node_type}, n_links long")
@@ -69,7 +71,6 @@ def _deal(members: DataFrame) -> DataFrame:
             (own >= other).alias("is_column"),
             "node",
             "copies",
-            "values",
         )
     )
 
