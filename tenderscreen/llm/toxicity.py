@@ -56,8 +56,10 @@ STEEPNESS = 4.0
 
 STEM_LENGTHS = range(3, 9)
 # A learnt term is this many times as frequent in toxic texts, with this log-likelihood ratio.
-MIN_LIFT = 4.0
-MIN_EVIDENCE = 8.0
+MIN_LIFT, MIN_EVIDENCE = 4.0, 8.0
+# From these on it is beyond doubt and starts like a seed term. Otherwise the fit would drop it
+# wherever another term happens to explain the same training texts.
+SURE_LIFT, SURE_EVIDENCE = 100.0, 50.0
 
 
 @dataclass(frozen=True)
@@ -168,7 +170,7 @@ def fit_lexicon(
             return seed
         mined = _telling_terms(words, toxic / (toxic + clean), max_terms)
         known = set(_patterns([*seed.weights, *seed.exceptions]))
-        fresh = {term: 0.0 for term, text in zip(mined, _patterns(mined)) if text not in known}
+        fresh = {t: mined[t] for t, text in zip(mined, _patterns([*mined])) if text not in known}
         return _reweighed(replace(seed, weights={**seed.weights, **fresh}), sample)
 
 
@@ -196,8 +198,8 @@ def _word_counts(sample: DataFrame) -> DataFrame:
     )
 
 
-def _telling_terms(words: DataFrame, toxic_share: float, max_terms: int) -> list[str]:
-    """The words and stems that stand in toxic texts far more often than chance allows."""
+def _telling_terms(words: DataFrame, toxic_share: float, max_terms: int) -> dict[str, float]:
+    """The words and stems that chance cannot have put into toxic texts, with starting weights."""
     stems = [
         F.when(F.length("word") >= length, F.concat(F.substring("word", 1, length), F.lit("*")))
         for length in STEM_LENGTHS
@@ -207,14 +209,19 @@ def _telling_terms(words: DataFrame, toxic_share: float, max_terms: int) -> list
         F.coalesce(count * F.log(count / ((toxic + clean) * share)), F.lit(0))
         for count, share in ((toxic, toxic_share), (clean, 1 - toxic_share))
     )
+
+    def reaches(lift: float, least_evidence: float) -> Column:
+        is_lifted = toxic / toxic_share >= lift * clean / (1 - toxic_share)
+        return is_lifted & (evidence >= least_evidence)
+
     strongest = (
         words.withColumn("term", F.explode(F.array_compact(F.array("word", *stems))))
         .groupBy("term")
         .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
-        .filter(toxic / toxic_share >= MIN_LIFT * clean / (1 - toxic_share))
-        .filter(evidence >= MIN_EVIDENCE)
+        .filter(reaches(MIN_LIFT, MIN_EVIDENCE))
         .orderBy(evidence.desc(), "term")
         .limit(max_terms)
+        .select("term", "toxic", reaches(SURE_LIFT, SURE_EVIDENCE))
         .collect()
     )
     # A stem is needlessly broad if a narrower term covers all its toxic uses.
@@ -224,7 +231,7 @@ def _telling_terms(words: DataFrame, toxic_share: float, max_terms: int) -> list
         for length in STEM_LENGTHS
         if f"{term[:length]}*" != term
     }
-    return [term for term, uses, _ in strongest if (term, uses) not in broad]
+    return {term: float(is_sure) for term, uses, is_sure in strongest if (term, uses) not in broad}
 
 
 def _reweighed(
