@@ -147,15 +147,16 @@ def compress(ids: np.ndarray) -> list[bytes]:
     blocks = np.split(ids.astype("<u4", copy=False), range(BLOCK_IDS, len(ids), BLOCK_IDS))
     symbols = np.zeros((len(blocks), len(blocks[0])), np.uint16)
     symbol_of, heads, sizes = np.empty(highest + 1, np.uint16), [], []
-    for row, block in zip(symbols, blocks):
+    for number, block in enumerate(blocks):
         index, occurs = block.astype(np.intp), np.zeros(highest + 1, bool)
         occurs[index] = True
         alphabet = np.flatnonzero(occurs)
         symbol_of[alphabet] = np.arange(len(alphabet), dtype=np.uint16)
-        row[: len(block)] = _pick(symbol_of, index)
+        symbols[number, : len(block)] = _pick(symbol_of, index)
         heads.append(_head(block, alphabet))
         sizes.append(len(alphabet))
-    codes = _encode(_Mixture(np.array(sizes), symbols.T.copy()), len(blocks[-1]))
+    symbols = symbols.T.copy()
+    codes = _encode(_Mixture(np.array(sizes), symbols), len(blocks[-1]))
     return [head + code for head, code in zip(heads, codes)]
 
 
@@ -192,7 +193,8 @@ def _encode(model: _Mixture, last_length: int) -> list[bytes]:
         at, low = at + count, low * _WORD
 
     # A word may have overflowed into the one before it; a block's first word never does.
-    over = np.flatnonzero(words >> _WORD_BITS)
+    words = words[: at.max()]
+    over = np.flatnonzero(words >= 2**_WORD_BITS)
     while len(over):
         words[over] -= 2**_WORD_BITS
         words[over - count] += 1

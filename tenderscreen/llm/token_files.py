@@ -9,6 +9,7 @@ shard in the whole stream. It is written last, so a store that has it is complet
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -17,13 +18,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tenderscreen.llm import range_coder, tokenizing
-from tenderscreen.llm.batches import offsets_of, slices, to_lists
+from tenderscreen.llm.batches import offsets_of, slices
 from tenderscreen.llm.rows import document_key
 from tenderscreen.llm.shipping import ship_library
-from tenderscreen.session import task_count
 
 # A frame is closed once it has this many ids. Its blocks are coded side by side.
-FRAME_IDS = 2**23
+FRAME_IDS = 7_000_000
 FRAMES = (
     "shard int, offset long, n_ids long, doc_ids array<long>, lengths array<long>, "
     "blocks array<binary>"
@@ -37,7 +37,7 @@ _PARQUET_OPTIONS = {
     "parquet.page.size.row.check.min": "1",
 }
 
-_Run = tuple[pa.Array, np.ndarray, np.ndarray]
+_Run = tuple[list[int | None], list[int], np.ndarray]
 """Consecutive documents: their ids, their lengths, and all their token ids in a row."""
 
 
@@ -46,16 +46,18 @@ def write_token_files(
     path: str,
     end_id: int,
     tokenizer_path: str | None = None,
-    shards: int | None = None,
+    shard_documents: int = 20_000,
 ) -> None:
     """Encode every text, append ``end_id`` to it, and write a new store at ``path``.
 
     A null or empty text is just the end id. Every row is written, repeated ones too; null ids come
-    last. Other columns are ignored. Each of the ``shards`` ranges of ids is one task and one file.
+    last. Other columns are ignored. A shard is one task and one file, of about ``shard_documents``
+    or of as few as it takes to keep all cores busy.
     """
     ship_library()
     spark = docs.sparkSession
     tokenizer = tokenizing.share_tokenizer(spark, tokenizer_path)
+    shards = max(-(-docs.count() // shard_documents), spark.sparkContext.defaultParallelism)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         runs = _tokenized(batches, tokenizing.encoder_for(tokenizer.value), end_id)
@@ -64,7 +66,7 @@ def write_token_files(
     (
         docs.select(document_key(), "text")
         .select("key.*", "text")
-        .repartitionByRange(shards or task_count(spark), "has_no_id", "id", "content")
+        .repartitionByRange(shards, "has_no_id", "id", "content")
         .sortWithinPartitions("has_no_id", "id", "content")
         .select("id", "text")
         .mapInArrow(encode, FRAMES)
@@ -81,41 +83,36 @@ def _tokenized(
     batches: Iterable[pa.RecordBatch], encoder: tokenizing.Encoder, end_id: int
 ) -> Iterator[_Run]:
     for batch in batches:
-        doc_ids = batch["id"]
+        doc_ids = iter(batch["id"].to_pylist())
         for texts in slices(batch["text"]):
             ids, lengths = encoder.encode(texts)
-            # A copy, so that the run does not keep the whole batch of texts in memory.
-            own, doc_ids = pa.concat_arrays([doc_ids[: len(texts)]]), doc_ids[len(texts) :]
-            yield own, lengths + 1, np.insert(ids, np.cumsum(lengths), end_id)
+            ended = np.insert(ids, np.cumsum(lengths), end_id)
+            yield list(islice(doc_ids, len(texts))), (lengths + 1).tolist(), ended
 
 
 def _frames(runs: Iterator[_Run], shard: int) -> Iterator[pa.RecordBatch]:
     offset = 0
-    while gathered := _next_frame(runs):
-        doc_ids, lengths, ids = gathered
-        blocks = range_coder.compress(ids)
-        yield pa.record_batch(
-            {
-                "shard": pa.array([shard], pa.int32()),
-                "offset": [offset],
-                "n_ids": [len(ids)],
-                "doc_ids": to_lists(doc_ids, [len(doc_ids)]),
-                "lengths": to_lists(lengths, [len(lengths)]),
-                "blocks": [blocks],
-            }
-        )
-        offset += len(ids)
-
-
-def _next_frame(runs: Iterator[_Run]) -> _Run | None:
-    taken, size = [], 0
-    while size < FRAME_IDS and (run := next(runs, None)):
-        taken.append(run)
-        size += len(run[2])
-    if not taken:
+    while frame := _next_frame(runs):
+        yield pa.record_batch({"shard": pa.array([shard], pa.int32()), "offset": [offset], **frame})
+        offset += frame["n_ids"][0]
+
+
+def _next_frame(runs: Iterator[_Run]) -> dict | None:
+    doc_ids, lengths, ids = [], [], bytearray()
+    for own_doc_ids, own_lengths, own_ids in runs:
+        doc_ids += own_doc_ids
+        lengths += own_lengths
+        ids += own_ids.data
+        if len(ids) >= FRAME_IDS * own_ids.itemsize:
+            break
+    if not ids:
         return None
-    doc_ids, lengths, ids = zip(*taken)
-    return pa.concat_arrays(doc_ids), np.concatenate(lengths), np.concatenate(ids)
+    return {
+        "n_ids": [sum(lengths)],
+        "doc_ids": pa.array([doc_ids], pa.list_(pa.int64())),
+        "lengths": [lengths],
+        "blocks": [range_coder.compress(np.frombuffer(ids, np.uint32))],
+    }
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:

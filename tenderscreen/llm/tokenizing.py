@@ -24,9 +24,9 @@ from tokenizers.pre_tokenizers import ByteLevel
 from tenderscreen.llm.batches import map_texts, offsets_of
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-# The memory of one process: 48 MB of slots and 32 MB of ids. It is emptied when those are used up.
+# The memory of one process: 48 MB of slots, and so many bytes of ids, beyond which it starts anew.
 SLOT_BITS = 20
-REMEMBERED_IDS = 2**23
+REMEMBERED_BYTES = 2**25
 
 # A piece shorter than this is its own key, with its length in the last byte.
 _KEY_BYTES = 16
@@ -75,11 +75,12 @@ class Encoder:
         self._forget()
 
     def _forget(self) -> None:
-        (self._newer, self._older), self._ids = np.zeros((2, 2**SLOT_BITS), _ENTRY), array("I")
+        self._newer, self._older = np.zeros((2, 2**SLOT_BITS), _ENTRY)
+        self._ids = array("H" if max(self._tokenizer.get_vocab().values()) < 2**16 else "I")
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, without special tokens added, and how many each has."""
-        if len(self._ids) > REMEMBERED_IDS:
+        if len(self._ids) * self._ids.itemsize > REMEMBERED_BYTES:
             self._forget()
         raw = texts.cast(pa.large_binary()).to_pylist()
         data, bounds = b"".join([*raw, bytes(_KEY_BYTES)]), offsets_of(list(map(len, raw)))
@@ -87,7 +88,7 @@ class Encoder:
         entries = self._look_up(data, cuts)
         ends = offsets_of(entries["count"])
         sources = np.repeat(entries["start"] - ends[:-1], entries["count"]) + np.arange(ends[-1])
-        ids = np.asarray(self._ids).take(sources, mode="clip")
+        ids = np.asarray(self._ids).take(sources, mode="clip").astype(np.uint32)
         return ids, np.diff(ends[np.searchsorted(cuts, bounds)])
 
     def _cuts(self, texts: list[bytes], data: np.ndarray, bounds: np.ndarray) -> np.ndarray:

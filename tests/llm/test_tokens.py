@@ -32,7 +32,7 @@ def ids_of():
 @pytest.mark.parametrize("name", [tokenizing.DEFAULT_TOKENIZER, "word_bpe_49k.json"])
 def test_remembered_pieces_give_the_ids_of_the_whole_text(monkeypatch, name):
     monkeypatch.setattr(tokenizing, "SLOT_BITS", 8)
-    monkeypatch.setattr(tokenizing, "REMEMBERED_IDS", 5000)
+    monkeypatch.setattr(tokenizing, "REMEMBERED_BYTES", 10_000)
     generator = random.Random(6)
     atoms = [*"  \n\n\t\r\x00\x1c\x85\xa0 　'.1é×÷яж中😀́", "'s", "'ll", "the", "X", "ab" * 7]
     tokenizer, encoder = Tokenizer.from_str(definition(name)), tokenizing.Encoder(definition(name))
@@ -92,8 +92,17 @@ def test_the_files_hold_every_document_in_order(spark, small_dir, ids_of):
     ]
 
 
+def test_a_shard_of_many_frames_keeps_its_offsets(monkeypatch):
+    monkeypatch.setattr(token_files, "FRAME_IDS", 5)
+    runs = iter([([doc], [doc], np.full(doc, doc, np.uint32)) for doc in (2, 4, 9, 1)])
+    frames = [frame.drop_columns(["shard", "n_ids"]) for frame in token_files._frames(runs, 0)]
+    read = pa.Table.from_batches(token_files._documents(frames))
+    assert (len(frames), read["start"].to_pylist()) == (3, [0, 2, 6, 15])
+
+
 def test_odd_rows_round_trip_through_the_files(spark, tmp_path, ids_of):
-    token_files.write_token_files(odd_documents(spark), f"{tmp_path}/odd", end_id=70_000, shards=3)
+    docs = odd_documents(spark)
+    token_files.write_token_files(docs, f"{tmp_path}/odd", end_id=70_000, shard_documents=2)
     found = rows_of(token_files.read_token_files(spark, f"{tmp_path}/odd").orderBy("start"))
     assert [row["doc_id"] for row in found] == [1, 2, 3, 4, 4, 5, 5, 6, 7, None, None]
     assert [row["start"] for row in found[1:]] == [*accumulate(r["n_tokens"] for r in found[:-1])]
