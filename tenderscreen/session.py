@@ -11,7 +11,7 @@ from functools import wraps
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 
 from tenderscreen.sources import storage
 
@@ -146,10 +146,13 @@ def keeps_only_result(operator: Callable[..., DataFrame]) -> Callable[..., DataF
 
 
 def materialize_measured(df: DataFrame, **totals: Column) -> tuple[DataFrame, Row]:
-    """:func:`materialize` a DataFrame and, in the same pass, take totals for the next step."""
-    seen = Observation()
-    stored = materialize(df.observe(seen, *[total.alias(name) for name, total in totals.items()]))
-    return stored, Row(**seen.get)
+    """:func:`materialize` a DataFrame and take one row of totals, which decide the next step.
+
+    An ``Observation`` would save the second job, but in Spark 4.1 it leaves the session unable to
+    serialize, and with it every fitted model that has a training summary.
+    """
+    stored = materialize(df)
+    return stored, stored.agg(*[total.alias(name) for name, total in totals.items()]).first()
 
 
 def concurrently(

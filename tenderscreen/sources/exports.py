@@ -146,7 +146,7 @@ def judge_files(split: DataFrame, layout: Layout = Layout()) -> DataFrame:
 
 @dataclass(frozen=True)
 class Exports:
-    """Files that have been read once: the verdict on each, and the records of the sound ones."""
+    """Files that have been read once: what is known of each, and the records of the sound ones."""
 
     split: DataFrame
     layout: Layout

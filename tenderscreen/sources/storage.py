@@ -47,6 +47,12 @@ def last_match(spark: SparkSession, pattern: str) -> str | None:
     return found[len(found) - 1].getPath().toString() if found else None
 
 
+def names_matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The names of the files and folders that match a glob pattern."""
+    file_system, location = _locate(spark, pattern)
+    return [found.getPath().getName() for found in file_system.globStatus(location) or ()]
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Make a folder with a new, random name inside ``parent``, and remove only it afterwards."""

@@ -14,7 +14,7 @@ import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderscreen.operators.common.skew import union_all
@@ -27,6 +27,7 @@ BUCKETS_SETTING = "spark.tenderscreen.buckets"
 NEIGHBOURLY_CHARACTERS = 3
 
 _BUCKET = "_bucket"
+_BATCH_IDS = {"batch_id", "source_batch_id"}
 
 
 @dataclass(frozen=True)
@@ -136,18 +137,11 @@ class Warehouse:
         table = self.tables.get(name)
         return self._read(table, table.buckets_of(keys)) if table and table.key else self.get(name)
 
-    def newest_batch(self, names: Iterable[str]) -> int:
+    def newest_batch(self, names: Sequence[str]) -> int:
         """The highest batch id in these tables; 0 if there is none. Only a seed's are scanned."""
-        known, unpublished = [0], []
-        for name in names:
-            if name in self.tables:
-                known.append(self.tables[name].newest_batch)
-            elif name in self:
-                rows = self[name]
-                unpublished.append(rows.select(_batch_id(rows)))
-        if unpublished:
-            known.append(union_all(unpublished).agg(F.max("batch_id")).first()[0] or 0)
-        return max(known)
+        noted = [self.tables[name].newest_batch for name in names if name in self.tables]
+        seeded = [self[name] for name in names if name not in self.tables and name in self]
+        return max([*noted, _newest_batch(seeded)])
 
     def with_progress(self, stream: str, delivery: int) -> Warehouse:
         """Note how far a stream has got. The note is saved by, and only with, the next publish."""
@@ -199,15 +193,16 @@ class Warehouse:
         return _Table(schema, key, buckets if key else 1)
 
     def _write(self, table: _Table, rows: DataFrame, folder: str) -> _Table:
-        rows, seen = rows.select("*", table.bucket()), Observation()
+        path, bucketed = f"{self.root}/{folder}", rows.select("*", table.bucket())
         if table.key:
-            rows = rows.hint("rebalance", _BUCKET)
-        totals = F.collect_set(_BUCKET).alias("buckets"), F.max(_batch_id(rows)).alias("batch")
-        rows.observe(seen, *totals).write.parquet(f"{self.root}/{folder}", partitionBy=_BUCKET)
+            bucketed = bucketed.hint("rebalance", _BUCKET)
+        bucketed.write.parquet(path, partitionBy=_BUCKET)
         folders = dict(table.folders)
-        for bucket in seen.get["buckets"]:
-            folders[bucket] = [*folders.get(bucket, ()), f"{folder}/{_BUCKET}={bucket}"]
-        newest_batch = max(table.newest_batch, seen.get["batch"] or 0)
+        for name in storage.names_matching(self.spark, f"{path}/{_BUCKET}=*"):
+            bucket = name.removeprefix(f"{_BUCKET}=")
+            folders[bucket] = [*folders.get(bucket, ()), f"{folder}/{name}"]
+        written = self.spark.read.schema(rows.schema).parquet(path)
+        newest_batch = max(table.newest_batch, _newest_batch([written]))
         return replace(table, folders=folders, newest_batch=newest_batch)
 
     def _read(self, table: _Table, buckets: Iterable[str]) -> DataFrame:
@@ -218,9 +213,9 @@ class Warehouse:
         return reader.parquet(*paths, recursiveFileLookup=True)
 
 
-def _batch_id(rows: DataFrame) -> Column:
-    names = [name for name in ("source_batch_id", "batch_id") if name in rows.columns]
-    return F.coalesce(*names, F.lit(0)).alias("batch_id")
+def _newest_batch(tables: Iterable[DataFrame]) -> int:
+    ids = [df.select(df[name].alias("id")) for df in tables for name in _BATCH_IDS & {*df.columns}]
+    return (union_all(ids).agg(F.max("id")).first()[0] or 0) if ids else 0
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
