@@ -50,6 +50,19 @@ def default_setting(spark: SparkSession, name: str) -> None:
         spark.conf.set(name, RECOMMENDED_SETTINGS[name])
 
 
+@contextmanager
+def temporary_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Apply a setting for the length of a block, unless the session has its own."""
+    if spark.conf.get(name, None) is not None:
+        yield
+        return
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks a stage gets when its cost is not visible from the size of its input."""
     cores = spark.sparkContext.defaultParallelism
@@ -119,27 +132,17 @@ def temporary_steps(spark: SparkSession) -> Iterator[None]:
             context.setLocalProperty(_STEPS_PROPERTY, outer)
 
 
-@contextmanager
-def _prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop a step's shuffle files when it ends, not at some later garbage collection."""
-    if spark.conf.get(_SHUFFLE_CLEANUP, None) is not None:
-        yield
-        return
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.unset(_SHUFFLE_CLEANUP)
-
-
 def keeps_only_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """Decorate an operator of many steps: its result is materialized, and its steps cleared."""
+    """Decorate an operator of many steps: its result is materialized, and its steps cleared.
+
+    Each step's shuffle files go as soon as it ends, instead of at some later garbage collection.
+    """
 
     @wraps(operator)
     def run(df: DataFrame, *arguments, **options) -> DataFrame:
         spark = df.sparkSession
         path = step_folder(spark)
-        with temporary_steps(spark), _prompt_shuffle_cleanup(spark):
+        with temporary_steps(spark), temporary_setting(spark, _SHUFFLE_CLEANUP, "true"):
             return _store(operator(df, *arguments, **options), spark, path)
 
     return run
