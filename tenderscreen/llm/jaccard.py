@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
+from tenderscreen.functions.columns import or_zero
 from tenderscreen.llm.batches import (
     from_lists,
     map_texts,
@@ -33,11 +34,12 @@ from tenderscreen.llm.batches import (
     to_structs,
 )
 from tenderscreen.llm.rows import annotate, document_key, with_texts
+from tenderscreen.llm.sharing import count_shared
 from tenderscreen.llm.shingles import shingle_column, shingle_sets
 from tenderscreen.llm.tiles import link_members
 from tenderscreen.operators.common.graphs import connected_components
 from tenderscreen.operators.common.skew import lookup
-from tenderscreen.session import keeps_only_result, materialize
+from tenderscreen.session import keeps_only_result, materialize, materialize_measured
 
 # One side of a tile holds about this many shingles at most.
 TILE_SHINGLES = 2**20
@@ -70,16 +72,22 @@ def jaccard_join(
 
 @keeps_only_result
 def _link(texts: DataFrame, width: int, percent: int, tile_rows: int) -> DataFrame:
-    described = materialize(
-        texts.select("key", _describe(width, percent).alias("set")).select("key", "set.*")
+    described = texts.select("key", _describe(width, percent).alias("set")).select("key", "set.*")
+    membership, (probes,) = materialize_measured(
+        described.withColumn("probes", F.size("probes")).distinct(), probes=F.sum("probes")
     )
-    membership = described.select("key", "set_id", "size").distinct()
     classes = materialize(
         membership.filter("size > 0")
-        .groupBy("set_id", "size")
+        .groupBy("set_id", "size", "probes")
         .agg(F.min("key").alias("node"), F.count("*").alias("copies"))
     )
-    suspects = _suspects(classes, described, percent).withColumnRenamed("node", "key")
+    # The probes are computed a second time: stored, they would take as much room as the texts.
+    shared = count_shared(described.select(_owner(), F.col("probes").alias("hashes")), probes or 0)
+    suspects = (
+        classes.select(F.col("node").alias("key"), _owner(), "copies", "size", "probes")
+        .join(shared, "owner", "left")
+        .filter(F.col("probes") - or_zero("shared") <= _may_lack(percent))
+    )
     sets = materialize(
         with_texts(suspects, texts)
         .withColumnRenamed("key", "node")
@@ -97,7 +105,7 @@ def _link(texts: DataFrame, width: int, percent: int, tile_rows: int) -> DataFra
     return lookup(membership, classes.drop("size").join(links, "node", "left"), "set_id").select(
         "key",
         "size",
-        (F.coalesce("copies", F.lit(1)) - 1 + F.coalesce("n_links", F.lit(0))).alias("n_links"),
+        (F.coalesce("copies", F.lit(1)) - 1 + or_zero("n_links")).alias("n_links"),
         F.coalesce("component", "node", "key").alias("component"),
     )
 
@@ -127,19 +135,9 @@ def _may_lack(percent: int) -> Column:
     return F.floor(F.col("size") * (100 - percent) / 100)
 
 
-def _suspects(classes: DataFrame, described: DataFrame, percent: int) -> DataFrame:
-    """The sets that their probes cannot clear. ``owner`` is a short form of the ``set_id``."""
-    owner = F.xxhash64("set_id").alias("owner")
-    unshared = (
-        described.select(owner, F.explode("probes").alias("shingle"))
-        .groupBy("shingle")
-        .agg(F.min("owner").alias("owner"), F.max("owner").alias("last_owner"))
-        .filter(F.col("owner") == F.col("last_owner"))
-        .groupBy("owner")
-        .agg(F.count("*").alias("unshared"))
-    )
-    counted = classes.select("node", "copies", "size", owner).join(unshared, "owner", "left")
-    return counted.filter(F.coalesce("unshared", F.lit(0)) <= _may_lack(percent))
+def _owner() -> Column:
+    """A short form of the ``set_id``."""
+    return F.xxhash64("set_id").alias("owner")
 
 
 def _neighbourhoods(sets: DataFrame, percent: int) -> DataFrame:

@@ -1,11 +1,13 @@
 """The shingle join and the embedding join, against comparing all pairs."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
 import pytest
 
+from tenderscreen.llm import sharing
 from tenderscreen.llm.embedding_dedup import dedup_embeddings, principal_axes
 from tenderscreen.llm.jaccard import jaccard_join
 from tests.building import keyed, rows_of, table, tuples
@@ -74,6 +76,19 @@ def test_the_threshold_is_inclusive_and_odd_rows_have_their_place(spark):
     )
 
 
+def test_shared_hashes_are_counted_and_a_common_one_is_spread_over_buckets(spark):
+    generator = random.Random(10)
+    pool = [generator.getrandbits(63) for _ in range(3000)]
+    sets = {owner: [pool[0], *generator.sample(pool[1:], 20)] for owner in pool[:200]}
+    uses = Counter(value for hashes in sets.values() for value in hashes)
+    rows = table(spark, "owner long, hashes array<long>", list(sets.items())).repartition(7)
+    assert dict(tuples(sharing.count_shared(rows, 0))) == {
+        owner: sum(uses[value] > 1 for value in hashes) for owner, hashes in sets.items()
+    }
+    salted, _ = sharing._salted(np.full(200, pool[0]), np.array(pool[1:201]))
+    assert np.sum(salted == pool[0]) == 2
+
+
 def test_embedding_links_match_all_pairs(spark):
     generator = np.random.default_rng(5)
     centres = generator.normal(size=(6, 80)) * np.linspace(2, 0.2, 80)
