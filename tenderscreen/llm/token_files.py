@@ -21,9 +21,10 @@ from tenderscreen.llm import range_coder, tokenizing
 from tenderscreen.llm.batches import offsets_of, slices
 from tenderscreen.llm.rows import document_key
 from tenderscreen.llm.shipping import ship_library
+from tenderscreen.session import temporary_setting
 
 # A frame is closed once it has this many ids. Its blocks are coded side by side.
-FRAME_IDS = 7_000_000
+FRAME_IDS = 5_500_000
 FRAMES = (
     "shard int, offset long, n_ids long, doc_ids array<long>, lengths array<long>, "
     "blocks array<binary>"
@@ -63,16 +64,17 @@ def write_token_files(
         runs = _tokenized(batches, tokenizing.encoder_for(tokenizer.value), end_id)
         return _frames(runs, TaskContext.get().partitionId())
 
-    (
+    frames = (
         docs.select(document_key(), "text")
         .select("key.*", "text")
         .repartitionByRange(shards, "has_no_id", "id", "content")
         .sortWithinPartitions("has_no_id", "id", "content")
         .select("id", "text")
         .mapInArrow(encode, FRAMES)
-        .write.options(**_PARQUET_OPTIONS)
-        .parquet(f"{path}/frames")
     )
+    # Texts reach the task in small batches, which leaves its memory to the tokenizer and the coder.
+    with temporary_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", "4m"):
+        frames.write.options(**_PARQUET_OPTIONS).parquet(f"{path}/frames")
     frames = spark.read.schema(FRAMES).parquet(f"{path}/frames")
     sizes = frames.groupBy("shard").agg(F.sum("n_ids").alias("n_ids"))
     start = F.sum("n_ids").over(Window.orderBy("shard")) - F.col("n_ids")
