@@ -14,13 +14,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tenderscreen.llm.rows import annotate, document_key, indices, let
+from tenderscreen.llm.rows import BROADCAST_HASHES, annotate, document_key, indices, let, with_texts
 from tenderscreen.operators.common.skew import lookup
 from tenderscreen.session import keeps_only_result, materialize, materialize_measured
 
 SHINGLE_WORDS = 4
-# Up to this many 8-byte benchmark shingles are broadcast; more are joined through a shuffle.
-BROADCAST_SHINGLES = 8_000_000
 
 _SEPARATORS = "".join(character for character in map(chr, range(128)) if not character.isalnum())
 
@@ -56,11 +54,14 @@ def find_contamination(
 @keeps_only_result
 def _overlaps(texts: DataFrame, benchmark: DataFrame, window_words: int) -> DataFrame:
     windows = materialize(_windows(benchmark, window_words))
-    tokens, (count, widths) = materialize_measured(
-        _window_shingles(windows), count=F.count("*"), widths=F.collect_set("width")
+    tokens = _window_shingles(windows)
+    shingles, (count, widths) = materialize_measured(
+        tokens.select("shingle", "width").distinct(),
+        count=F.count("*"),
+        widths=F.collect_set("width"),
     )
-    wanted = tokens.select("shingle", F.lit(True).alias("wanted")).distinct()
-    if count <= BROADCAST_SHINGLES:
+    wanted = shingles.select("shingle", F.lit(True).alias("wanted"))
+    if count <= BROADCAST_HASHES:
         wanted = F.broadcast(wanted)
     scanned = materialize(_scan(texts, wanted, sorted(widths) or [SHINGLE_WORDS]))
     postings = scanned.filter("wanted")
@@ -154,7 +155,7 @@ def _passages(texts: DataFrame, candidates: DataFrame) -> DataFrame:
             "places", lambda at: at.withField("passage", _passage(words, at.start, at.length))
         )
 
-    return texts.join(candidates, "key").select("key", F.inline(let(_words(), read)))
+    return with_texts(candidates, texts).select("key", F.inline(let(_words(), read)))
 
 
 def _coverage(hits: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from tenderscreen.llm import decontamination
+from tenderscreen.llm import decontamination, rows
 from tenderscreen.llm.decontamination import find_contamination
 from tests.building import keyed, rows_of, table
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, documents, odd_documents, prose
@@ -38,9 +38,10 @@ def assert_matches_brute_force(result, items, width):
         assert row["contaminated"] == (0 < len(hit) and 20 * len(hit) >= n_words)
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, decontamination.BROADCAST_SHINGLES])
+@pytest.mark.parametrize("broadcast_limit", [0, rows.BROADCAST_HASHES])
 def test_dense_overlaps_match_brute_force(spark, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(decontamination, "BROADCAST_SHINGLES", broadcast_limit)
+    for module in (decontamination, rows):
+        monkeypatch.setattr(module, "BROADCAST_HASHES", broadcast_limit)
     generator = random.Random(1)
 
     def text(length):
