@@ -100,7 +100,7 @@ def test_json_is_split_alike_wherever_the_buffer_ends(monkeypatch, chunk):
     text = json.dumps({"x": 123456.789, "data": {"n": None, "list": listed, "y": "z"}}, indent=1)
 
     def split(content):
-        shape = records.Shape("json", ("data", "list"), flat=False)
+        shape = records.Shape("json", ("data", "list"))
         *rows, summary = records._file_rows("", io.BytesIO(content.encode()), shape)
         return [json.loads(row["record"]) for row in rows], summary["problem"]
 
