@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenderscreen.llm.rows import annotate, document_key, fingerprint, indices, let
+from tenderscreen.llm.rows import annotate, document_key, fingerprint, indices, let, with_texts
 from tenderscreen.operators.common.skew import lookup, union_all
 from tenderscreen.session import keeps_only_result, materialize, materialize_measured
 
@@ -120,7 +120,7 @@ def _fetch(texts: DataFrame, places: DataFrame) -> DataFrame:
         )
 
     wanted = places.groupBy("key").agg(F.collect_set("number").alias("numbers"))
-    return texts.join(wanted, "key").select(F.inline(let(F.split("text", "\n"), pick))).distinct()
+    return with_texts(wanted, texts).select(F.inline(let(F.split("text", "\n"), pick)))
 
 
 def _variant_size() -> Column:
@@ -167,7 +167,7 @@ def _around(start: Column, stop: Column) -> tuple[Column, Column, Column]:
 
 
 def _near_repeats(stretches: DataFrame) -> DataFrame:
-    """Join equal deletion variants, and give the ``place`` of each line that is not the earliest."""
+    """Join equal deletion variants, and give the ``place`` of each line but the earliest."""
     position = F.col("position")
     before, _, after = _around(position, position + F.col("deleted"))
     variants = stretches.withColumn("position", F.explode(indices(_variant_size() + 1))).select(
