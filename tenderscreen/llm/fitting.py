@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenderscreen.operators.common.dedup import dedup_first
@@ -27,17 +27,16 @@ def training_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> Da
         raise ValueError(f"Cannot learn more than {min(MAX_CLASSES, max_examples)} classes")
     quota = max_examples // max(len(sizes), 1)
 
-    # Thinning first keeps the ranking below as small as the sample, whatever a class's size.
-    cut = F.lit(0)
-    for label, size in sizes:
-        cut = F.when(F.col("label") == label, _DRAWS * (2 * quota + 20) // size).otherwise(cut)
-    place = F.row_number().over(Window.partitionBy("label").orderBy("draw", "doc_id"))
+    # Thinning first keeps the sets below to about twice the quota, whatever a class's size.
+    enough = _DRAWS * (2 * quota + 20)
+    cuts = [F.when(F.col("label") == label, enough // size) for label, size in sizes]
+    drawn = F.sort_array(F.collect_set(F.struct("draw", "doc_id")))
     chosen = (
         labels.withColumn("draw", F.pmod(F.xxhash64("doc_id"), F.lit(_DRAWS)))
-        .filter(F.col("draw") < cut)
-        .withColumn("place", place)
-        .filter(F.col("place") <= quota)
-        .drop("place")
+        .filter(F.col("draw") < F.coalesce(*cuts, F.lit(0)))
+        .groupBy("label")
+        .agg(F.slice(drawn, 1, quota).alias("drawn"))
+        .select("label", F.inline("drawn"))
     )
     texts = docs.select("doc_id", "text").dropna().join(F.broadcast(chosen), "doc_id")
     return dedup_first(texts, ["doc_id"], ["label", "text"])
