@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tenderscreen.llm.shipping import ship_library
+from tenderscreen.llm.shipping import prepare_python_tasks
 
 SLICE_BYTES = 2**19
 SLICE_ROWS = 2**13
@@ -32,7 +32,7 @@ def map_texts(
     compute: Callable[[pa.Array], pa.Array], result_type: str, max_bytes: int = SLICE_BYTES
 ) -> Column:
     """The column that ``compute`` makes of the :func:`slices` of the column ``text``."""
-    ship_library()
+    prepare_python_tasks()
 
     @F.arrow_udf(result_type)
     def over_slices(texts: pa.Array) -> pa.Array:

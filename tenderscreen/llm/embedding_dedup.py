@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tenderscreen.llm.batches import from_lists
 from tenderscreen.llm.rows import annotate, row_key
-from tenderscreen.llm.shipping import ship_library
+from tenderscreen.llm.shipping import prepare_python_tasks
 from tenderscreen.llm.tiles import link_members
 from tenderscreen.operators.common.skew import lookup
 from tenderscreen.session import keeps_only_result, materialize
@@ -90,7 +90,7 @@ def principal_axes(vectors: DataFrame) -> np.ndarray:
 
     Vectors of other lengths are compared in their own coordinates, which is slower but as exact.
     """
-    ship_library()
+    prepare_python_tasks()
     lengths = vectors.select(F.size("values").alias("length"))
     dimension = lengths.agg(F.mode("length", deterministic=True)).first()[0]
     if not dimension or dimension > MAX_ROTATED_DIMENSION:

@@ -25,14 +25,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from tenderscreen.functions.columns import or_zero
-from tenderscreen.llm.batches import (
-    from_lists,
-    map_texts,
-    offsets_of,
-    owners_of,
-    to_lists,
-    to_structs,
-)
+from tenderscreen.llm.batches import from_lists, map_texts, offsets_of, owners_of, to_structs
 from tenderscreen.llm.rows import annotate, document_key, with_texts
 from tenderscreen.llm.sharing import count_shared
 from tenderscreen.llm.shingles import shingle_column, shingle_sets
@@ -73,18 +66,17 @@ def jaccard_join(
 @keeps_only_result
 def _link(texts: DataFrame, width: int, percent: int, tile_rows: int) -> DataFrame:
     described = texts.select("key", _describe(width, percent).alias("set")).select("key", "set.*")
-    membership, (probes,) = materialize_measured(
-        described.withColumn("probes", F.size("probes")).distinct(), probes=F.sum("probes")
-    )
+    membership, (probes,) = materialize_measured(described.distinct(), probes=F.sum("probes"))
     classes = materialize(
         membership.filter("size > 0")
         .groupBy("set_id", "size", "probes")
         .agg(F.min("key").alias("node"), F.count("*").alias("copies"))
     )
     # The probes are computed a second time: stored, they would take as much room as the texts.
-    shared = count_shared(described.select(_owner(), F.col("probes").alias("hashes")), probes or 0)
+    shared = count_shared(texts, partial(_owned_probes, width, percent), probes or 0)
     suspects = (
-        classes.select(F.col("node").alias("key"), _owner(), "copies", "size", "probes")
+        classes.withColumnRenamed("node", "key")
+        .select("key", "set_id.owner", "copies", "size", "probes")
         .join(shared, "owner", "left")
         .filter(F.col("probes") - or_zero("shared") <= _may_lack(percent))
     )
@@ -110,24 +102,35 @@ def _link(texts: DataFrame, width: int, percent: int, tile_rows: int) -> DataFra
     )
 
 
-def _describe(width: int, percent: int) -> Column:
-    """A set's 128-bit ``set_id``, its ``size`` and its ``probes``.
+def _sets(width: int, percent: int, texts: pa.Array) -> tuple[np.ndarray, list, list]:
+    """For each text the 128-bit id of its set, as two numbers, the set itself and its probes.
 
     Probes are the shingles in one fixed range of hashes, which is twice as wide as the share of a
     set that a partner may lack. For an original text they are enough to show that it has none.
     """
     highest = 2**64 * min(2 * (100 - percent) + 1, 100) // 100 - 2**63 - 1
+    sets = shingle_sets(texts, width)
+    ids = np.frombuffer(b"".join(map(xxh3_128_digest, sets)), np.int64).reshape(-1, 2)
+    return ids, sets, [hashes[hashes <= highest] for hashes in sets]
+
+
+def _describe(width: int, percent: int) -> Column:
+    """A text's ``set_id``, the ``size`` of its set and its number of ``probes``."""
 
     def compute(texts: pa.Array) -> pa.Array:
-        sets = shingle_sets(texts, width)
-        probes = [hashes[hashes <= highest] for hashes in sets]
+        ids, sets, probes = _sets(width, percent, texts)
         return to_structs(
-            set_id=pa.array([xxh3_128_digest(hashes) for hashes in sets]),
+            set_id=to_structs(owner=ids[:, 0], rest=ids[:, 1]),
             size=np.array([len(hashes) for hashes in sets]),
-            probes=to_lists(np.concatenate(probes), [len(hashes) for hashes in probes]),
+            probes=np.array([len(hashes) for hashes in probes]),
         )
 
-    return map_texts(compute, "struct<set_id: binary, size: long, probes: array<long>>")
+    return map_texts(compute, "set_id struct<owner: long, rest: long>, size long, probes long")
+
+
+def _owned_probes(width: int, percent: int, texts: pa.Array) -> tuple[np.ndarray, list]:
+    ids, _, probes = _sets(width, percent, texts)
+    return ids[:, 0], probes
 
 
 def _may_lack(percent: int) -> Column:
@@ -135,11 +138,6 @@ def _may_lack(percent: int) -> Column:
     return F.floor(F.col("size") * (100 - percent) / 100)
 
 
-def _owner() -> Column:
-    """A short form of the ``set_id``."""
-    return F.xxhash64("set_id").alias("owner")
-
-
 def _neighbourhoods(sets: DataFrame, percent: int) -> DataFrame:
     """The ``group`` of each ``owner`` that shares one of its rarest shingles with another set."""
     postings = sets.select("owner", "size", F.explode("values").alias("shingle"))

@@ -7,7 +7,7 @@ can overstate a count, very rarely, but never understate it.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -15,25 +15,29 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenderscreen.llm.batches import from_lists, offsets_of, to_lists
-from tenderscreen.llm.shipping import ship_library
+from tenderscreen.llm.batches import from_lists, offsets_of, slices, to_lists
+from tenderscreen.llm.shipping import prepare_python_tasks
 from tenderscreen.session import task_count
 
 HASHES_PER_BUCKET = 2**21
-HASHES_PER_SLICE = 2**20
+SLICE_BYTES = 2**23
 
+SetsOfTexts = Callable[[pa.Array], tuple[np.ndarray, list[np.ndarray]]]
+"""Given a slice of texts, each one's owner, a 64-bit name of its set, and its distinct hashes."""
 
-def count_shared(sets: DataFrame, total_hashes: int) -> DataFrame:
-    """For each ``owner`` of some ``hashes`` that are ``shared``, at least the number of those.
 
-    Rows may repeat. ``total_hashes`` need only be rough; it decides how many buckets there are.
+def count_shared(texts: DataFrame, sets_of: SetsOfTexts, total_hashes: int) -> DataFrame:
+    """For each ``owner`` of some hashes that are ``shared``, at least the number of those.
+
+    Texts may repeat. ``total_hashes`` need only be rough; it decides how many buckets there are.
     """
-    ship_library()
-    tasks = task_count(sets.sparkSession)
+    prepare_python_tasks()
+    tasks = task_count(texts.sparkSession)
     buckets = tasks * (total_hashes // (tasks * HASHES_PER_BUCKET) + 1)
+    deal = partial(_deal, sets_of, buckets)
     return (
-        sets.select("owner", "hashes")
-        .mapInArrow(partial(_deal, buckets), "bucket int, hashes array<int>, owners array<long>")
+        texts.select("text")
+        .mapInArrow(deal, "bucket int, hashes array<int>, owners array<long>")
         .repartitionById(tasks, "bucket")
         .groupBy("bucket")
         .applyInArrow(_count, "owner long, shared long")
@@ -52,13 +56,15 @@ def _runs(hashes: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return hashes, owners, np.diff(ends, prepend=-1)
 
 
-def _deal(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _deal(
+    sets_of: SetsOfTexts, buckets: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        hashes, sizes = from_lists(batch["hashes"])
-        owners = np.repeat(batch["owner"].to_numpy(), sizes)
-        for start in range(0, len(hashes), HASHES_PER_SLICE):
-            part = slice(start, start + HASHES_PER_SLICE)
-            yield _by_bucket(*_salted(hashes[part], owners[part]), buckets)
+        for texts in slices(batch["text"], SLICE_BYTES):
+            owners, sets = sets_of(texts)
+            owners = np.repeat(owners, [len(hashes) for hashes in sets])
+            if len(owners):
+                yield _by_bucket(*_salted(np.concatenate(sets), owners), buckets)
 
 
 def _salted(hashes: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

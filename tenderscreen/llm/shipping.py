@@ -1,4 +1,4 @@
-"""Send the library's code to the executors, so that it need not be installed there."""
+"""Ship the library's code to the executors, and rows to their Python workers in small batches."""
 
 from __future__ import annotations
 
@@ -14,12 +14,21 @@ from pyspark.sql import SparkSession
 from tenderscreen.session import fresh_folder
 from tenderscreen.sources import storage
 
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
 _LIBRARY = __package__.partition(".")[0]
 
 
-def ship_library() -> None:
-    """Call before defining a task function that uses the library. It acts once per application."""
-    _ship(SparkSession.active().sparkContext.applicationId)
+def prepare_python_tasks() -> None:
+    """Call before defining a task function that uses the library.
+
+    Batches are made small unless the session sizes them itself. With Spark's 64 MB, the copies of
+    a batch of texts on both sides of the socket would be most of a task's memory outside the heap.
+    """
+    spark = SparkSession.active()
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+    _ship(spark.sparkContext.applicationId)
 
 
 @cache

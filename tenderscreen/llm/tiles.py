@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenderscreen.llm.shipping import ship_library
+from tenderscreen.llm.shipping import prepare_python_tasks
 from tenderscreen.operators.common.graphs import connected_components
 from tenderscreen.operators.common.skew import lookup
 from tenderscreen.session import materialize, task_count
@@ -27,7 +27,7 @@ def link_members(members: DataFrame, values: DataFrame, compare: Comparison) ->
     bulky ``values`` are joined from their own table only once it has been dealt to its tiles. A
     tile returns at most one row per member, however many pairs link.
     """
-    ship_library()
+    prepare_python_tasks()
     node_type = members.schema["node"].dataType.simpleString()
     tile = ["group", "rows", "columns"]
 

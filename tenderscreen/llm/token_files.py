@@ -20,8 +20,7 @@ from pyspark.sql import functions as F
 from tenderscreen.llm import range_coder, tokenizing
 from tenderscreen.llm.batches import offsets_of, slices
 from tenderscreen.llm.rows import document_key
-from tenderscreen.llm.shipping import ship_library
-from tenderscreen.session import temporary_setting
+from tenderscreen.llm.shipping import prepare_python_tasks
 
 # A frame is closed once it has this many ids. Its blocks are coded side by side.
 FRAME_IDS = 5_500_000
@@ -55,7 +54,7 @@ def write_token_files(
     last. Other columns are ignored. A shard is one task and one file, of about ``shard_documents``
     or of as few as it takes to keep all cores busy.
     """
-    ship_library()
+    prepare_python_tasks()
     spark = docs.sparkSession
     tokenizer = tokenizing.share_tokenizer(spark, tokenizer_path)
     shards = max(-(-docs.count() // shard_documents), spark.sparkContext.defaultParallelism)
@@ -64,17 +63,16 @@ def write_token_files(
         runs = _tokenized(batches, tokenizing.encoder_for(tokenizer.value), end_id)
         return _frames(runs, TaskContext.get().partitionId())
 
-    frames = (
+    (
         docs.select(document_key(), "text")
         .select("key.*", "text")
         .repartitionByRange(shards, "has_no_id", "id", "content")
         .sortWithinPartitions("has_no_id", "id", "content")
         .select("id", "text")
         .mapInArrow(encode, FRAMES)
+        .write.options(**_PARQUET_OPTIONS)
+        .parquet(f"{path}/frames")
     )
-    # Texts reach the task in small batches, which leaves its memory to the tokenizer and the coder.
-    with temporary_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", "4m"):
-        frames.write.options(**_PARQUET_OPTIONS).parquet(f"{path}/frames")
     frames = spark.read.schema(FRAMES).parquet(f"{path}/frames")
     sizes = frames.groupBy("shard").agg(F.sum("n_ids").alias("n_ids"))
     start = F.sum("n_ids").over(Window.orderBy("shard")) - F.col("n_ids")
@@ -122,7 +120,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
     ``ids`` holds little-endian unsigned 32-bit numbers. A damaged block fails the job.
     """
-    ship_library()
+    prepare_python_tasks()
     frames = spark.read.schema(FRAMES).parquet(f"{path}/frames")
     shards = spark.read.schema(SHARDS).parquet(f"{path}/shards")
     return (

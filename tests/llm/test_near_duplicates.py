@@ -81,8 +81,13 @@ def test_shared_hashes_are_counted_and_a_common_one_is_spread_over_buckets(spark
     pool = [generator.getrandbits(63) for _ in range(3000)]
     sets = {owner: [pool[0], *generator.sample(pool[1:], 20)] for owner in pool[:200]}
     uses = Counter(value for hashes in sets.values() for value in hashes)
-    rows = table(spark, "owner long, hashes array<long>", list(sets.items())).repartition(7)
-    assert dict(tuples(sharing.count_shared(rows, 0))) == {
+    texts = table(spark, "text string", [(str(owner),) for owner in sets]).repartition(7)
+
+    def sets_of(names):
+        owners = names.cast("int64").to_numpy()
+        return owners, [np.array(sets[owner]) for owner in owners]
+
+    assert dict(tuples(sharing.count_shared(texts, sets_of, 0))) == {
         owner: sum(uses[value] > 1 for value in hashes) for owner, hashes in sets.items()
     }
     salted, _ = sharing._salted(np.full(200, pool[0]), np.array(pool[1:201]))
