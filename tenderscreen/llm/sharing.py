@@ -40,9 +40,9 @@ def count_shared(texts: DataFrame, sets_of: SetsOfTexts, total_hashes: int) -> D
         .mapInArrow(deal, "bucket int, hashes array<int>, owners array<long>")
         .repartitionById(tasks, "bucket")
         .groupBy("bucket")
-        .applyInArrow(_count, "owner long, shared long")
+        .applyInArrow(_sharers, "owner long")
         .groupBy("owner")
-        .agg(F.sum("shared").alias("shared"))
+        .agg(F.count("*").alias("shared"))
     )
 
 
@@ -93,7 +93,7 @@ def _by_bucket(hashes: np.ndarray, owners: np.ndarray, buckets: int) -> pa.Recor
     )
 
 
-def _count(bucket: pa.Table) -> pa.Table:
+def _sharers(bucket: pa.Table) -> pa.Table:
+    """Each owner once for every hash that it shares in this bucket."""
     _, owners, runs = _runs(from_lists(bucket["hashes"])[0], from_lists(bucket["owners"])[0])
-    sharers, counts = np.unique(owners[np.repeat(runs > 1, runs)], return_counts=True)
-    return pa.table({"owner": sharers, "shared": counts})
+    return pa.table({"owner": owners[np.repeat(runs > 1, runs)]})
