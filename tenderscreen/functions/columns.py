@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -51,3 +51,13 @@ def ordered_pair(first: ColumnOrName, second: ColumnOrName) -> list[Column]:
 def each_party(first: ColumnOrName, second: ColumnOrName) -> Column:
     """One row per distinct non-null id of the two, which turns an OR join into an equi-join."""
     return F.explode(F.array_distinct(F.array_compact(F.array(first, second))))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with the value computed once even if ``body`` uses it inside a lambda."""
+    return F.transform(F.array(value), body)[0]
+
+
+def indices(count: Column) -> Column:
+    """The array 0, 1, ... of ``count`` numbers; empty if that is not positive."""
+    return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array())

@@ -136,19 +136,20 @@ def running(
     """
     if not keys:
         as_one_group = df.withColumn("_group", F.lit(0))
-        return _running_in_slices(as_one_group, ["_group"], order, measures).drop("_group")
+        return running_in_slices(as_one_group, ["_group"], order, **measures).drop("_group")
     hot = HotGroups.find(df, keys) if hot is None else hot
     rows = Window.partitionBy(*keys).orderBy(*order)
     ordinary = hot.outside(df).withColumns({name: m.over(rows) for name, m in measures.items()})
     if not hot:
         return ordinary
-    sliced = _running_in_slices(hot.inside(df).drop("_rows"), keys, order, measures)
+    sliced = running_in_slices(hot.inside(df).drop("_rows"), keys, order, **measures)
     return ordinary.unionByName(sliced)
 
 
-def _running_in_slices(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Mapping[str, Measure]
+def running_in_slices(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure
 ) -> DataFrame:
+    """Like :func:`running`, for a table whose groups are all expected to be large."""
     # Range boundaries come from a sample, so the slice numbers are written before they are used.
     tasks = task_count(df.sparkSession)
     ranged = df.repartitionByRange(tasks, *keys, *order)
@@ -192,7 +193,7 @@ def with_rank(
         return ordinary
     crowd = materialize(hot.inside(df).drop("_rows"))
     ties = crowd.groupBy(*keys, value).agg(F.count("*").alias("_ties"))
-    ranks = _running_in_slices(ties, keys, [value], {highest: running_sum("_ties")})
+    ranks = running_in_slices(ties, keys, [value], **{highest: running_sum("_ties")})
     ranks = ranks.withColumn(lowest, F.col(highest) - F.col("_ties") + 1).drop("_ties")
     return ordinary.unionByName(lookup(crowd, ranks, [*keys, value], match_nulls=True))
 
@@ -221,8 +222,8 @@ def exact_quantiles(
         return ordinary
 
     ties = hot.inside(values).groupBy(*keys, value).agg(F.count("*").alias("_ties"))
-    counted = _running_in_slices(
-        ties, keys, [value], {"_seen": running_sum("_ties"), "_size": group_sum("_ties")}
+    counted = running_in_slices(
+        ties, keys, [value], _seen=running_sum("_ties"), _size=group_sum("_ties")
     )
 
     def interpolate(quantile: float) -> Column:
