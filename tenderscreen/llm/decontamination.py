@@ -14,7 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tenderscreen.llm.rows import BROADCAST_HASHES, annotate, document_key, indices, let, with_texts
+from tenderscreen.functions.columns import indices, let
+from tenderscreen.llm.rows import BROADCAST_HASHES, annotate, document_key, with_texts
 from tenderscreen.operators.common.skew import lookup
 from tenderscreen.session import keeps_only_result, materialize, materialize_measured
 

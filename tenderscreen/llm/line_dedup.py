@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenderscreen.llm.rows import annotate, document_key, fingerprint, indices, let, with_texts
+from tenderscreen.functions.columns import indices, let
+from tenderscreen.llm.rows import annotate, document_key, fingerprint, with_texts
 from tenderscreen.operators.common.skew import lookup, union_all
 from tenderscreen.session import keeps_only_result, materialize, materialize_measured
 

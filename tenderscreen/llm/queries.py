@@ -18,13 +18,16 @@ from tenderscreen.llm.language import fit_language_model, identify_language
 from tenderscreen.llm.line_dedup import dedup_lines
 from tenderscreen.llm.packing import pack_documents
 from tenderscreen.llm.quality import fit_quality_model, score_quality
+from tenderscreen.llm.search import search_documents
 from tenderscreen.llm.secret_scan import GENERIC_RULES, scan_secrets
+from tenderscreen.llm.sharding import assign_shards
 from tenderscreen.llm.token_files import read_token_files, write_token_files
 from tenderscreen.llm.toxicity import fit_lexicon, score_toxicity
 from tenderscreen.session import step_folder
 
 END_OF_DOCUMENT = 2
 MIN_QUALITY = 0.3
+SHARDS = 40
 
 
 def reference_sql(name: str) -> str:
@@ -141,3 +144,25 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document, cut into sequences, its places in padded batches."""
     return pack_documents(read(spark, data_dir, "documents"))
+
+
+def ranked_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the ten documents that match each benchmark item best."""
+    return search_documents(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+
+
+def balanced_shards(spark: SparkSession, data_dir: str, shards: int = SHARDS) -> DataFrame:
+    """Deal all documents into shards of nearly equal bytes, with the copies of a text together.
+
+    Bytes are the ``law`` of this balance. It says nothing about where a row would go if there were
+    one more shard, so ``grown_shard`` is null.
+    """
+    return assign_shards(read(spark, data_dir, "documents"), shards=shards).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )

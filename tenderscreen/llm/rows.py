@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderscreen.functions.columns import ColumnOrName
-from tenderscreen.session import materialize_measured
+from tenderscreen.session import materialize, materialize_measured
 
 # The most 8-byte hashes that are ever broadcast. More are joined through a shuffle.
 BROADCAST_HASHES = 8_000_000
@@ -54,16 +52,11 @@ def with_texts(chosen: DataFrame, texts: DataFrame) -> DataFrame:
     return texts.dropDuplicates(["key"]).join(chosen, "key")
 
 
+def with_tie_breaker(df: DataFrame) -> DataFrame:
+    """Store the rows and add a stable number ``tie``, by which a sort can split equal ones."""
+    return materialize(df).withColumn("tie", F.col("_metadata.row_index"))
+
+
 def fingerprint(*parts: ColumnOrName) -> Column:
     """A 128-bit digest of the parts in a row, wide enough to stand in for them in any corpus."""
     return F.unhex(F.md5(F.concat(*parts)))
-
-
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with the value computed once even if ``body`` uses it inside a lambda."""
-    return F.transform(F.array(value), body)[0]
-
-
-def indices(count: Column) -> Column:
-    """The array 0, 1, ... of ``count`` numbers; empty if that is not positive."""
-    return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array())

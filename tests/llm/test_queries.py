@@ -1,15 +1,18 @@
 """The ready-made jobs on the given tables, against their SQL or against held-out labels."""
 
+from importlib import resources
+
 import pytest
 
+from tenderscreen import llm
 from tenderscreen.llm import queries
 from tests.building import keyed, stored_rows
 from tests.comparing import assert_matches_sql
 
+WITH_SQL = sorted(file.stem for file in (resources.files(llm) / "sql").iterdir())
 
-@pytest.mark.parametrize(
-    "name", ["benchmark_overlap", "embedding_groups", "line_dedup", "near_duplicate_groups"]
-)
+
+@pytest.mark.parametrize("name", WITH_SQL)
 def test_job_matches_its_sql(spark, medium_dir, name):
     result = getattr(queries, name)(spark, medium_dir)
     assert assert_matches_sql(result, queries.reference_sql(name), medium_dir)
