@@ -1,4 +1,4 @@
-"""Price arithmetic. Nothing is rounded or clamped, and a zero divisor gives null."""
+"""Price arithmetic. Nothing is clamped or silently rounded, and a zero divisor gives null."""
 
 from __future__ import annotations
 
@@ -21,3 +21,15 @@ def percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
 def reduction_pct(start: ColumnOrName, final: ColumnOrName) -> Column:
     """How far a price fell, in percent of where it started; negative if it rose."""
     return percent(as_column(start) - as_column(final), start)
+
+
+def rounded_reduction_pct(start: ColumnOrName, final: ColumnOrName) -> Column:
+    """The :func:`reduction_pct` from a positive price to two decimals, halves away from zero.
+
+    It is rounded in decimal arithmetic, where a half is exactly a half.
+    """
+    start = as_column(start)
+    drop = start - as_column(final)
+    doubled = F.abs(drop) * 20_000 + start
+    hundredths = (doubled - doubled % (start * 2)) / (start * 2)
+    return F.when(drop < 0, -hundredths).otherwise(hundredths).cast("double") / 100

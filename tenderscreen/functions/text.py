@@ -49,11 +49,15 @@ def fragments(body: ColumnOrName) -> Column:
     return F.array_distinct(F.array_remove(F.coalesce(lines, F.array()), ""))
 
 
+def words_of(text: ColumnOrName) -> Column:
+    """The longest runs of letters and decimal digits, each in lower case."""
+    words = F.regexp_extract_all(text, F.lit(r"[\p{L}\p{Nd}]+"), 0)
+    return F.transform(words, lambda word: F.lower(word))
+
+
 def name_words(name: ColumnOrName) -> Column:
     """The lower-case words of a firm's name without its legal form."""
-    words = F.regexp_extract_all(name, F.lit(r"[\p{L}\p{Nd}]+"), 0)
-    lowered = F.transform(words, lambda word: F.lower(word))
-    return F.filter(lowered, lambda word: ~word.isin(*LEGAL_FORMS))
+    return F.filter(words_of(name), lambda word: ~word.isin(*LEGAL_FORMS))
 
 
 def is_allowed_url(url: ColumnOrName, hosts: Iterable[str]) -> Column:

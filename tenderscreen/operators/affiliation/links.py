@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenderscreen.functions.columns import ColumnOrName, or_zero, ordered_pair, pair_key, sorted_set
-from tenderscreen.functions.evidence import not_refuted
+from tenderscreen.functions.evidence import known_level, level_rank, not_refuted
 from tenderscreen.functions.times import in_force, utc_date, utc_year
+from tenderscreen.operators.common.forests import bridges, spanning_forest
 from tenderscreen.operators.common.graphs import connected_components, reachable
 from tenderscreen.operators.common.pairing import PAIR, both_ways, meetings_of
 from tenderscreen.operators.common.skew import lookup, union_all, with_totals
@@ -103,6 +104,31 @@ def linked_groups(links: DataFrame, as_of: date) -> DataFrame:
     return sized.select("inn", "group_id", "group_size", "group_links", "neighbours")
 
 
+def critical_links(links: DataFrame, as_of: date) -> DataFrame:
+    """The part that each link plays in holding its one of the :func:`linked_groups` together.
+
+    Links are taken by evidence level, the best first, and then by id. Those ``in_backbone`` connect
+    firms that no earlier links do, and so form the best-evidenced chain between any two members.
+    Refuting a link that ``is_bridge`` would split its group and ``cut_off`` so many firms from the
+    rest, so a weakly evidenced bridge is the first thing to check.
+    """
+    current = _standing(links).filter(in_force(F.lit(as_of)))
+    level = known_level().alias("evidence_level")
+    weight = F.struct(level_rank().alias("rank"), "link_id", level)
+    edges = materialize(current.select(*PAIR, weight).toDF("a", "b", "weight").distinct())
+    forest = spanning_forest(edges)
+    return forest.join(bridges(forest), "weight", "left").select(
+        "weight.link_id",
+        F.col("a").alias("inn_a"),
+        F.col("b").alias("inn_b"),
+        F.col("component").alias("group_id"),
+        "weight.evidence_level",
+        F.col("in_forest").alias("in_backbone"),
+        F.isnotnull("cut_off").alias("is_bridge"),
+        or_zero("cut_off").alias("cut_off"),
+    )
+
+
 def group_bidding(
     links: DataFrame, participations: DataFrame, procurements: DataFrame
 ) -> DataFrame:

@@ -22,9 +22,10 @@ def connected_components(edges: DataFrame, scope: Sequence[str] = ()) -> DataFra
     downward = [F.greatest("a", "b").alias("node"), F.least("a", "b").alias("to")]
     graph = edges.filter(F.col("a") != F.col("b")).select(*scope, *downward)
     while True:
-        graph, (moved,) = materialize_measured(_large_star(graph, scope), moved=F.count_if("moved"))
+        graph = materialize(_large_star(graph, scope))
         # Only stars are left once no edge leads on to another and no node has two of them.
-        if not moved and graph.groupBy(*scope, "node").count().filter("count > 1").isEmpty():
+        is_open = (F.some("moved") | (F.count("*") > 1)).alias("is_open")
+        if graph.groupBy(*scope, "node").agg(is_open).filter("is_open").isEmpty():
             break
         graph = _small_star(graph, scope)
     members = F.explode(F.array("node", "to")).alias("node")

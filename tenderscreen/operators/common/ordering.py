@@ -225,15 +225,16 @@ def exact_quantiles(
     counted = running_in_slices(
         ties, keys, [value], _seen=running_sum("_ties"), _size=group_sum("_ties")
     )
+    picked = [counted_quantile(value, "_seen", "_size", q).alias(n) for n, q in quantiles.items()]
+    return ordinary.unionByName(counted.groupBy(*keys).agg(*picked))
 
-    def interpolate(quantile: float) -> Column:
-        place = (F.col("_size") - 1) * quantile
-        below = F.min(F.when(F.col("_seen") > F.floor(place), F.col(value)))
-        above = F.min(F.when(F.col("_seen") > F.ceil(place), F.col(value)))
-        return below + (above - below) * F.max(place - F.floor(place))
 
-    picked = [interpolate(quantile).alias(name) for name, quantile in quantiles.items()]
-    return ordinary.unionByName(counted.groupBy(*keys).agg(*picked))
+def counted_quantile(value: str, seen: str, size: str, quantile: float) -> Column:
+    """Aggregate an interpolated quantile from the running count ``seen`` of ``size`` values."""
+    place = (F.col(size) - 1) * quantile
+    below = F.min(F.when(F.col(seen) > F.greatest(F.floor(place), F.lit(0)), F.col(value)))
+    above = F.min(F.when(F.col(seen) > F.ceil(place), F.col(value)))
+    return below + (above - below) * F.max(place - F.floor(place))
 
 
 def sums_in_range(

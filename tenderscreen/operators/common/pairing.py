@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tenderscreen.functions.columns import or_zero
 from tenderscreen.operators.common.skew import HotGroups, lookup, tiled_join, with_totals
 from tenderscreen.session import materialize, materialize_all
 
@@ -79,6 +80,49 @@ def meetings_of(pairs: DataFrame, df: DataFrame, keys: Sequence[str]) -> DataFra
     return with_first.join(side(df, keys, "b"), [*keys, "inn_b"])
 
 
+def groups_holding(sets: DataFrame, df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each distinct array of ``members``, the groups of ``df`` that hold all of them.
+
+    As in :func:`meetings_of`, only the groups of the least active member are tried.
+    """
+    activity = df.groupBy("inn").agg(F.count("*").alias("_groups"))
+    member = F.explode("members").alias("inn")
+    rarest = lookup(sets.select("members", member), activity, "inn").groupBy("members")
+    rarest = rarest.agg(F.min(F.struct("_groups", "inn"))["inn"].alias("inn"))
+    tried = lookup(df.select(*keys, "inn"), rarest, "inn", "inner").select("members", *keys, member)
+    present = tried.join(df, [*keys, "inn"], "left_semi").groupBy("members", *keys).count()
+    return present.filter(F.col("count") == F.size("members")).drop("count")
+
+
+def firms_met(visits: DataFrame, visitor: str, df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each ``visitor``, the number of distinct ``firms`` in the groups of ``df`` it visits.
+
+    A visitor's largest group counts by its size alone, so a crowd is not read once per visitor.
+    """
+    df, group = df.select(*keys, "inn"), F.struct(*keys)
+    sizes = df.groupBy(*keys).agg(F.count("*").alias("_firms"))
+    sized = lookup(visits.select(visitor, *keys), sizes, keys, "inner")
+    largest = sized.groupBy(visitor).agg(F.max(F.struct("_firms", group.alias("_group"))).alias("_"))
+    largest = largest.select(visitor, "_.*")
+    lesser = lookup(visits.select(visitor, *keys), largest, visitor).filter(group != F.col("_group"))
+    beyond = (
+        lookup(lesser, df, keys, "inner")
+        .select(visitor, "_group.*", "inn")
+        .distinct()
+        .join(df, [*keys, "inn"], "left_anti")
+        .groupBy(visitor)
+        .count()
+    )
+    firms = (F.col("_firms") + or_zero("count")).alias("firms")
+    return largest.join(beyond, visitor, "left").select(visitor, firms)
+
+
+def require_repeat(min_meetings: int) -> None:
+    """Refuse a threshold for which :func:`repeat_meetings` would leave out too much."""
+    if min_meetings < 2:
+        raise ValueError("Firms recur only if they meet at least twice")
+
+
 def rivals_within(
     members: DataFrame, circle: Sequence[str], df: DataFrame, keys: Sequence[str]
 ) -> DataFrame:

@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderscreen.functions.columns import holds, or_zero
 from tenderscreen.functions.prices import reduction_pct
-from tenderscreen.functions.times import utc_date
+from tenderscreen.functions.times import utc_date, utc_year
+from tenderscreen.operators.common.regression import ConvergenceError, Fit, fit_fixed_effects
 from tenderscreen.operators.common.skew import HotGroups, lookup
 from tenderscreen.operators.competition.entries import PROCUREMENT
 from tenderscreen.session import materialize, materialize_measured
@@ -23,9 +25,8 @@ HASHED_FEATURES = 2**13
 PENALTY = 0.005
 DAYS_PER_YEAR = 365.25
 
-
-class ConvergenceError(RuntimeError):
-    """An iterative fit did not reach its tolerance."""
+PANEL_EFFECTS = ("participant_inn", "customer_inn", "region", "okpd2")
+PANEL_COVARIATES = ("bidders", "log_nmck", "year", "method", "platform", "region")
 
 
 def outcome_model(
@@ -99,17 +100,53 @@ def exit_outcomes(bids: DataFrame) -> DataFrame:
     return materialize(lookup(bidders, with_final, PROCUREMENT, "left_semi"))
 
 
+def _has_plausible_price() -> Column:
+    return (F.col("final_price") > 0) & (F.col("final_price") <= F.col("nmck"))
+
+
+def panel_model(
+    participations: DataFrame,
+    procurements: DataFrame,
+    outcome: str = "reduction_pct",
+    effects: Sequence[str] = PANEL_EFFECTS,
+    covariates: Sequence[str] = PANEL_COVARIATES,
+) -> Fit:
+    """Explain each entry's ``reduction_pct`` or ``rank`` by covariates under fixed effects.
+
+    Only entries with a final price above zero and within the start price count. Effects and
+    covariates may be the two ids, the procurement's ``customer_inn``, ``region``, ``okpd2``,
+    ``law``, ``method``, ``platform`` and ``nmck``, its ``log_nmck``, its UTC ``year`` and its number
+    of ``bidders``. The bidders of one procurement face the same circumstances, so errors are
+    clustered by it. See :func:`fit_fixed_effects` for the result.
+    """
+    sizes = participations.groupBy(*PROCUREMENT).agg(F.count("*").alias("bidders"))
+    facts = procurements.join(sizes, PROCUREMENT).select(
+        *PROCUREMENT,
+        *["customer_inn", "region", "okpd2", "law", "platform", "nmck", "bidders"],
+        F.col("procurement_method").alias("method"),
+        F.log("nmck").alias("log_nmck"),
+        utc_year("published_at").alias("year"),
+    )
+    entered = participations.select(*PROCUREMENT, "participant_inn", "rank", "final_price")
+    panel = lookup(entered, facts, PROCUREMENT, "inner").filter(_has_plausible_price())
+    panel = panel.withColumn("reduction_pct", reduction_pct("nmck", "final_price"))
+    used = dict.fromkeys([*PROCUREMENT, "participant_inn", outcome, *effects, *covariates])
+    if unknown := [name for name in used if name not in panel.columns]:
+        raise ValueError(f"The panel has no column {', '.join(unknown)}")
+    return fit_fixed_effects(panel.select(*used), outcome, effects, covariates, "procurement_id")
+
+
 def panel_residuals(
     participations: DataFrame, procurements: DataFrame, value: str = "reduction_pct"
 ) -> DataFrame:
     """What fixed effects of procurement and bidder leave unexplained of each reduction or ``rank``.
 
     Customer, region, product, year and start price are all absorbed by the procurement's effect.
+    For other effects, or to estimate covariates, see :func:`panel_model`.
     """
-    plausible = (F.col("final_price") > 0) & (F.col("final_price") <= F.col("nmck"))
     reductions = (
         participations.join(procurements.select(*PROCUREMENT, "nmck"), PROCUREMENT)
-        .filter(plausible)
+        .filter(_has_plausible_price())
         .withColumn("reduction_pct", reduction_pct("nmck", "final_price"))
         .select(*PROCUREMENT, "participant_inn", value)
         .dropna()

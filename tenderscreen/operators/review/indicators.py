@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderscreen.functions.cleaning import to_text
-from tenderscreen.functions.columns import or_zero, sorted_set
+from tenderscreen.functions.columns import holds, or_zero, sorted_set
 from tenderscreen.functions.evidence import NEEDS_REVIEW, NOT_ASSESSED, OBSERVED, not_refuted
 from tenderscreen.functions.prices import ratio
 from tenderscreen.operators.affiliation.links import between_two_firms
@@ -24,9 +24,12 @@ from tenderscreen.operators.competition.repeats import RECURRING_MEETINGS, recur
 from tenderscreen.session import materialize, materialize_all
 
 # The methods under which an indicator's value is a p-value.
+ALERT_CONTEXT = ("threshold", "alternative_explanation")
 TEST_METHODS = ("permutation", "exact_test")
 REVIEW_WEIGHTS = {"document": 3, "network": 2, "price": 1, "rotation": 2, "timing": 2}
 
+_ROUNDING = 1e-12
+
 
 @dataclass(frozen=True)
 class Screen:
@@ -135,6 +138,33 @@ def indicator_records(participations: DataFrame, bids: DataFrame, links: DataFra
     return _pair_measures(participations, bids, links).select(*PAIR, F.inline(records))
 
 
+def indicator_alerts(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The :func:`indicator_records` that came, went, or changed in value or status.
+
+    The ``alert`` is ``raised`` if one needs review only now, ``cleared`` if it did only before, and
+    otherwise ``changed``. Each carries the threshold and the innocent explanation of its screen.
+    """
+    key, compared = [*PAIR, "indicator_type"], ["value", "status"]
+    old, new = (
+        df.select(*key, F.struct(*compared, *ALERT_CONTEXT).alias(name))
+        for df, name in ((before, "old"), (after, "new"))
+    )
+    differs = {name: ~F.col("old")[name].eqNullSafe(F.col("new")[name]) for name in compared}
+    is_rounding = holds(F.abs(F.col("new.value") - F.col("old.value")) <= _ROUNDING)
+    was_open, is_open = (holds(F.col(name)["status"] == NEEDS_REVIEW) for name in ("old", "new"))
+    alert = F.when(was_open == is_open, "changed").when(is_open, "raised").otherwise("cleared")
+    return (
+        old.join(new, key, "full")
+        .filter(differs["status"] | (differs["value"] & ~is_rounding))
+        .select(
+            *key,
+            *[F.col(age)[n].alias(f"{age}_{n}") for age in ("old", "new") for n in compared],
+            alert.alias("alert"),
+            *[F.coalesce("new", "old")[name].alias(name) for name in ALERT_CONTEXT],
+        )
+    )
+
+
 def indicator_fdr(indicators: DataFrame) -> DataFrame:
     """The recorded p-values, adjusted for the number of tests of the same indicator type."""
     is_test = F.col("method").isin(*TEST_METHODS) & F.col("value").between(0, 1)

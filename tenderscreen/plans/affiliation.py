@@ -6,7 +6,16 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tenderscreen.operators.affiliation import careers, documents, firms, links, ties, traces
+from tenderscreen.operators.affiliation import (
+    careers,
+    documents,
+    firms,
+    links,
+    passages,
+    ties,
+    traces,
+    verification,
+)
 from tenderscreen.plans import defaults
 from tenderscreen.session import fresh_folder, materialize
 from tenderscreen.sources.reports import write_table
@@ -59,6 +68,20 @@ def namesakes(spark: SparkSession, data_dir: str) -> DataFrame:
     return ties.namesakes(read_table(spark, data_dir, "participants"))
 
 
+def link_verification(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Check the register of links against firm records, and propose the ties that it lacks.
+
+    The verdicts are written with the links and matching records behind them. The register itself
+    is left as it is.
+    """
+    out = out or fresh_folder(spark, "report")
+    register, records = read_tables(spark, data_dir, "corporate_links", "firm_records")
+    recorded = write_table(verification.recorded_ties(register), f"{out}/links")
+    matches = write_table(verification.record_matches(records), f"{out}/records")
+    write_table(matches.join(recorded, verification.TIE, "left_anti"), f"{out}/proposed_links")
+    return write_table(verification.link_verdicts(recorded, matches, records), f"{out}/verdicts")
+
+
 def linked_rivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find procurements in which two bidders had a corporate link on the publication day."""
     tables = read_tables(spark, data_dir, "participations", "procurements", "corporate_links")
@@ -76,6 +99,11 @@ def linked_groups(spark: SparkSession, data_dir: str, as_of: date = defaults.AS_
     return links.linked_groups(read_table(spark, data_dir, "corporate_links"), as_of)
 
 
+def critical_links(spark: SparkSession, data_dir: str, as_of: date = defaults.AS_OF) -> DataFrame:
+    """Show the best-evidenced chain of each linked group, and the links it cannot do without."""
+    return links.critical_links(read_table(spark, data_dir, "corporate_links"), as_of)
+
+
 def group_bidding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find procurements in which several bidders belonged to one linked group that year."""
     tables = read_tables(spark, data_dir, "corporate_links", "participations", "procurements")
@@ -92,6 +120,11 @@ def technical_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return traces.technical_overlap(read_table(spark, data_dir, "bids"))
 
 
+def session_proximity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how near rivals' IPv4 and IPv6 addresses are, and how long their sessions overlap."""
+    return traces.session_proximity(read_table(spark, data_dir, "bids"))
+
+
 def document_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare rivals' applications within a procurement by file properties and shared lines."""
     return documents.document_overlap(read_table(spark, data_dir, "source_documents"))
@@ -103,6 +136,13 @@ def similar_applications(spark: SparkSession, data_dir: str, threshold: float =
     return documents.similar_applications(files, threshold)
 
 
+def shared_passages(
+    spark: SparkSession, data_dir: str, min_words: int = passages.MIN_WORDS
+) -> DataFrame:
+    """Locate the passages that different bidders' applications share word for word."""
+    return passages.shared_passages(read_table(spark, data_dir, "source_documents"), min_words)
+
+
 def officer_careers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay out each director's and founder's path through firms, and which of them were rivals."""
     return careers.officer_careers(*read_tables(spark, data_dir, "firm_records", "participations"))

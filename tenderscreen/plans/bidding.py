@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderscreen.functions.cleaning import to_instant
-from tenderscreen.operators.bidding import activity, synchrony, timing, trajectories
+from tenderscreen.operators.bidding import activity, scripts, synchrony, timing, trajectories
 from tenderscreen.operators.bidding.timing import DELTA_SECONDS
 from tenderscreen.operators.common.significance import PERMUTATIONS, SEED, Resampling
 from tenderscreen.operators.loading.cleaning import complete_rows
@@ -43,6 +43,13 @@ def bid_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.bid_sequences(read_table(spark, data_dir, "bids"))
 
 
+def bid_scripts(
+    spark: SparkSession, data_dir: str, min_followed: int = scripts.MIN_FOLLOWED
+) -> DataFrame:
+    """Find recurring orders of entering and leaving auctions, even with outsiders in between."""
+    return scripts.bid_scripts(read_table(spark, data_dir, "bids"), min_followed)
+
+
 def passive_bidders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how often each firm bids only for show."""
     return activity.passive_bidders(*read_tables(spark, data_dir, "bids", "procurements"))

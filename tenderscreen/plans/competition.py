@@ -7,21 +7,31 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tenderscreen.operators.bidding.activity import bid_steps
 from tenderscreen.operators.common.significance import PERMUTATIONS, SEED, Resampling
 from tenderscreen.operators.competition import (
     admission,
     controls,
-    effects,
     lottery,
+    matching,
     models,
     repeats,
+    rings,
     rotation,
     shares,
 )
+from tenderscreen.operators.competition import effects as price_effects
 from tenderscreen.operators.competition.entries import MARKET
 from tenderscreen.plans import defaults
+from tenderscreen.session import fresh_folder
+from tenderscreen.sources.reports import write_json, write_table
 from tenderscreen.sources.warehouse import read_table, read_tables
 
+MATCHING_WARNING = (
+    "A small p-value marks prices that differ from those of similar procurements. It is not proof "
+    "of collusion: the matches may differ in ways that the data does not show."
+)
+
 
 def _entries(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return read_tables(spark, data_dir, "participations", "procurements")
@@ -51,6 +61,20 @@ def recurring_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeats.recurring_groups(*_entries(spark, data_dir))
 
 
+def bidder_cores(
+    spark: SparkSession, data_dir: str, min_meetings: int = repeats.RECURRING_MEETINGS
+) -> DataFrame:
+    """Find groups of any size that keep entering together among changing rivals."""
+    return rings.bidder_cores(read_table(spark, data_dir, "participations"), min_meetings)
+
+
+def bidding_communities(
+    spark: SparkSession, data_dir: str, market: Sequence[str] = MARKET
+) -> DataFrame:
+    """Divide firms into communities that mostly meet each other, and show where each wins most."""
+    return rings.bidding_communities(*_entries(spark, data_dir), market)
+
+
 def peer_suppliers(spark: SparkSession, data_dir: str, peers: int = 5) -> DataFrame:
     """List each firm's most comparable suppliers."""
     tables = read_tables(spark, data_dir, "participations", "firm_records")
@@ -84,6 +108,11 @@ def rotation_chi_square(spark: SparkSession, data_dir: str) -> DataFrame:
     return rotation.rotation_chi_square(read_table(spark, data_dir, "participations"))
 
 
+def rotation_exact_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test exactly whether a recurring set's wins are unusually concentrated or unusually even."""
+    return rotation.rotation_exact_test(read_table(spark, data_dir, "participations"))
+
+
 def rotation_fisher_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test whether a firm wins less often when a particular rival is present."""
     return rotation.rotation_fisher_test(read_table(spark, data_dir, "participations"))
@@ -114,6 +143,48 @@ def control_by_participants(spark: SparkSession, data_dir: str) -> DataFrame:
     return controls.control_by_participants(*_entries(spark, data_dir))
 
 
+def trajectory_controls(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Judge the closeness of rivals' price paths against controls, and write it with the paths."""
+    out = out or fresh_folder(spark, "report")
+    tables = read_tables(spark, data_dir, "bids", "procurements")
+    write_table(bid_steps(*tables, per_bidder=True), f"{out}/price_paths")
+    return write_table(controls.trajectory_controls(*tables), f"{out}/results")
+
+
+def matched_control_test(
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    market: Sequence[str] = MARKET,
+    matches: int = matching.MATCHES,
+) -> DataFrame:
+    """Test each firm's winning reductions against matched controls, and write both."""
+    out = out or fresh_folder(spark, "report")
+    matched = matching.matched_controls(*_entries(spark, data_dir), market, matches)
+    return write_json(
+        matching.matched_control_test(write_table(matched, f"{out}/control_group")),
+        f"{out}/tests.json",
+        matched_on=list(market),
+        matches=matches,
+        distance=matching.DISTANCE,
+        warning=MATCHING_WARNING,
+    )
+
+
+def panel_model(
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    outcome: str = "reduction_pct",
+    effects: Sequence[str] = models.PANEL_EFFECTS,
+    covariates: Sequence[str] = models.PANEL_COVARIATES,
+) -> DataFrame:
+    """Estimate what explains reductions or ranks under fixed effects, and write the residuals."""
+    fit = models.panel_model(*_entries(spark, data_dir), outcome, effects, covariates)
+    write_table(fit.observations, f"{out or fresh_folder(spark, 'report')}/observations")
+    return fit.terms
+
+
 def panel_residuals(spark: SparkSession, data_dir: str, value: str = "reduction_pct") -> DataFrame:
     """Fit fixed effects of procurement and bidder to reductions or ranks, and return the rest."""
     return models.panel_residuals(*_entries(spark, data_dir), value)
@@ -144,4 +215,4 @@ def admission_screen(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_effect_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check whether prices fall less where two firms meet, under twelve ways of comparing."""
     tables = read_tables(spark, data_dir, "participations", "procurements")
-    return effects.price_effect_sensitivity(*tables)
+    return price_effects.price_effect_sensitivity(*tables)

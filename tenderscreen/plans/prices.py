@@ -11,7 +11,7 @@ from tenderscreen.functions.cleaning import to_amount
 from tenderscreen.functions.times import utc_year
 from tenderscreen.operators.common.skew import union_all
 from tenderscreen.operators.competition.entries import MARKET
-from tenderscreen.operators.prices import markets, reductions
+from tenderscreen.operators.prices import lots, markets, reductions
 from tenderscreen.schemas import MONEY
 from tenderscreen.session import fresh_folder, materialize, run_all
 from tenderscreen.sources.flat_files import read_csv
@@ -90,6 +90,11 @@ def lot_reductions(spark: SparkSession, data_dir: str) -> DataFrame:
     return reductions.lot_reductions(*read_tables(spark, data_dir, "procurements", "contracts"))
 
 
+def lot_screening(spark: SparkSession, data_dir: str, market: Sequence[str] = MARKET) -> DataFrame:
+    """Flag unusual reductions lot by lot, and show which suppliers keep sharing out the lots."""
+    return lots.lot_screening(*read_tables(spark, data_dir, "procurements", "contracts"), market)
+
+
 def price_ladder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set each bidder's prices side by side, from the start price to the executed amount."""
     names = ("participations", "procurements", "bids", "contracts", "execution_events")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import json
+from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -68,6 +69,20 @@ def auction(
     ]
 
 
+def field(procurement: str, firms: Sequence[str], **columns: object) -> list:
+    """The participations in one procurement, ranked in the order of ``firms``."""
+    return [
+        {"procurement_id": procurement, "participant_inn": inn, "rank": rank, **columns}
+        for rank, inn in enumerate(firms, start=1)
+    ]
+
+
+def application(document: str, procurement: str, inn: str, body: str, **columns: object) -> dict:
+    """One bidder's file among the source documents."""
+    place = {"entity_type": "procurement", "entity_id": procurement, "participant_inn": inn}
+    return {"document_id": document, "document_type": "application", "body": body} | place | columns
+
+
 def rows_of(df: DataFrame) -> list[dict]:
     """The rows as dictionaries."""
     return df.toArrow().to_pylist()
