@@ -96,12 +96,7 @@ class Manifest:
         A proof has one step per level from the leaf upward, with the digests ``left`` and
         ``right`` of the path run together. It is null for a request without a rank.
         """
-        top = self.spark.range(1, numPartitions=1).select(
-            F.lit(0).alias("group"),
-            F.lit(self.groups).alias("size"),
-            F.lit(self.root).cast("string").alias("digest"),
-            F.array().cast(_PATH).alias("path"),
-        )
+        top = self._table("top").withColumn("path", F.array().cast(_PATH))
         groups = self._table("groups").withColumnsRenamed({"group": "name", "size": "leaves"})
         subroots = self._descend(groups.withColumn("group", F.lit(0)), top, self.groups).select(
             F.col("name").alias("group"), F.col("leaves").alias("size"), "subroot", "digest", "path"
@@ -188,7 +183,7 @@ def write_manifest(docs: DataFrame, path: str, layout: Layout = Layout()) -> Man
         write_table(listed.toDF("group", "rank", "size", "subroot"), f"{path}/groups")
         pages = lower_pages.union(upper_pages).dropDuplicates(["digest", "levels"])
         write_table(pages, f"{path}/pages")
-        root = top.agg(F.max("digest")).first()[0]
+        root = write_table(top, f"{path}/top").agg(F.max("digest")).first()[0]
     head = {"layout": asdict(layout), "root": root, "groups": group_count, "largest_group": largest}
     storage.create_json(spark, f"{path}/{HEAD_FILE}", head)
     return Manifest.open(spark, path)
