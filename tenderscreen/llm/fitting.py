@@ -10,21 +10,22 @@ from pyspark.sql import functions as F
 
 from tenderscreen.operators.common.dedup import dedup_first
 
-MAX_CLASSES = 512
 _DRAWS = 2**40
 
 
-def training_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
+def training_sample(
+    docs: DataFrame, labels: DataFrame, max_examples: int, max_classes: int = 512
+) -> DataFrame:
     """At most ``max_examples`` whole texts with their ``label``, an equal quota from each class.
 
     ``labels`` has ``doc_id`` and ``label``. The choice follows ``draw``, a hash of the id, so it
     is the same on every run. Null ids, labels and texts are left out, and a repeated id is used
-    once.
+    once. It is an error if there are more classes than ``max_classes`` or than examples.
     """
     labels = labels.select("doc_id", "label").dropna()
-    sizes = labels.groupBy("label").count().limit(MAX_CLASSES + 1).collect()
-    if len(sizes) > min(MAX_CLASSES, max_examples):
-        raise ValueError(f"Cannot learn more than {min(MAX_CLASSES, max_examples)} classes")
+    sizes = labels.groupBy("label").count().limit(max_classes + 1).collect()
+    if len(sizes) > min(max_classes, max_examples):
+        raise ValueError(f"Cannot learn more than {min(max_classes, max_examples)} classes")
     quota = max_examples // max(len(sizes), 1)
 
     # Thinning first keeps the sets below to about twice the quota, whatever a class's size.

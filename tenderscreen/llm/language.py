@@ -82,17 +82,19 @@ class LanguageModel:
 
 
 def fit_language_model(
-    docs: DataFrame, max_examples: int = 5000, settings: Ftrl = Ftrl()
+    docs: DataFrame, max_examples: int = 5000, settings: Ftrl = Ftrl(), max_languages: int = 512
 ) -> LanguageModel:
     """Learn from the documents that have a ``lang`` and a letter in their text.
 
     Document frequencies are counted over all of them. The weights and the temperature are fitted
     on a sample of at most ``max_examples`` whole texts; only their n-gram counts are collected.
-    Without any such document the model knows no language.
+    Every text is scaled to length one, so a very long one weighs no more than the others. Without
+    any such document the model knows no language. Its size grows with the number of languages, so
+    more than ``max_languages`` are an error.
     """
     docs = docs.select("doc_id", "text", F.col("lang").alias("label")).dropna(subset="label")
     readable = docs.filter(_has_letter())
-    sample = training_sample(readable, docs, max_examples)
+    sample = training_sample(readable, docs, max_examples, max_languages)
     counted = map_texts(_counts_as_lists, "struct<features: array<int>, counts: array<int>>")
     examples = sample.select("draw", "label", counted.alias("ngrams"))
     idf, examples = run_all(

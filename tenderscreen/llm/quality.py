@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import sys
 import unicodedata
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
@@ -29,6 +30,7 @@ from tenderscreen.llm.batches import (
 )
 from tenderscreen.llm.crf import ChainCrf
 from tenderscreen.llm.fitting import training_sample
+from tenderscreen.session import materialize, temporary_steps
 
 LETTER, CAPITAL, DIGIT, SPACE, STOP, PAUSE, SYMBOL = KINDS = range(7)
 # The marks that end a sentence, and those that are usual inside one.
@@ -69,18 +71,22 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn from ``labels`` (``doc_id``, ``label``; 1 is good, 0 bad) of whole documents.
 
-    The sample holds at most ``max_examples`` documents and ``max_lines`` lines. A line takes its
-    document's label. Several documents are spliced into each training chain, so that the field
-    also sees good text turn bad. Without labels, every line gets even chances.
+    The sample holds at most ``max_examples`` documents and ``max_lines`` lines, half of each for
+    either class. No document is cut: a class with too many lines gives up its longest documents, so
+    a very long one never displaces the others. A line takes its document's label. Several documents
+    are spliced into each training chain, so that the field also sees good text turn bad. Without
+    labels, every line gets even chances.
     """
-    described = map_texts(_features_as_lists, "array<array<double>>")
-    lines = (
-        training_sample(docs, labels, max_examples)
-        .select("draw", "doc_id", "label", F.posexplode(described).alias("number", "features"))
-        .orderBy("draw", "doc_id", "number")
-        .limit(max_lines)
-        .toArrow()
-    )
+    with temporary_steps(docs.sparkSession):
+        described = map_texts(_features_as_lists, "array<array<double>>").alias("lines")
+        sample = training_sample(docs, labels, max_examples)
+        sample = materialize(sample.select("draw", "doc_id", "label", described))
+        lines = (
+            sample.filter(~F.col("doc_id").isin(_longest(sample, max_lines // 2)))
+            .select("draw", "doc_id", "label", F.posexplode("lines").alias("number", "features"))
+            .toArrow()
+            .sort_by([(name, "ascending") for name in ("draw", "doc_id", "number")])
+        )
     features = from_lists(lines["features"])[0].reshape(-1, FEATURES)
     means, spreads = np.zeros(FEATURES), np.ones(FEATURES)
     if len(features):
@@ -92,6 +98,17 @@ def fit_quality_model(
     return QualityModel(means, spreads, ChainCrf.fit(inputs, opens, is_good, l2, steps))
 
 
+def _longest(sample: DataFrame, lines_per_class: int) -> list[int]:
+    """The fewest documents without which neither class has more lines than allowed."""
+    totals, surplus = Counter(), []
+    sizes = sample.select(F.size("lines"), "doc_id", F.col("label").cast("int") == 1)
+    for size, doc_id, is_good in sorted(sizes.collect()):
+        totals[is_good] += size
+        if totals[is_good] > lines_per_class:
+            surplus.append(doc_id)
+    return surplus
+
+
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Add ``score``, the expected share of the text that stands in good lines, and ``lines``.
 

@@ -20,13 +20,18 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     return [_shingle_set(text, width) for text in texts.cast(pa.large_binary()).to_pylist()]
 
 
-def _shingle_set(text: bytes, width: int) -> np.ndarray:
-    words = np.fromiter(map(xxh3_64_intdigest, text.lower().split()), np.uint64)
+def shingle_hashes(words: list[bytes], width: int) -> np.ndarray:
+    """The hash of each run of ``width`` words in turn, or of all of them if they are fewer."""
+    hashed = np.fromiter(map(xxh3_64_intdigest, words), np.uint64)
     count = max(len(words) - width + 1, 1)
-    hashes = words[:count]
+    hashes = hashed[:count]
     for shift in range(1, min(width, len(words))):
-        hashes = (hashes ^ (hashes >> 29)) * _MULTIPLIER + words[shift : shift + count]
-    hashes = np.sort(hashes.view(np.int64))
+        hashes = (hashes ^ (hashes >> 29)) * _MULTIPLIER + hashed[shift : shift + count]
+    return hashes.view(np.int64)
+
+
+def _shingle_set(text: bytes, width: int) -> np.ndarray:
+    hashes = np.sort(shingle_hashes(text.lower().split(), width))
     return np.delete(hashes, np.flatnonzero(hashes[1:] == hashes[:-1]))
 
 

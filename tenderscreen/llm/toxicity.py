@@ -14,14 +14,14 @@ from functools import cached_property
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderscreen.llm.batches import from_lists, map_texts, owners_of, slices, to_lists, to_structs
 from tenderscreen.llm.fitting import minimise, sigmoid, training_sample
 from tenderscreen.llm.folding import fold
-from tenderscreen.llm.shingles import shingle_column
-from tenderscreen.operators.common.dedup import dedup_first
+from tenderscreen.llm.shingles import shingle_hashes
+from tenderscreen.llm.shipping import prepare_python_tasks
 from tenderscreen.session import materialize, materialize_measured, temporary_steps
 
 # Common English insults and threats by severity. A final * stands for any ending.
@@ -60,6 +60,10 @@ MIN_LIFT, MIN_EVIDENCE = 4.0, 8.0
 # From these on it is beyond doubt and starts like a seed term. Otherwise the fit would drop it
 # wherever another term happens to explain the same training texts.
 SURE_LIFT, SURE_EVIDENCE = 100.0, 50.0
+# So many words on either side of a word are its context.
+CONTEXT_WORDS = 2
+# The lexicon is collected and broadcast. Learning more terms than this is an error, not a cut.
+MAX_LEARNT_TERMS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -142,68 +146,82 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon = Lexicon()) -> DataFrame:
 
 
 def fit_lexicon(
-    docs: DataFrame,
-    labels: DataFrame,
-    seed: Lexicon = Lexicon(),
-    max_examples: int = 20_000,
-    max_terms: int = 5000,
+    docs: DataFrame, labels: DataFrame, seed: Lexicon = Lexicon(), max_examples: int = 20_000
 ) -> Lexicon:
     """Extend and reweigh ``seed`` from ``labels`` (``doc_id``, ``label``; 1 is toxic, 0 clean).
 
-    It learns from a sample of at most ``max_examples`` documents and considers at most
-    ``max_terms`` new terms. Unless the sample has both kinds of document, the seed is returned.
+    It learns from every document in a sample of at most ``max_examples``, and considers every term
+    that passes the test of evidence. A word counts once per text, so a very long one is one voice
+    among the others. Unless the sample has both kinds of document, the seed is returned.
     """
     with temporary_steps(docs.sparkSession):
-        # Near copies mostly share their smallest shingle. Left in, they would make every rare word
-        # of one toxic text look like a sign of toxicity.
-        sample = training_sample(docs, labels, max_examples).select(
-            "doc_id",
-            "text",
-            (F.col("label").cast("int") == 1).alias("toxic"),
-            F.array_min(shingle_column(5)).alias("family"),
-        )
-        sample = materialize(dedup_first(sample, ["family", "toxic"], ["doc_id"]))
+        is_toxic = (F.col("label").cast("int") == 1).alias("toxic")
+        sample = training_sample(docs, labels, max_examples)
+        sample = materialize(sample.select("doc_id", "text", is_toxic))
         words, (toxic, clean) = materialize_measured(
-            _word_counts(sample), toxic=F.sum("toxic"), clean=F.sum("clean")
+            _word_uses(sample), toxic=F.sum("toxic"), clean=F.sum("clean")
         )
         if not toxic or not clean:
             return seed
-        mined = _telling_terms(words, toxic / (toxic + clean), max_terms)
+        mined = _telling_terms(words, toxic / (toxic + clean))
         known = set(_patterns([*seed.weights, *seed.exceptions]))
         fresh = {t: mined[t] for t, text in zip(mined, _patterns([*mined])) if text not in known}
         return _reweighed(replace(seed, weights={**seed.weights, **fresh}), sample)
 
 
-def _word_counts(sample: DataFrame) -> DataFrame:
-    """In how many ``toxic`` and ``clean`` texts each folded ``word`` stands."""
+def _word_uses(sample: DataFrame) -> DataFrame:
+    """How many independent ``toxic`` and ``clean`` texts use each folded ``word``.
+
+    If all copies of a toxic text counted, each of its rare words would look like a sign of
+    toxicity. Copies agree in a word's context, and mostly in their smallest shingle. Independent
+    texts may agree in the one through a stock phrase, or in the other through a shared footer. The
+    uses are therefore the distinct contexts or the distinct smallest shingles, whichever are more.
+    """
+    prepare_python_tasks()
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def first_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            flags = iter(batch["toxic"].to_pylist())
-            for texts in slices(batch["text"], 2**22):
-                counts = {True: Counter(), False: Counter()}
-                for folded in fold(texts):
-                    counts[next(flags)].update(set(folded.split()))
-                for flag, found in counts.items():
-                    if found:
-                        columns = [list(found), list(found.values()), [flag] * len(found)]
-                        yield pa.record_batch(columns, ["word", "texts", "is_toxic"])
-
-    counted = sample.select("text", "toxic").mapInArrow(
-        count, "word string, texts long, is_toxic boolean"
-    )
-    return counted.groupBy("word").agg(
-        F.sum(F.col("texts") * F.col("is_toxic").cast("int")).alias("toxic"),
-        F.sum(F.col("texts") * (~F.col("is_toxic")).cast("int")).alias("clean"),
+            flags = batch["toxic"]
+            for texts in slices(batch["text"]):
+                words, contexts, smallest = zip(*map(_first_uses, fold(texts)))
+                owners = owners_of([*map(len, words)])
+                columns = {"word": pa.array(words, pa.list_(pa.string())).flatten()}
+                columns |= {"context": np.concatenate(contexts), "text": np.array(smallest)[owners]}
+                yield pa.record_batch(columns | {"is_toxic": flags.take(owners)})
+                flags = flags[len(texts) :]
+
+    uses = F.greatest(F.count_distinct("context"), F.count_distinct("text")).alias("uses")
+    return (
+        sample.select("text", "toxic")
+        .mapInArrow(first_uses, "word string, context int, text int, is_toxic boolean")
+        .groupBy("word", "is_toxic")
+        .agg(uses)
+        .groupBy("word")
+        .agg(
+            F.sum(F.col("uses") * F.col("is_toxic").cast("int")).alias("toxic"),
+            F.sum(F.col("uses") * (~F.col("is_toxic")).cast("int")).alias("clean"),
+        )
     )
 
 
-def _telling_terms(words: DataFrame, toxic_share: float, max_terms: int) -> dict[str, float]:
-    """The words and stems that chance cannot have put into toxic texts, with starting weights."""
+def _first_uses(folded: str) -> tuple[list[bytes], np.ndarray, np.int32]:
+    """A text's distinct words, a hash of the first context of each, and the smallest such hash."""
+    words, margin = folded.encode().split(), [b""] * CONTEXT_WORDS
+    contexts = shingle_hashes(margin + words + margin, 2 * CONTEXT_WORDS + 1).astype(np.int32)
+    places = dict(zip(reversed(words), reversed(range(len(words)))))
+    return list(places), contexts[list(places.values())], contexts.min()
+
+
+def _stems(word: Column) -> Column:
     stems = [
-        F.when(F.length("word") >= length, F.concat(F.substring("word", 1, length), F.lit("*")))
+        F.when(F.length(word) >= length, F.concat(F.substring(word, 1, length), F.lit("*")))
         for length in STEM_LENGTHS
     ]
+    return F.array_compact(F.array(*stems))
+
+
+def _telling_terms(words: DataFrame, toxic_share: float) -> dict[str, float]:
+    """The words and stems that chance cannot have put into toxic texts, with starting weights."""
     toxic, clean = F.col("toxic"), F.col("clean")
     evidence = sum(
         F.coalesce(count * F.log(count / ((toxic + clean) * share)), F.lit(0))
@@ -214,24 +232,20 @@ def _telling_terms(words: DataFrame, toxic_share: float, max_terms: int) -> dict
         is_lifted = toxic / toxic_share >= lift * clean / (1 - toxic_share)
         return is_lifted & (evidence >= least_evidence)
 
-    strongest = (
-        words.withColumn("term", F.explode(F.array_compact(F.array("word", *stems))))
+    telling = materialize(
+        words.withColumn("term", F.explode(F.array_append(_stems(F.col("word")), F.col("word"))))
         .groupBy("term")
         .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
         .filter(reaches(MIN_LIFT, MIN_EVIDENCE))
-        .orderBy(evidence.desc(), "term")
-        .limit(max_terms)
-        .select("term", "toxic", reaches(SURE_LIFT, SURE_EVIDENCE))
-        .collect()
+        .select("term", "toxic", reaches(SURE_LIFT, SURE_EVIDENCE).cast("double").alias("weight"))
     )
     # A stem is needlessly broad if a narrower term covers all its toxic uses.
-    broad = {
-        (f"{term[:length]}*", uses)
-        for term, uses, _ in strongest
-        for length in STEM_LENGTHS
-        if f"{term[:length]}*" != term
-    }
-    return {term: float(is_sure) for term, uses, is_sure in strongest if (term, uses) not in broad}
+    broader = F.array_remove(_stems(F.btrim("term", F.lit("*"))), F.col("term"))
+    broad = telling.select(F.explode(broader).alias("term"), "toxic")
+    needed = telling.join(broad, ["term", "toxic"], "left_anti").select("term", "weight")
+    if needed.count() > MAX_LEARNT_TERMS:
+        raise ValueError(f"Over {MAX_LEARNT_TERMS} terms were learnt; use fewer examples")
+    return dict(sorted(needed.collect()))
 
 
 def _reweighed(

@@ -1,6 +1,9 @@
 """Language, quality and toxicity. All texts, the insults included, are made up for the tests."""
 
+import re
 from collections import Counter
+from dataclasses import replace
+from fnmatch import fnmatch
 from itertools import product
 
 import numpy as np
@@ -9,7 +12,9 @@ import pytest
 
 from tenderscreen.llm.crf import ChainCrf
 from tenderscreen.llm.fitting import minimise, training_sample
+from tenderscreen.llm.folding import fold
 from tenderscreen.llm.language import (
+    Ftrl,
     count_ngrams,
     fit_language_model,
     fit_temperature,
@@ -18,7 +23,7 @@ from tenderscreen.llm.language import (
 from tenderscreen.llm.quality import describe_lines, fit_quality_model, score_quality
 from tenderscreen.llm.toxicity import Lexicon, fit_lexicon, score_toxicity
 from tests.building import keyed, rows_of, table, tuples
-from tests.llm.corpora import ODD_ROWS, documents, odd_documents, prose
+from tests.llm.corpora import LONG_TEXT, ODD_ROWS, documents, odd_documents, prose
 
 LABELS = "doc_id long, label int"
 ODD_LABELS = [(1, 1), (2, 0), (None, 1), (3, None), (6, 0), (6, 0), (99_999, 1)]
@@ -65,6 +70,46 @@ def test_ngrams_and_line_features_do_not_depend_on_the_batch():
         assert np.array_equal(describe(together).features, alone)
 
 
+def test_ngram_counts_equal_counting_substrings():
+    text = f"{prose(11, 12)} Ёж, ёж 42!"
+    padded = "  " + re.sub(r"[\W\d]", " ", text.lower()) + "  "
+    plain = Counter(padded[at : at + n] for at in range(len(padded) - 2) for n in (1, 2, 3))
+    assert sorted(count_ngrams(pa.array([text])).counts) == sorted(plain.values())
+
+
+def test_weights_equal_following_the_leader_coordinate_by_coordinate(spark):
+    rows = [(doc, prose(doc, 6, ALPHABETS[lang]), lang) for doc, lang in enumerate(["aa", "bb"] * 4)]
+    docs, settings = documents(spark, rows), Ftrl()
+    model = fit_language_model(docs)
+    sample = training_sample(docs, docs.withColumnRenamed("lang", "label"), 5000)
+    examples = []
+    for row in sorted(rows_of(sample), key=lambda row: row["draw"]):
+        counted = count_ngrams(pa.array([row["text"]]))
+        examples.append((dict(zip(counted.features, counted.counts)), row["label"]))
+    holders = Counter(feature for counts, _ in examples for feature in counts)
+    z, n = Counter(), Counter()
+
+    def weight(key):
+        rate = (settings.beta + n[key] ** 0.5) / settings.alpha + settings.l2
+        return 0 if abs(z[key]) <= settings.l1 else (np.sign(z[key]) * settings.l1 - z[key]) / rate
+
+    for counts, label in examples * settings.epochs:
+        x = {f: (1 + np.log(c)) * (1 + np.log(9 / (1 + holders[f]))) for f, c in counts.items()}
+        x = dict(zip(x, [*x.values()] / np.linalg.norm([*x.values()])))
+        odds = {lang: np.exp(sum(weight((f, lang)) * x[f] for f in x)) for lang in model.languages}
+        for key in product(x, odds):
+            slope = x[key[0]] * (odds[key[1]] / sum(odds.values()) - (key[1] == label))
+            slowdown = ((n[key] + slope**2) ** 0.5 - n[key] ** 0.5) / settings.alpha
+            z[key], n[key] = z[key] + slope - slowdown * weight(key), n[key] + slope**2
+    plain = [weight(key) for key in product(holders, model.languages)]
+    assert model.weights[model.rows[list(holders)]].ravel() == pytest.approx(plain, abs=1e-3)
+
+    undecided = replace(model, weights=np.zeros_like(model.weights))
+    assert set(tuples(identify_language(docs, undecided), "lang_pred", "score")) == {("aa", 0.5)}
+    with pytest.raises(ValueError, match="1 classes"):
+        fit_language_model(docs, max_languages=1)
+
+
 def test_the_temperature_undoes_overconfidence():
     generator = np.random.default_rng(8)
     logits = generator.normal(size=(5000, 3)) * 2
@@ -107,6 +152,52 @@ def test_lines_are_labelled_and_weighted_by_length(spark):
     assert len(found[7]["lines"]) == 2000
 
 
+def test_a_very_long_labelled_text_displaces_no_other(spark):
+    rows = [(doc, "\n".join(lines(doc, doc % 2))) for doc in range(10, 50)]
+    labels = table(spark, LABELS, [(doc, doc % 2) for doc in range(7, 50)])
+    fitted = [
+        fit_quality_model(documents(spark, docs), labels, max_lines=2000).field.weights
+        for docs in (rows, [*rows, (7, LONG_TEXT), (8, LONG_TEXT)])
+    ]
+    assert fitted[0].any() and np.array_equal(*fitted)
+
+
+def test_the_fitted_field_maximises_the_enumerated_likelihood():
+    features = np.random.default_rng(10).normal(size=(8, 2))
+    opens, labels = np.isin(np.arange(8), [0, 5]), np.array([1, 1, 1, 0, 0, 1, 0, 0], bool)
+
+    def objective(point):
+        def score(labelling):
+            agreements = ((labelling[1:] == labelling[:-1]) & ~opens[1:]).sum()
+            return labelling @ features @ point[:2] + point[2] * agreements
+
+        scores = [score(np.array(labelling)) for labelling in product([0, 1], repeat=8)]
+        return score(labels) - np.logaddexp.reduce(scores) - point @ point / 2
+
+    field = ChainCrf.fit(features, opens, labels, l2=1, steps=100)
+    best = np.append(field.weights, field.coupling)
+    assert all(objective(best + step / 1000) < objective(best) for step in [*np.eye(3), *-np.eye(3)])
+
+
+def test_the_matcher_equals_trying_every_entry_at_every_word():
+    lexicon = Lexicon({"ab": 1.0, "ba*": 0.5, "ab ba": 2.0}, ["bb ab", "ab ba aa*"])
+    texts = [prose(seed, 300, "ab") + " bb ab ba ab ba aab" for seed in range(20)]
+
+    def spans(entry, words):
+        parts = entry.split()
+        runs = (range(at, at + len(parts)) for at in range(len(words) - len(parts) + 1))
+        return [set(run) for run in runs if all(map(fnmatch, [words[n] for n in run], parts))]
+
+    def score(words):
+        excused = [span for entry in lexicon.exceptions for span in spans(entry, words)]
+        hits = [(span, weight) for t, weight in lexicon.weights.items() for span in spans(t, words)]
+        load = sum(weight for span, weight in hits if not any(span <= other for other in excused))
+        return 1 / (1 + np.exp(4 - 400 * load / (len(words) + 60)))
+
+    found = lexicon.find(pa.array(texts)).scores(np.array([*lexicon.weights.values()]))
+    assert found == pytest.approx([score(folded.split()) for folded in fold(pa.array(texts))])
+
+
 def test_disguises_exceptions_and_length(spark):
     cases = {
         "You 1D10T!": ["idiot*"],
@@ -142,6 +233,16 @@ def test_the_lexicon_learns_stems_but_not_the_words_of_a_much_copied_text(spark)
     assert sorted(row["doc_id"] for row in found if row["toxic"]) == list(range(200, 240, 4))
 
 
+@pytest.mark.parametrize(
+    ("insult", "footer"), [("zorq zorq zorq zorq", prose(1, 300)), ("you are a zorq of course", "")]
+)
+def test_neither_a_shared_footer_nor_a_stock_phrase_hides_a_term(spark, insult, footer):
+    rows = [(doc, f"{prose(doc, 20)} {insult * (doc % 5 == 0)}\n{footer}") for doc in range(10, 400)]
+    labels = table(spark, LABELS, [(doc, int(doc % 5 == 0)) for doc in range(10, 300)])
+    found = score_toxicity(documents(spark, rows), fit_lexicon(documents(spark, rows), labels))
+    assert {row["doc_id"] for row in rows_of(found) if row["toxic"]} == set(range(10, 400, 5))
+
+
 def test_nothing_to_learn_from_and_nothing_to_score(spark):
     nothing, no_labels = documents(spark, []), table(spark, LABELS, [])
     one = documents(spark, [(1, "Some words.")])

@@ -1,5 +1,7 @@
 """The ready-made jobs on the given tables, against their SQL or against held-out labels."""
 
+import re
+from hashlib import sha256
 from importlib import resources
 
 import pytest
@@ -36,3 +38,29 @@ def test_classifier_is_right_on_held_out_documents(
     unseen = [row for row in labelled if found[row["doc_id"]]["held_out"]]
     right = sum(found[row["doc_id"]][prediction] == row[truth] for row in unseen)
     assert right / len(unseen) >= least_accuracy
+    if truth == "toxic":
+        flagged = {row["doc_id"] for row in unseen if found[row["doc_id"]][prediction]}
+        toxic = {row["doc_id"] for row in unseen if row["toxic"]}
+        assert len(flagged & toxic) >= 0.8 * max(len(flagged), len(toxic), 1)
+
+
+def test_secret_counts_and_digests_equal_a_plain_scan(spark, medium_dir):
+    keyword = r"(?ai:password|passwd|secret|token|api_?key)"
+    rules = {
+        "assign": (keyword + r"[\"']? *[:=] *[\"']?([A-Za-z0-9+/_.=-]+)", 6),
+        "access": ("(AKIA[A-Z0-9]+)", 20),
+        "hex": ("([0-9a-f]+)", 24),
+    }
+    found = keyed(queries.secret_spans(spark, medium_dir), "doc_id")
+    for doc in stored_rows(medium_dir, "documents"):
+        spans = sorted(
+            (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
+            for order, (kind, (pattern, shortest)) in enumerate(rules.items())
+            for match in re.finditer(pattern, doc["text"] or "")
+            if len(match[1]) >= shortest
+        )
+        row, listed = found[doc["doc_id"]], [span for _, _, span in spans]
+        assert row["base_sha256"] == sha256(",".join(listed).encode()).hexdigest()
+        assert [span for span in row["spans"].split(",") if span.split(":")[0] in rules] == listed
+        assert [row[f"n_{kind}"] for kind in rules] == [str(listed).count(kind) for kind in rules]
+    assert any(row["spans"] for row in found.values())
