@@ -1,12 +1,15 @@
 """Link nearly parallel embeddings exactly, giving up on a pair as soon as it cannot link.
 
-Vectors are rotated onto the principal axes of the whole table, so that the leading dimensions carry
-most of each product. What the remaining ones can add is at most the product of their norms.
+Vectors are rotated onto the principal axes of all vectors of their length, so that the leading
+dimensions carry most of each product. What the remaining ones can add is at most the product of
+their norms.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -22,8 +25,8 @@ from tenderscreen.operators.common.skew import lookup
 from tenderscreen.session import keeps_only_result, materialize
 
 LEADING_DIMENSIONS = 16
-# Axes are fitted up to this dimension, which bounds the matrix that is collected and broadcast.
-MAX_ROTATED_DIMENSION = 4096
+# The most numbers in the axes of all lengths together, which are collected and broadcast.
+MAX_AXIS_NUMBERS = 2**24
 # Far more than rounding can take from a bound, so that no true link is given up.
 SLACK = 1e-9
 # The most numbers that are gathered at once for the pairs still in the running.
@@ -85,35 +88,62 @@ def _link(embeddings: DataFrame, min_cosine: float, tile_rows: int) -> DataFrame
     )
 
 
-def principal_axes(vectors: DataFrame) -> np.ndarray:
-    """The principal axes of all unit vectors of the commonest length, as columns, strongest first.
+@dataclass(frozen=True)
+class Axes:
+    """A rotation for each block of coordinates, and the ``order`` of the results by strength."""
 
-    Vectors of other lengths are compared in their own coordinates, which is slower but as exact.
+    rotations: np.ndarray
+    order: np.ndarray
+
+    def rotate(self, matrix: np.ndarray) -> np.ndarray:
+        """The rows along the axes, strongest first."""
+        return np.hstack(_blocks(matrix, self.rotations.shape[-1]) @ self.rotations)[:, self.order]
+
+
+def principal_axes(vectors: DataFrame) -> dict[int, Axes]:
+    """For every length of ``values``, the principal axes of all its vectors at unit length.
+
+    The coordinates of a vector are one block, unless all matrices together would then exceed
+    ``MAX_AXIS_NUMBERS``. In that case the blocks are as wide as that bound allows.
     """
     prepare_python_tasks()
-    lengths = vectors.select(F.size("values").alias("length"))
-    dimension = lengths.agg(F.mode("length", deterministic=True)).first()[0]
-    if not dimension or dimension > MAX_ROTATED_DIMENSION:
-        return np.empty((0, 0))
+    vectors = vectors.select(F.size("values").alias("length"), "values")
+    # There are fewer distinct lengths than the longest vector has components.
+    lengths = [length for (length,) in vectors.select("length").distinct().collect()]
+    if sum(lengths) > MAX_AXIS_NUMBERS:
+        raise ValueError(f"The distinct lengths of vectors add up to over {MAX_AXIS_NUMBERS}")
+    widest = MAX_AXIS_NUMBERS // max(sum(lengths), 1)
 
     def second_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((dimension, dimension))
+        totals, names = defaultdict(float), ["length", "cell", "moment"]
         for batch in batches:
-            units = _units(_matrix(batch["values"]))
-            total += units.T @ units
-        yield pa.record_batch({"cell": np.arange(total.size), "moment": total.ravel()})
+            for length in batch["length"].unique().to_pylist():
+                alike = batch["values"].filter(batch["length"].to_numpy() == length)
+                blocks = _blocks(_units(_matrix(alike)), min(length, widest))
+                totals[length] += (blocks.mT @ blocks).ravel()
+        for length, total in totals.items():
+            cells = np.arange(len(total))
+            yield pa.record_batch([np.full_like(cells, length), cells, total], names)
 
     moments = (
-        vectors.select("values")
-        .filter(F.size("values") == dimension)
-        .mapInArrow(second_moments, "cell long, moment double")
-        .groupBy("cell")
+        vectors.mapInArrow(second_moments, "length long, cell long, moment double")
+        .groupBy("length", "cell")
         .agg(F.sum("moment").alias("moment"))
         .toArrow()
         .sort_by("cell")
     )
-    _, axes = np.linalg.eigh(moments["moment"].to_numpy().reshape(dimension, dimension))
-    return np.ascontiguousarray(axes[:, ::-1])
+    axes = {}
+    for length in lengths:
+        own, width = moments.filter(moments["length"].to_numpy() == length), min(length, widest)
+        strengths, rotations = np.linalg.eigh(own["moment"].to_numpy().reshape(-1, width, width))
+        axes[length] = Axes(rotations, np.argsort(-strengths.ravel()))
+    return axes
+
+
+def _blocks(matrix: np.ndarray, width: int) -> np.ndarray:
+    """The columns in stacked blocks of that width, the last one filled up with zeros."""
+    padded = np.pad(matrix, ((0, 0), (0, -matrix.shape[1] % width)))
+    return padded.reshape(len(matrix), -1, width).swapaxes(0, 1)
 
 
 def _matrix(vectors: pa.ListArray) -> np.ndarray:
@@ -129,12 +159,10 @@ def _units(matrix: np.ndarray) -> np.ndarray:
 class _Side:
     """The vectors along one side of a tile. ``rest[:, k]`` is the norm from dimension ``k`` on."""
 
-    def __init__(self, vectors: pa.ListArray, axes: np.ndarray):
+    def __init__(self, vectors: pa.ListArray, axes: Mapping[int, Axes]):
         self.given = _matrix(vectors)
         self.norms = np.linalg.norm(self.given, axis=1)
-        self.rotated = _units(self.given)
-        if len(axes) == self.given.shape[1]:
-            self.rotated = self.rotated @ axes
+        self.rotated = axes[self.given.shape[1]].rotate(_units(self.given))
         squares = np.pad(self.rotated**2, ((0, 0), (0, 1)))
         self.rest = np.sqrt(np.cumsum(squares[:, ::-1], axis=1))[:, ::-1]
 
@@ -143,7 +171,7 @@ def parallel_pairs(
     rows: pa.ListArray,
     columns: pa.ListArray,
     pairs: np.ndarray,
-    axes: np.ndarray,
+    axes: Mapping[int, Axes],
     min_cosine: float,
 ) -> np.ndarray:
     """Which of the marked ``pairs`` reach the cosine. The last word has the unrotated product."""

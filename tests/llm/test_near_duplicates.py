@@ -126,10 +126,21 @@ def test_unusable_vectors_link_with_nothing(spark):
     assert tuples(found, "vec_id", "n_links", "component_id", "kept") == sorted(expected, key=str)
 
 
-def test_the_first_axis_is_the_strongest_direction(spark):
-    rows = [([3.0, 4.0, 0.0],), ([-6.0, -8.0, 0.0],), ([0.0, 0.0, 9.0],), ([1.0],)]
+def test_every_length_gets_its_axes_with_the_strongest_direction_first(spark):
+    rows = [([3.0, 4.0, 0.0],), ([-6.0, -8.0, 0.0],), ([0.0, 0.0, 9.0],), ([0.0, 1.0],)]
     axes = principal_axes(table(spark, "values array<double>", rows))
-    assert np.abs(axes.T[:2]) == pytest.approx(np.array([[0.6, 0.8, 0], [0, 0, 1]]))
+    leading = np.abs(axes[3].rotate(np.eye(3)).T[:2])
+    assert leading == pytest.approx(np.array([[0.6, 0.8, 0], [0, 0, 1]]))
+    assert np.abs(axes[2].rotate(np.eye(2)).T[0]) == pytest.approx([0, 1])
+
+
+def test_long_vectors_are_rotated_in_blocks_that_keep_their_products(spark, monkeypatch):
+    monkeypatch.setattr("tenderscreen.llm.embedding_dedup.MAX_AXIS_NUMBERS", 5000 * 7)
+    matrix = np.random.default_rng(1).normal(size=(3, 5000))
+    rows = table(spark, "values array<double>", [(row,) for row in matrix])
+    rotated = principal_axes(rows)[5000].rotate(matrix)
+    assert rotated @ rotated.T == pytest.approx(matrix @ matrix.T)
+    assert np.abs(rotated[:, 2500:]).max() < 1e-6
 
 
 def test_empty_tables_and_tables_without_links(spark):
