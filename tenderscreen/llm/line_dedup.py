@@ -1,16 +1,19 @@
-"""Remove lines that repeat an earlier line of the corpus exactly or with one edit, in Spark SQL.
+"""Remove lines that repeat an earlier line of the corpus within a few edits, in Spark SQL.
 
-Two lines are one edit apart if deleting a character from one or both of them, at the same place,
-leaves the same variant. A key is a variant together with that place, so all lines under one key are
-within the bound of each other, and each is compared with the earliest of them only.
+Two lines are within ``k`` edits if deleting a character from one or both of them, at each of ``k``
+gaps, leaves the same variant. A key is a variant together with its gaps, so all lines under one key
+are within the bound of each other, and each is compared with the earliest of them only.
 
-A line has as many variants as characters, and hardly any of them has a partner. All variants from
-one stretch of a line keep the text outside that stretch. They are therefore emitted only for
-stretches whose outside occurs in another line, which loses no match.
+A line has at least as many variants as characters, and hardly any of them has a partner. All
+variants with their gaps in given stretches keep the text outside those stretches. They are therefore
+emitted only for stretches whose outside occurs in another line, which loses no match.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from itertools import combinations_with_replacement, pairwise, product
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,23 +23,25 @@ from tenderscreen.operators.common.skew import lookup, union_all
 from tenderscreen.session import keeps_only_result, materialize, materialize_measured
 
 PADDING = " \t\r"
-# A stretch is cut into this many parts, again and again, until it is short enough to emit.
-PARTS = 8
-SHORT_STRETCH = 48
+# A stretch is cut into this many parts, again and again, until each part is a single gap.
+PARTS = 12
+# So many characters around the gaps are verified by their edit distance, the others by a digest.
+MARGIN = 24
 
 
-def dedup_lines(docs: DataFrame, min_edited_length: int = 10) -> DataFrame:
-    """Keep only the earliest of lines that are equal or one character edit apart.
+def dedup_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
+    """Keep only the earliest of lines that are at most ``max_edits`` character edits apart.
 
     Lines end at line feeds, are compared without their padding, and are ordered by document and
-    position. A line goes if any earlier line is within the bound, whether or not that one stays.
-    One edit changes the meaning of a very short line, so lines under ``min_edited_length``
-    characters match only if they are equal.
+    position. A line of any length goes if any earlier line is within the bound, whether or not that
+    one stays. Each further edit multiplies the work on a nearly repeated line by up to its length.
 
     Replaces ``text`` and adds ``n_lines``, ``n_removed`` and ``emptied`` (lines were removed and
     only blank ones are left). Blank lines always stay, an empty text is one blank line, and a null
     text stays null with no lines. Repeated rows are one document and do not empty each other.
     """
+    if max_edits < 0:
+        raise ValueError("max_edits must not be negative")
     lines = F.split("text", "\n")
     kept = F.coalesce("kept", F.array())
 
@@ -51,7 +56,7 @@ def dedup_lines(docs: DataFrame, min_edited_length: int = 10) -> DataFrame:
     return annotate(
         docs,
         document_key(),
-        _kept_lines(docs.select(document_key(), "text"), min_edited_length),
+        _kept_lines(docs.select(document_key(), "text"), max_edits),
         text=F.when(F.isnotnull("text"), let(lines, rebuilt)),
         n_lines=F.coalesce(F.array_size(lines), F.lit(0)).cast("long"),
         n_removed=removed.cast("long"),
@@ -64,28 +69,27 @@ def _has_content(line: Column) -> Column:
 
 
 @keeps_only_result
-def _kept_lines(texts: DataFrame, min_edited_length: int) -> DataFrame:
+def _kept_lines(texts: DataFrame, max_edits: int) -> DataFrame:
     """Per document, the numbers of the lines with content that stay."""
-    firsts = materialize(_first_occurrences(texts, min_edited_length))
-    halves = firsts.select("place", F.explode("halves").alias("outside"))
-    suspects = _fetch(texts, _with_partner(halves).select("place.*"))
-    repeats = _near_repeats(_short_stretches(suspects))
+    firsts = materialize(_first_occurrences(texts, max_edits))
+    outsides = firsts.select("place", F.explode("outsides").alias("outside"))
+    shared = outsides.groupBy("outside").count().filter("count > 1").select("outside")
+    suspects = _fetch(texts, lookup(outsides, shared, "outside", "left_semi").select("place.*"))
+    lines = materialize(suspects.withColumn("length", F.length("line")))
+    repeats = lines.select("place").limit(0)
+    # Lines that fewer edits settle would otherwise meet once for every place of a spare gap.
+    for edits in range(1, max_edits + 1):
+        gone = repeats.withColumn("goes", F.lit(True))
+        judged = lines.join(gone, "place", "left").withColumn("stays", F.isnull("goes"))
+        repeats = repeats.union(materialize(_near_repeats(judged, edits).distinct()))
     kept = firsts.join(repeats, "place", "left_anti").select("place.*")
     return kept.groupBy("key").agg(F.collect_list("number").alias("kept"))
 
 
-def _first_occurrences(texts: DataFrame, min_edited_length: int) -> DataFrame:
-    """The first ``place`` of each distinct line, and hashes of its ``halves``. No text is moved.
-
-    One edit leaves a half untouched. The halves are taken once for a partner that is as long or
-    shorter, and once for a longer one.
-    """
+def _first_occurrences(texts: DataFrame, edits: int) -> DataFrame:
+    """The first ``place`` of each distinct line, and its widest ``outsides``. No text is moved."""
     line = F.col("line")
-    halves = []
-    for deleted in (0, 1):
-        size = F.col("length") - deleted
-        half = F.shiftright(size, 1)
-        halves += [F.xxhash64(size, F.left(line, half)), F.xxhash64(F.right(line, half), size)]
+    outsides = F.array(*[_outside(*stretches) for stretches in _widest_stretches(edits)])
     return (
         texts.select("key", F.posexplode(F.split("text", "\n")).alias("number", "line"))
         .filter(_has_content(line))
@@ -94,20 +98,14 @@ def _first_occurrences(texts: DataFrame, min_edited_length: int) -> DataFrame:
         .select(
             fingerprint(line).alias("line_id"),
             F.struct("key", "number").alias("place"),
-            F.when(F.col("length") >= min_edited_length, F.array(*halves)).alias("halves"),
+            F.array_distinct(outsides).alias("outsides"),
         )
         .groupBy("line_id")
-        .agg(F.min("place").alias("place"), F.first("halves").alias("halves"))
+        .agg(F.min("place").alias("place"), F.first("outsides").alias("outsides"))
         .drop("line_id")
     )
 
 
-def _with_partner(stretches: DataFrame) -> DataFrame:
-    """The stretches whose ``outside`` also occurs in another line."""
-    shared = stretches.groupBy("outside").count().filter("count > 1").select("outside")
-    return lookup(stretches, shared, "outside", "left_semi")
-
-
 def _fetch(texts: DataFrame, places: DataFrame) -> DataFrame:
     """The ``line`` at each ``place``."""
 
@@ -124,67 +122,86 @@ def _fetch(texts: DataFrame, places: DataFrame) -> DataFrame:
     return with_texts(wanted, texts).select(F.inline(let(F.split("text", "\n"), pick)))
 
 
-def _variant_size() -> Column:
-    return F.length("stretch") - F.col("deleted")
+def _widest_stretches(edits: int) -> list[tuple[list[Column], list[Column], Column]]:
+    """Every way to deal the gaps to ``edits + 1`` stretches of a line, so that one is untouched.
 
+    Each way has the characters deleted at each gap, the start of its stretch and their width.
+    """
+    ways = []
+    for deleted in product((0, 1), repeat=edits):
+        width = _part_width(F.greatest(F.col("length") - sum(deleted), F.lit(0)) + 1, edits + 1)
+        for parts in combinations_with_replacement(range(edits + 1), edits):
+            ways.append(([*map(F.lit, deleted)], [width * part for part in parts], width))
+    return ways
 
-def _short_stretches(lines: DataFrame) -> DataFrame:
-    """Narrow lines down to the short stretches in which an edit could lead to another line.
 
-    Every line takes part twice: with one character ``deleted``, and with none. ``outside`` is a
-    digest of the variant's length, the stretch's position and all text around it.
-    """
-    whole = lines.select(
-        "place", F.col("line").alias("stretch"), F.explode(F.lit([0, 1])).alias("deleted")
-    )
-    stretches = whole.withColumn("outside", fingerprint(_variant_size().cast("string")))
-    is_long = _variant_size() > SHORT_STRETCH
-    short = []
-    while True:
-        stretches, (long,) = materialize_measured(stretches, long=F.count_if(is_long))
-        short.append(stretches.filter(~is_long))
-        if not long:
-            return union_all(short)
-        stretches = _with_partner(_cut(stretches.filter(is_long)))
-
-
-def _cut(stretches: DataFrame) -> DataFrame:
-    part = F.col("part")
-    start, stop = ((_variant_size() * edge / PARTS).cast("int") for edge in (part, part + 1))
-    before, inside, after = _around(start, stop + F.col("deleted"))
-    around = F.concat(part.cast("string"), before, after).cast("binary")
-    return stretches.withColumn("part", F.explode(F.lit(list(range(PARTS))))).select(
-        "place", inside.alias("stretch"), "deleted", fingerprint("outside", around).alias("outside")
-    )
+def _part_width(width: Column, parts: int) -> Column:
+    return F.ceil(width / parts).cast("int")
 
 
-def _around(start: Column, stop: Column) -> tuple[Column, Column, Column]:
-    """The text of the stretch before ``start``, from there to ``stop``, and after it."""
-    return (
-        F.left("stretch", start),
-        F.substr("stretch", start + 1, stop - start),
-        F.substr("stretch", stop + 1),
-    )
+def _outside(deleted: Sequence[Column], starts: Sequence[Column], width: Column) -> Column:
+    """A hash of all that the variants of a ``line`` with their gaps in these stretches share.
+
+    Stretches are measured in the variant. At a width of one, this is the key of a single variant.
+    """
+    pieces, resume, shift = [], F.lit(0), F.lit(0)
+    for start, count in zip(starts, deleted):
+        pieces.append(F.substr("line", resume + shift + 1, F.greatest(start - resume, F.lit(0))))
+        resume, shift = start + width - 1, shift + count
+    rest = F.substr("line", resume + shift + 1)
+    return F.xxhash64(F.col("length") - shift, width, *starts, *pieces, rest)
+
+
+def _variants(lines: DataFrame, edits: int) -> DataFrame:
+    """Narrow the stretches down to the variants that a line which stays shares with an earlier."""
+
+    def each(column: str) -> list[Column]:
+        return [F.col(column)[gap] for gap in range(edits)]
+
+    widest = [
+        F.struct(F.array(*deleted).alias("deleted"), F.array(*starts).alias("starts"), w.alias("width"))
+        for deleted, starts, w in _widest_stretches(edits)
+    ]
+    stretches = lines.select("*", F.inline(F.array(*widest)))
+    choices = F.array(*[F.lit(list(parts)) for parts in product(range(PARTS), repeat=edits)])
+    width = _part_width(F.col("width"), PARTS)
+    starts = [start + part * width for start, part in zip(each("starts"), each("parts"))]
+    limits = [a <= b for a, b in pairwise([*starts, F.col("length") - sum(each("deleted"))])]
+    limits.append(F.array_max("parts") * width < F.col("width"))
+    found = []
+    while True:
+        parts = (
+            stretches.withColumn("parts", F.explode(choices))
+            .filter(F.least(*limits))
+            .withColumns({"starts": F.array(*starts), "width": width})
+            .withColumn("outside", _outside(each("deleted"), each("starts"), F.col("width")))
+            .select("place", "stays", "deleted", "starts", "width", "outside")
+        )
+        matters = (F.max(F.when(F.col("stays"), F.col("place"))) > F.min("place")).alias("matters")
+        shared = parts.groupBy("outside").agg(matters).filter("matters").select("outside")
+        parts, (wide,) = materialize_measured(
+            lookup(parts, shared, "outside", "left_semi"), wide=F.count_if(F.col("width") > 1)
+        )
+        found.append(parts.filter("width = 1"))
+        if not wide:
+            return union_all(found)
+        stretches = lookup(parts.filter("width > 1"), lines.drop("stays"), "place", "inner")
 
 
-def _near_repeats(stretches: DataFrame) -> DataFrame:
+def _near_repeats(lines: DataFrame, edits: int) -> DataFrame:
     """Join equal deletion variants, and give the ``place`` of each line but the earliest."""
-    position = F.col("position")
-    before, _, after = _around(position, position + F.col("deleted"))
-    variants = stretches.withColumn("position", F.explode(indices(_variant_size() + 1))).select(
-        F.xxhash64("outside", position, before, after).alias("variant"),
-        F.struct("place", "outside", "stretch").alias("line"),
-    )
-    earliest = (
-        variants.groupBy("variant")
-        .agg(F.min("line").alias("earliest"), F.count("*").alias("lines"))
-        .filter("lines > 1")
-    )
-    within_bound = (F.col("line.outside") == F.col("earliest.outside")) & (
-        F.levenshtein("line.stretch", "earliest.stretch", 1) >= 0
+    start = F.greatest(F.array_min("starts") - MARGIN, F.lit(0))
+    stop = F.array_max("starts") + F.size(F.array_remove("deleted", 0)) + MARGIN
+    stretch = F.substr("line", start + 1, stop - start).alias("stretch")
+    around = fingerprint(F.left("line", start), F.substr("line", stop + 1)).alias("around")
+    variants = lookup(_variants(lines, edits), lines.select("place", "line"), "place", "inner")
+    variants = variants.select("outside", "stays", F.struct("place", around, stretch).alias("line"))
+    earliest = variants.groupBy("outside").agg(F.min("line").alias("earliest"))
+    within_bound = (F.col("line.around") == F.col("earliest.around")) & (
+        F.levenshtein("line.stretch", "earliest.stretch", edits) >= 0
     )
     return (
-        lookup(variants, earliest, "variant", "inner")
+        lookup(variants.filter("stays"), earliest, "outside", "inner")
         .filter((F.col("earliest.place") < F.col("line.place")) & within_bound)
         .select("line.place")
     )

@@ -1,5 +1,5 @@
 -- Every distinct line is compared with every earlier one that has nearly its length and, as one
--- edit requires, its first or its last four characters.
+-- edit requires, its first or its last four characters. Short lines are all compared.
 WITH lines AS (
     SELECT doc_id, number, raw, trim(raw, ' ' || chr(9) || chr(13)) AS line
     FROM (
@@ -11,13 +11,15 @@ firsts AS (
     SELECT line, length(line) AS size, min([doc_id, number]) AS place FROM lines GROUP BY line
 ),
 ends AS (
-    SELECT *, unnest([left(line, 4), right(line, 4)]) AS piece FROM firsts WHERE size >= 10
+    SELECT *, unnest([left(line, 4), right(line, 4)]) AS piece FROM firsts WHERE size >= 8
+    UNION ALL
+    SELECT *, '' FROM firsts WHERE size BETWEEN 1 AND 9
 ),
 candidates AS MATERIALIZED (
     SELECT x.place, x.line AS a, y.line AS b, greatest(x.size, y.size) - 1 AS unedited
     FROM ends x JOIN ends y USING (piece)
     WHERE y.place < x.place AND abs(x.size - y.size) <= 1
-      AND (left(x.line, x.size // 2 - 1) = left(y.line, x.size // 2 - 1)
+      AND (x.size < 2 OR left(x.line, x.size // 2 - 1) = left(y.line, x.size // 2 - 1)
            OR right(x.line, x.size // 2 - 1) = right(y.line, x.size // 2 - 1))
 ),
 kept AS (

@@ -3,48 +3,52 @@
 import random
 from os.path import commonprefix
 
+import pytest
+
 from tenderscreen.llm.line_dedup import dedup_lines
 from tests.building import keyed, rows_of, tuples
 from tests.llm.corpora import ODD_ROWS, documents, odd_documents, prose
 
 
-def within_one_edit(a, b):
+def is_within(a, b, edits):
+    if a == b or not edits:
+        return a == b
     same = len(commonprefix([a, b]))
-    a, b = a[same:], b[same:]
-    return a[1:] == b[1:] or a[1:] == b or a == b[1:]
+    steps = (1, 1), (1, 0), (0, 1)
+    return any(is_within(a[same + i :], b[same + j :], edits - 1) for i, j in steps)
 
 
-def brute_force(texts, min_length):
-    earlier = []
+def brute_force(texts, edits):
+    earlier = set()
     for text in texts:
         kept = []
         for raw in text.split("\n"):
             line = raw.strip(" \t\r")
-            comparable = [other for other in earlier if min(len(other), len(line)) >= min_length]
-            repeats = line in earlier or any(within_one_edit(line, other) for other in comparable)
+            repeats = any(is_within(line, other, edits) for other in earlier if other)
             kept += [raw] if not line or not repeats else []
-            earlier.append(line)
+            earlier.add(line)
         yield "\n".join(kept)
 
 
-def test_random_edits_at_every_length_match_brute_force(spark):
+@pytest.mark.parametrize(("edits", "longest"), [(0, 9), (1, 3200), (2, 47)])
+def test_random_edits_at_every_length_match_brute_force(spark, edits, longest):
     generator = random.Random(2)
 
     def edited(line):
-        for _ in range(generator.randint(0, 2)):
+        for _ in range(generator.randint(0, 2 * edits)):
             at = generator.choice([0, len(line) // 2, len(line), generator.randint(0, len(line))])
             inserted, deleted = generator.choice(["", "a", "😀"]), generator.randint(0, 1)
             line = line[:at] + inserted + line[at + deleted :]
         return line + generator.choice(["", "", " \r"])
 
-    lengths = [0, 1, 2, 3, 4, 9, 47, 48, 49, 50, 97, 384, 385, 392, 3200]
-    lines = ["".join(generator.choices("abé", k=length)) for length in lengths]
+    lengths = [0, 1, 2, 3, 4, 9, 23, 24, 25, 47, 48, 49, 50, 97, 384, 385, 392, 3200]
+    lines = ["".join(generator.choices("abé", k=length)) for length in lengths if length <= longest]
     texts = ["\n".join(map(edited, generator.choices(lines, k=6))) for _ in range(70)]
-    found = keyed(dedup_lines(documents(spark, enumerate(texts)), min_edited_length=3), "doc_id")
-    assert [found[doc]["text"] for doc in range(len(texts))] == list(brute_force(texts, 3))
+    found = keyed(dedup_lines(documents(spark, enumerate(texts)), edits), "doc_id")
+    assert [found[doc]["text"] for doc in range(len(texts))] == list(brute_force(texts, edits))
 
 
-def test_the_earliest_stays_and_short_lines_must_be_equal(spark):
+def test_the_earliest_stays_however_short_or_long_the_line(spark):
     long_line = prose(1, 20_000)
     docs = [
         (3, "Page 2 of 90\n\n  Yes.  "),
@@ -54,7 +58,7 @@ def test_the_earliest_stays_and_short_lines_must_be_equal(spark):
     ]
     found = keyed(dedup_lines(documents(spark, docs)), "doc_id")
     assert {doc: (r["text"], r["n_lines"], r["n_removed"]) for doc, r in found.items()} == {
-        2: (f"Page 1 of 90\nYes.\nYet.\n{long_line}", 5, 1),
+        2: (f"Page 1 of 90\nYes.\n{long_line}", 5, 2),
         3: ("", 3, 2),
         4: ("Page 3 of 77", 3, 2),
         None: ("", 1, 1),
