@@ -3,7 +3,8 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder that holds the tables,
 and works on everything that the stage before it kept. All but the last return the columns they
 were given, whatever their names. Documents with a null id or a null or empty text pass like any
-clean document, and an empty table gives an empty result.
+clean document, very long texts are judged whole, and an empty table gives an empty result. Of lines
+or documents that tie, that with the smallest id stays.
 """
 
 from __future__ import annotations
@@ -18,8 +19,11 @@ from tenderscreen.llm.jaccard import jaccard_join
 from tenderscreen.llm.line_dedup import dedup_lines
 from tenderscreen.llm.packing import pack_documents
 from tenderscreen.llm.queries import read, training_labels
+from tenderscreen.llm.rows import annotate, document_key
 from tenderscreen.llm.toxicity import fit_lexicon, score_toxicity
-from tenderscreen.session import keeps_only_result, materialize
+from tenderscreen.operators.common.skew import lookup, with_totals
+from tenderscreen.session import fresh_folder, keeps_only_result, materialize, temporary_steps
+from tenderscreen.sources.reports import write_table
 
 
 def _through(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -46,9 +50,42 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
+def _uncut_versions(docs: DataFrame, raw: DataFrame) -> DataFrame:
+    """The ``raw`` texts of the documents that have lost lines since, with their present ``key``."""
+    lines = F.split("text", "\n")
+    present = docs.select(
+        document_key(),
+        "doc_id",
+        F.octet_length("text").alias("size"),
+        F.xxhash64(F.array_max(lines)).alias("one_line"),
+    )
+    is_source = F.array_contains(F.transform(lines, lambda x: F.xxhash64(x)), F.col("one_line"))
+    paired = lookup(raw.select("doc_id", "text"), present.distinct(), "doc_id", "inner")
+    longer = paired.filter(F.when(F.octet_length("text") > F.col("size"), is_source))
+    return materialize(longer.select("key", "doc_id", "text"))
+
+
+@keeps_only_result
+def _later_copies(docs: DataFrame, raw: DataFrame) -> DataFrame:
+    """The ``key`` of each document that one of its versions links to an earlier document."""
+    present = docs.select(document_key(), "doc_id", "text")
+    versions = present.union(_uncut_versions(docs, raw)).withColumnRenamed("key", "document")
+    linked = materialize(jaccard_join(versions).select("document", "component"))
+    firsts = with_totals(linked, ["component"], first=F.min("document"))
+    return firsts.filter("first < document").select(F.col("document").alias("key")).distinct()
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates, and one row of repeated rows."""
-    kept = _through(docs, lambda rows: jaccard_join(rows).filter("kept"))
+    """Keep the first document of each group of near duplicates, and one row of repeated rows.
+
+    Line removal takes from a near copy the very lines that make it one. A document that is shorter
+    than in the table ``documents`` is therefore compared both as it is and as it was.
+    """
+    copies = _later_copies(docs, read(spark, sf_dir, "documents")).withColumn("is_copy", F.lit(True))
+    kept = _through(
+        docs,
+        lambda rows: annotate(rows, document_key(), copies, kept=F.isnull("is_copy")).filter("kept"),
+    )
     # Looking at the ids alone usually spares a second shuffle of the texts.
     repeated_ids = docs.groupBy("doc_id").count().filter("count > 1")
     return kept if repeated_ids.isEmpty() else kept.dropDuplicates(["doc_id", "text"])
@@ -63,7 +100,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every remaining document in the padded batches: one row per sequence."""
+    """Place every remaining document in the padded batches: one row per sequence of token ids."""
     return pack_documents(docs)
 
 
@@ -76,15 +113,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take ``documents`` through all stages, each written as Parquet and read back by the next."""
-    return _run_stages(read(spark, sf_dir, "documents"), sf_dir)
-
-
-@keeps_only_result
-def _run_stages(docs: DataFrame, sf_dir: str) -> DataFrame:
-    spark = docs.sparkSession
-    for _, stage in STAGES[:-1]:
-        docs = materialize(stage(spark, docs, sf_dir))
-    _, last_stage = STAGES[-1]
-    return last_stage(spark, docs, sf_dir)
+def run(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
+    """Take ``documents`` through all stages, each written as Parquet and read back by the next.
+
+    The batches are returned. They and the cleaned texts from which they were made are kept under
+    ``out``, as ``batches.parquet`` and ``documents.parquet``.
+    """
+    out = out or fresh_folder(spark, "corpus")
+    *early_stages, last_filter, packing = (stage for _, stage in STAGES)
+    with temporary_steps(spark):
+        docs = read(spark, sf_dir, "documents")
+        for stage in early_stages:
+            docs = materialize(stage(spark, docs, sf_dir))
+        docs = write_table(last_filter(spark, docs, sf_dir), f"{out}/documents.parquet")
+    with temporary_steps(spark):
+        return write_table(packing(spark, docs, sf_dir), f"{out}/batches.parquet")

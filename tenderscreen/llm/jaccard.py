@@ -45,9 +45,10 @@ def jaccard_join(
     """Link documents whose shingle sets have at least ``min_percent`` of their union in common.
 
     Adds ``n_shingles`` (the size of the set), ``n_links`` (other documents linked directly),
-    ``component_id`` (the smallest id that links lead to, its own included) and ``kept`` (it is the
-    first document of its component). A text that is null or has no words has an empty set and
-    links with nothing. Repeated rows are one document and each get its result.
+    ``component_id`` (the smallest id that links lead to, its own included), ``component`` (the key
+    of that document, unique even where ids are not) and ``kept`` (it is that document). A text that
+    is null or has no words has an empty set and links with nothing. Repeated rows are one document
+    and each get its result.
     """
     if not 0 < min_percent <= 100:
         raise ValueError("min_percent must be above 0 and at most 100")
@@ -59,6 +60,7 @@ def jaccard_join(
         n_shingles=F.col("size"),
         n_links=F.col("n_links"),
         component_id=F.col("component.id"),
+        component=F.col("component"),
         kept=F.col("component") == F.col("key"),
     )
 

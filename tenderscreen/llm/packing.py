@@ -10,23 +10,49 @@ from pyspark.sql import functions as F
 
 from tenderscreen.functions.times import floor_div
 from tenderscreen.llm.batches import offsets_of
-from tenderscreen.llm.tokenizing import share_tokenizer, token_count
+from tenderscreen.llm.tokenizing import share_tokenizer, token_sequences
 from tenderscreen.operators.common.ordering import position, running
 from tenderscreen.session import keeps_only_result, materialize
 
+MAX_LENGTH, BUCKETS, BATCH_TOKENS = 2048, 16, 32768
+END_OF_DOCUMENT = 2
 
-def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, **options: int) -> DataFrame:
-    """Count each text's tokens, with one more to mark its end, and :func:`pack_lengths`.
 
-    A null or empty text is a sequence of just that mark.
+def pack_documents(
+    docs: DataFrame,
+    tokenizer_path: str | None = None,
+    end_id: int = END_OF_DOCUMENT,
+    max_length: int = MAX_LENGTH,
+    buckets: int = BUCKETS,
+    batch_tokens: int = BATCH_TOKENS,
+) -> DataFrame:
+    """Encode each text, close it with ``end_id``, and lay it out as :func:`pack_lengths` does.
+
+    Each sequence also has its ``token_ids``, without the padding, and a ``text_hash`` that tells
+    apart texts with one id. A null or empty text is a sequence of just the end mark. Only lengths
+    are sorted; the ids move once, to join their places.
     """
-    tokens = token_count(share_tokenizer(docs.sparkSession, tokenizer_path)) + 1
-    return pack_lengths(docs.select("doc_id", tokens.alias("n_tokens")), **options)
+    _check_sizes(max_length, buckets, batch_tokens)
+    cut = token_sequences(share_tokenizer(docs.sparkSession, tokenizer_path), end_id, max_length)
+    encoded = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(cut))
+    sequences = materialize(
+        encoded.select(
+            "doc_id",
+            "text_hash",
+            (F.col("pos").cast("long") * max_length).alias("start"),
+            F.size("col").cast("long").alias("n_tokens"),
+            F.col("col").alias("token_ids"),
+        )
+    ).withColumn("row", F.struct(F.xxhash64("_metadata.file_name"), "_metadata.row_index"))
+    places = _place(sequences.drop("token_ids"), buckets, batch_tokens)
+    return places.join(sequences.select("row", "token_ids"), "row").drop("row")
 
 
-@keeps_only_result
 def pack_lengths(
-    lengths: DataFrame, max_length: int = 2048, buckets: int = 16, batch_tokens: int = 32768
+    lengths: DataFrame,
+    max_length: int = MAX_LENGTH,
+    buckets: int = BUCKETS,
+    batch_tokens: int = BATCH_TOKENS,
 ) -> DataFrame:
     """Lay documents (``doc_id``, ``n_tokens``) out in batches of at most ``batch_tokens``.
 
@@ -39,8 +65,7 @@ def pack_lengths(
     every run. Null and repeated ids are packed like any other, and a row without a positive length
     has no sequence. Other columns are ignored.
     """
-    if buckets < 1 or not 0 < max_length <= batch_tokens:
-        raise ValueError("There must be a bucket, and a batch must hold the longest sequence")
+    _check_sizes(max_length, buckets, batch_tokens)
     total, start = F.col("n_tokens").cast("long"), F.col("start")
     starts = F.when(total > 0, F.sequence(F.lit(0), total - 1, F.lit(max_length)))
     sequences = materialize(
@@ -48,15 +73,25 @@ def pack_lengths(
             "doc_id", "start", F.least(total - start, F.lit(max_length)).alias("n_tokens")
         )
     )
-    # At most max_length rows.
+    return _place(sequences, buckets, batch_tokens)
+
+
+def _check_sizes(max_length: int, buckets: int, batch_tokens: int) -> None:
+    if buckets < 1 or not 0 < max_length <= batch_tokens:
+        raise ValueError("There must be a bucket, and a batch must hold the longest sequence")
+
+
+@keeps_only_result
+def _place(sequences: DataFrame, buckets: int, batch_tokens: int) -> DataFrame:
+    # No more rows than the longest sequence has tokens.
     histogram = dict(sequences.groupBy("n_tokens").count().collect())
-    boundaries = best_boundaries(histogram, buckets) or [max_length]
+    boundaries = best_boundaries(histogram, buckets) or [batch_tokens]
 
     bucket = _bucket(histogram, boundaries, batch_tokens)
     keyed = sequences.withColumns(
         {"bucket_length": bucket["length"], "draw": F.xxhash64("doc_id", "start")}
     )
-    order = ["bucket_length", "draw", "doc_id", "start", "n_tokens"]
+    order = ["bucket_length", "draw", *sequences.columns]
     place = F.col("place") - 1 - bucket["first_place"]
     return running(keyed, [], order, place=position()).select(
         *sequences.columns,

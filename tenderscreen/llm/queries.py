@@ -16,7 +16,7 @@ from tenderscreen.llm.embedding_dedup import dedup_embeddings
 from tenderscreen.llm.jaccard import jaccard_join
 from tenderscreen.llm.language import fit_language_model, identify_language
 from tenderscreen.llm.line_dedup import dedup_lines
-from tenderscreen.llm.packing import pack_documents
+from tenderscreen.llm.packing import END_OF_DOCUMENT, pack_documents
 from tenderscreen.llm.quality import fit_quality_model, score_quality
 from tenderscreen.llm.search import search_documents
 from tenderscreen.llm.secret_scan import GENERIC_RULES, scan_secrets
@@ -25,7 +25,6 @@ from tenderscreen.llm.token_files import read_token_files, write_token_files
 from tenderscreen.llm.toxicity import fit_lexicon, score_toxicity
 from tenderscreen.session import step_folder
 
-END_OF_DOCUMENT = 2
 MIN_QUALITY = 0.3
 SHARDS = 40
 
@@ -142,7 +141,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every document, cut into sequences, its places in padded batches."""
+    """Cut every document into sequences of token ids, each with its place in a padded batch."""
     return pack_documents(read(spark, data_dir, "documents"))
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from tenderscreen.llm.batches import map_texts, offsets_of
+from tenderscreen.llm.batches import map_texts, offsets_of, to_lists
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # The memory of one process: 48 MB of slots, and so many bytes of ids, beyond which it starts anew.
@@ -41,9 +41,18 @@ def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast[s
     return spark.sparkContext.broadcast(file.read_text("utf-8"))
 
 
-def token_count(tokenizer: Broadcast[str]) -> Column:
-    """The number of ids of the column ``text``; 0 for null."""
-    return map_texts(lambda texts: pa.array(encoder_for(tokenizer.value).encode(texts)[1]), "long")
+def token_sequences(tokenizer: Broadcast[str], end_id: int, max_length: int) -> Column:
+    """The ids of the column ``text`` and then ``end_id``, cut into runs of ``max_length``."""
+
+    def encode(texts: pa.Array) -> pa.Array:
+        ids, sizes = encoder_for(tokenizer.value).encode(texts)
+        ids = np.insert(ids.view(np.int32), np.cumsum(sizes), end_id)
+        runs = sizes // max_length + 1
+        lengths = np.full(runs.sum(), max_length)
+        lengths[np.cumsum(runs) - 1] = sizes % max_length + 1
+        return to_lists(to_lists(ids, lengths), runs)
+
+    return map_texts(encode, "array<array<int>>")
 
 
 @lru_cache(maxsize=1)

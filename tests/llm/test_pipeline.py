@@ -1,15 +1,19 @@
 """The pipeline on planted cases. All texts, the insults included, are made up for the test."""
 
-from collections import Counter
+import os
+from collections import Counter, defaultdict
 
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from tenderscreen.llm.tokenizing import DEFAULT_TOKENIZER
 from tenderscreen.session import materialize
-from tests.building import rows_of, save_rows
+from tests.building import rows_of, save_rows, stored_rows
 from tests.llm.corpora import DOCUMENTS, ODD_ROWS, documents, odd_documents, prose
 
 FOOTER = "All rights reserved, 2024."
+LINES = [prose(200 + line, 40) for line in range(12)]
 PLANTED = [
     (10, f"{prose(10, 40)} you stupid 1diot, you m0ron"),
     (11, f"{prose(11, 90)}\n{FOOTER}"),
@@ -17,6 +21,9 @@ PLANTED = [
     (13, f"{prose(11, 90)}\n{FOOTER}"),
     (14, prose(11, 93)),
     (15, f"{prose(15, 60)} {prose(99, 20)}"),
+    (16, "\n".join(LINES)),
+    (17, "\n".join(line + " changed" * (number % 2) for number, line in enumerate(LINES))),
+    (18, f"{LINES[0]}\n{LINES[1]}\n{prose(12, 93)}"),
 ]
 
 
@@ -40,7 +47,7 @@ def test_each_stage_drops_its_own_cases_and_carries_odd_rows_and_columns(spark,
     assert {name: sorted(ids) for name, ids in dropped.items()} == {
         "toxicity": [10],
         "line_dedup": [13],
-        "jaccard_join": [4, 14],
+        "jaccard_join": [4, 14, 17, 18],
         "decontamination": [15],
     }
     [trimmed] = rows_of(docs.filter("doc_id = 12"))
@@ -48,9 +55,19 @@ def test_each_stage_drops_its_own_cases_and_carries_odd_rows_and_columns(spark,
     assert (trimmed["score"], trimmed["kept"], trimmed["with.dot"]) == ("score", "kept", "with.dot")
 
 
-def test_the_whole_run_packs_the_clean_documents(spark, data_dir):
-    packed = rows_of(corpus_pipeline.run(spark, data_dir))
-    assert sorted(row["doc_id"] for row in packed) == [11, 12]
+def test_the_batches_of_a_whole_run_decode_to_the_cleaned_texts(spark, data_dir, tmp_path):
+    tokenizer = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/{DEFAULT_TOKENIZER}")
+    packed, ids = rows_of(corpus_pipeline.run(spark, data_dir, str(tmp_path))), defaultdict(list)
+    for row in sorted(packed, key=lambda row: row["start"]):
+        ids[row["doc_id"]] += row["token_ids"]
+    cleaned = {row["doc_id"]: row["text"] for row in stored_rows(str(tmp_path), "documents")}
+    assert cleaned == {11: PLANTED[1][1], 12: prose(12, 90), 16: "\n".join(LINES)}
+    assert {doc: tokenizer.decode(own[:-1]) for doc, own in ids.items()} == cleaned
+
+
+def test_other_texts_under_the_ids_of_copies_are_not_taken_for_them(spark, data_dir):
+    docs = documents(spark, [(16, "one text"), (17, "another text")])
+    assert len(rows_of(corpus_pipeline.drop_near_duplicates(spark, docs, data_dir))) == 2
 
 
 @pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES).values())

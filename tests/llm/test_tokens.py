@@ -148,11 +148,16 @@ def test_batches_are_full_within_the_budget_and_lose_no_token(spark):
         assert len(slots) == 200 // length or (batch + 1, length) not in batches
 
 
-def test_odd_rows_are_all_packed(spark, ids_of):
-    expected, packed = Counter(), Counter()
-    for doc, text in ODD_ROWS:
-        expected[doc] += len(ids_of(text)) + 1
-    for row in rows_of(pack_documents(odd_documents(spark))):
-        packed[row["doc_id"]] += row["n_tokens"]
-    assert packed == expected
+def test_odd_rows_are_all_packed_with_their_token_ids(spark, ids_of):
+    encoded = [(doc, [*ids_of(text), 2]) for doc, text in ODD_ROWS]
+    longest = len(encoded[3][1])
+    expected = [
+        (doc, at, ids[at : at + longest]) for doc, ids in encoded for at in range(0, len(ids), longest)
+    ]
+    found = pack_documents(odd_documents(spark), max_length=longest)
+    assert tuples(found, "doc_id", "start", "token_ids") == sorted(expected, key=str)
+    rows = rows_of(found)
+    assert len({(row["batch_id"], row["slot"]) for row in rows}) == len(rows)
+    assert all(len(row["token_ids"]) + row["padding"] == row["bucket_length"] for row in rows)
+    assert len({row["text_hash"] for row in rows if row["doc_id"] == 5}) == 2
     assert not rows_of(pack_documents(documents(spark, [])))
