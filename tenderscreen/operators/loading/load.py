@@ -42,8 +42,7 @@ class Load:
     ) -> Load:
         """Resolve the parents, then work out the changes of the five tables side by side.
 
-        Only ``fields`` are loaded, and only the buckets of accepted keys are read and, later,
-        written again.
+        Only ``fields`` are loaded, and only the files that can hold an accepted key are read.
         """
         now = now or datetime.now(UTC)
         counts = {target.name: F.count_if(target.accepts()) for target in merge.TARGETS}

@@ -1,32 +1,34 @@
-"""A folder of partitioned Parquet tables that are published together or not at all.
+"""A folder of Parquet tables that are published together or not at all.
 
-A writer puts new Parquet folders under ``data/`` and then adds one small file under
-``versions/`` that names the folders of every table. Readers follow the newest such file, so a run
-that stops half-way changes nothing they see. No file is ever overwritten or removed.
+A writer puts new Parquet files under ``data/`` and then adds one small file under ``versions/``
+that names the files of every table. Readers follow the newest such file, so a run that stops
+half-way changes nothing they see. No file is ever overwritten or removed.
 
-A keyed table is partitioned into buckets, and a change reads and rewrites only those that it
-touches. Ids that differ only at their end share a bucket, so a run of new ids touches few.
+A keyed table is written in key order to files of bounded size, whose key ranges are noted. New keys
+are appended, and a file is rewritten only if it holds a key that is replaced.
 """
 
 from __future__ import annotations
 
+import posixpath
 import uuid
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderscreen.operators.common.skew import union_all
 from tenderscreen.schemas import SCHEMAS
-from tenderscreen.session import concurrently, task_count
+from tenderscreen.session import concurrently
 from tenderscreen.sources import storage
 
-BUCKETS_SETTING = "spark.tenderscreen.buckets"
-# So many characters at the end of an id do not count for its bucket.
-NEIGHBOURLY_CHARACTERS = 3
+FILE_ROWS_SETTING = "spark.tenderscreen.fileRows"
+# Up to so many distinct keys are collected to choose files by range. For more, all are tried.
+MAX_LISTED_KEYS = 1_000_000
 
-_BUCKET = "_bucket"
+_FILE_NAME = "_metadata.file_name"
 _BATCH_IDS = {"batch_id", "source_batch_id"}
 
 
@@ -39,7 +41,7 @@ class Replace:
 
 @dataclass(frozen=True)
 class Append:
-    """The rows are added to a log, which is bucketed by ``key`` if it is to be searched by that."""
+    """The rows are added to a log, which is sorted by ``key`` if it is to be searched by that."""
 
     rows: DataFrame
     key: str | None = None
@@ -49,7 +51,7 @@ class Append:
 class Upsert:
     """The rows, one per key, replace the stored rows with the same key or are added.
 
-    The stored rows with the keys in ``removed`` go. The table is bucketed by the first of its keys.
+    The stored rows with the keys in ``removed`` go. The table is searched by the first of its keys.
     The rows are evaluated several times, so costly ones should be materialized.
     """
 
@@ -63,23 +65,29 @@ Change = Replace | Append | Upsert
 
 @dataclass(frozen=True)
 class _Table:
-    """``folders`` lists, by the number of each bucket that has rows, where they are."""
+    """``files`` gives the lowest and the highest ``key`` in each file that has rows."""
 
     schema: str
     key: str | None
-    buckets: int
-    folders: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    files: Mapping[str, Sequence] = field(default_factory=dict)
     newest_batch: int = 0
 
-    def bucket(self) -> Column:
-        if self.key is None:
-            return F.lit("0").alias(_BUCKET)
-        text = F.col(self.key).cast("string")
-        start = F.left(text, F.length(text) - NEIGHBOURLY_CHARACTERS)
-        return F.pmod(F.xxhash64(start), F.lit(self.buckets)).cast("string").alias(_BUCKET)
-
-    def buckets_of(self, rows: DataFrame) -> set[str]:
-        return {bucket for (bucket,) in rows.select(self.bucket()).distinct().collect()}
+    @classmethod
+    def like(cls, rows: DataFrame, key: str | None) -> _Table:
+        return cls(", ".join(f"{column} {kind}" for column, kind in rows.dtypes), key)
+
+    def files_near(self, rows: DataFrame) -> list[str]:
+        """The files whose range holds the key of one of the rows."""
+        ranges = {path: limits for path, limits in self.files.items() if None not in limits}
+        keys = rows.select(self.key).dropna().distinct().limit(MAX_LISTED_KEYS + 1)
+        wanted = sorted(keys.toArrow()[self.key].to_pylist()) if ranges else []
+        if len(wanted) > MAX_LISTED_KEYS:
+            return list(ranges)
+        return [
+            path
+            for path, (low, high) in ranges.items()
+            if bisect_left(wanted, low) < bisect_right(wanted, high)
+        ]
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
@@ -123,7 +131,7 @@ class Warehouse:
 
     def __getitem__(self, name: str) -> DataFrame:
         if table := self.tables.get(name):
-            return self._read(table, table.folders)
+            return self._read(table, table.files)
         if self.seed:
             return read_table(self.spark, self.seed, name)
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.root}/{name}.parquet")
@@ -133,9 +141,9 @@ class Warehouse:
         return self[name] if name in self else empty_table(self.spark, SCHEMAS[name])
 
     def near(self, name: str, keys: DataFrame) -> DataFrame:
-        """Like :meth:`get`, but only the buckets in which rows with these keys would be."""
+        """Like :meth:`get`, but only the files in which rows with these non-null keys can be."""
         table = self.tables.get(name)
-        return self._read(table, table.buckets_of(keys)) if table and table.key else self.get(name)
+        return self._read(table, table.files_near(keys)) if table and table.key else self.get(name)
 
     def newest_batch(self, names: Sequence[str]) -> int:
         """The highest batch id in these tables; 0 if there is none. Only a seed's are scanned."""
@@ -170,47 +178,52 @@ class Warehouse:
         """What stays of a table as it is stored, and the rows to be written beside that."""
         rows, table = change.rows, self.tables.get(name)
         if isinstance(change, Replace):
-            return self._new_table(rows, None), rows
+            return _Table.like(rows, None), rows
         if isinstance(change, Append):
             if not table and name in self:
                 rows = self[name].unionByName(rows)
-            return table or self._new_table(rows, change.key), rows
+            table = table or _Table.like(rows, change.key)
+            # The hash lets the sort split a key that has very many rows.
+            return table, rows.orderBy(table.key, F.xxhash64(*rows.columns)) if table.key else rows
 
         keys = list(change.keys)
         gone = union_all(df.select(*keys) for df in (rows, change.removed) if df is not None)
         if table and table.key:
-            touched = table.buckets_of(gone)
-            untouched = {b: folders for b, folders in table.folders.items() if b not in touched}
-            stored, table = self._read(table, touched), replace(table, folders=untouched)
+            touched = self._files_holding(table, gone)
+            untouched = {
+                path: limits for path, limits in table.files.items() if path not in touched
+            }
+            stored, table = self._read(table, touched), replace(table, files=untouched)
         else:
             stored = self[name] if name in self else rows.limit(0)
-            table = self._new_table(stored, keys[0])
-        return table, stored.join(gone, keys, "left_anti").unionByName(rows)
+            table = _Table.like(stored, keys[0])
+        return table, stored.join(gone, keys, "left_anti").unionByName(rows).orderBy(*keys)
 
-    def _new_table(self, rows: DataFrame, key: str | None) -> _Table:
-        buckets = int(self.spark.conf.get(BUCKETS_SETTING, None) or task_count(self.spark))
-        schema = ", ".join(f"{column} {kind}" for column, kind in rows.dtypes)
-        return _Table(schema, key, buckets if key else 1)
+    def _files_holding(self, table: _Table, keys: DataFrame) -> set[str]:
+        """The files with a row under one of these keys. Only key columns are read to find them."""
+        paths = {posixpath.basename(path): path for path in table.files_near(keys)}
+        if not paths:
+            return set()
+        stored = self._read(table, paths.values()).select(*keys.columns, _FILE_NAME)
+        holding = stored.join(keys, keys.columns, "left_semi").select("file_name").distinct()
+        return {paths[name] for (name,) in holding.collect()}
 
     def _write(self, table: _Table, rows: DataFrame, folder: str) -> _Table:
-        path, bucketed = f"{self.root}/{folder}", rows.select("*", table.bucket())
-        if table.key:
-            bucketed = bucketed.hint("rebalance", _BUCKET)
-        bucketed.write.parquet(path, partitionBy=_BUCKET)
-        folders = dict(table.folders)
-        for name in storage.names_matching(self.spark, f"{path}/{_BUCKET}=*"):
-            bucket = name.removeprefix(f"{_BUCKET}=")
-            folders[bucket] = [*folders.get(bucket, ()), f"{folder}/{name}"]
+        path, file_rows = f"{self.root}/{folder}", self.spark.conf.get(FILE_ROWS_SETTING, "1000000")
+        rows.write.option("maxRecordsPerFile", file_rows).parquet(path)
+        key = F.col(table.key) if table.key else F.lit(None)
+        batch = F.array_max(F.array(F.lit(table.newest_batch), *_BATCH_IDS & {*rows.columns}))
         written = self.spark.read.schema(rows.schema).parquet(path)
-        newest_batch = max(table.newest_batch, _newest_batch([written]))
-        return replace(table, folders=folders, newest_batch=newest_batch)
+        found = written.groupBy(_FILE_NAME).agg(F.min(key), F.max(key), F.max(batch)).collect()
+        files = {f"{folder}/{name}": [low, high] for name, low, high, _ in found}
+        newest_batch = max([table.newest_batch, *(newest for *_, newest in found)])
+        return replace(table, files={**table.files, **files}, newest_batch=newest_batch)
 
-    def _read(self, table: _Table, buckets: Iterable[str]) -> DataFrame:
-        paths = [f"{self.root}/{folder}" for b in buckets for folder in table.folders.get(b, ())]
+    def _read(self, table: _Table, files: Iterable[str]) -> DataFrame:
+        paths = [f"{self.root}/{file}" for file in files]
         if not paths:
             return empty_table(self.spark, table.schema)
-        reader = self.spark.read.schema(table.schema)
-        return reader.parquet(*paths, recursiveFileLookup=True)
+        return self.spark.read.schema(table.schema).parquet(*paths)
 
 
 def _newest_batch(tables: Iterable[DataFrame]) -> int:

@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from tenderscreen.operators.competition.entries import entries
 from tenderscreen.plans import monitoring
-from tenderscreen.sources.warehouse import BUCKETS_SETTING, Warehouse
+from tenderscreen.sources.warehouse import FILE_ROWS_SETTING, Warehouse
 from tenderscreen.streaming import monitors
 from tenderscreen.streaming.deliveries import read_deliveries
 from tests.building import auction, save_rows, save_tables, table, tuples
@@ -100,7 +100,7 @@ def test_pairs_recur_once_both_rows_of_a_third_meeting_are_there(any_spark, tmp_
 
 def test_a_small_delivery_reads_only_the_history_of_its_own_procurement(spark, tmp_path):
     session = spark.newSession()
-    session.conf.set(BUCKETS_SETTING, 16)
+    session.conf.set(FILE_ROWS_SETTING, 4)
 
     def add(warehouse, *rows):
         delivery = entries(table(session, "participations", list(rows)), "final_price")
@@ -109,7 +109,7 @@ def test_a_small_delivery_reads_only_the_history_of_its_own_procurement(spark, t
     history = [(f"{number}000", firm) for number in range(20) for firm in "AB"]
     warehouse = add(Warehouse.open(session, str(tmp_path)), *history[:-1])
     own = warehouse.near("entries_paired", table(session, "participations", history[-1:]))
-    # Made-up damage to all other buckets of the history, which would fail any reader.
+    # Made-up damage to all other files of the history, which would fail any reader.
     others = set(warehouse["entries_paired"].inputFiles()) - set(own.inputFiles())
     for file in others:
         Path(urlparse(file).path).write_bytes(b"unreadable")

@@ -14,21 +14,30 @@ def numbers(spark, *rows):
     return table(spark, "key int, value int", list(rows))
 
 
-def test_a_change_reads_and_rewrites_only_the_buckets_that_it_touches(spark, tmp_path):
+def test_new_keys_rewrite_no_file_and_corrections_only_those_that_hold_them(spark, tmp_path):
     session = spark.newSession()
-    session.conf.set(warehouse.BUCKETS_SETTING, 6)
-    expected = dict.fromkeys(range(0, 60_000, 500), -1)
-    store = Warehouse.open(session, str(tmp_path))
-    store = store.publish({"t": Upsert(numbers(session, *expected.items()), ["key"])})
-    for step in range(12):
-        row, before = numbers(session, (1250 * step, step)), set(store["t"].inputFiles())
-        read = set(store.near("t", row).inputFiles())
-        store = store.publish({"t": Upsert(row, ["key"])})
-        after = set(store["t"].inputFiles())
-        assert before - after == read
-        assert (len(before), len(read), len(after - before)) == (6, 1, 1)
-        expected[1250 * step] = step
+    session.conf.set(warehouse.FILE_ROWS_SETTING, 20)
+    store, expected, files = Warehouse.open(session, str(tmp_path)), {}, set()
+    loads = [
+        range(0, 1200, 10), range(5, 1200, 30), range(2000, 2100), [0, 10, 7, 9999], [35, 2050]
+    ]
+    for step, (keys, rewritten) in enumerate(zip(loads, [0, 0, 0, 1, 2])):
+        changes = dict.fromkeys(keys, step)
+        store = store.publish({"t": Upsert(numbers(session, *changes.items()), ["key"])})
+        before, files, expected = files, set(store["t"].inputFiles()), expected | changes
+        assert len(before - files) == rewritten
+        assert store["t"].groupBy("_metadata.file_name").count().filter("count > 20").isEmpty()
     assert dict(tuples(Warehouse.open(session, str(tmp_path))["t"])) == expected
+    near = store.near("t", numbers(session, (9999, 0)))
+    assert len(near.inputFiles()) == 1 and (9999, 3) in tuples(near)
+
+
+def test_a_change_of_very_many_keys_is_merged_alike(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warehouse, "MAX_LISTED_KEYS", 1)
+    store = Warehouse.open(spark, str(tmp_path))
+    for rows in ([(1, 0)], [(2, 0)], [(3, 0)], [(1, 1), (2, 1), (3, 1), (4, 1)]):
+        store = store.publish({"t": Upsert(numbers(spark, *rows), ["key"])})
+    assert tuples(store["t"]) == rows
 
 
 def test_removing_the_last_rows_leaves_an_empty_table(spark, tmp_path):
