@@ -32,6 +32,11 @@ def _current_exports(spark: SparkSession, data_dir: str, input_dir: str | None)
     return exports.export_files(listed)
 
 
+def _load(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
+    prepared = load.Load.prepare(warehouse, staged)
+    return metrics.load_summary(prepared.checked, prepared.touched, prepared.publish())
+
+
 def export_load(
     spark: SparkSession, data_dir: str, out: str | None = None, staging_dir: str | None = None
 ) -> DataFrame:
@@ -41,8 +46,7 @@ def export_load(
     Loading the same rows again changes no loaded value and logs no error twice.
     """
     staged = read_table(spark, staging_dir or data_dir, "staged_rows")
-    prepared = load.Load.prepare(_destination(spark, data_dir, out), staged)
-    return metrics.load_summary(prepared.checked, prepared.touched, prepared.publish())
+    return _load(_destination(spark, data_dir, out), staged)
 
 
 def export_folder_load(
@@ -58,6 +62,24 @@ def export_folder_load(
     return traced
 
 
+def bulk_export_load(
+    spark: SparkSession,
+    export: str,
+    entity: str,
+    warehouse_dir: str,
+    file_format: str | None = None,
+    multi_line: bool = True,
+) -> DataFrame:
+    """Load one export of any size as a new batch, and say what that did to each table.
+
+    Spark's file sources read it, so without ``multi_line`` even one file is split over many tasks.
+    """
+    warehouse = Warehouse.open(spark, warehouse_dir)
+    batch_id = warehouse.newest_batch([*warehouse.tables, *(t.name for t in merge.TARGETS)]) + 1
+    staged = exports.stage_export(spark, export, entity, batch_id, None, file_format, multi_line)
+    return _load(warehouse, staged)
+
+
 def audited_load(
     spark: SparkSession, data_dir: str, out: str | None = None, staging_dir: str | None = None
 ) -> DataFrame:

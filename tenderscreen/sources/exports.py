@@ -6,13 +6,12 @@ a cut-off download never loads half of its records.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
 
 from tenderscreen.functions.cleaning import is_blank
 from tenderscreen.functions.columns import mapped
@@ -21,7 +20,7 @@ from tenderscreen.schemas import EXPORT_FIELDS, EXPORT_KEYS, STAGED_FIELDS
 from tenderscreen.session import materialize, task_count
 from tenderscreen.sources import records, registry
 from tenderscreen.sources.flat_files import read_csv
-from tenderscreen.sources.records import FILE, FORMATS, Shape
+from tenderscreen.sources.records import FILE, FORMATS, Shape, parse_json, text_schema
 
 EXPORTS_FOLDER = "exports"
 FLAT = Shape(text_fields=frozenset(STAGED_FIELDS))
@@ -62,8 +61,8 @@ class Layout:
     def staged(self, rows: DataFrame, fields: Sequence[str] = STAGED_FIELDS) -> DataFrame:
         """Add the fields, read from the JSON ``record`` with a declared schema of text."""
         sources = {source for field in fields for source in self.sources(field)}
-        schema = _text_schema(keys for source in sorted(sources) for keys in _key_chains(source))
-        parsed = rows.withColumn("_parsed", F.from_json("record", schema))
+        schema = text_schema(keys for source in sorted(sources) for keys in _key_chains(source))
+        parsed = rows.withColumn("_parsed", parse_json("record", schema))
         return parsed.withColumns({field: self._value(field) for field in fields}).drop("_parsed")
 
     def _value(self, field: str) -> Column:
@@ -84,18 +83,6 @@ def _key_chains(source: str) -> list[tuple[str, ...]]:
     return list(dict.fromkeys([tuple(source.split(".")), (source,)]))
 
 
-def _text_schema(chains: Iterable[tuple[str, ...]]) -> StructType:
-    children = {}
-    for key, *rest in chains:
-        children.setdefault(key, []).append(tuple(rest))
-    schema = StructType()
-    for key, rests in children.items():
-        if any(rests) != all(rests):
-            raise ValueError(f"The field map uses {key!r} both as a value and as a record")
-        schema.add(key, _text_schema(rests) if any(rests) else StringType())
-    return schema
-
-
 def _segment(number: int) -> Column:
     return F.split_part("path", F.lit("/"), F.lit(number))
 
@@ -131,7 +118,7 @@ def judge_files(split: DataFrame, layout: Layout = Layout()) -> DataFrame:
     key_columns = {
         name: F.lit(layout.sources(key)).cast("array<string>") for name, key in EXPORT_KEYS.items()
     }
-    header = F.from_json("envelope", "header ARRAY<STRING>")["header"]
+    header = parse_json("envelope", "header ARRAY<STRING>")["header"]
     misshapen = F.concat(F.lit("not well-formed "), F.lit(layout.shape.file_format or _suffix()))
     problem = F.coalesce(
         F.when(~entity.isin(*EXPORT_KEYS), "unknown entity"),
@@ -154,7 +141,10 @@ class Exports:
     @classmethod
     def read(cls, files: DataFrame, layout: Layout = Layout()) -> Exports:
         """Read the files of the table ``raw_files``, or those listed in a folder."""
-        return cls(materialize(records.split_files(files, layout.shape)), layout)
+        sources = {name for field in STAGED_FIELDS for name in layout.sources(field)}
+        beyond_children = sorted(name for name in sources if "." in name or "@" in name)
+        shape = replace(layout.shape, xml_fields=tuple(beyond_children))
+        return cls(materialize(records.split_files(files, shape)), layout)
 
     def files(self) -> DataFrame:
         """See :func:`judge_files`."""
@@ -196,7 +186,7 @@ def stage_export(
     own = {name: name for name in [*EXPORT_FIELDS.get(entity, ()), "source_document_id"]}
     layout = Layout(entity, own | dict(column_map or {}))
     file_format = file_format or path.rsplit(".", 1)[-1].lower()
-    reader = spark.read.schema(_text_schema((name,) for name in layout.fields.values()))
+    reader = spark.read.schema(text_schema((name,) for name in layout.fields.values()))
     if file_format == "csv":
         key = layout.sources(EXPORT_KEYS[entity])
         rows = read_csv(spark, path, key, multiLine=multi_line, **STRICT_CSV)

@@ -13,10 +13,9 @@ from tenderscreen.functions.columns import holds
 from tenderscreen.schemas import MONEY
 from tenderscreen.session import materialize, task_count
 from tenderscreen.sources import records
-from tenderscreen.sources.records import FILE, Shape
+from tenderscreen.sources.records import FILE, Shape, parse_json
 
 RESPONSES_FOLDER = "api"
-SHAPE = Shape("json", ("data", "Записи"))
 PAGE_NAME_DIGITS = 20
 NUMBER = "contract_registry_number"
 
@@ -57,6 +56,7 @@ ENVELOPE_SCHEMA = """STRUCT<
     meta STRUCT<status STRING, message STRING>,
     data STRUCT<`СтрВсего` STRING, `ЗапВсего` STRING>
 >"""
+SHAPE = Shape("json", ("data", "Записи"), envelope=ENVELOPE_SCHEMA)
 
 
 def read_responses(files: DataFrame) -> DataFrame:
@@ -68,15 +68,16 @@ def read_responses(files: DataFrame) -> DataFrame:
 
 def refusal() -> Column:
     """Why the source refused, if a file's ``envelope`` says that it did; otherwise null."""
-    meta = F.from_json("envelope", ENVELOPE_SCHEMA)["meta"]
+    meta = parse_json("envelope", ENVELOPE_SCHEMA)["meta"]
     return F.when(meta.status == "error", F.concat_ws(": ", F.lit("error response"), meta.message))
 
 
 def response_files(responses: DataFrame) -> DataFrame:
     """One row per response, with its ``row_count`` and claimed totals or else its ``problem``."""
     found = F.col("problem")
-    problem = F.coalesce(F.when(found != records.UNKNOWN_SHAPE, "invalid JSON"), refusal(), found)
-    data = F.from_json("envelope", ENVELOPE_SCHEMA)["data"]
+    is_invalid = ~found.isin(records.UNKNOWN_SHAPE, records.TOO_LARGE)
+    problem = F.coalesce(F.when(is_invalid, "invalid JSON"), refusal(), found)
+    data = parse_json("envelope", ENVELOPE_SCHEMA)["data"]
     counts = {
         "row_count": F.col("row_count"),
         "claimed_pages": F.regexp_replace(data["СтрВсего"], r"\.0+\z", "").try_cast("long"),
@@ -123,7 +124,7 @@ def contract_records(responses: DataFrame) -> DataFrame:
     # Passing the record through a generator keeps filters from parsing it once per field.
     return (
         records.records_of(responses, readable)
-        .withColumn("record", F.explode(F.array(F.from_json("record", RECORD_SCHEMA))))
+        .withColumn("record", F.explode(F.array(parse_json("record", RECORD_SCHEMA))))
         .withColumn("record", flatten_contract(F.col("record")))
         .select("path", F.struct(*order).alias("arrival"), "record.*")
     )

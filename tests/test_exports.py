@@ -1,14 +1,14 @@
 """Reading export files and registering them as batches. The broken files are made up."""
 
 import hashlib
-import io
 import json
 
 import pytest
 
 from tenderscreen.plans import contracts, loading
 from tenderscreen.schemas import EXPORT_KEYS, STAGED_FIELDS
-from tenderscreen.sources import exports, records
+from tenderscreen.sources import exports, folders, records
+from tenderscreen.sources.warehouse import read_table
 from tests.building import (
     keyed,
     save_files,
@@ -93,19 +93,49 @@ def test_doctypes_repeated_keys_and_numbers_are_no_reason_to_refuse_a_file(spark
     assert tuples(parse(spark, files).staged(), "bid_id", "price") == [("1", None), ("2", "15.0")]
 
 
-@pytest.mark.parametrize("chunk", [1, 2, 7, 50])
-def test_json_is_split_alike_wherever_the_buffer_ends(monkeypatch, chunk):
-    monkeypatch.setattr(records, "_CHUNK", chunk)
-    listed = [{"a": "я\\" * 30, "b": [{"c": "-12.5"}]}, None, {}, {"d": True}]
+def test_json_keeps_its_digits_and_is_refused_wherever_it_is_cut(spark):
+    listed = [{"a": 'я\\"1' * 9, "b": [{"c": "-12.5"}]}, None, {}, {"d": True, "e": "12000000000"}]
     text = json.dumps({"x": 123456.789, "data": {"n": None, "list": listed, "y": "z"}}, indent=1)
+    text = text.replace('"-12.5"', "-1.25e1").replace('"12000000000"', "1.2E+10")
+    wrong = [text[:cut] for cut in range(1, len(text))] + [
+        "[],0", "[]]", "[{1: 2}]", "[NaN]", "[01]"
+    ]
+    files = [(number, "", None, content) for number, content in enumerate([text, *wrong])]
+    shape = records.Shape("json", ("data", "list"))
+    split = records.split_files(table(spark, "raw_files", files), shape)
+    found = tuples(split.filter("row_no > 0"), "row_no", "record")
+    assert [record and json.loads(record) for _, record in found] == listed
+    problems = dict(tuples(records.file_summaries(split), "file_id", "problem"))
+    assert problems.pop(0) is None and set(problems.values()) == {"not well-formed json"}
 
-    def split(content):
-        shape = records.Shape("json", ("data", "list"))
-        *rows, summary = records._file_rows("", io.BytesIO(content.encode()), shape)
-        return [json.loads(row["record"]) for row in rows], summary["problem"]
 
-    assert split(text.replace('"-12.5"', "-1.25e1")) == (listed, None)
-    assert {split(text[:cut])[1] for cut in range(1, len(text))} == {"not well-formed json"}
+def test_a_value_of_25_million_characters_survives_in_every_format(spark, tmp_path):
+    value = "x" * 25_000_000
+    files = {
+        "exports/bids/a.csv": f"stage,bid_id\n{value},1\n",
+        "exports/bids/b.json": json.dumps([{"stage": value, "bid_id": "2"}]),
+        "exports/bids/c.xml": f"<rows><row><stage>{value}</stage><bid_id>3</bid_id></row></rows>",
+        "api/1/44/d/page-1.json": json.dumps([{"Дата": value, "РегНомер": "4"}]),
+    }
+    inbox = save_files(tmp_path, files)
+    staged = loading.stage_export_files(spark, "unused", input_dir=inbox)
+    assert tuples(
+        staged.selectExpr("bid_id", "length(stage) n")
+    ) == [(n, len(value)) for n in "123"]
+    register = contracts.contract_register(spark, "unused", input_dir=inbox)
+    assert tuples(register.selectExpr("length(date_signed) n")) == [(len(value),)]
+
+
+def test_a_file_too_large_for_a_delivery_is_reported_and_loads_in_bulk(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(folders, "MAX_FILE_BYTES", 16)
+    inbox = save_files(tmp_path / "in", {"exports/procurements/a.csv": "procurement_id\np\nq\n"})
+    files = exports.Exports.read(folders.list_files(spark, inbox)).files()
+    assert tuples(files, "problem") == [(records.TOO_LARGE,)]
+    out = str(tmp_path / "out")
+    loading.bulk_export_load(spark, f"{inbox}/exports/procurements/a.csv", "procurements", out)
+    assert tuples(read_table(spark, out, "procurements"), "procurement_id") == [("p",), ("q",)]
 
 
 def test_a_json_list_of_150_megabytes_is_an_export_and_a_registry_page(spark, tmp_path):
