@@ -6,10 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenderscreen.functions.columns import sorted_set
-from tenderscreen.operators.common.skew import lookup
+from tenderscreen.operators.common.skew import lookup, union_all
 from tenderscreen.operators.loading.quality import incomplete_bids
+from tenderscreen.operators.review.views import Tables, affiliation_view
 
 VIEW_KEY = ["procurement_id", "contract_id", "participant_inn"]
+# The tables behind the view that loads change, and those that they leave alone.
+SOURCES = ("procurements", "participants", "participations", "contracts")
+REGISTERS = ("corporate_links", "technical_indicators", "source_documents")
 # The checks whose findings are keyed by each of these columns.
 CHECKS_BY_KEY = {
     "procurement_id": ("bad_start_price", "duplicate_procurement"),
@@ -17,6 +21,27 @@ CHECKS_BY_KEY = {
 }
 
 
+def touched_procurements(before: Tables, after: Tables, last_batch: int) -> DataFrame:
+    """The procurements whose rows in the view can have been changed by later batches."""
+    changed = {name: after[name].filter(F.col("source_batch_id") > last_batch) for name in SOURCES}
+    left_behind = before["contracts"].join(changed["contracts"], "contract_id", "left_semi")
+    firms = changed.pop("participants").select("participant_inn")
+    entered = lookup(after["participations"], firms, "participant_inn", "left_semi")
+    tables = [*changed.values(), left_behind, entered]
+    return union_all(table.select("procurement_id") for table in tables).distinct()
+
+
+def refresh_changes(before: Tables, view: DataFrame, touched: DataFrame) -> DataFrame:
+    """The :func:`view_changes` up to ``view``, from the ``touched`` part of the old view."""
+
+    def within(table: DataFrame) -> DataFrame:
+        return lookup(table, touched, "procurement_id", "left_semi")
+
+    tables = {name: before[name] for name in (*SOURCES, *REGISTERS)}
+    narrowed = {name: within(df) for name, df in tables.items() if "procurement_id" in df.columns}
+    return view_changes(affiliation_view(tables | narrowed), within(view))
+
+
 def view_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """One row per key that was ``added``, ``removed`` or ``changed``, with the columns that differ.
 

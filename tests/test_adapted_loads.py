@@ -7,11 +7,13 @@ from decimal import Decimal
 import pytest
 
 from tenderscreen.operators.loading.quality import DataQualityError
+from tenderscreen.operators.review.changes import view_changes
+from tenderscreen.operators.review.views import affiliation_view
 from tenderscreen.plans import loading, review
 from tenderscreen.sources.exports import Layout
 from tenderscreen.sources.warehouse import Warehouse
 from tests.awkward import REQUIRED
-from tests.building import save_files, save_tables, tuples
+from tests.building import field, save_files, save_tables, tuples
 
 FIRM = "0000000001"
 STORED = {
@@ -111,3 +113,40 @@ def test_a_refresh_lists_changed_view_rows_and_a_gate_keeps_the_old_view(spark,
         refresh(gate=True)
     assert Warehouse.open(spark, views).version == 2
     assert refresh() == []
+
+
+def test_no_alert_is_lost_or_repeated_by_a_stop_after_the_load(spark, tmp_path, monkeypatch):
+    rival = "0000000002"
+    entered = field("p", [FIRM, rival]) + field("q", [rival, FIRM]) + field("r", [FIRM])
+    stored = STORED | {"procurements": [(name,) for name in "pqr"], "participations": entered}
+    inbox = {"exports/participants/a.csv": f"procurement_id,participant_inn\nr,{rival}\n"}
+    folders = [str(tmp_path / name) for name in ("out", "indicators", "alerts")]
+    arguments = save_tables(tmp_path, **stored), *folders, save_files(tmp_path / "in", inbox)
+    with monkeypatch.context() as patch, pytest.raises(AttributeError):
+        patch.delattr(review.indicators, "indicator_alerts")
+        review.export_screening_alerts(spark, *arguments)
+    assert Warehouse.open(spark, folders[0]).version == 1
+
+    alerts = review.export_screening_alerts(spark, *arguments)
+    assert tuples(alerts, "indicator_type", "old_status", "new_value", "alert") == [
+        ("corporate", None, 0, "changed"),
+        ("pair_repeat", None, 3, "changed"),
+        ("rotation", None, 0.5, "raised"),
+        ("synchrony", None, None, "changed"),
+        ("technical", None, 0, "changed"),
+    ]
+    assert review.export_screening_alerts(spark, *arguments).isEmpty()
+    assert Warehouse.open(spark, folders[2])["alerts"].dropna(subset="threshold").count() == 5
+    published = Warehouse.open(spark, folders[1])["indicators"]
+    assert tuples(published) == tuples(review.indicator_records(spark, folders[0]))
+    nudged = published.withColumn("value", published["value"] + 1e-13)
+    gone = review.indicators.indicator_alerts(
+        published, nudged.filter("indicator_type != 'rotation'")
+    )
+    assert tuples(gone, "indicator_type", "alert") == [("rotation", "cleared")]
+
+
+def test_comparing_only_touched_procurements_misses_no_change(spark, medium_dir, tmp_path):
+    found = review.load_check_refresh(spark, medium_dir, str(tmp_path)).drop("findings")
+    whole = [affiliation_view(Warehouse.open(spark, root)) for root in (medium_dir, str(tmp_path))]
+    assert tuples(found) == tuples(view_changes(*whole)) != []
