@@ -32,7 +32,8 @@ def _without_dots(text: Column) -> Column:
     """Rewrite a dotted end as two groups, and a plain IPv4 address as the mapped one."""
     octets = F.split(F.substring_index(text, ":", -1), r"\.")
     groups = F.format_string("%02x%02x:%02x%02x", *[octets[n].cast("int") for n in range(4)])
-    start = F.when(text.contains(":"), F.regexp_replace(text, r"[0-9.]+\z", "")).otherwise("::ffff:")
+    before = F.regexp_replace(text, r"[0-9.]{7,15}\z", "")
+    start = F.when(text.contains(":"), before).otherwise("::ffff:")
     return F.when(text.rlike(_ENDS_DOTTED), F.concat(start, groups)).otherwise(text)
 
 

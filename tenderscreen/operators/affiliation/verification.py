@@ -45,7 +45,9 @@ def record_matches(firm_records: DataFrame) -> DataFrame:
     shared = records.groupBy(*DETAIL).agg((F.min("inn") < F.max("inn")).alias("is_shared"))
     held = lookup(records, shared.filter("is_shared"), DETAIL, "left_semi").distinct()
     start, end = F.greatest("valid_from_a", "valid_from_b"), F.least("valid_to_a", "valid_to_b")
-    weaker = F.when(F.isnotnull("level_a") & F.isnotnull("level_b"), F.greatest("level_a", "level_b"))
+    weaker = F.when(
+        F.isnotnull("level_a") & F.isnotnull("level_b"), F.greatest("level_a", "level_b")
+    )
     pairs = smaller_first(may_overlap(held, DETAIL).filter(~holds(start >= end)), "inn")
     return pairs.select(
         *PAIR,
@@ -91,8 +93,8 @@ def link_verdicts(ties: DataFrame, matches: DataFrame, firm_records: DataFrame)
             verdict.alias("verdict"),
         )
     )
-    domains = firm_details(firm_records, ["email"]).select("inn", _mail_domain()).dropna().distinct()
-    domains = materialize(with_totals(domains, ["domain"], holders=F.count("*")))
+    held = firm_details(firm_records, ["email"]).select("inn", _mail_domain()).dropna()
+    domains = materialize(with_totals(held.distinct(), ["domain"], holders=F.count("*")))
     in_common = meetings_of(verdicts.select(*PAIR).distinct(), domains, ["domain"]).groupBy(*PAIR)
     return lookup(verdicts, in_common.agg(F.min("holders_a").alias("domain_holders")), PAIR)
 

@@ -52,7 +52,9 @@ def find_communities(df: DataFrame, keys: Sequence[str], tolerance: float = TOLE
         labels = lookup(labels, renamed.toDF("community", "merged"), "community")
         labels = materialize(labels.drop("community").withColumnRenamed("merged", "community"))
         merged = lookup(merged_seats, renamed, "node").withColumn("node", F.col("community"))
-        merged_seats = materialize(merged.groupBy("group", "node").agg(F.sum("seats").alias("seats")))
+        merged_seats = materialize(
+            merged.groupBy("group", "node").agg(F.sum("seats").alias("seats"))
+        )
         nodes = moved.groupBy("community").agg(F.sum("strength").alias("strength"))
         nodes = nodes.withColumn("node", F.col("community"))
     # A firm that was merged early may belong elsewhere now that the communities have grown.
@@ -125,7 +127,9 @@ def _weights(seats: DataFrame, labels: DataFrame, is_crowded: bool) -> DataFrame
     if is_crowded:
         rank = F.row_number().over(Window.partitionBy("group").orderBy(F.desc("present"), "other"))
         leading = present.withColumn("rank", rank).filter(F.col("rank") <= ATTRACTING_COMMUNITIES)
-        at_home = lookup(placed.withColumn("other", F.col("community")), present, ["group", "other"])
+        at_home = lookup(
+            placed.withColumn("other", F.col("community")), present, ["group", "other"]
+        )
         met = union_all([at_home, lookup(placed, leading, "group", "inner").filter(~is_own)])
     else:
         met = lookup(placed, present, "group", "inner")
@@ -137,7 +141,9 @@ def _connected_parts(seats: DataFrame, labels: DataFrame) -> DataFrame:
     """Split the communities that moves have left in pieces, which can only raise the modularity."""
     placed = lookup(seats, labels.select("node", "community"), "node", "inner")
     linked = with_totals(placed, ["group", "community"], first=F.min("node"))
-    parts = connected_components(materialize(linked.select("node", "first").toDF("a", "b").distinct()))
+    parts = connected_components(
+        materialize(linked.select("node", "first").toDF("a", "b").distinct())
+    )
     return labels.join(parts, "node", "left").select(
         F.col("node").alias("inn"), "strength", F.coalesce("component", "node").alias("community")
     )

@@ -60,7 +60,9 @@ def _ranked(edges: DataFrame) -> DataFrame:
     )
     rank = F.struct((-F.col("degree")).alias("calm"), F.xxhash64("id").alias("draw"), "id")
     for end in ENDS:
-        keyed = lookup(edges, nodes.select(F.col("id").alias(end), rank.alias("rank")), end, "inner")
+        keyed = lookup(
+            edges, nodes.select(F.col("id").alias(end), rank.alias("rank")), end, "inner"
+        )
         edges = keyed.withColumn(end, F.col("rank")).drop("rank")
     return edges
 

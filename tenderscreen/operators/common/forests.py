@@ -1,4 +1,4 @@
-"""The minimum spanning forest of an undirected graph and its bridges, in logarithmically many joins.
+"""The minimum spanning forest of a graph and its bridges, in logarithmically many joins.
 
 An edge joins ``a`` and ``b`` and has a unique ``weight`` of any sortable type, which also names it.
 """
@@ -13,7 +13,7 @@ from tenderscreen.functions.times import floor_div
 from tenderscreen.operators.common.graphs import connected_components
 from tenderscreen.operators.common.ordering import following, running, running_min
 from tenderscreen.operators.common.skew import lookup, union_all, with_totals
-from tenderscreen.session import keeps_only_result, materialize, materialize_measured
+from tenderscreen.session import keeps_only_result, materialize
 
 
 @keeps_only_result
@@ -33,8 +33,9 @@ def spanning_forest(edges: DataFrame) -> DataFrame:
         graph = materialize(between.agg(F.min("weight").alias("weight")).filter("a != b"))
         if graph.isEmpty():
             break
-        offers = graph.select(F.explode(F.array("a", "b")), F.struct("weight", "a", "b").alias("edge"))
-        lightest = materialize(offers.groupBy("col").agg(F.min("edge").alias("edge")).select("edge.*"))
+        offers = graph.withColumn("tree", F.explode(F.array("a", "b"))).groupBy("tree")
+        lightest = offers.agg(F.min(F.struct("weight", "a", "b")).alias("edge"))
+        lightest = materialize(lightest.select("edge.*"))
         chosen.append(lightest)
         trees = connected_components(lightest)
         graph = _renamed(_renamed(graph, "a", trees), "b", trees)

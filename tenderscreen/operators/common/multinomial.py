@@ -31,8 +31,10 @@ def squared_count_tails(cases: DataFrame) -> DataFrame:
     highest = so_far + left * left
     side = F.when(lowest > squares, 1).when(highest < squares, -1).when(lowest == highest, 0)
 
-    start = {"free": F.col("cells"), "left": F.col("draws"), "so_far": F.lit(0), "chance": F.lit(1.0)}
-    states = cases.select(*[F.col(name).cast("long") for name in CASE]).distinct().withColumns(start)
+    distinct = cases.select(*[F.col(name).cast("long") for name in CASE]).distinct()
+    states = distinct.withColumns(
+        {"free": F.col("cells"), "left": F.col("draws"), "so_far": F.lit(0), "chance": F.lit(1.0)}
+    )
     settled = []
     while True:
         states = materialize(states.withColumn("side", side))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenderscreen.functions.columns import or_zero
+from tenderscreen.operators.common.dedup import dedup_latest
 from tenderscreen.operators.common.skew import HotGroups, lookup, tiled_join, with_totals
 from tenderscreen.session import materialize, materialize_all
 
@@ -99,12 +100,11 @@ def firms_met(visits: DataFrame, visitor: str, df: DataFrame, keys: Sequence[str
 
     A visitor's largest group counts by its size alone, so a crowd is not read once per visitor.
     """
-    df, group = df.select(*keys, "inn"), F.struct(*keys)
+    df, visits, group = df.select(*keys, "inn"), visits.select(visitor, *keys), F.struct(*keys)
     sizes = df.groupBy(*keys).agg(F.count("*").alias("_firms"))
-    sized = lookup(visits.select(visitor, *keys), sizes, keys, "inner")
-    largest = sized.groupBy(visitor).agg(F.max(F.struct("_firms", group.alias("_group"))).alias("_"))
-    largest = largest.select(visitor, "_.*")
-    lesser = lookup(visits.select(visitor, *keys), largest, visitor).filter(group != F.col("_group"))
+    sized = lookup(visits, sizes, keys, "inner").select(visitor, "_firms", group.alias("_group"))
+    largest = dedup_latest(sized, [visitor], ["_firms", "_group"])
+    lesser = lookup(visits, largest, visitor).filter(group != F.col("_group"))
     beyond = (
         lookup(lesser, df, keys, "inner")
         .select(visitor, "_group.*", "inn")

@@ -90,11 +90,12 @@ def fit_fixed_effects(
     unexplained = np.append(-coefficients[:-1], 1)[:, None]
     fitted = within.withColumn("residual", times(_VALUES, unexplained)[0])
     score = vector_sum(_VALUES, width, F.col("residual")).alias("_score")
-    variances = (bread @ gram(fitted.groupBy(cluster).agg(score), "_score", width) @ bread).diagonal()
+    meat = gram(fitted.groupBy(cluster).agg(score), "_score", width)
+    errors = np.sqrt((bread @ meat @ bread).diagonal().clip(0))
 
     estimates = []
     for index, term in enumerate(design.terms, start=len(design.controls)):
-        estimate = {"coefficient": coefficients[index], "std_error": max(variances[index], 0) ** 0.5}
+        estimate = {"coefficient": coefficients[index], "std_error": errors[index]}
         facts = {"term": term, "absorbed": index not in kept, "observations": design.rows}
         estimates.append(facts | estimate if index in kept else facts)
     prediction = (F.col(outcome) - F.col("residual")).alias("fitted")

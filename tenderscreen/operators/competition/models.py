@@ -115,8 +115,8 @@ def panel_model(
 
     Only entries with a final price above zero and within the start price count. Effects and
     covariates may be the two ids, the procurement's ``customer_inn``, ``region``, ``okpd2``,
-    ``law``, ``method``, ``platform`` and ``nmck``, its ``log_nmck``, its UTC ``year`` and its number
-    of ``bidders``. The bidders of one procurement face the same circumstances, so errors are
+    ``law``, ``method``, ``platform`` and ``nmck``, its ``log_nmck``, its UTC ``year`` and its
+    number of ``bidders``. The bidders of one procurement face the same circumstances, so errors are
     clustered by it. See :func:`fit_fixed_effects` for the result.
     """
     sizes = participations.groupBy(*PROCUREMENT).agg(F.count("*").alias("bidders"))

@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenderscreen.functions.columns import or_zero
-from tenderscreen.operators.common.cycles import ENDS, edges_within, strong_components, timed_returns
+from tenderscreen.operators.common.cycles import (
+    ENDS,
+    edges_within,
+    strong_components,
+    timed_returns,
+)
 from tenderscreen.operators.common.pairing import firms_met
 from tenderscreen.operators.common.skew import lookup
 from tenderscreen.operators.competition.entries import PROCUREMENT, entries
@@ -38,7 +43,8 @@ def money_circles(events: DataFrame, participations: DataFrame) -> DataFrame:
         F.sum(F.when(is_payer, amount)).alias("paid"),
         F.sum(F.when(~is_payer, amount)).alias("received"),
     )
-    met = firms_met(seats.withColumnRenamed("inn", "node"), "node", seats, ["component", *PROCUREMENT])
+    visits = seats.withColumnRenamed("inn", "node")
+    met = firms_met(visits, "node", seats, ["component", *PROCUREMENT])
     for details in (sums, met, timed_returns(inside)):
         members = members.join(details, "node", "left")
     return members.select(

@@ -62,10 +62,14 @@ def lot_screening(
 def _partners(lots: DataFrame) -> DataFrame:
     """Of all the holders met only once, just the two smallest ids can be anyone's partner."""
     holders = lots.select(*PROCUREMENT, F.col("supplier_inn").alias("inn")).dropna().distinct()
-    repeated = both_ways(with_totals(repeat_meetings(holders, PROCUREMENT), PAIR, shared=F.count("*")))
+    repeated = both_ways(
+        with_totals(repeat_meetings(holders, PROCUREMENT), PAIR, shared=F.count("*"))
+    )
     seat = F.row_number().over(Window.partitionBy(*PROCUREMENT).orderBy("inn"))
     smallest = holders.withColumn("seat", seat).filter(F.col("seat") <= 2).drop("seat")
     once = lookup(side(holders, PROCUREMENT, "a"), side(smallest, PROCUREMENT, "b"), PROCUREMENT)
     once = once.filter(F.col("inn_a") != F.col("inn_b")).withColumn("shared", F.lit(1))
-    best = dedup_first(repeated.unionByName(once), [*PROCUREMENT, "inn_a"], [-F.col("shared"), "inn_b"])
+    best = dedup_first(
+        repeated.unionByName(once), [*PROCUREMENT, "inn_a"], [-F.col("shared"), "inn_b"]
+    )
     return best.withColumnsRenamed({"inn_a": "supplier_inn", "inn_b": "partner_inn"})

@@ -45,12 +45,14 @@ firms AS (
   GROUP BY ALL
 ),
 tests AS (
-  SELECT *, CASE WHEN least(cases, controls) < 5 THEN NULL WHEN ks_statistic = 0 THEN 1 ELSE greatest(
-    1e-9, list_sum([
-      2 * pow(-1, k - 1) * exp(-2 * pow(k * ks_statistic, 2) * cases * controls / (cases + controls))
+  SELECT *, CASE
+    WHEN least(cases, controls) < 5 THEN NULL
+    WHEN ks_statistic = 0 THEN 1
+    ELSE greatest(1e-9, 2 * list_sum([
+      pow(-1, k - 1) * exp(-2 * pow(k * ks_statistic, 2) * cases * controls / (cases + controls))
       FOR k IN range(1, 1000)
-    ])
-  ) END AS p_value
+    ]))
+  END AS p_value
   FROM firms
 )
 SELECT * EXCLUDE (scaled),

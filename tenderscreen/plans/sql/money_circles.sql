@@ -23,7 +23,8 @@ SELECT c.*,
         WHERE m.inn = c.inn) AS paid,
        (SELECT sum(amount) FROM flows JOIN mates m ON (payee, payer) = (m.inn, mate)
         WHERE m.inn = c.inn) AS received,
-       (SELECT count(DISTINCT mate) FROM participations a JOIN participations b USING (procurement_id)
+       (SELECT count(DISTINCT mate)
+        FROM participations a JOIN participations b USING (procurement_id)
         JOIN mates m ON a.participant_inn = m.inn AND b.participant_inn = mate
         WHERE m.inn = c.inn AND mate <> c.inn) AS rivals,
        (SELECT min(hops) FROM chains r WHERE origin = c.inn AND r.inn = c.inn AND hops > 0)

@@ -66,14 +66,18 @@ def test_a_planted_price_effect_is_found_and_independent_firms_stay_quiet(spark,
     assert list(found.pop("alone").values())[1:] == [0, 0, None, None, None, None, None]
     assert [inn for inn, row in found.items() if row["q_value"] <= 0.05] == ["f0"]
     assert found["f0"]["case_median"] < 1 < 10 < found["f0"]["control_median"]
-    assert {row["warning"] for row in written_json(out / "tests.json")} == {competition.MATCHING_WARNING}
+    assert {
+        row["warning"] for row in written_json(out / "tests.json")
+    } == {competition.MATCHING_WARNING}
     assert spark.read.parquet(str(out / "control_group")).count() == 699 * 3 * 3 + 1
 
 
 def test_halves_of_a_hundredth_are_rounded_away_from_zero(spark):
     cases = {("200", "197.99"): 1.01, ("200", "202.01"): -1.01, ("3", "2"): 33.33}
     cases |= {("9999999999999999.99", "9999500000000000"): 0.0, ("100000", "100000.01"): 0.0}
-    prices = table(spark, "a decimal(18,2), b decimal(18,2)", [tuple(map(Decimal, c)) for c in cases])
+    prices = table(
+        spark, "a decimal(18,2), b decimal(18,2)", [tuple(map(Decimal, c)) for c in cases]
+    )
     found = [str(row[0]) for row in prices.select(rounded_reduction_pct("a", "b")).collect()]
     assert found == list(map(str, cases.values()))
 
@@ -82,7 +86,9 @@ def test_path_controls_equal_comparing_every_two_pairs(spark, small_dir, tmp_pat
     facts = {row["procurement_id"]: row for row in stored_rows(small_dir, "procurements")}
     for number, row in enumerate(facts.values()):
         row["published_at"] = OPENING.replace(year=2020 + number % 2) if number % 9 else None
-    data_dir = save_tables(tmp_path, procurements=[*facts.values()], bids=stored_rows(small_dir, "bids"))
+    data_dir = save_tables(
+        tmp_path, procurements=[*facts.values()], bids=stored_rows(small_dir, "bids")
+    )
     duel = "procurement_id", "inn_a", "inn_b"
     found = keyed(competition.trajectory_controls(spark, data_dir, str(tmp_path / "out")), *duel)
     strata = defaultdict(list)
@@ -93,7 +99,9 @@ def test_path_controls_equal_comparing_every_two_pairs(spark, small_dir, tmp_pat
         for key in keys:
             row, controls = found[key], [found[other] for other in keys if not {*key} & {*other}]
             shares = [
-                (1 + sum(other[name] <= row[name] + 1e-12 for other in controls)) / (1 + len(controls))
+                (
+                    1 + sum(other[name] <= row[name] + 1e-12 for other in controls)
+                ) / (1 + len(controls))
                 for name in ("warp_distance", "grid_distance")
             ]
             assert (row["controls"], row["unusual"]) == (len(controls), max(shares) <= 0.05)

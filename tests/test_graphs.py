@@ -68,7 +68,9 @@ def test_the_earliest_return_need_not_be_the_shortest_and_only_the_circle_counts
     flows = [("a", "b", 1, 10), ("b", "a", 9), ("b", "c", 1, 7), ("c", "a", 2, 5), ("a", "a", 0, 1)]
     flows += [("a", "out", 1, 99), ("x", "y", None, 3), ("y", "x", 4)]
     entered = field("P1", ["a", "b", "x", "out"]) + field("P2", "ab") + field("P3", "ac")
-    assert tuples(money_circles(transfers(spark, flows), table(spark, "participations", entered))) == [
+    assert tuples(
+        money_circles(transfers(spark, flows), table(spark, "participations", entered))
+    ) == [
         ("a", "a", 3, 10, 5, 2, 2, DAY + timedelta(2)),
         ("b", "a", 3, 7, 10, 1, None, None),
         ("c", "a", 3, 5, 7, 1, None, None),
@@ -88,7 +90,9 @@ def test_critical_links_equal_deleting_the_links_one_by_one(splitting_spark):
         for n, ((a, b), level) in enumerate(zip(ends, levels))
     ]
     spare = {"subject_a_inn": "r", "subject_b_inn": "s"}
-    void = [spare | {"link_id": -1, "status": "опровергнуто"}, spare | {"link_id": -2, "valid_to": DAY}]
+    void = [
+        spare | {"link_id": -1, "status": "опровергнуто"}, spare | {"link_id": -2, "valid_to": DAY}
+    ]
     known = [level if level != "a" else None for level in levels]
     order = sorted((n for n, (a, b) in enumerate(ends) if a != b), key=lambda n: known[n] or "E")
 

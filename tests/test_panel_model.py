@@ -15,7 +15,7 @@ PANEL = "tender int, firm int, buyer int, week int, x double, size double, kind
 
 
 def dense_fit(rows, outcome, effects, covariates, cluster):
-    """Each term's coefficient and standard error, both None if it is absorbed, and the residuals."""
+    """Each term's coefficient and error, both None if it is absorbed, and the residuals."""
 
     def column(name):
         return np.array([row[name] for row in rows])
@@ -23,7 +23,9 @@ def dense_fit(rows, outcome, effects, covariates, cluster):
     def dummies(name):
         return {f"{name}={value}": column(name) == value for value in sorted(set(column(name)))}
 
-    levels = np.column_stack([np.ones(len(rows)), *(d for e in effects for d in dummies(e).values())])
+    levels = np.column_stack(
+        [np.ones(len(rows)), *(d for e in effects for d in dummies(e).values())]
+    )
     axes, sizes, _ = np.linalg.svd(levels, full_matrices=False)
     design, places = axes[:, sizes > 1e-8], {}
     for name in covariates:
@@ -36,7 +38,9 @@ def dense_fit(rows, outcome, effects, covariates, cluster):
     coefficients = solver @ column(outcome)
     residuals = column(outcome) - design @ coefficients
     errors = np.linalg.norm((solver * residuals) @ np.array([*dummies(cluster).values()]).T, axis=1)
-    fits = {t: (None, None) if n is None else (coefficients[n], errors[n]) for t, n in places.items()}
+    fits = {
+        t: (None, None) if n is None else (coefficients[n], errors[n]) for t, n in places.items()
+    }
     return fits, residuals
 
 
@@ -63,12 +67,16 @@ def test_the_job_equals_a_dense_regression_and_writes_its_residuals(spark, mediu
     covariates = ["bidders", "log_nmck", "year", "method", "platform", "region"]
     expected, residuals = dense_fit(rows, "y", effects, covariates, "procurement_id")
 
-    assert_same_terms(competition.panel_model(spark, medium_dir, str(tmp_path)), expected, len(rows))
+    assert_same_terms(
+        competition.panel_model(spark, medium_dir, str(tmp_path)), expected, len(rows)
+    )
     written = spark.read.parquet(str(tmp_path / "observations"))
     written = keyed(written, "procurement_id", "participant_inn")
     found = [written[row["procurement_id"], row["participant_inn"]] for row in rows]
     assert [row["residual"] for row in found] == pytest.approx(residuals, abs=1e-6)
-    assert [row["fitted"] + row["residual"] for row in found] == pytest.approx([r["y"] for r in rows])
+    assert [
+        row["fitted"] + row["residual"] for row in found
+    ] == pytest.approx([r["y"] for r in rows])
 
 
 @pytest.mark.parametrize("effects", [[], ["tender"], ["firm", "buyer", "week", "tender"]])
@@ -85,7 +93,9 @@ def test_nested_and_disconnected_effects_absorb_what_they_explain(spark, monkeyp
     model = "y", effects, ["x", "size", "kind"], "tender"
     expected, _ = dense_fit(rows, *model)
     assert (expected["size"] == (None, None)) == ("firm" in effects)
-    fit = regression.fit_fixed_effects(table(spark, PANEL, [*rows, {"tender": 1, "y": 0.0}]), *model)
+    fit = regression.fit_fixed_effects(
+        table(spark, PANEL, [*rows, {"tender": 1, "y": 0.0}]), *model
+    )
     assert_same_terms(fit.terms, expected, len(rows))
 
 
