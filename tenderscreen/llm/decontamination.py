@@ -62,9 +62,13 @@ def _overlaps(texts: DataFrame, benchmark: DataFrame, window_words: int) -> Data
         widths=F.collect_set("width"),
     )
     wanted = shingles.select("shingle", F.lit(True).alias("wanted"))
+    places = _scan(texts, sorted(widths) or [SHINGLE_WORDS])
     if count <= BROADCAST_HASHES:
-        wanted = F.broadcast(wanted)
-    scanned = materialize(_scan(texts, wanted, sorted(widths) or [SHINGLE_WORDS]))
+        marked = places.join(F.broadcast(wanted), "shingle", "left")
+    else:
+        marked = lookup(places, wanted, "shingle")
+    # Each text keeps its first row, which tells its size.
+    scanned = materialize(marked.filter(F.col("wanted") | (F.coalesce("position", F.lit(0)) == 0)))
     postings = scanned.filter("wanted")
 
     candidates = _candidates(postings, _prefixes(tokens, postings))
@@ -113,8 +117,8 @@ def _window_shingles(windows: DataFrame) -> DataFrame:
     )
 
 
-def _scan(texts: DataFrame, wanted: DataFrame, widths: Sequence[int]) -> DataFrame:
-    """The one pass over all words: where wanted shingles stand, and a row for each text's size."""
+def _scan(texts: DataFrame, widths: Sequence[int]) -> DataFrame:
+    """The one pass over all words: each shingle with its position, and at least a row per text."""
     return (
         texts.select("key", _words().alias("words"))
         .select("key", "words", F.explode(F.lit(list(widths))).alias("width"))
@@ -124,8 +128,6 @@ def _scan(texts: DataFrame, wanted: DataFrame, widths: Sequence[int]) -> DataFra
             _shingles(F.col("words"), F.col("width")).alias("shingles"),
         )
         .select("key", "n_words", F.posexplode_outer("shingles").alias("position", "shingle"))
-        .join(wanted, "shingle", "left")
-        .filter(F.col("wanted") | (F.coalesce("position", F.lit(0)) == 0))
     )
 
 
