@@ -81,11 +81,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Line removal takes from a near copy the very lines that make it one. A document that is shorter
     than in the table ``documents`` is therefore compared both as it is and as it was.
     """
-    copies = _later_copies(docs, read(spark, sf_dir, "documents")).withColumn("is_copy", F.lit(True))
-    kept = _through(
-        docs,
-        lambda rows: annotate(rows, document_key(), copies, kept=F.isnull("is_copy")).filter("kept"),
-    )
+    copies = _later_copies(docs, read(spark, sf_dir, "documents"))
+    marks, stays = copies.withColumn("is_copy", F.lit(True)), F.isnull("is_copy")
+    kept = _through(docs, lambda df: annotate(df, document_key(), marks, kept=stays).filter("kept"))
     # Looking at the ids alone usually spares a second shuffle of the texts.
     repeated_ids = docs.groupBy("doc_id").count().filter("count > 1")
     return kept if repeated_ids.isEmpty() else kept.dropDuplicates(["doc_id", "text"])

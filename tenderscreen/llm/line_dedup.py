@@ -5,8 +5,8 @@ gaps, leaves the same variant. A key is a variant together with its gaps, so all
 are within the bound of each other, and each is compared with the earliest of them only.
 
 A line has at least as many variants as characters, and hardly any of them has a partner. All
-variants with their gaps in given stretches keep the text outside those stretches. They are therefore
-emitted only for stretches whose outside occurs in another line, which loses no match.
+variants with their gaps in given stretches keep the text outside those stretches. They are
+therefore emitted only for stretches whose outside occurs in another line, which loses no match.
 """
 
 from __future__ import annotations
@@ -159,7 +159,9 @@ def _variants(lines: DataFrame, edits: int) -> DataFrame:
         return [F.col(column)[gap] for gap in range(edits)]
 
     widest = [
-        F.struct(F.array(*deleted).alias("deleted"), F.array(*starts).alias("starts"), w.alias("width"))
+        F.struct(
+            F.array(*deleted).alias("deleted"), F.array(*starts).alias("starts"), w.alias("width")
+        )
         for deleted, starts, w in _widest_stretches(edits)
     ]
     stretches = lines.select("*", F.inline(F.array(*widest)))

@@ -78,7 +78,9 @@ def test_ngram_counts_equal_counting_substrings():
 
 
 def test_weights_equal_following_the_leader_coordinate_by_coordinate(spark):
-    rows = [(doc, prose(doc, 6, ALPHABETS[lang]), lang) for doc, lang in enumerate(["aa", "bb"] * 4)]
+    rows = [
+        (doc, prose(doc, 6, ALPHABETS[lang]), lang) for doc, lang in enumerate(["aa", "bb"] * 4)
+    ]
     docs, settings = documents(spark, rows), Ftrl()
     model = fit_language_model(docs)
     sample = training_sample(docs, docs.withColumnRenamed("lang", "label"), 5000)
@@ -176,7 +178,9 @@ def test_the_fitted_field_maximises_the_enumerated_likelihood():
 
     field = ChainCrf.fit(features, opens, labels, l2=1, steps=100)
     best = np.append(field.weights, field.coupling)
-    assert all(objective(best + step / 1000) < objective(best) for step in [*np.eye(3), *-np.eye(3)])
+    assert all(
+        objective(best + step / 1000) < objective(best) for step in [*np.eye(3), *-np.eye(3)]
+    )
 
 
 def test_the_matcher_equals_trying_every_entry_at_every_word():
@@ -237,7 +241,9 @@ def test_the_lexicon_learns_stems_but_not_the_words_of_a_much_copied_text(spark)
     ("insult", "footer"), [("zorq zorq zorq zorq", prose(1, 300)), ("you are a zorq of course", "")]
 )
 def test_neither_a_shared_footer_nor_a_stock_phrase_hides_a_term(spark, insult, footer):
-    rows = [(doc, f"{prose(doc, 20)} {insult * (doc % 5 == 0)}\n{footer}") for doc in range(10, 400)]
+    rows = [
+        (doc, f"{prose(doc, 20)} {insult * (doc % 5 == 0)}\n{footer}") for doc in range(10, 400)
+    ]
     labels = table(spark, LABELS, [(doc, int(doc % 5 == 0)) for doc in range(10, 300)])
     found = score_toxicity(documents(spark, rows), fit_lexicon(documents(spark, rows), labels))
     assert {row["doc_id"] for row in rows_of(found) if row["toxic"]} == set(range(10, 400, 5))

@@ -152,7 +152,9 @@ def test_odd_rows_are_all_packed_with_their_token_ids(spark, ids_of):
     encoded = [(doc, [*ids_of(text), 2]) for doc, text in ODD_ROWS]
     longest = len(encoded[3][1])
     expected = [
-        (doc, at, ids[at : at + longest]) for doc, ids in encoded for at in range(0, len(ids), longest)
+        (
+            doc, at, ids[at : at + longest]
+        ) for doc, ids in encoded for at in range(0, len(ids), longest)
     ]
     found = pack_documents(odd_documents(spark), max_length=longest)
     assert tuples(found, "doc_id", "start", "token_ids") == sorted(expected, key=str)
