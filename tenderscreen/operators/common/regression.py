@@ -186,20 +186,24 @@ def _solve(totals: DataFrame, contacts: DataFrame, width: int) -> DataFrame:
         levels = materialize(responses.join(levels, "_level").select("_level", "rows", extended))
         moments = gram(levels, F.slice("state", width + 1, 3 * width), 3 * width, F.col("rows"))
         goals = TOLERANCE**2 * moments.diagonal()[:width] if goals is None else goals
-        is_open = moments.diagonal()[:width] > goals
-        if not is_open.any():
+        if (moments.diagonal()[:width] <= goals).all():
             return levels.select("_level", F.slice("state", 1, width).alias("_effect"))
-        levels = levels.withColumn("state", times("state", _step(moments, is_open)))
+        levels = levels.withColumn("state", times("state", _step(moments, goals)))
     raise ConvergenceError(f"The fixed effects have not settled after {MAX_STEPS} steps")
 
 
-def _step(moments: np.ndarray, is_open: np.ndarray) -> np.ndarray:
-    """The matrix that takes a state to its next effects, residuals and directions."""
-    effects, residuals, directions, responses = np.hsplit(np.eye(4 * len(is_open)), 4)
-    moments = np.pad(moments, (len(is_open), 0))
+def _step(moments: np.ndarray, goals: np.ndarray) -> np.ndarray:
+    """The matrix that takes a state to its next effects, residuals and directions.
+
+    A column that this step settles gets no new direction, which would be mere rounding noise.
+    """
+    effects, residuals, directions, responses = np.hsplit(np.eye(4 * len(goals)), 4)
+    noise = RANK_TOLERANCE * moments.diagonal()[: len(goals)]
+    moments = np.pad(moments, (len(goals), 0))
     along = directions @ _pseudo_inverse(directions.T @ moments @ responses)
     lengths = along.T @ moments @ residuals
     left = residuals - responses @ lengths
+    is_open = (left.T @ moments @ left).diagonal() > np.maximum(goals, noise)
     conjugate = left - along @ (responses.T @ moments @ left)
     return np.hstack([effects + directions @ lengths, left, conjugate * is_open])
 
