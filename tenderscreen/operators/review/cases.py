@@ -19,13 +19,22 @@ from tenderscreen.functions.evidence import NEEDS_REVIEW, NOT_ASSESSED, OBSERVED
 from tenderscreen.operators.affiliation.documents import document_overlap
 from tenderscreen.operators.affiliation.firms import registry_matches
 from tenderscreen.operators.affiliation.links import linked_rivals
+from tenderscreen.operators.affiliation.passages import shared_passages
 from tenderscreen.operators.affiliation.ties import shared_attributes, supplier_customer_ties
 from tenderscreen.operators.affiliation.traces import technical_overlap
-from tenderscreen.operators.bidding import activity, synchrony, timing, trajectories
+from tenderscreen.operators.bidding import activity, scripts, synchrony, timing, trajectories
 from tenderscreen.operators.common.pairing import PAIR
 from tenderscreen.operators.common.significance import Resampling, adjust_fdr
 from tenderscreen.operators.common.skew import lookup
-from tenderscreen.operators.competition import controls, effects, lottery, repeats, rotation
+from tenderscreen.operators.competition import (
+    controls,
+    effects,
+    lottery,
+    matching,
+    repeats,
+    rings,
+    rotation,
+)
 from tenderscreen.operators.competition.admission import admission_screen
 from tenderscreen.operators.competition.entries import PROCUREMENT, SERIES
 from tenderscreen.operators.contracts import completeness, execution
@@ -55,6 +64,10 @@ def _adjusted(tests: DataFrame, family: str) -> DataFrame:
     return adjust_fdr(materialize(tested), "p_value", ["family"])
 
 
+def _per_member(df: DataFrame, firms: str = "members", separator: str = ID_SEPARATOR) -> DataFrame:
+    return df.withColumn("participant_inn", F.explode(F.split(firms, separator)))
+
+
 def case_sections(tables: Tables, as_of: date, resampling: Resampling) -> list[Section]:
     """The sections of a case file in reading order. Their rows are computed on request."""
     core = tables["participations"], tables["procurements"], tables["bids"]
@@ -64,6 +77,7 @@ def case_sections(tables: Tables, as_of: date, resampling: Resampling) -> list[S
         *_timing_tests(tables["bids"], resampling),
         *_price_tests(tables["bids"], tables["procurements"]),
         *_rotation_tests(tables["participations"], tables["procurements"], resampling),
+        *_patterns(*core, tables["source_documents"]),
         *_robustness(*core),
         *_affiliation(tables, as_of),
         *_sources(tables["source_documents"], tables["contracts"]),
@@ -195,19 +209,11 @@ def _price_tests(bids: DataFrame, procurements: DataFrame) -> list[Section]:
         ),
         Section(
             "tests",
-            "price_distance",
-            lambda: trajectories.trajectory_distance(bids, procurements),
+            "price_paths",
+            lambda: controls.trajectory_controls(bids, procurements),
             PAIR,
-            "points >= 4 AND distance <= 0.001",
-            "Rivals who undercut each other by the smallest step stay close throughout.",
-        ),
-        Section(
-            "tests",
-            "price_warping",
-            lambda: trajectories.trajectory_dtw(bids, procurements),
-            PAIR,
-            "least(length_a, length_b) >= 5 AND dtw_distance <= 0.01",
-            "Firms with similar costs lower their prices along similar paths.",
+            "unusual",
+            "Rivals with similar costs undercut each other by the smallest step and stay close.",
         ),
         Section(
             "tests",
@@ -224,8 +230,7 @@ def _rotation_tests(
     entered: DataFrame, procurements: DataFrame, resampling: Resampling
 ) -> list[Section]:
     def within_groups() -> DataFrame:
-        tested = _adjusted(rotation.rotation_chi_square(entered), "groups")
-        return tested.withColumn("participant_inn", F.explode(F.split("members", ID_SEPARATOR)))
+        return _per_member(_adjusted(rotation.rotation_chi_square(entered), "groups"))
 
     def within_series() -> DataFrame:
         tested = lottery.rotation_permutation_test(entered, procurements, resampling)
@@ -286,6 +291,49 @@ def _rotation_tests(
     ]
 
 
+def _patterns(
+    entered: DataFrame, procurements: DataFrame, bids: DataFrame, documents: DataFrame
+) -> list[Section]:
+    def against_matches() -> DataFrame:
+        matched = materialize(matching.matched_controls(entered, procurements))
+        return matching.matched_control_test(matched)
+
+    return [
+        Section(
+            "tests",
+            "scripts",
+            lambda: _per_member(scripts.bid_scripts(bids), "script", activity.TURN_SEPARATOR),
+            ("participant_inn",),
+            "member_count >= 3 AND followed >= 5 AND consistency >= 0.8",
+            "Firms with different costs drop out in the same order without any agreement.",
+        ),
+        Section(
+            "tests",
+            "cores",
+            lambda: _per_member(rings.bidder_cores(entered)),
+            ("participant_inn",),
+            "meetings >= 5 AND outsiders > 0 AND core_wins = meetings AND distinct_winners > 1",
+            "The few strongest firms of a narrow market meet everywhere and beat newcomers.",
+        ),
+        Section(
+            "tests",
+            "matched_prices",
+            against_matches,
+            ("participant_inn",),
+            "q_value <= 0.05 AND case_median < control_median",
+            "A firm may choose procurements whose start prices leave little room.",
+        ),
+        Section(
+            "tests",
+            "passages",
+            lambda: shared_passages(documents),
+            PAIR,
+            "same_procurement AND holders <= 5",
+            "Both firms may quote the customer's specification or use one consultant.",
+        ),
+    ]
+
+
 def _robustness(entered: DataFrame, procurements: DataFrame, bids: DataFrame) -> list[Section]:
     return [
         Section(

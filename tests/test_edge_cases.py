@@ -324,3 +324,147 @@ def test_a_link_is_confirmed_only_by_official_records_of_its_own_period(run):
         ("A", "E", "contact", 0, False, "unrecorded", 3),
         ("A", "E", "director", 1, False, "unsupported", 3),
     ]
+
+
+def test_a_withdrawal_is_no_rejection_and_a_sole_win_needs_rivals_who_are_all_out(run):
+    entered = [("P", "A", None, None, 1), ("P", "B", None, False), ("S", "B", None, True, 1)]
+    entered += [("R", "A", None, True, 1), ("R", "B", None, False, None, None, "Заявка ОТОЗВАНА")]
+    entered += [("R", "C"), ("Q", "B", None, False)]
+    assert run("admission_screen", participations=entered, procurements=MARKETS) == [
+        ("K", "A", 2, 1, 0, 0, 0.0, None, 1.0, 1),
+        ("K", "B", 2, 1, 1, 1, 1.0, 0.0, 0.0, 0),
+        ("K", "C", 1, 0, 0, 0, None, None, 0.5, 0),
+        ("L", "B", 1, 1, 0, 0, 0.0, 1.0, None, 0),
+    ]
+
+
+def test_each_supplier_and_law_is_audited_on_its_own(run):
+    pages = {
+        "api/1/44/d/a": '[{"РегНомер": "1", "СтрЕИС": "u"}, {"РегНомер": "2", "СтрЕИС": "v"}, {}]',
+        "api/1/44/e/b": '{"data": {"Записи": [{"contract_registry_number": "1"}]}}',
+        "api/1/44/e/c": '{"data": {}}',
+        "api/1/223/d/a": '[{"РегНомер": "1"}]',
+        "api/2/44/d/a": '{"data": "[]"}',
+        "api/2/44/a": "[{}]",
+    }
+    files = [(number, path, None, text) for number, (path, text) in enumerate(pages.items())]
+    cards = [{"document_id": u, "url": u, "body": body} for u, body in (("u", "Штраф"), ("v", "-"))]
+    assert run("contract_audit_summary", raw_files=files, source_documents=cards) == [
+        ("1", "223", 1, 0, 1, 1, 0, 0),
+        ("1", "44", 3, 0, 4, 2, 2, 1),
+        ("2", "44", 1, 1, 0, 0, 0, 0),
+    ]
+
+
+def test_each_source_is_held_to_its_latest_and_then_largest_claim(run):
+    claims = [("A", "s", 9, None), ("A", "s", 1, DAY), ("A", "s", 2, DAY), ("A", "t", 1, None)]
+    records = [
+        record(inn, "contract_count", None, source=source, amount=amount, observed_on=day)
+        for inn, source, amount, day in [*claims, ("B", "s", 3, DAY), ("A", None, 5, DAY)]
+    ]
+    signed, entered = [(name, None, None, "A") for name in "ab"], field("P", "A") + field("Q", "CA")
+    found = run(
+        "count_reconciliation", firm_records=records, contracts=signed, participations=entered
+    )
+    assert found == [
+        ("A", "s", 2, 2, 2, 1, 0, "match"),
+        ("A", "t", 1, 2, 2, 1, -1, "extra_rows"),
+        ("B", "s", 3, 0, 0, 0, 3, "missing_rows"),
+    ]
+
+
+def test_groups_reach_through_firms_that_do_not_bid_but_only_by_links_in_force(run):
+    links = [(1, "B", "A", None, DAY), (2, "A", "C", None, None, date(2025, 12, 31)), (3, "A", "B")]
+    links += [(4, "A", "D", None, DAY + timedelta(1)), (5, "E", "E")]
+    links += [(6, "A", "E", *[None] * 5, "опровергнуто"), links[0]]
+    entered = field("P", "DBCE") + field("Q", "BC")
+    found = run(
+        "group_bidding", corporate_links=links, participations=entered, procurements=MARKETS
+    )
+    assert found == [("P", "A", 2020, 2, 4, False, False)]
+    assert run("linked_groups", corporate_links=links) == [
+        (inn, "A", 3, 3, neighbours) for inn, neighbours in zip("ABD", (2, 1, 1))
+    ]
+
+
+def test_tied_p_values_share_the_highest_rank_and_no_type_is_a_family(run):
+    tests = [("t", 0.03), ("t", 0.0375), ("t", 0.0375), ("t", 1.0), (None, 0.06)]
+    notes = [
+        {"indicator_id": number, "indicator_type": kind, "value": value, "method": "exact_test"}
+        for number, (kind, value) in enumerate([*tests, ("t", float("nan")), ("t", 1.5)])
+    ]
+    adjusted = [
+        (4, 1, 0.05, True), *[(4, 3, 0.05, True)] * 2, (4, 4, 1, False), (1, 1, 0.06, False)
+    ]
+    assert run("indicator_fdr", technical_indicators=notes * 2) == [
+        pytest.approx((number, *tests[number], *adjusted[number])) for number in range(5)
+    ]
+
+
+def test_evidence_in_either_order_falls_under_one_key(run):
+    links = [(1, "B", "A", None, None, None, "y"), (2, "A", "B"), (3, "A", None)]
+    notes = [(1, "P", "A", "B", *[None] * 4, "X"), (2, "P", "B", "A"), (3, None, "C", "A")]
+    entered = field("P", "AB") + field("Q", "BC")
+    registers = {"corporate_links": links * 2, "technical_indicators": notes}
+    assert run("pair_evidence", participations=entered, **registers) == [
+        ("A__B", 2, 2, 1, 1, ["X", "y"]),
+        ("A__C", 0, 1, 0, 0, []),
+    ]
+
+
+def test_five_peers_of_the_latest_trade_are_ranked_by_meetings_and_then_by_id(run):
+    records = [record(inn, "activity", " 1 ") for inn in "ABCDEFGH"]
+    records += [record("B", "activity", "2", observed_on=DAY), record("A", "activity", "3")]
+    entered = field("P", "ABCDEFGHI") + field("Q", "AHB") + field("R", "H")
+    found = run("peer_suppliers", firm_records=records, participations=entered)
+    once = [("A", peer, "1", 1, 0.5, rank) for rank, peer in enumerate("CDEF", start=2)]
+    assert [row for row in found if row[0] in "ABI"] == [*once, ("A", "H", "1", 2, 2 / 3, 1)]
+
+
+def test_fisher_counts_only_decided_procurements_and_tests_both_directions(run):
+    fields = ["BA", "BA", "BA", "AC", "AC", "A"]
+    entered = [row for number, firms in enumerate(fields) for row in field(f"P{number}", firms)]
+    entered += field("tie", "A") + field("tie", "B") + [("P3", "B", None, False)]
+    assert run("rotation_fisher_test", participations=entered) == [
+        pytest.approx(("A", "B", 0, 3, 2, 0, 0.1)),
+        ("B", "A", 3, 0, 0, 0, 1),
+    ]
+
+
+def test_a_tie_must_hold_on_the_day_of_signing_and_needs_two_sources_on_both_sides(run):
+    records = [record(inn, "phone", "1", source=source) for inn in "SK" for source in "ab"]
+    records += [record("S", "email", "X", valid_from=DAY, source="a"), record("K", "email", "x ")]
+    records += [record("S", "address", "y", valid_to=DAY), record("K", "address", "y")]
+    signed = [("c", None, "K", "S", DAY), ("undated", None, "K", "S"), ("own", None, "S", "S", DAY)]
+    assert run("supplier_customer_ties", contracts=signed, firm_records=records) == [
+        ("c", "email", "x", "S", "K", None, 1, 0, False),
+        ("c", "phone", "1", "S", "K", None, 2, 2, True),
+    ]
+
+
+def test_a_shared_address_also_shares_its_subnet_and_an_empty_marker_nothing(run):
+    traces = [("P", "A", "192.0.2.1"), ("P", "B", "192.0.2.1"), ("P", "B", "192.0.2.2")]
+    traces += [("Q", "A", "192.0.2.3"), ("Q", "B", "192.0.2.4"), ("R", "C", "192.0.2.5")]
+    columns = "procurement_id", "participant_inn", "ip", "device"
+    assert run(
+        "technical_overlap", bids=[dict(zip(columns, (*trace, ""))) for trace in traces]
+    ) == [
+        ("P", "A", "B", "ip", "192.0.2.1", 1, 2),
+        ("P", "A", "B", "subnet", "192.0.2", 2, 3),
+        ("Q", "A", "B", "subnet", "192.0.2", 2, 3),
+    ]
+
+
+def test_a_contract_may_lack_its_references_but_not_name_unknown_ones(run):
+    assert run(
+        "key_violations",
+        procurements=[("P",), ("P",)],
+        participants=[("0000000001",), ("1",)],
+        contracts=[("free",), ("lost", "Q")],
+        bids=[("b", "P", None)],
+    ) == [
+        ("bids", "b", "participant_inn", "missing"),
+        ("contracts", "lost", "procurement_id", "orphan"),
+        ("participants", "1", "participant_inn", "invalid"),
+        ("procurements", "P", "procurement_id", "repeated"),
+    ]
