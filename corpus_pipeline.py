@@ -50,36 +50,37 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
-def _uncut_versions(docs: DataFrame, raw: DataFrame) -> DataFrame:
-    """The ``raw`` texts of the documents that have lost lines since, with their present ``key``."""
+def _as_delivered(docs: DataFrame, raw: DataFrame) -> DataFrame:
+    """Each ``document`` with the text that it has in ``raw``, if it can have been cut from that."""
     lines = F.split("text", "\n")
-    present = docs.select(
-        document_key(),
-        "doc_id",
-        F.octet_length("text").alias("size"),
-        F.xxhash64(F.array_max(lines)).alias("one_line"),
+    traits = F.struct(document_key(), F.xxhash64(F.array_max(lines)).alias("one_line"))
+    per_id = docs.select("doc_id", traits.alias("traits")).groupBy("doc_id")
+    present = per_id.agg(F.min("traits").alias("traits"), F.max("traits").alias("last"))
+    paired = lookup(
+        raw.select("doc_id", "text"), present.filter("traits = last"), "doc_id", "inner"
     )
-    is_source = F.array_contains(F.transform(lines, lambda x: F.xxhash64(x)), F.col("one_line"))
-    paired = lookup(raw.select("doc_id", "text"), present.distinct(), "doc_id", "inner")
-    longer = paired.filter(F.when(F.octet_length("text") > F.col("size"), is_source))
-    return materialize(longer.select("key", "doc_id", "text"))
+    is_source = F.exists(lines, lambda line: F.xxhash64(line) == F.col("traits.one_line"))
+    return paired.filter(is_source).select(F.col("traits.key").alias("document"), "doc_id", "text")
 
 
 @keeps_only_result
 def _later_copies(docs: DataFrame, raw: DataFrame) -> DataFrame:
-    """The ``key`` of each document that one of its versions links to an earlier document."""
-    present = docs.select(document_key(), "doc_id", "text")
-    versions = present.union(_uncut_versions(docs, raw)).withColumnRenamed("key", "document")
-    linked = materialize(jaccard_join(versions).select("document", "component"))
-    firsts = with_totals(linked, ["component"], first=F.min("document"))
-    return firsts.filter("first < document").select(F.col("document").alias("key")).distinct()
+    """The ``key`` of each document that links to an earlier one, as it is or as it was."""
+
+    def among(versions: DataFrame) -> DataFrame:
+        linked = materialize(jaccard_join(versions).select("document", "component"))
+        firsts = with_totals(linked, ["component"], first=F.min("document"))
+        return firsts.filter("first < document").select(F.col("document").alias("key"))
+
+    present = among(docs.select(document_key().alias("document"), "doc_id", "text"))
+    return present.union(among(materialize(_as_delivered(docs, raw)))).distinct()
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near duplicates, and one row of repeated rows.
 
-    Line removal takes from a near copy the very lines that make it one. A document that is shorter
-    than in the table ``documents`` is therefore compared both as it is and as it was.
+    Line removal takes from a near copy the very lines that make it one. Documents with an id of
+    their own are therefore compared once more, with the texts that the table ``documents`` has.
     """
     copies = _later_copies(docs, read(spark, sf_dir, "documents"))
     marks, stays = copies.withColumn("is_copy", F.lit(True)), F.isnull("is_copy")
