@@ -20,8 +20,8 @@ from tenderscreen.operators.common.graphs import connected_components
 from tenderscreen.operators.common.skew import HotGroups, lookup, union_all, with_totals
 from tenderscreen.session import keeps_only_result, materialize, materialize_measured
 
-# A level ends once all the moves that are open would together add less modularity than this.
-TOLERANCE = 0.01
+# The search ends once it can add no more than this share of the modularity that it has gained.
+TOLERANCE = 0.02
 MOVING_PERMILLE = 700
 # A crowded group attracts nodes only to so many of its communities, those with the most seats.
 ATTRACTING_COMMUNITIES = 64
@@ -46,32 +46,38 @@ def find_communities(df: DataFrame, keys: Sequence[str], tolerance: float = TOLE
     seats = seats.drop("size")
 
     labels = nodes = firms.withColumn("community", F.col("node"))
-    merged_seats = seats
-    while (moved := _move_nodes(merged_seats, nodes, total, tolerance)) is not None:
+    merged_seats, earlier = seats, 0.0
+    while True:
+        moved, gained = _move_nodes(merged_seats, nodes, total, tolerance, earlier, MOVING_PERMILLE)
         renamed = moved.select("node", "community")
         labels = lookup(labels, renamed.toDF("community", "merged"), "community")
         labels = materialize(labels.drop("community").withColumnRenamed("merged", "community"))
+        if gained <= tolerance * earlier:
+            break
+        earlier += gained
         merged = lookup(merged_seats, renamed, "node").withColumn("node", F.col("community"))
-        merged_seats = materialize(
-            merged.groupBy("group", "node").agg(F.sum("seats").alias("seats"))
-        )
+        merged = merged.groupBy("group", "node").agg(F.sum("seats").alias("seats"))
         nodes = moved.groupBy("community").agg(F.sum("strength").alias("strength"))
-        nodes = nodes.withColumn("node", F.col("community"))
+        merged_seats, nodes = materialize(merged), nodes.withColumn("node", F.col("community"))
     # A firm that was merged early may belong elsewhere now that the communities have grown.
-    refined = _move_nodes(seats, labels, total, tolerance)
-    return _connected_parts(seats, labels if refined is None else refined)
+    refined, _ = _move_nodes(seats, labels, total, tolerance, earlier=0, permille=1000)
+    return _connected_parts(seats, refined)
 
 
 def _move_nodes(
-    seats: DataFrame, labels: DataFrame, total: int, tolerance: float
-) -> DataFrame | None:
-    """Better labels (``node``, ``strength``, ``community``), or None if no move is worth making."""
+    seats: DataFrame, labels: DataFrame, total: int, tolerance: float, earlier: float, permille: int
+) -> tuple[DataFrame, float]:
+    """Improve labels (``node``, ``strength``, ``community``), and say how far they beat lone nodes.
+
+    In a dense graph the first moves gain little and the later ones much. So moving goes on while
+    the open gains exceed those of this level, even if they are small beside the ``earlier`` ones.
+    """
     is_crowded = bool(HotGroups.find(seats, ["group"], ATTRACTING_COMMUNITIES))
     choices, state = _choices(seats, labels, total, is_crowded)
-    improved, permille = None, MOVING_PERMILLE
     for attempt in count():
-        if not state.gains or 2 * state.gains < tolerance * total:
-            return improved
+        gained, open_gains = float(state.quality or 0), 2 * float(state.gains or 0)
+        if not open_gains or (attempt and open_gains < min(gained, tolerance * (earlier + gained))):
+            break
         # The move with the largest gain is always made. Alone, it cannot fail.
         is_picked = F.pmod(F.xxhash64("node", F.lit(attempt)), F.lit(1000)) < permille
         moves = (F.col("gain") > 0) & (is_picked | (F.col("node") == state.keenest))
@@ -79,11 +85,12 @@ def _move_nodes(
         moved = choices.select("node", "strength", community)
         tried, outcome = _choices(seats, moved, total, is_crowded)
         if outcome.quality > state.quality:
-            improved, choices, state = tried, tried, outcome
+            choices, state = tried, outcome
         elif permille:
             permille //= 2
         else:
-            return improved
+            break
+    return choices, gained
 
 
 def _choices(
