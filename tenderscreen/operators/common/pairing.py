@@ -46,16 +46,21 @@ def pairs_within(
     return joined.filter(F.col(f"{member}_a") < F.col(f"{member}_b"))
 
 
-def expand_matches(matches: DataFrame, items: DataFrame, kind: str, member: str) -> DataFrame:
+def expand_matches(
+    matches: DataFrame, items: DataFrame, kind: str, member: str, crowded: HotGroups | None = None
+) -> DataFrame:
     """Turn matches between distinct kinds, such as texts, into pairs of the items of those kinds.
 
     Comparing kinds instead of items keeps masses of copies out of the search. A kind that matches
     itself pairs its items with each other.
     """
     first, second = f"{kind}_a", f"{kind}_b"
-    left = lookup(side(items, [], "a"), matches, first, "inner")
-    right = side(items, [], "b")
-    pairs = tiled_join(left, right, [second], HotGroups.crowded(right, [second]))
+    crowded = HotGroups.crowded(items, [kind]) if crowded is None else crowded
+    # Crowded kinds take a join of their own, which reads the matches a second time.
+    matches = materialize(matches) if crowded else matches
+    left = lookup(side(items, [], "a"), matches, first, "inner").withColumnRenamed(second, kind)
+    joined = tiled_join(left, side(items, [kind], "b"), [kind], crowded)
+    pairs = joined.withColumnRenamed(kind, second)
     in_order = F.col(f"{member}_a") < F.col(f"{member}_b")
     return pairs.filter((F.col(first) != F.col(second)) | in_order)
 
