@@ -31,7 +31,8 @@ def brute_force(texts, edits):
 
 
 @pytest.mark.parametrize(("edits", "longest"), [(0, 9), (1, 3200), (2, 47)])
-def test_random_edits_at_every_length_match_brute_force(spark, edits, longest):
+def test_random_edits_at_every_length_match_brute_force(spark, monkeypatch, edits, longest):
+    monkeypatch.setattr("tenderscreen.llm.rows.BROADCAST_HASHES", 0)
     generator = random.Random(2)
 
     def edited(line):

@@ -40,8 +40,9 @@ def drifting_texts():
     return [*texts, "a b", "A  B", "a b c", "É", "é"]
 
 
-@pytest.mark.parametrize(("width", "percent"), [(5, 75), (2, 40)])
-def test_shingle_links_match_all_pairs(spark, width, percent):
+@pytest.mark.parametrize(("width", "percent", "broadcast"), [(5, 75, 1000), (2, 40, 0)])
+def test_shingle_links_match_all_pairs(spark, monkeypatch, width, percent, broadcast):
+    monkeypatch.setattr("tenderscreen.llm.rows.BROADCAST_HASHES", broadcast)
     texts = drifting_texts()
     sets = [shingles_of(text, width) for text in texts]
     links = {
