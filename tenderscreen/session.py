@@ -29,6 +29,8 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 CONCURRENT_JOBS = 8
+# For tables that nothing looks for before their write has returned.
+WITHOUT_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 _STEPS_PROPERTY = "tenderscreen.steps"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -112,7 +114,7 @@ def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
 
 
 def _store(df: DataFrame, spark: SparkSession, path: str) -> DataFrame:
-    df.write.parquet(path)
+    df.write.options(**WITHOUT_MARKER).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tenderscreen.operators.common.skew import union_all
 from tenderscreen.schemas import SCHEMAS
-from tenderscreen.session import concurrently
+from tenderscreen.session import WITHOUT_MARKER, concurrently
 from tenderscreen.sources import storage
 
 FILE_ROWS_SETTING = "spark.tenderscreen.fileRows"
@@ -197,7 +197,8 @@ class Warehouse:
         else:
             stored = self[name] if name in self else rows.limit(0)
             table = _Table.like(stored, keys[0])
-        return table, stored.join(gone, keys, "left_anti").unionByName(rows).orderBy(*keys)
+        kept = stored.join(gone, keys, "left_anti")
+        return table, kept.unionByName(rows.repartitionByRange(*keys)).sortWithinPartitions(*keys)
 
     def _files_holding(self, table: _Table, keys: DataFrame) -> set[str]:
         """The files with a row under one of these keys. Only key columns are read to find them."""
@@ -210,7 +211,7 @@ class Warehouse:
 
     def _write(self, table: _Table, rows: DataFrame, folder: str) -> _Table:
         path, file_rows = f"{self.root}/{folder}", self.spark.conf.get(FILE_ROWS_SETTING, "1000000")
-        rows.write.option("maxRecordsPerFile", file_rows).parquet(path)
+        rows.write.options(maxRecordsPerFile=file_rows, **WITHOUT_MARKER).parquet(path)
         key = F.col(table.key) if table.key else F.lit(None)
         batch = F.array_max(F.array(F.lit(table.newest_batch), *_BATCH_IDS & {*rows.columns}))
         written = self.spark.read.schema(rows.schema).parquet(path)
