@@ -247,6 +247,19 @@ def batch_ledger(spark: SparkSession, data_dir: str, out: str | None = None) ->
     return published["load_batches"].drop("problem", "loaded_at")
 
 
+def compact_warehouse(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Merge the small files that many loads leave behind, and count each table's files.
+
+    No row changes. Like a load, it must be the warehouse's only writer while it runs.
+    """
+    before = Warehouse.open(spark, warehouse_dir)
+    if not before.version:
+        raise FileNotFoundError(f"No warehouse found: {warehouse_dir}")
+    after = before.compact()
+    counts = [(n, len(t.files), len(after.tables[n].files)) for n, t in before.tables.items()]
+    return spark.createDataFrame(counts, "table_name string, files_before long, files_after long")
+
+
 def search_union(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Unite independent searches into one register, and log every dropped row with its reason."""
     out = out or fresh_folder(spark, "report")

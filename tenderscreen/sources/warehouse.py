@@ -5,16 +5,19 @@ that names the files of every table. Readers follow the newest such file, so a r
 half-way changes nothing they see. No file is ever overwritten or removed.
 
 A keyed table is written in key order to files of bounded size, whose key ranges are noted. New keys
-are appended, and a file is rewritten only if it holds a key that is replaced.
+are appended, and a file is rewritten only if it holds a key that is replaced. The small files that
+many loads leave behind are merged on request.
 """
 
 from __future__ import annotations
 
+import math
 import posixpath
 import uuid
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +30,8 @@ from tenderscreen.sources import storage
 FILE_ROWS_SETTING = "spark.tenderscreen.fileRows"
 # Up to so many distinct keys are collected to choose files by range. For more, all are tried.
 MAX_LISTED_KEYS = 1_000_000
+# Merged files are planned this full, since ranges of keys come out only roughly equal.
+MERGED_FILL = 0.8
 
 _FILE_NAME = "_metadata.file_name"
 _BATCH_IDS = {"batch_id", "source_batch_id"}
@@ -60,12 +65,20 @@ class Upsert:
     removed: DataFrame | None = None
 
 
-Change = Replace | Append | Upsert
+@dataclass(frozen=True)
+class _Merge:
+    """The rows of these files are written again as so many ``parts``."""
+
+    files: Collection[str]
+    parts: int
+
+
+Change = Replace | Append | Upsert | _Merge
 
 
 @dataclass(frozen=True)
 class _Table:
-    """``files`` gives the lowest and the highest ``key`` in each file that has rows."""
+    """``files`` gives the lowest and highest ``key`` and the row count of each file with rows."""
 
     schema: str
     key: str | None
@@ -76,6 +89,9 @@ class _Table:
     def like(cls, rows: DataFrame, key: str | None) -> _Table:
         return cls(", ".join(f"{column} {kind}" for column, kind in rows.dtypes), key)
 
+    def without(self, files: Collection[str]) -> _Table:
+        return replace(self, files={p: noted for p, noted in self.files.items() if p not in files})
+
     def files_near(self, rows: DataFrame) -> list[str]:
         """The files whose range holds the key of one of the rows."""
         ranges = {path: limits for path, limits in self.files.items() if None not in limits}
@@ -85,7 +101,7 @@ class _Table:
             return list(ranges)
         return [
             path
-            for path, (low, high) in ranges.items()
+            for path, (low, high, _) in ranges.items()
             if bisect_left(wanted, low) < bisect_right(wanted, high)
         ]
 
@@ -174,8 +190,35 @@ class Warehouse:
         storage.create_json(self.spark, f"{self.root}/versions/{version:09d}.json", listing)
         return replace(self, version=version, tables=tables)
 
+    def compact(self) -> Warehouse:
+        """Merge each table's files that are under half full, wherever that leaves fewer of them.
+
+        No row changes, no fuller file is read, and earlier versions stay readable. If there is
+        nothing to merge, no version is published.
+        """
+        merges = {}
+        for name, table in self.tables.items():
+            small = {p: rows for p, (*_, rows) in table.files.items() if 2 * rows < self._file_rows}
+            parts = math.ceil(sum(small.values()) / (MERGED_FILL * self._file_rows))
+            if parts < len(small):
+                merges[name] = _Merge(small, parts)
+        return self.publish(merges) if merges else self
+
+    @cached_property
+    def _file_rows(self) -> int:
+        return int(self.spark.conf.get(FILE_ROWS_SETTING, "1000000"))
+
+    def _merged(self, table: _Table, merge: _Merge) -> tuple[_Table, DataFrame]:
+        rows = self._read(table, merge.files)
+        order = [*([table.key] if table.key else []), _FILE_NAME, "_metadata.row_index"]
+        placed = rows.withColumn("_place", F.struct(*order))
+        merged = placed.repartitionByRange(merge.parts, "_place").sortWithinPartitions("_place")
+        return table.without(merge.files), merged.drop("_place")
+
     def _resolve(self, name: str, change: Change) -> tuple[_Table, DataFrame]:
         """What stays of a table as it is stored, and the rows to be written beside that."""
+        if isinstance(change, _Merge):
+            return self._merged(self.tables[name], change)
         rows, table = change.rows, self.tables.get(name)
         if isinstance(change, Replace):
             return _Table.like(rows, None), rows
@@ -190,10 +233,7 @@ class Warehouse:
         gone = union_all(df.select(*keys) for df in (rows, change.removed) if df is not None)
         if table and table.key:
             touched = self._files_holding(table, gone)
-            untouched = {
-                path: limits for path, limits in table.files.items() if path not in touched
-            }
-            stored, table = self._read(table, touched), replace(table, files=untouched)
+            stored, table = self._read(table, touched), table.without(touched)
         else:
             stored = self[name] if name in self else rows.limit(0)
             table = _Table.like(stored, keys[0])
@@ -210,13 +250,14 @@ class Warehouse:
         return {paths[name] for (name,) in holding.collect()}
 
     def _write(self, table: _Table, rows: DataFrame, folder: str) -> _Table:
-        path, file_rows = f"{self.root}/{folder}", self.spark.conf.get(FILE_ROWS_SETTING, "1000000")
-        rows.write.options(maxRecordsPerFile=file_rows, **WITHOUT_MARKER).parquet(path)
+        path = f"{self.root}/{folder}"
+        rows.write.options(maxRecordsPerFile=self._file_rows, **WITHOUT_MARKER).parquet(path)
         key = F.col(table.key) if table.key else F.lit(None)
         batch = F.array_max(F.array(F.lit(table.newest_batch), *_BATCH_IDS & {*rows.columns}))
         written = self.spark.read.schema(rows.schema).parquet(path)
-        found = written.groupBy(_FILE_NAME).agg(F.min(key), F.max(key), F.max(batch)).collect()
-        files = {f"{folder}/{name}": [low, high] for name, low, high, _ in found}
+        facts = F.min(key), F.max(key), F.count("*"), F.max(batch)
+        found = written.groupBy(_FILE_NAME).agg(*facts).collect()
+        files = {f"{folder}/{name}": noted for name, *noted, _ in found}
         newest_batch = max([table.newest_batch, *(newest for *_, newest in found)])
         return replace(table, files={**table.files, **files}, newest_batch=newest_batch)
 

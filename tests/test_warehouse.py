@@ -1,9 +1,11 @@
 """Tables are published together or not at all, and nothing is ever overwritten."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from tenderscreen.plans.loading import compact_warehouse
 from tenderscreen.sources import reports, warehouse
 from tenderscreen.sources.flat_files import read_csv
 from tenderscreen.sources.warehouse import Append, Replace, Upsert, Warehouse
@@ -32,6 +34,30 @@ def test_new_keys_rewrite_no_file_and_corrections_only_those_that_hold_them(spar
     assert len(near.inputFiles()) == 1 and (9999, 3) in tuples(near)
 
 
+def test_compacting_merges_only_small_files_and_changes_no_row(spark, tmp_path):
+    session, root = spark.newSession(), str(tmp_path)
+    session.conf.set(warehouse.FILE_ROWS_SETTING, 20)
+    with pytest.raises(FileNotFoundError):
+        compact_warehouse(session, root)
+    many = numbers(session, *((key, 0) for key in range(100, 145)))
+    store = Warehouse.open(session, root).publish({"t": Upsert(many, ["key"])})
+    full = {path for path in store["t"].inputFiles() if pq.read_metadata(path).num_rows >= 10}
+    assert full
+    for step in range(3):
+        rows = numbers(session, (step, 1), (10 + step, 1))
+        log = Append(numbers(session, (None, 7), (None, 7)))
+        store = store.with_progress("s", step).publish({"t": Upsert(rows, ["key"]), "log": log})
+
+    report = compact_warehouse(session, root)
+    assert tuples(report, "table_name", "files_after") == [("log", 1), ("t", len(full) + 1)]
+    merged = Warehouse.open(session, root)
+    assert full < set(merged["t"].inputFiles()) and merged.progress == {"s": 2}
+    assert all(tuples(merged[name]) == tuples(store[name]) for name in ("t", "log"))
+    assert merged.compact().version == merged.version
+    corrected = merged.publish({"t": Upsert(numbers(session, (11, 9)), ["key"])})["t"]
+    assert tuples(corrected.filter("key = 11")) == [(11, 9)] and corrected.count() == 51
+
+
 def test_a_change_of_very_many_keys_is_merged_alike(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(warehouse, "MAX_LISTED_KEYS", 1)
     store = Warehouse.open(spark, str(tmp_path))
