@@ -119,6 +119,11 @@ def panel_model(
     number of ``bidders``. The bidders of one procurement face the same circumstances, so errors are
     clustered by it. See :func:`fit_fixed_effects` for the result.
     """
+    return fit_panel(entry_panel(participations, procurements), outcome, effects, covariates)
+
+
+def entry_panel(participations: DataFrame, procurements: DataFrame) -> DataFrame:
+    """Each entry with a plausible price, its ``reduction_pct`` and the facts of its procurement."""
     sizes = participations.groupBy(*PROCUREMENT).agg(F.count("*").alias("bidders"))
     facts = procurements.join(sizes, PROCUREMENT).select(
         *PROCUREMENT,
@@ -129,8 +134,18 @@ def panel_model(
     )
     entered = participations.select(*PROCUREMENT, "participant_inn", "rank", "final_price")
     panel = lookup(entered, facts, PROCUREMENT, "inner").filter(_has_plausible_price())
-    panel = panel.withColumn("reduction_pct", reduction_pct("nmck", "final_price"))
-    used = dict.fromkeys([*PROCUREMENT, "participant_inn", outcome, *effects, *covariates])
+    return panel.withColumn("reduction_pct", reduction_pct("nmck", "final_price"))
+
+
+def fit_panel(
+    panel: DataFrame,
+    outcome: str,
+    effects: Sequence[str],
+    covariates: Sequence[str],
+    carried: Sequence[str] = ("participant_inn",),
+) -> Fit:
+    """Fit rows of the :func:`entry_panel`. Its observations also keep the ``carried`` columns."""
+    used = dict.fromkeys([*PROCUREMENT, *carried, outcome, *effects, *covariates])
     if unknown := [name for name in used if name not in panel.columns]:
         raise ValueError(f"The panel has no column {', '.join(unknown)}")
     return fit_fixed_effects(panel.select(*used), outcome, effects, covariates, "procurement_id")

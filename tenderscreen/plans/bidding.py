@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderscreen.functions.cleaning import to_instant
-from tenderscreen.operators.bidding import activity, scripts, synchrony, timing, trajectories
+from tenderscreen.operators.bidding import (
+    activity,
+    concordance,
+    scripts,
+    synchrony,
+    timing,
+    trajectories,
+)
 from tenderscreen.operators.bidding.timing import DELTA_SECONDS
 from tenderscreen.operators.common.significance import PERMUTATIONS, SEED, Resampling
 from tenderscreen.operators.loading.cleaning import complete_rows
@@ -50,6 +57,13 @@ def bid_scripts(
     return scripts.bid_scripts(read_table(spark, data_dir, "bids"), min_followed)
 
 
+def script_concordance(
+    spark: SparkSession, data_dir: str, min_meetings: int = concordance.MIN_MEETINGS
+) -> DataFrame:
+    """Test every core of bidders for keeping to one order, even with occasional swaps."""
+    return concordance.script_concordance(read_table(spark, data_dir, "bids"), min_meetings)
+
+
 def passive_bidders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how often each firm bids only for show."""
     return activity.passive_bidders(*read_tables(spark, data_dir, "bids", "procurements"))

@@ -15,6 +15,7 @@ from tenderscreen.operators.competition import (
     lottery,
     matching,
     models,
+    overcharges,
     repeats,
     rings,
     rotation,
@@ -68,6 +69,22 @@ def bidder_cores(
     return rings.bidder_cores(read_table(spark, data_dir, "participations"), min_meetings)
 
 
+def core_price_effects(
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    min_meetings: int = repeats.RECURRING_MEETINGS,
+    effects: Sequence[str] = MARKET,
+    covariates: Sequence[str] = overcharges.AWARD_COVARIATES,
+) -> DataFrame:
+    """Test whether prices fall less than expected where a core meets, and write each award."""
+    out = out or fresh_folder(spark, "report")
+    participations, procurements = _entries(spark, data_dir)
+    expected = overcharges.expected_awards(participations, procurements, effects, covariates)
+    awards = write_table(expected, f"{out}/awards")
+    return overcharges.core_price_effects(participations, awards, min_meetings)
+
+
 def bidding_communities(
     spark: SparkSession, data_dir: str, market: Sequence[str] = MARKET
 ) -> DataFrame:
