@@ -115,7 +115,8 @@ class Manifest:
         adds, the ``folded_root`` to which the proof leads from the row's own digest, and whether
         it is ``verified`` by being the root. Where an id was recorded several times, the first
         entry with the row's digest counts, or else the first of all. A row whose id was never
-        recorded has no leaf or proof and is not verified. Other columns are ignored.
+        recorded has no leaf or proof and is not verified. Other columns are ignored. A proof cannot
+        show that a row was lost or doubled; :meth:`audit` does.
         """
         entry = F.min(F.struct("group", "rank", "leaf"))
         by_id = self.entries().groupBy("doc_id").agg(entry.alias("first"))
@@ -131,6 +132,29 @@ class Manifest:
             .drop("found", "group", "rank")
         )
 
+    def audit(self, docs: DataFrame) -> DataFrame:
+        """Each ``doc_id`` whose rows are not exactly those recorded; empty if all is intact.
+
+        The ``change`` is ``added``, ``removed`` or ``altered``, beside the id's ``rows_before`` and
+        ``rows_now``. An id with one copy more or fewer is altered. Null ids count as one id.
+        """
+        return _differences(self.entries(), docs.select("doc_id", self.layout.leaf().alias("leaf")))
+
+    def changes_since(self, earlier: Manifest) -> DataFrame:
+        """What :meth:`audit` would say of this manifest's rows, without needing any of them.
+
+        The entries of a group that has the same subroot in both are not compared.
+        """
+        if list(self.layout.fields) != list(earlier.layout.fields):
+            raise ValueError("The leaves of the two manifests cover different fields")
+
+        def unshared(own: Manifest, other: Manifest) -> DataFrame:
+            trees, others = (manifest._table("groups").drop("rank") for manifest in (own, other))
+            changed = trees.subtract(others)
+            return lookup(own.entries(), changed, "group", "left_semi", match_nulls=True)
+
+        return _differences(unshared(earlier, self), unshared(self, earlier))
+
     def _table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.path}/{name}")
 
@@ -204,6 +228,23 @@ def _digest(*parts: Column) -> Column:
     return F.sha2(F.concat(*parts), 256)
 
 
+def _differences(before: DataFrame, now: DataFrame) -> DataFrame:
+    """Compare two tables of ``doc_id`` and ``leaf`` by counts, so that copies never pair up."""
+    both = union_all([before.withColumn("now", F.lit(False)), now.withColumn("now", F.lit(True))])
+    copies = both.groupBy("doc_id", "leaf").agg(
+        F.count_if(~F.col("now")).alias("old"), F.count_if("now").alias("new")
+    )
+    ids = copies.groupBy("doc_id").agg(
+        F.sum("old").alias("rows_before"),
+        F.sum("new").alias("rows_now"),
+        F.some(F.col("old") != F.col("new")).alias("differs"),
+    )
+    change = F.when(F.col("rows_before") == 0, "added").when(F.col("rows_now") == 0, "removed")
+    return ids.filter("differs").select(
+        "doc_id", change.otherwise("altered").alias("change"), "rows_before", "rows_now"
+    )
+
+
 def _ranked(nodes: DataFrame, order: Sequence[str]) -> DataFrame:
     numbered = running_in_slices(nodes, ["group"], order, rank=position())
     return numbered.withColumn("rank", F.col("rank") - 1)

@@ -1,5 +1,6 @@
 """The manifest against trees built plainly, level by level. All texts are made up."""
 
+from dataclasses import replace
 from hashlib import sha256
 from itertools import batched, groupby
 
@@ -8,7 +9,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tenderscreen.llm.manifest import Layout, Manifest, write_manifest
-from tests.building import keyed, rows_of
+from tests.building import keyed, rows_of, tuples
 from tests.llm.corpora import documents, odd_documents, prose, with_clashing_columns
 
 LANGUAGES = [None, "", "de", "en", "en", "en", "ru", "￿", "😀"]
@@ -83,6 +84,27 @@ def test_changed_and_unknown_rows_fail_and_the_others_pass(spark, tmp_path):
     assert found[None]["verified"] is False
 
 
+def test_an_audit_also_finds_lost_and_doubled_rows_with_or_without_the_texts(spark, tmp_path):
+    moved = (103, ROWS[3][1], "ru", *ROWS[3][3:])
+    before = odd_documents(spark, *ROWS[:8])
+    now = odd_documents(spark, ROWS[1], ROWS[2], ROWS[2], moved, *ROWS[4:9], (None, "one more"))
+    earlier = write_manifest(before, str(tmp_path / "earlier"))
+    changes = tuples(earlier.audit(with_clashing_columns(now)))
+    assert changes == [
+        (100, "removed", 1, 0),
+        (102, "altered", 1, 2),
+        (103, "altered", 1, 1),
+        (108, "added", 0, 1),
+        (None, "altered", 2, 3),
+    ]
+    later = write_manifest(now, str(tmp_path / "later"))
+    assert tuples(later.changes_since(earlier)) == changes
+    assert not tuples(earlier.audit(before)) and not tuples(later.changes_since(later))
+    assert set(tuples(earlier.audit(documents(spark, [])), "change")) == {("removed",)}
+    with pytest.raises(ValueError, match="different fields"):
+        later.changes_since(replace(earlier, layout=Layout(fields=["text"])))
+
+
 def test_equal_subtrees_are_stored_once(spark, tmp_path):
     manifest = write_manifest(documents(spark, ROWS[:1] * 64), str(tmp_path), Layout(page_levels=3))
     pages = spark.read.parquet(f"{manifest.path}/pages")
