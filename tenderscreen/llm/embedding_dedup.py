@@ -2,11 +2,13 @@
 
 Vectors are rotated onto the principal axes of all vectors of their length, so that the leading
 dimensions carry most of each product. What the remaining ones can add is at most the product of
-their norms.
+their norms. Tiles are cut along the same leading axes, and one whose two sides lie too far apart is
+never formed.
 """
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 from tenderscreen.llm.batches import from_lists
 from tenderscreen.llm.rows import annotate, row_key
 from tenderscreen.llm.shipping import prepare_python_tasks
-from tenderscreen.llm.tiles import link_members
+from tenderscreen.llm.sides import link_nearby
 from tenderscreen.operators.common.skew import lookup
 from tenderscreen.session import keeps_only_result, materialize
 
@@ -31,6 +33,8 @@ MAX_AXIS_NUMBERS = 2**24
 SLACK = 1e-9
 # The most numbers that are gathered at once for the pairs still in the running.
 GATHERED_NUMBERS = 2**21
+# Long vectors get shorter sides, so that one holds about this many numbers at most.
+SIDE_NUMBERS = 2**21
 
 
 def dedup_embeddings(
@@ -76,11 +80,15 @@ def _link(embeddings: DataFrame, min_cosine: float, tile_rows: int) -> DataFrame
         F.min("key").alias("node"), F.count("*").alias("copies")
     )
     members = materialize(vectors.drop("key").dropDuplicates(["name"]).join(classes, "name"))
-    compare = partial(parallel_pairs, axes=principal_axes(members), min_cosine=min_cosine)
-    tiled = members.withColumns({"band": F.lit(0), "load": F.lit(1 / tile_rows)})
-    linked = members.select("name", "node", "copies").join(
-        link_members(tiled, members, compare), "node", "left"
+    axes = principal_axes(members)
+    side_rows = F.least(F.lit(tile_rows), F.ceil(SIDE_NUMBERS / F.col("group.dimension")))
+    links = link_nearby(
+        members.withColumn("side_rows", side_rows),
+        locate=partial(leading_coordinates, axes=axes),
+        reach=math.sqrt(2 * (max(1 - min_cosine, 0) + SLACK)),
+        compare=partial(parallel_pairs, axes=axes, min_cosine=min_cosine),
     )
+    linked = members.select("name", "node", "copies").join(links, "node", "left")
     return lookup(membership, linked, "name").select(
         "key",
         (F.col("copies") - 1 + F.coalesce("n_links", F.lit(0))).alias("n_links"),
@@ -156,6 +164,17 @@ def _units(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
+def leading_coordinates(vectors: pa.ListArray, axes: Mapping[int, Axes]) -> np.ndarray:
+    """Where each unit vector lies along its first axes, which never overstates a distance."""
+    lengths = vectors.value_lengths().to_numpy()
+    points = np.zeros((len(vectors), LEADING_DIMENSIONS))
+    for length in np.unique(lengths):
+        alike = lengths == length
+        rotated = axes[length].rotate(_units(_matrix(vectors.filter(alike))))
+        points[alike, : rotated.shape[1]] = rotated[:, :LEADING_DIMENSIONS]
+    return points
+
+
 class _Side:
     """The vectors along one side of a tile. ``rest[:, k]`` is the norm from dimension ``k`` on."""
 

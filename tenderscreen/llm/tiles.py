@@ -28,19 +28,29 @@ def link_members(members: DataFrame, values: DataFrame, compare: Comparison) ->
     tile returns at most one row per member, however many pairs link.
     """
     prepare_python_tasks()
-    node_type = members.schema["node"].dataType.simpleString()
     tile = ["group", "rows", "columns"]
 
     def summarise(table: pa.Table) -> pa.Table:
-        return _summarise(table, compare)
+        return summarise_tile(table, compare)
 
     links = materialize(
         _deal(members)
         .join(values.select("node", "values"), "node")
         .repartition(task_count(members.sparkSession), *tile)
         .groupBy(*tile)
-        .applyInArrow(summarise, f"a {node_type}, b {node_type}, n_links long")
+        .applyInArrow(summarise, link_schema(members))
     )
+    return total_links(links)
+
+
+def link_schema(members: DataFrame) -> str:
+    """The columns that :func:`summarise_tile` returns for such members."""
+    node_type = members.schema["node"].dataType.simpleString()
+    return f"a {node_type}, b {node_type}, n_links long"
+
+
+def total_links(links: DataFrame) -> DataFrame:
+    """Each node's ``n_links`` and ``component``, from the summaries of all tiles."""
     degrees = links.groupBy(F.col("a").alias("node")).agg(F.sum("n_links").alias("n_links"))
     return degrees.join(connected_components(links), "node")
 
@@ -75,7 +85,7 @@ def _deal(members: DataFrame) -> DataFrame:
     )
 
 
-def _summarise(tile: pa.Table, compare: Comparison) -> pa.Table:
+def summarise_tile(tile: pa.Table, compare: Comparison) -> pa.Table:
     """Each linked member ``a``, its links here and the smallest member ``b`` they connect it to."""
     tile = tile.sort_by("node")
     values, copies = tile["values"].combine_chunks(), tile["copies"].to_numpy()

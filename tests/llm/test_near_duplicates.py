@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from tenderscreen.llm import sharing
+from tenderscreen.llm import sharing, sides
 from tenderscreen.llm.embedding_dedup import dedup_embeddings, principal_axes
 from tenderscreen.llm.jaccard import jaccard_join
 from tests.building import keyed, rows_of, table, tuples
@@ -113,6 +113,24 @@ def test_embedding_links_match_all_pairs(spark):
     assert sorted(tuples(found, "vec_id", "n_links", "component_id")) == components(240, links)
 
 
+def test_a_large_label_forms_only_nearby_tiles_and_loses_no_link(splitting_spark, monkeypatch):
+    vectors = np.random.default_rng(8).normal(size=(800, 3))
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    links = set(map(tuple, np.argwhere(np.triu(units @ units.T >= 0.998, 1)).tolist()))
+    near_sides, counts = sides.near_sides, []
+
+    def counted(packed, reach):
+        tiles = near_sides(packed, reach)
+        counts.extend([packed.count(), tiles.count()])
+        return tiles
+
+    monkeypatch.setattr(sides, "near_sides", counted)
+    rows = [(number, vector, 1) for number, vector in enumerate(vectors.tolist())]
+    found = dedup_embeddings(table(splitting_spark, EMBEDDINGS, rows), 0.998, tile_rows=16)
+    assert sorted(tuples(found, "vec_id", "n_links", "component_id")) == components(800, links)
+    assert counts[0] == 50 and counts[1] < 50 * 51 / 2 / 4
+
+
 def test_unusable_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [1.0, float("inf")]]
     rows = [(number, vector, 1) for number, vector in enumerate(unusable * 2)]
