@@ -7,7 +7,7 @@ the work follows the number of distinct sizes and of bins, not that of items.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 
@@ -26,18 +26,24 @@ class Run(NamedTuple):
 
 
 def best_fit_decreasing(
-    histogram: Mapping[int, int], capacity: int, most_bins: int | None = None
+    histogram: Mapping[int, int],
+    capacity: int,
+    most_bins: int | None = None,
+    loads: Sequence[int] = (),
 ) -> Iterator[Run]:
     """Put each item, the largest first, into the bin with the least room that holds it.
 
     An item that fits nowhere opens a new bin, which it has to itself if it exceeds the capacity.
-    Once there are ``most_bins``, it overfills the bin with the most room instead.
+    Once there are ``most_bins``, it overfills the bin with the most room instead. The first bins
+    may be open already, holding these ``loads``.
     """
-    tree, opened = None, 0
+    tree, opened = None, len(loads)
+    for number, load in enumerate(loads):
+        tree = insert(tree, Bin(capacity - load, number))
     for size, waiting in sorted(histogram.items(), reverse=True):
         while waiting:
             chosen = tightest(tree, size)
-            if chosen is None and opened != most_bins:
+            if chosen is None and (most_bins is None or opened < most_bins):
                 chosen, opened = Bin(capacity, opened), opened + 1
             else:
                 chosen = chosen or roomiest(tree)

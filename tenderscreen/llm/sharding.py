@@ -8,6 +8,8 @@ proportion to the corpus.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 from tenderscreen.llm.bin_packing import best_fit_decreasing, even_capacity
 from tenderscreen.llm.rows import fingerprint, with_tie_breaker
 from tenderscreen.operators.common.ordering import position, running, running_in_slices
-from tenderscreen.operators.common.skew import lookup
+from tenderscreen.operators.common.skew import lookup, union_all
 from tenderscreen.session import keeps_only_result, materialize, temporary_steps
 
 # What a stored document takes beside its text: an id and a length.
@@ -59,21 +61,47 @@ def write_shards(
 
     A large shard is written by several tasks. A column ``shard`` of the input is replaced.
     """
-    names = [name for name in docs.columns if name.lower() != "shard"]
     with temporary_steps(docs.sparkSession):
         placed = place_groups(docs.select(_group(group_by), _size()), capacity, shards)
-        rows = docs.select(_group(group_by), F.struct(*[f"`{n}`" for n in names]).alias("row"))
-        sharded = lookup(rows, placed, "group").select("row.*", "shard")
-        sharded.hint("rebalance", "shard").write.parquet(path, partitionBy="shard")
+        _with_shard(docs, placed, group_by).write.parquet(path, partitionBy="shard")
+
 
+def append_shards(docs: DataFrame, path: str, capacity: int, group_by: str = "text") -> None:
+    """Add rows to the shards that :func:`write_shards` left at ``path``. No stored row moves.
 
-def place_groups(rows: DataFrame, capacity: int | None, shards: int | None) -> DataFrame:
-    """The ``shard`` of each ``group``, from rows with a positive ``size``."""
+    A row whose group is stored joins it, even if that takes its shard over the ``capacity``. New
+    groups then fill the room that is left, the largest first, before further shards are opened.
+    Odd rows are treated as in :func:`assign_shards`. Rows appended twice are stored twice, and an
+    empty table adds nothing. Only one writer may work on a path at a time.
+    """
+    spark, sized = docs.sparkSession, [_group(group_by), _size()]
+    schema = docs.drop("shard").withColumn("shard", F.lit(0)).schema
+    with temporary_steps(spark):
+        stored = spark.read.schema(schema).parquet(path).select(*sized, "shard")
+        groups = materialize(
+            union_all([stored, docs.select(*sized, F.lit(True).alias("grows"))])
+            .groupBy("group")
+            .agg(F.sum("size"), F.min("shard"), F.some("grows"))
+            .toDF("group", "size", "shard", "grows")
+        )
+        settled = groups.filter(F.isnotnull("shard"))
+        held = dict(settled.groupBy("shard").agg(F.sum("size")).collect())
+        loads = [held.get(number, 0) for number in range(max(held, default=-1) + 1)]
+        placed = place_groups(groups.filter(F.isnull("shard")), capacity, None, loads)
+        placed = placed.unionByName(settled.filter("grows").select("group", "shard"))
+        _with_shard(docs, placed, group_by).write.parquet(path, "append", partitionBy="shard")
+
+
+def place_groups(
+    rows: DataFrame, capacity: int | None, shards: int | None, loads: Sequence[int] = ()
+) -> DataFrame:
+    """The ``shard`` of each ``group`` of rows with a positive ``size``, beside any ``loads``."""
     if (capacity is None) == (shards is None) or (capacity or shards or 0) < 1:
         raise ValueError("Give either a positive capacity or a positive number of shards")
     groups = materialize(rows.groupBy("group").agg(F.sum("size").alias("size")))
     histogram = dict(groups.groupBy("size").count().collect())
-    runs = best_fit_decreasing(histogram, capacity or even_capacity(histogram, shards), shards)
+    capacity = capacity or even_capacity(histogram, shards)
+    runs = best_fit_decreasing(histogram, capacity, shards, loads)
     numbers, lengths = np.fromiter(runs, (np.int64, 2)).T
     plan = rows.sparkSession.sparkContext.broadcast((np.cumsum(lengths), numbers.astype(np.int32)))
 
@@ -87,6 +115,12 @@ def place_groups(rows: DataFrame, capacity: int | None, shards: int | None) -> D
     return materialize(queue.select("group", shard_at("place").alias("shard")))
 
 
+def _with_shard(docs: DataFrame, placed: DataFrame, group_by: str) -> DataFrame:
+    names = [f"`{name}`" for name in docs.columns if name.lower() != "shard"]
+    rows = docs.select(_group(group_by), F.struct(*names).alias("row"))
+    return lookup(rows, placed, "group").select("row.*", "shard").hint("rebalance", "shard")
+
+
 def _text(column: str = "text") -> Column:
     return F.coalesce(F.col(f"`{column}`").cast("string"), F.lit(""))
 

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from tenderscreen.llm import bin_packing
 from tenderscreen.llm.bin_packing import Bin, best_fit_decreasing, even_capacity
-from tenderscreen.llm.sharding import assign_shards, write_shards
+from tenderscreen.llm.sharding import append_shards, assign_shards, write_shards
 from tests.building import rows_of, tuples
 from tests.llm.corpora import ODD_ROWS, documents, odd_documents, prose
 
@@ -19,9 +19,9 @@ ROWS = [(n, prose(n % 150, 1 + n % 150 % 40), None, f"site{n % 11}") for n in ra
 SIZES = st.lists(st.integers(1, 40), max_size=80)
 
 
-def plain_packing(sizes, capacity):
+def plain_packing(sizes, capacity, loads=()):
     """The bin of each item, largest first."""
-    rooms = []
+    rooms = [capacity - load for load in loads]
     for size in sorted(sizes, reverse=True):
         if not any(room >= size for room in rooms):
             rooms.append(capacity)
@@ -41,6 +41,12 @@ def test_runs_equal_placing_items_one_by_one(sizes, capacity):
     assert bins_of(runs) == list(plain_packing(sizes, capacity))
 
 
+@given(SIZES, st.integers(1, 100), st.lists(st.integers(0, 120), max_size=9))
+def test_open_bins_are_topped_up_as_they_would_be_item_by_item(sizes, capacity, loads):
+    runs = best_fit_decreasing(Counter(sizes), capacity, loads=loads)
+    assert bins_of(runs) == list(plain_packing(sizes, capacity, loads))
+
+
 @given(SIZES, st.integers(1, 12))
 def test_a_fixed_number_of_bins_differ_by_one_item_at_most(sizes, bins):
     runs = best_fit_decreasing(Counter(sizes), even_capacity(Counter(sizes), bins), bins)
@@ -102,6 +108,21 @@ def test_written_shards_hold_the_rows_as_assigned(spark, tmp_path):
     assert len(set(tuples(written, "source", "shard"))) == 12
 
 
+def test_appended_rows_join_their_group_or_the_tightest_room_and_move_nothing(spark, tmp_path):
+    def text(size):
+        return "x" * (size - 16)
+
+    path = str(tmp_path / "shards")
+    write_shards(documents(spark, [(1, text(70)), (2, text(60)), (3, text(55))]), path, 100)
+    files = set(spark.read.parquet(path).inputFiles())
+    more = [(4, text(55)), (5, text(29)), (6, text(38)), (7, text(44)), (None, None), (None, None)]
+    append_shards(documents(spark, more), path, 100)
+    append_shards(documents(spark, []), path, 100)
+    written = spark.read.parquet(path)
+    assert files < set(written.inputFiles())
+    assert [shard for _, shard in tuples(written, "doc_id", "shard")] == [0, 1, 2, 2, 0, 1, 3, 3, 3]
+
+
 def test_an_empty_table_has_no_shards(spark):
     assert not rows_of(assign_shards(documents(spark, []), shards=40))
 
