@@ -98,7 +98,7 @@ def _marks(edges: DataFrame) -> DataFrame:
 
 
 @keeps_only_result
-def timed_returns(edges: DataFrame) -> DataFrame:
+def timed_returns(edges: DataFrame, label: str | None = None) -> DataFrame:
     """For each ``node`` that a chain of edges leads back to without its ``day`` ever falling: the
     fewest ``hops`` of such a chain, and the earliest ``day`` on which any of them ends.
 
@@ -106,8 +106,13 @@ def timed_returns(edges: DataFrame) -> DataFrame:
     backwards into it, through later-ranked nodes only. A node returns if a route from it arrives at
     a pivot before a route to it leaves. A route is dropped if another between the same nodes starts
     no sooner and ends no later with no more hops, so the calendar bounds their number.
+
+    If a ``label`` column is named, ``trail`` lists its values along one of the shortest chains,
+    always the same. Of equal edges on one day, the smallest label is taken.
     """
-    arcs = _both_directions(materialize(_ranked(edges.select(*ENDS, "day").dropna().distinct())))
+    step = F.array(F.min(label)) if label else F.array().cast("array<long>")
+    dated = edges.dropna(subset=[*ENDS, "day"]).groupBy(*ENDS, "day").agg(step.alias("step"))
+    arcs = _both_directions(materialize(_ranked(dated)))
     # With days negated, following edges backwards is the same search.
     sign = F.when(F.col("forward"), 1).otherwise(-1)
     arcs = arcs.withColumn("day", sign * F.unix_date("day"))
@@ -115,12 +120,14 @@ def timed_returns(edges: DataFrame) -> DataFrame:
     latest_first = Window.partitionBy(*route).orderBy(F.desc("start"), "end", "hops")
     soonest = F.min("end").over(latest_first.rowsBetween(Window.unboundedPreceding, -1))
 
-    taken, known = arcs.withColumns({"pivot": F.col("source"), "start": F.col("day")}), []
+    outset = {"pivot": F.col("source"), "start": F.col("day"), "trail": F.col("step")}
+    taken, known, latest = arcs.withColumns(outset), [], F.max(F.struct("start", "trail"))
     for hops in count(1):
         longer = (
             taken.filter(F.col("target") >= F.col("pivot"))
             .groupBy("forward", "pivot", F.col("target").alias("node"), F.col("day").alias("end"))
-            .agg(F.max("start").alias("start"), F.lit(hops).alias("hops"))
+            .agg(latest["start"].alias("start"), latest["trail"].alias("trail"))
+            .withColumn("hops", F.lit(hops))
         )
         is_new = F.col("hops") == hops
         judged = union_all([*known, longer]).withColumn("beaten", holds(soonest <= F.col("end")))
@@ -131,17 +138,23 @@ def timed_returns(edges: DataFrame) -> DataFrame:
             return _round_trips(routes.withColumn("at_pivot", sign * F.col("start")))
         frontier = routes.filter(is_new & (F.col("node") != F.col("pivot")))
         onward = lookup(arcs, frontier.withColumnRenamed("node", "source"), ["forward", "source"])
+        onward = onward.withColumn("trail", F.concat("trail", "step"))
         taken, known = onward.filter(F.col("day") >= F.col("end")), [routes]
 
 
 def _round_trips(routes: DataFrame) -> DataFrame:
     """Put before each route out of a pivot the shortest route into it that arrives in time."""
     in_time = Window.partitionBy("pivot", "node").orderBy("at_pivot")
-    inbound = F.min(F.when(~F.col("forward"), F.col("hops"))).over(in_time)
-    total = F.col("hops") + F.when(F.col("node") == F.col("pivot"), 0).otherwise(inbound)
+    route, inbound = F.struct("hops", "trail"), F.col("inbound")
+    joined = F.struct(
+        (inbound["hops"] + F.col("hops")).alias("hops"),
+        F.concat(F.reverse(inbound["trail"]), "trail").alias("trail"),
+    )
     return (
-        routes.withColumn("hops", total)
-        .filter(F.col("forward") & F.isnotnull("hops"))
+        routes.withColumn("inbound", F.min(F.when(~F.col("forward"), route)).over(in_time))
+        .withColumn("trip", F.when(F.col("node") == F.col("pivot"), route).otherwise(joined))
+        .filter(F.col("forward") & F.isnotnull("trip.hops"))
         .groupBy(F.col("node.id").alias("node"))
-        .agg(F.min("hops").alias("hops"), F.date_from_unix_date(F.min("end")).alias("day"))
+        .agg(F.min("trip").alias("trip"), F.date_from_unix_date(F.min("end")).alias("day"))
+        .select("node", "trip.*", "day")
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenderscreen.functions.columns import or_zero
@@ -57,3 +57,30 @@ def money_circles(events: DataFrame, participations: DataFrame) -> DataFrame:
         F.col("hops").alias("return_hops"),
         F.col("day").alias("returned_on"),
     )
+
+
+def money_trails(events: DataFrame) -> DataFrame:
+    """The events of one shortest return for each firm that :func:`money_circles` shows to have any.
+
+    These are the payments whose bank records a reviewer would request. ``step`` counts from 1,
+    where the firm pays, to ``return_hops``, where it is paid. No more than ``returnable``, the
+    smallest amount, can have gone all the way along these events; it is null if one is unknown.
+    """
+    details = ["contract_id", "payer_inn", "payee_inn", "event_date", "amount"]
+    flows = hand_overs(events, *HAND_OVER_TYPES).filter(F.isnotnull("event_date"))
+    flows = materialize(flows.select("event_id", *details).distinct())
+    edges = flows.drop("contract_id", "amount").toDF("event_id", *ENDS, "day")
+    inside = materialize(edges_within(edges, strong_components(edges), "component"))
+    steps = timed_returns(inside, label="event_id").select(
+        "node", "hops", F.posexplode("trail").alias("index", "event_id")
+    )
+    trail = Window.partitionBy("node")
+    is_known = F.count("amount").over(trail) == F.col("hops")
+    return lookup(steps, flows, "event_id", "inner").select(
+        F.col("node").alias("inn"),
+        (F.col("index") + 1).alias("step"),
+        F.col("hops").alias("return_hops"),
+        "event_id",
+        *details,
+        F.when(is_known, F.min("amount").over(trail)).alias("returnable"),
+    )

@@ -6,8 +6,8 @@ from decimal import Decimal
 from itertools import count
 
 from tenderscreen.operators.affiliation.links import critical_links
-from tenderscreen.operators.contracts.circles import money_circles
-from tests.building import field, table, tuples
+from tenderscreen.operators.contracts.circles import money_circles, money_trails
+from tests.building import field, keyed, table, tuples
 
 DAY = date(2020, 1, 1)
 
@@ -79,6 +79,28 @@ def test_the_earliest_return_need_not_be_the_shortest_and_only_the_circle_counts
     ]
 
 
+def test_every_trail_is_a_shortest_chain_of_real_payments_in_time_order(spark):
+    chance = random.Random(7)
+    firms = [f"f{number:02}" for number in range(25)] + ["hub"] * 8
+    flows = [(*chance.sample(firms, 2), chance.randrange(5), n * 37 % 101) for n in range(70)]
+    flows = [flow for flow in flows if flow[0] != flow[1]]
+    flows += [*flows[:9], ("x", "y", 1, 5), ("y", "x", 1)]
+    dated = [flow[:3] for flow in flows]
+    shortest = {firm: hops for firm, _, _ in dated if (hops := plain_return(firm, dated)[0])}
+    assert max(shortest.values()) > 3
+
+    undated = [("p", "q", None, 1), ("q", "p", 2, 1)]
+    found = keyed(money_trails(transfers(spark, flows + undated)), "inn", "step")
+    assert len(found) == sum(shortest.values())
+    for firm, hops in shortest.items():
+        steps = [found[firm, step] for step in range(1, hops + 1)]
+        payers, payees, days = zip(*(dated[row["event_id"]] for row in steps))
+        assert (firm, *payees) == (*payers, firm) and list(days) == sorted(days)
+        assert all(row["event_id"] == dated.index(dated[row["event_id"]]) for row in steps)
+        least = None if firm in "xy" else min(flows[row["event_id"]][3] for row in steps)
+        assert {(row["return_hops"], row["returnable"]) for row in steps} == {(hops, least)}
+
+
 def test_critical_links_equal_deleting_the_links_one_by_one(splitting_spark):
     chance = random.Random(5)
     firms = [f"f{number:02}" for number in range(70)] + ["hub"] * 15
