@@ -64,7 +64,7 @@ def test_an_order_with_a_swap_in_every_auction_stands_out_and_chance_does_not(sp
         order.insert(chance.randrange(5), f"outsider{number}")
         fields[f"ring{number}"] = order
     fields |= {f"open{n}": chance.sample("uvwxyz", chance.randint(1, 4)) for n in range(60)}
-    bids = [bid for name, firms in fields.items() for bid in auction(name, firms, range(len(firms)))]
+    bids = [bid for name, log in fields.items() for bid in auction(name, log, range(len(log)))]
     bids += auction("untimed", "ABCD", [None] * 4)
     found = keyed(script_concordance(table(spark, "bids", bids)), "members", "script_kind")
 
@@ -107,9 +107,8 @@ def test_a_ring_that_holds_prices_up_is_told_from_one_in_a_dear_market(spark):
         price, method = round(nmck * (1 - cut / 100)), chance.choice("mn")
         shared = {"procurement_id": name, "region": region, "okpd2": "1", "platform": "p"}
         entered += field(name, fields[name], final_price=Decimal(price))
-        facts.append(
-            shared | {"nmck": Decimal(nmck), "published_at": published, "procurement_method": method}
-        )
+        notice = {"nmck": Decimal(nmck), "published_at": published, "procurement_method": method}
+        facts.append(shared | notice)
         terms = {"bidders": len(fields[name]), "log_nmck": math.log(nmck), "year": published.year}
         rows.append(shared | terms | {"method": method, "y": 100 - 100 * price / nmck})
     for number in range(3):
