@@ -1,9 +1,10 @@
 """Least squares with any number of fixed effects, and standard errors clustered by any column.
 
 By the Frisch-Waugh-Lovell theorem the effects need not be columns of the regression: it is enough
-to sweep them out of the outcome and of every term. That is one sparse linear system with a row per
-level, which stays a table. What remains is a regression on a few columns, of which Spark computes
-the cross products. An effect with only a few levels is cheaper to keep as 0/1 columns.
+to sweep them out of the outcome and of every term. The effect with the most levels goes by taking
+means. The others are one sparse linear system with a row per level, which stays a table. What
+remains is a regression on a few columns, of which Spark computes the cross products. An effect with
+only a few levels is cheaper to keep as 0/1 columns.
 """
 
 from __future__ import annotations
@@ -16,9 +17,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tenderscreen.operators.common.incidence import Incidence
 from tenderscreen.operators.common.skew import lookup
 from tenderscreen.operators.common.vectors import gram, times, vector_sum
-from tenderscreen.session import keeps_only_result, materialize, materialize_all
+from tenderscreen.session import keeps_only_result, materialize, run_all
 
 FEW_LEVELS = 32
 # This bounds the matrices that are collected, and those that are sent to the tasks.
@@ -55,7 +57,7 @@ class Fit:
 
 @dataclass(frozen=True)
 class _Design:
-    """The effects to be ``swept``, the ``controls`` that stand for the others, and the terms."""
+    """The effects to be ``swept``, largest first, ``controls`` for the others, and the terms."""
 
     rows: int
     swept: list[str]
@@ -77,12 +79,16 @@ def fit_fixed_effects(
     rows = materialize(df.dropna(subset=[outcome, *effects, *covariates, cluster]))
     design = _design(rows, effects, covariates)
     columns = [*design.controls, *design.terms.values(), F.col(outcome)]
-    width = len(columns)
-    given = rows.withColumn(_VALUES, F.array(*[column.cast("double") for column in columns]))
-    within = _sweep(given, design.swept, width) if design.swept else given
+    columns = [column.cast("double") for column in columns]
+    plain = gram(rows, F.array(*columns), len(columns))
+    # A column that those before it explain is absorbed in any case, and need not be swept.
+    used = [*_independent(plain[:-1, :-1], plain.diagonal()), len(columns) - 1]
+    width = len(used)
+    given = rows.withColumn(_VALUES, F.array(*[columns[index] for index in used]))
+    within = _sweep(given, design, width) if design.swept else given
 
     moments = gram(within, _VALUES, width)
-    kept = _independent(moments[:-1, :-1], gram(given, _VALUES, width).diagonal())
+    kept = _independent(moments[:-1, :-1], plain.diagonal()[used])
     bread = np.zeros_like(moments)
     bread[np.ix_(kept, kept)] = np.linalg.inv(moments[np.ix_(kept, kept)])
     coefficients = bread @ moments[:, -1]
@@ -93,11 +99,11 @@ def fit_fixed_effects(
     meat = gram(fitted.groupBy(cluster).agg(score), "_score", width)
     errors = np.sqrt((bread @ meat @ bread).diagonal().clip(0))
 
+    found = {used[n]: {"coefficient": coefficients[n], "std_error": errors[n]} for n in kept}
     estimates = []
     for index, term in enumerate(design.terms, start=len(design.controls)):
-        estimate = {"coefficient": coefficients[index], "std_error": errors[index]}
-        facts = {"term": term, "absorbed": index not in kept, "observations": design.rows}
-        estimates.append(facts | estimate if index in kept else facts)
+        facts = {"term": term, "absorbed": index not in found, "observations": design.rows}
+        estimates.append(facts | found.get(index, {}))
     prediction = (F.col(outcome) - F.col("residual")).alias("fitted")
     return Fit(
         df.sparkSession.createDataFrame(pa.Table.from_pylist(estimates, _TERMS)),
@@ -119,7 +125,8 @@ def _design(rows: DataFrame, effects: Sequence[str], covariates: Sequence[str])
         # Measured from its least value, a number such as a year keeps its precision when squared.
         terms |= {name: F.col(name) - least[name]} if name in numbers else dummies[name]
     controls = [F.lit(1), *(dummy for name in small for dummy in dummies[name].values())]
-    return _Design(count, [name for name in effects if name not in small], controls, terms)
+    swept = sorted((name for name in effects if name not in small), key=lambda name: -levels[name])
+    return _Design(count, swept, controls, terms)
 
 
 def _levels(names: Sequence[str]) -> Column:
@@ -151,41 +158,60 @@ def _independent(moments: np.ndarray, scales: np.ndarray) -> list[int]:
 
 
 @keeps_only_result
-def _sweep(rows: DataFrame, effects: Sequence[str], width: int) -> DataFrame:
+def _sweep(rows: DataFrame, design: _Design, width: int) -> DataFrame:
     """Subtract from each row's values all that its levels of the effects explain."""
-    seats = rows.select(F.explode(_levels(effects)).alias("_level"), _VALUES, *effects)
+    inner, *outer = design.swept
+    if outer:
+        means, incidence = run_all(
+            rows.sparkSession,
+            lambda: materialize(_means(rows, design.swept, width)),
+            lambda: Incidence.of(rows, _levels([inner])[0], _levels(outer), design.rows),
+        )
+        goals = TOLERANCE**2 * gram(means, "_effect", width, F.col("rows")).diagonal()
+        left = _means(_subtract(rows, inner, means), outer, width)
+        solved = _solve(materialize(left.join(incidence.places(), "_level")), incidence, goals)
+        for effect in outer:
+            rows = _subtract(rows, effect, solved)
+    return _subtract(rows, inner, _means(rows, [inner], width))
+
+
+def _mean() -> Column:
+    return F.transform("sums", lambda total: total / F.col("rows"))
+
+
+def _means(rows: DataFrame, effects: Sequence[str], width: int) -> DataFrame:
+    """Each ``_level`` of the effects with its ``rows``, and their mean values as ``_effect``."""
+    seats = rows.select(F.explode(_levels(effects)).alias("_level"), _VALUES)
     totals = seats.groupBy("_level").agg(
         F.count("*").alias("rows"), vector_sum(_VALUES, width).alias("sums")
     )
-    contacts = seats.select("_level", F.explode(_levels(effects)).alias("other"))
-    solved = _solve(*materialize_all(totals, contacts.groupBy("_level", "other").count()), width)
-    for effect in effects:
-        rows = lookup(rows.withColumn("_level", _levels([effect])[0]), solved, "_level")
-        rows = rows.withColumn(_VALUES, F.zip_with(_VALUES, "_effect", lambda a, b: a - b))
-        rows = rows.drop("_level", "_effect")
-    return rows
+    return totals.select("_level", "rows", _mean().alias("_effect"))
 
 
-def _solve(totals: DataFrame, contacts: DataFrame, width: int) -> DataFrame:
+def _subtract(rows: DataFrame, effect: str, levels: DataFrame) -> DataFrame:
+    seated = rows.withColumn("_level", _levels([effect])[0])
+    seated = lookup(seated, levels.select("_level", "_effect"), "_level")
+    rest = F.zip_with(_VALUES, "_effect", lambda a, b: a - b)
+    return seated.withColumn(_VALUES, rest).drop("_level", "_effect")
+
+
+def _solve(levels: DataFrame, incidence: Incidence, goals: np.ndarray) -> DataFrame:
     """Each level's ``_effect`` on every column, by block conjugate gradients (O'Leary, 1980).
 
-    ``contacts`` counts the rows that two levels share. A level's ``state`` strings together its
-    effects so far, its mean residuals, the search directions and their mean responses. All columns
-    search along each other's directions, which takes far fewer passes than one at a time.
+    The levels come with their :func:`_means`. A level's ``state`` strings together its effects so
+    far, its mean residuals, the search directions and their mean responses. All columns search
+    along each other's directions, which takes far fewer passes than one at a time.
     """
-    means = F.transform("sums", lambda total: total / F.col("rows"))
-    start = F.concat(F.array_repeat(F.lit(0.0), width), means, means)
-    levels = totals.select("_level", "rows", start.alias("state"))
-    direction = F.slice("state", 2 * width + 1, width).alias("direction")
-    response = vector_sum("direction", width, F.col("count")).alias("sums")
-    goals = None
+    width = len(goals)
+    is_open = gram(levels, "_effect", width, F.col("rows")).diagonal() > goals
+    start = np.hstack([np.zeros((width, width)), np.eye(width), np.diag(is_open)])
+    levels = levels.select("_level", "rows", "blocks", times("_effect", start).alias("state"))
     for _ in range(MAX_STEPS):
-        directions = levels.select(F.col("_level").alias("other"), direction)
-        responses = lookup(contacts, directions, "other", "inner").groupBy("_level").agg(response)
-        extended = F.concat("state", means).alias("state")
-        levels = materialize(responses.join(levels, "_level").select("_level", "rows", extended))
+        responses = incidence.responses(levels, F.slice("state", 2 * width + 1, width), width)
+        # A broadcast would collect all the vectors in one place in every pass.
+        joined = responses.join(levels.hint("merge"), "_level")
+        levels = materialize(joined.withColumn("state", F.concat("state", _mean())).drop("sums"))
         moments = gram(levels, F.slice("state", width + 1, 3 * width), 3 * width, F.col("rows"))
-        goals = TOLERANCE**2 * moments.diagonal()[:width] if goals is None else goals
         if (moments.diagonal()[:width] <= goals).all():
             return levels.select("_level", F.slice("state", 1, width).alias("_effect"))
         levels = levels.withColumn("state", times("state", _step(moments, goals)))

@@ -10,6 +10,7 @@ import pytest
 from tenderscreen.operators.common import regression
 from tenderscreen.plans import competition
 from tests.building import keyed, rows_of, stored_rows, table
+from tests.traffic import each_step
 
 PANEL = "tender int, firm int, buyer int, week int, x double, size double, kind string, y double"
 
@@ -104,3 +105,21 @@ def test_unknown_columns_and_covariates_of_many_values_are_refused(spark, medium
         competition.panel_model(spark, medium_dir, effects=["colour"])
     with pytest.raises(ValueError, match="an effect"):
         competition.panel_model(spark, medium_dir, outcome="rank", covariates=["procurement_id"])
+
+
+def test_passes_store_no_state_for_the_largest_effect(spark):
+    chance, rows = random.Random(4), []
+    for number in range(900):
+        firm, buyer, x = chance.randrange(150), number % 40, chance.random()
+        y = 3 * x + firm / 9 - buyer + chance.gauss(0, 1)
+        facts = {"tender": number // 3, "firm": firm, "buyer": buyer}
+        rows.append(facts | {"x": x, "kind": chance.choice("abcdefghijkl"), "y": y})
+
+    def stored_states(df, path):
+        return spark.read.parquet(path).count() if "state" in df.columns else 0
+
+    model = "y", ["buyer", "firm"], ["x", "kind"], "tender"
+    with each_step(stored_states) as states:
+        fit = regression.fit_fixed_effects(table(spark, PANEL, rows), *model)
+    assert max(states) == 40
+    assert_same_terms(fit.terms, dense_fit(rows, *model)[0], len(rows))
