@@ -18,7 +18,7 @@ from tenderscreen.operators.bidding import timing
 from tenderscreen.operators.common.ordering import running, running_sum
 from tenderscreen.operators.common.pairing import PAIR, side
 from tenderscreen.operators.common.significance import adjust_fdr
-from tenderscreen.operators.common.skew import lookup
+from tenderscreen.operators.common.skew import HotGroups, lookup, union_all
 from tenderscreen.operators.competition.entries import PROCUREMENT
 from tenderscreen.operators.competition.repeats import RECURRING_MEETINGS, recurring_meetings
 from tenderscreen.session import materialize, materialize_all
@@ -75,15 +75,29 @@ SCREENS = {
 }
 
 
+def _bids_in(meetings: DataFrame, bids: DataFrame, long: HotGroups) -> DataFrame:
+    """The bids of the firms that meet. Without long auctions, one shuffle serves all their uses."""
+    involved = meetings.select(*PROCUREMENT, F.explode(F.array(*PAIR)).alias("participant_inn"))
+    if long:
+        return lookup(bids, involved.distinct(), involved.columns, "left_semi")
+    firms = involved.groupBy(*PROCUREMENT).agg(F.collect_set("participant_inn").alias("firms"))
+    joined = long.together(bids).join(materialize(firms).hint("merge"), PROCUREMENT)
+    return joined.filter(F.array_contains("firms", F.col("participant_inn")))
+
+
 def _pair_measures(participations: DataFrame, bids: DataFrame, links: DataFrame) -> DataFrame:
     """One row per recurring pair, with a column for each of the ``SCREENS``."""
     meetings = recurring_meetings(participations, RECURRING_MEETINGS)
-    involved = meetings.select(*PROCUREMENT, F.explode(F.array(*PAIR)).alias("participant_inn"))
-    their_bids = lookup(bids, involved.distinct(), involved.columns, "left_semi")
-    ticks, markers = materialize_all(
-        timing.bid_ticks(their_bids, PROCUREMENT),
-        shared_in_auction(technical_markers(their_bids, with_subnets=False)),
-    )
+    long = timing.long_auctions(bids, PROCUREMENT)
+    their_bids = _bids_in(meetings, bids, long)
+    ticks = timing.bid_ticks(their_bids, PROCUREMENT)
+    ticks = materialize(ticks) if long else ticks
+    counted = [
+        ticks.groupBy(*PROCUREMENT, "inn").agg(F.sum("bids").alias("bids")),
+        timing.rival_near_pairs(ticks, PROCUREMENT, timing.DELTA_SECONDS, long),
+    ]
+    markers = shared_in_auction(technical_markers(their_bids, with_subnets=False), long)
+    counted, markers = materialize_all(union_all(counted), markers)
     meeting, marked = [*PROCUREMENT, *PAIR], [*PROCUREMENT, *MARKER]
     traced = (
         lookup(meetings, side(markers, marked, "a"), [*PROCUREMENT, "inn_a"], "inner")
@@ -91,11 +105,11 @@ def _pair_measures(participations: DataFrame, bids: DataFrame, links: DataFrame)
         .groupBy(*meeting)
         .agg(F.count("*").alias("shared_markers"))
     )
-    bid_counts = ticks.groupBy(*PROCUREMENT, "inn").agg(F.sum("bids").alias("bids"))
+    bid_counts = counted.select(*PROCUREMENT, "inn", "bids").dropna()
     for firm in "ab":
         counts = side(bid_counts, PROCUREMENT, firm)
         meetings = lookup(meetings, counts, [*PROCUREMENT, f"inn_{firm}"])
-    near = timing.rival_near_pairs(ticks, PROCUREMENT, timing.DELTA_SECONDS)
+    near = counted.select(*meeting, "near_pairs").dropna()
     wins = F.count_if("won_a"), F.count_if("won_b")
     cross_pairs = F.sum(F.col("bids_a") * F.col("bids_b"))
     ties = between_two_firms(links).groupBy(*PAIR).agg(F.count_distinct("link_id").alias("links"))
