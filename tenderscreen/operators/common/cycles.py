@@ -6,6 +6,7 @@ one go, instead of being passed through once for every node that leads to it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import count
 
 from pyspark.sql import DataFrame, Window
@@ -18,6 +19,13 @@ from tenderscreen.session import keeps_only_result, materialize, materialize_mea
 ENDS = ["source", "target"]
 
 
+def _follow(
+    edges: DataFrame, nodes: DataFrame, on: str | Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A :func:`lookup` by shuffle. A broadcast would collect the graph anew in every pass."""
+    return lookup(edges, nodes.hint("merge"), on, how)
+
+
 @keeps_only_result
 def strong_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` on a cycle, with the smallest node and ``size`` of its strong ``component``.
@@ -36,15 +44,16 @@ def strong_components(edges: DataFrame) -> DataFrame:
         found.append(marks.filter(is_settled).select("node", F.col("part.ahead").alias("pivot")))
         plain = ranked.select("source.id", "target.id").toDF(*ENDS)
         graph = materialize(edges_within(plain, marks.filter(~is_settled), "part").drop("part"))
-    members = with_totals(union_all(found), ["pivot"], component=F.min("node"), size=F.count("*"))
+    settled = union_all(found).hint("merge")
+    members = with_totals(settled, ["pivot"], component=F.min("node"), size=F.count("*"))
     return members.filter(F.col("size") > 1).drop("pivot")
 
 
 def edges_within(edges: DataFrame, nodes: DataFrame, label: str) -> DataFrame:
     """The edges whose two ends have the same ``label`` in ``nodes``, with that label."""
     labels = nodes.select("node", label)
-    labelled = lookup(edges, labels.toDF("source", label), "source", "inner")
-    return lookup(labelled, labels.toDF("target", label), ["target", label], "left_semi")
+    labelled = _follow(edges, labels.toDF("source", label), "source")
+    return _follow(labelled, labels.toDF("target", label), ["target", label], "left_semi")
 
 
 def _ranked(edges: DataFrame) -> DataFrame:
@@ -60,9 +69,7 @@ def _ranked(edges: DataFrame) -> DataFrame:
     )
     rank = F.struct((-F.col("degree")).alias("calm"), F.xxhash64("id").alias("draw"), "id")
     for end in ENDS:
-        keyed = lookup(
-            edges, nodes.select(F.col("id").alias(end), rank.alias("rank")), end, "inner"
-        )
+        keyed = _follow(edges, nodes.select(F.col("id").alias(end), rank.alias("rank")), end)
         edges = keyed.withColumn(end, F.col("rank")).drop("rank")
     return edges
 
@@ -87,7 +94,7 @@ def _marks(edges: DataFrame) -> DataFrame:
         offers = marks.select("forward", F.col("target").alias("source"), "mark")
         links = union_all([arcs, leaps.withColumn("old", F.col("source"))])
         marks, (changed,) = materialize_measured(
-            lookup(links, offers, ["forward", "source"], "inner")
+            _follow(links, offers, ["forward", "source"])
             .groupBy("forward", "target")
             .agg(F.min("mark").alias("mark"), (F.min("mark") < F.min("old")).alias("changed")),
             changed=F.some("changed"),
@@ -137,7 +144,7 @@ def timed_returns(edges: DataFrame, label: str | None = None) -> DataFrame:
         if not growing:
             return _round_trips(routes.withColumn("at_pivot", sign * F.col("start")))
         frontier = routes.filter(is_new & (F.col("node") != F.col("pivot")))
-        onward = lookup(arcs, frontier.withColumnRenamed("node", "source"), ["forward", "source"])
+        onward = _follow(arcs, frontier.withColumnRenamed("node", "source"), ["forward", "source"])
         onward = onward.withColumn("trail", F.concat("trail", "step"))
         taken, known = onward.filter(F.col("day") >= F.col("end")), [routes]
 

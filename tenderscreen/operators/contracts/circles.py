@@ -31,7 +31,8 @@ def money_circles(events: DataFrame, participations: DataFrame) -> DataFrame:
     flows = flows.select("event_id", "payer_inn", "payee_inn", "event_date", "amount").distinct()
     flows = materialize(flows.drop("event_id").toDF(*ENDS, "day", "amount"))
     members = strong_components(flows)
-    circles = members.select(F.col("node").alias("inn"), "component")
+    # All these tables grow with the graph, so none is collected for a broadcast.
+    circles = members.select(F.col("node").alias("inn"), "component").hint("merge")
     inside, seats = materialize_all(
         edges_within(flows, members, "component"),
         lookup(entries(participations), circles, "inn", "inner"),
@@ -43,10 +44,11 @@ def money_circles(events: DataFrame, participations: DataFrame) -> DataFrame:
         F.sum(F.when(is_payer, amount)).alias("paid"),
         F.sum(F.when(~is_payer, amount)).alias("received"),
     )
+    seats = seats.hint("merge")
     visits = seats.withColumnRenamed("inn", "node")
     met = firms_met(visits, "node", seats, ["component", *PROCUREMENT])
     for details in (sums, met, timed_returns(inside)):
-        members = members.join(details, "node", "left")
+        members = members.join(details.hint("merge"), "node", "left")
     return members.select(
         F.col("node").alias("inn"),
         F.col("component").alias("circle_id"),

@@ -8,6 +8,7 @@ from itertools import count
 from tenderscreen.operators.affiliation.links import critical_links
 from tenderscreen.operators.contracts.circles import money_circles, money_trails
 from tests.building import field, keyed, table, tuples
+from tests.traffic import each_step, plan_nodes
 
 DAY = date(2020, 1, 1)
 
@@ -130,3 +131,16 @@ def test_critical_links_equal_deleting_the_links_one_by_one(splitting_spark):
         expected.append((n, a, b, min(near | far), known[n], in_backbone, b not in near, cut_off))
     links = table(splitting_spark, "corporate_links", rows + rows[::2] + void)
     assert tuples(critical_links(links, DAY)) == sorted(expected, key=str)
+
+
+def test_no_pass_over_a_money_circle_broadcasts_the_graph(spark):
+    transfer = {"event_type": "transfer", "event_date": DAY}
+    events = [
+        {"event_id": number, "payer_inn": payer, "payee_inn": payee, **transfer}
+        for number, (payer, payee) in enumerate(["ab", "ba"])
+    ]
+    entered = table(spark, "participations", field("P", "ab"))
+    with each_step(lambda df, _: len(plan_nodes(df, "BroadcastExchange"))) as broadcasts:
+        found = money_circles(table(spark, "execution_events", events), entered)
+    assert tuples(found, "inn", "rivals", "return_hops") == [("a", 1, 2), ("b", 1, 2)]
+    assert not any(broadcasts) and not plan_nodes(found, "BroadcastExchange")
