@@ -18,6 +18,7 @@ from tenderscreen.functions.cleaning import is_inn
 from tenderscreen.functions.columns import ID_SEPARATOR, holds
 from tenderscreen.functions.times import utc_text
 from tenderscreen.operators.common.dedup import dedup_latest
+from tenderscreen.operators.common.sieve import having_keys
 from tenderscreen.operators.common.skew import lookup
 from tenderscreen.operators.loading.cleaning import as_staged, typed
 from tenderscreen.schemas import EXPORT_FIELDS, EXPORT_KEYS
@@ -159,7 +160,7 @@ def waiting_for_parent(checked: DataFrame) -> DataFrame:
 
 def touched_rows(target: Target, checked: DataFrame, stored: DataFrame) -> DataFrame:
     """The stored rows whose key is among the accepted rows, which in most loads are few."""
-    return stored.join(target.accepted_keys(checked).distinct(), target.keys, "left_semi")
+    return having_keys(stored, target.accepted_keys(checked).distinct())
 
 
 def candidate_rows(
